@@ -8,18 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-_YEAR = "(?!0000)[0-9]{4}"
 
 
 def snapshot_date(path: Column | str) -> Column:
     """The day in the first `_yyyyMMdd.json` of a path. Other digits in the path don't count."""
-    stamp = F.regexp_extract(path, r"_([0-9]{8})\.json", 1)
-    return iso_date(F.regexp_replace(stamp, "(....)(..)(..)", "$1-$2-$3"))
+    stamp = F.regexp_extract(path, r"_(?:0000[0-9]{4}|([0-9]{8}))\.json", 1)
+    return F.overlay(F.overlay(stamp, F.lit("-"), 7, 0), F.lit("-"), 5, 0).try_cast("date")
 
 
 def iso_date(text: Column | str) -> Column:
     """The day that the text names, if it is exactly yyyy-MM-dd."""
-    return F.regexp_extract(text, rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9]\z", 0).try_cast("date")
+    return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from reelhouse.functions.values import let
 
 GENRE_SEPARATOR = ", "
 ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
-# What each cleaning mode deletes. Java's \w and \s know only ASCII.
-_NOT_ASCII_TEXT = r"[^\w\s]"
+# What each cleaning mode deletes. Java tests a spelled-out class faster than ranges or \w.
+_NOT_ASCII_TEXT = f"[^{ascii_letters}{digits}_{ASCII_WHITE_SPACE}]"
 _NOT_UNICODE_TEXT = r"[^\p{L}\p{M}\p{Nd}_\p{IsWhite_Space}]"
 
 

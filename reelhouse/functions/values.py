@@ -39,6 +39,10 @@ def differing_fields(left: Column, right: Column, fields: Sequence[str]) -> Colu
     )
 
 
+def distinct_values(array: Column | str) -> Column:
+    return F.array_distinct(F.array_compact(array))
+
+
 def squared_length(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
 

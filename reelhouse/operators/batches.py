@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 
 # Numbers that a task works on at once.
 WORKING_SET = 1 << 18
+_ROWS_PER_BATCH = 8192
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -59,7 +62,8 @@ def sparse_entries(vectors: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.n
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+    values = np.asarray(pc.list_flatten(vectors))
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
 def to_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.Array:
@@ -69,6 +73,23 @@ def to_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
+def gathered(function: BatchFunction) -> BatchFunction:
+    """Wrap a function that yields many tiny batches so that it hands Spark a few large ones."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, n_rows = [], 0
+        for batch in filter(len, function(batches)):
+            pending.append(batch)
+            n_rows += len(batch)
+            if n_rows >= _ROWS_PER_BATCH:
+                yield pa.concat_batches(pending)
+                pending, n_rows = [], 0
+        if pending:
+            yield pa.concat_batches(pending)
+
+    return gather
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Recut batches that are sorted by the struct column `key` so that no group is split."""
     pending = []

@@ -7,17 +7,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.batches import ship_with_tasks
 from reelhouse.operators.joins import lookup
-from reelhouse.scratch import materialize, materialize_measured
+from reelhouse.scratch import materialize, materialize_measured, reopened, stored_bytes
+from reelhouse.session import private_session
 
 ship_with_tasks(__name__)
 
 _EDGES_PER_FOREST = 1 << 21
-_HOPS_PER_PASS = 6
+_LINK_BYTES_PER_TASK = 32 << 20
+_HOPS_PER_PASS = 8
 _STEPS_PER_PASS = 12
 # A step that changes no score by more than a share e leaves a relative error of at most e times
 # the mean length of the walks that end at a node. This many e-foldings of their weight cover it.
@@ -80,8 +82,9 @@ def shortest_hops(sources: DataFrame, links: DataFrame) -> DataFrame:
 
     `start_id` is the lowest of the nearest sources. The search goes on until nothing is new.
     """
-    links = materialize(links.select(F.col("src").alias("id"), "dst"), "links")
-    frontier = sources.select("id", F.lit(0).alias("hops"), F.col("id").alias("start_id"))
+    links = _for_looping(links.select(F.col("src").alias("id"), "dst"))
+    starts = sources.select("id", F.lit(0).alias("hops"), F.col("id").alias("start_id"))
+    frontier = reopened(materialize(starts, "sources"), links.sparkSession)
     settled, depth = [], 0
     while True:
         reached = frontier
@@ -92,16 +95,16 @@ def shortest_hops(sources: DataFrame, links: DataFrame) -> DataFrame:
         reached, measured = materialize_measured(reached, "reached", deepest=F.max("hops"))
         settled.append(reached)
         if measured["deepest"] != depth:
-            return reduce(DataFrame.union, settled)
+            return reopened(reduce(DataFrame.union, settled), sources.sparkSession)
         frontier = reached.where(F.col("hops") == depth)
 
 
 def _advance(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
     stay = F.struct("id", "hops", "start_id")
-    move = F.struct(F.col("dst").alias("id"), F.lit(depth).alias("hops"), "start_id")
+    move = F.struct(F.col("dst").alias("id"), (F.col("hops") + 1).alias("hops"), "start_id")
     moves = F.isnotnull("dst") & (F.col("hops") == depth - 1)
-    arrivals = reached.join(links, "id", "left")
-    arrivals = arrivals.select(F.inline(F.when(moves, F.array(stay, move)).otherwise(F.array(stay))))
+    places = F.when(moves, F.array(stay, move)).otherwise(F.array(stay))
+    arrivals = reached.join(links, "id", "left").select(F.inline(places))
     first = arrivals.groupBy("id").agg(F.min(F.struct("hops", "start_id")).alias("first"))
     return first.select("id", "first.*")
 
@@ -115,29 +118,41 @@ def pagerank(
     without links spreads its score evenly, which only rescales the solution of
     visits = 1 + damping * inflow(visits); so that is iterated and rescaled once at the end.
     """
-    fanned = links.groupBy(F.col("src").alias("id"))
-    fanned = fanned.agg(F.collect_list(F.struct("dst", "weight")).alias("out"), F.sum("weight").alias("total"))
-    fanned = materialize(fanned, "links").hint("shuffle_hash")
+    chance = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
+    links = _for_looping(links.select(F.col("src").alias("id"), "dst", chance.alias("chance")))
     settled = tolerance * (1 - damping) / _WALK_LENGTH_BOUND
 
-    def step(inflow: DataFrame) -> DataFrame:
-        passed_on = damping * (1 + F.coalesce("inflow", F.lit(0.0))) / F.col("total")
-        flows = fanned.join(inflow, "id", "left").select(passed_on.alias("flow"), F.inline("out"))
-        received = F.sum(F.col("flow") * F.col("weight")).alias("inflow")
-        return flows.groupBy(F.col("dst").alias("id")).agg(received)
+    def received(flows: DataFrame, **amounts: Column) -> DataFrame:
+        sums = [F.sum(F.col("chance") * amount).alias(name) for name, amount in amounts.items()]
+        return flows.groupBy(F.col("dst").alias("id")).agg(*sums)
 
-    inflow = fanned.select("id", F.lit(0.0).alias("inflow")).limit(0)
+    state = received(links, inflow=F.lit(1), gain=F.lit(1))
+    visits = 1 + F.coalesce("inflow", F.lit(0.0))
     while True:
-        for _ in range(_STEPS_PER_PASS - 1):
-            inflow = step(inflow)
-        compared = step(inflow).join(inflow.toDF("id", "previous"), "id")
-        change = F.max(F.abs(F.col("inflow") - F.col("previous")) / (1 + F.col("inflow")))
-        compared, measured = materialize_measured(compared, "inflow", change=change)
-        inflow = compared.drop("previous")
-        if (measured["change"] or 0) <= settled:
+        for _ in range(_STEPS_PER_PASS):
+            flows = links.join(state.hint("shuffle_hash"), "id", "left")
+            state = received(flows, inflow=visits, gain=F.col("gain"))
+        state, measured = materialize_measured(state, "inflow", most=F.max(F.col("gain") / visits))
+        if (measured["most"] or 0) <= settled:
             break
 
-    visits = nodes.select("id").join(inflow, "id", "left")
-    visits = visits.select("id", (1 + F.coalesce("inflow", F.lit(0.0))).alias("visits"))
-    mean = visits.select(F.avg("visits")).scalar()
-    return visits.select("id", (F.col("visits") / mean).alias("score"))
+    scored = nodes.select("id").join(reopened(state, nodes.sparkSession), "id", "left")
+    scored = scored.select("id", visits.alias("visits"))
+    mean = scored.select(F.avg("visits")).scalar()
+    return scored.select("id", (F.col("visits") / mean).alias("score"))
+
+
+def _for_looping(links: DataFrame) -> DataFrame:
+    """Store the links and open them in a session that plans a whole pass at once.
+
+    All steps of a pass are alike and sized by the links, so there is nothing to adapt to between
+    them, and they can share their generated code.
+    """
+    spark, stored = links.sparkSession, materialize(links, "links")
+    n_tasks = stored_bytes(stored) // _LINK_BYTES_PER_TASK
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.shuffle.partitions": str(max(n_tasks, spark.sparkContext.defaultParallelism)),
+    }
+    return reopened(stored, private_session(spark, settings))

@@ -8,17 +8,17 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, stored_bytes
 from reelhouse.settings import BROADCAST_BYTES, HOT_KEYS
 from reelhouse.sources.files import FileSystem
 
+# Below this many bytes per core, a scan has too few splits to keep the cluster busy.
+_BYTES_PER_BUSY_CORE = 4 << 20
+
 
 def is_small(stored: DataFrame) -> bool:
     """Whether a stored table, and so any selection from it, is small enough to broadcast."""
-    spark = stored.sparkSession
-    folders = {unquote(url).rpartition("/")[0] for url in stored.inputFiles()}
-    size = sum(FileSystem(spark, folder).size(folder) for folder in folders)
-    return bool(folders) and size <= BROADCAST_BYTES.of(spark)
+    return 0 < stored_bytes(stored) <= BROADCAST_BYTES.of(stored.sparkSession)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -34,19 +34,39 @@ def lookup(
 ) -> DataFrame:
     """Inner or left join to a stored table that has one row, or very few, per key.
 
-    A small table is broadcast. Of a large one only the most used keys are, so their rows never
-    meet in a shuffle. `frequency` names a column of `stored` that tells how much a key is used;
-    without it the keys of `rows` are counted.
+    A small table is broadcast. Of a large one only the hot keys are, so their rows never meet in
+    a shuffle. `frequency` names a column of `stored` that tells how much a key is used; without
+    it the keys of `rows` are counted.
     """
     keys = list(keys)
     if is_small(stored):
         return rows.join(F.broadcast(stored), keys, how)
     usage = stored if frequency else rows.groupBy(*keys).count()
-    most_used = usage.orderBy(F.desc(frequency or "count")).limit(HOT_KEYS.of(rows.sparkSession))
-    hot_keys = broadcast_if_small(materialize(most_used.select(*keys), "hot-keys"))
-    hot = broadcast_if_small(materialize(stored.join(hot_keys, keys, "left_semi"), "hot-rows"))
-    served = rows.join(hot_keys, keys, "left_semi").join(hot, keys, how)
-    return served.unionByName(rows.join(hot_keys, keys, "left_anti").join(stored, keys, how))
+    hot_keys = _hot_keys(usage, keys, frequency or "count")
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    hot = broadcast_if_small(materialize(stored.join(hot_keys, is_hot, "left_semi"), "hot-rows"))
+    served = rows.join(hot_keys, is_hot, "left_semi").join(hot, keys, how)
+    return served.unionByName(rows.join(hot_keys, is_hot, "left_anti").join(stored, keys, how))
+
+
+def _hot_keys(usage: DataFrame, keys: list[str], uses: str) -> DataFrame:
+    """The keys, null among them, with more than a fixed share of all uses; that bounds them."""
+    least = usage.select(F.sum(uses) / HOT_KEYS.of(usage.sparkSession)).scalar()
+    hot = usage.where(F.col(uses) > least)
+    renamed = hot.select(*[F.col(key).alias(f"_hot_{key}") for key in keys])
+    return F.broadcast(materialize(renamed, "hot-keys"))
+
+
+def join_batch(batch: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A left or left anti join to a stored table that may be far larger than the batch.
+
+    The keys of a small batch filter the table as it is scanned, so the table is not shuffled.
+    """
+    keys = list(keys)
+    if not is_small(table):
+        batch = materialize(batch, "batch")
+        table = table.join(broadcast_if_small(batch.select(*keys)), keys, "left_semi")
+    return batch.join(table, keys, how)
 
 
 def split_into_tiles(
@@ -99,6 +119,16 @@ def explode_roles(rows: DataFrame, name: str, as_probe: Column, as_target: Colum
     return copies.withColumns(roles).drop("_probing", "_offered")
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a small input out to all cores before costly work. A large one is left as it is."""
+    spark, files = scan.sparkSession, [unquote(url) for url in scan.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return scan
+    size = sum(FileSystem(spark, file).size(file) for file in files)
+    return scan.repartition(cores, key) if size < cores * _BYTES_PER_BUSY_CORE else scan
+
+
 def by_work(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition for a step whose cost far exceeds its input, which Spark would merge by size."""
     spark = rows.sparkSession

@@ -8,7 +8,7 @@ vector that wants neighbours and a *target* one that may be a neighbour. Searche
     search       picks the route for two sets of sparse vectors
     short_list   one side is small: broadcast it and scan the other
     term_join    both sides are large: meet per term, pruned by exact bounds
-    approximate  the term join restricted to promising terms, calibrated to a recall
+    approximate  the term join over each vector's strongest terms, with a measured recall
     pairs        all pairs above a threshold
     copies       identical vectors are searched only a few times
     dense        dense vectors, partitioned into cells

@@ -1,74 +1,85 @@
-"""Approximate top-k search among sparse vectors, calibrated to a recall.
+"""Approximate top-k search among sparse vectors, with a measured recall.
 
-A pair is examined only if one shared term alone contributes a certain `share` of the probe's
-floor. That spares most of each frequent term's group. Examined pairs get their true cosine. The
-share is measured, not guessed: it is the highest that keeps the wanted part of the exact
-neighbours of a sample of probes.
+Two vectors are compared only if some term is among the few strongest of both, which frequent terms
+seldom are. Compared pairs get their true cosine. The result is then checked against the exact
+neighbours of a sample of probes. If it falls short, the search goes deeper, and in the end exact.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import lookup, split_into_tiles
-from reelhouse.operators.ranking import top_rows
-from reelhouse.operators.similarity import term_join
+from reelhouse.operators.similarity import short_list
 from reelhouse.operators.similarity.copies import sparing_copies
-from reelhouse.operators.similarity.rule import SLACK, Rule, best_overall
-from reelhouse.operators.similarity.search import in_both_roles, nearest
-from reelhouse.scratch import materialize
+from reelhouse.operators.similarity.rule import Rule, best_overall, sampled_probes
+from reelhouse.operators.similarity.search import Targets
+from reelhouse.operators.similarity.term_join import match_groups
+from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.session import concurrently
 from reelhouse.settings import TILE_ENTRIES
 
 log = logging.getLogger(__name__)
 
-CALIBRATION_PROBES = 400
+# How many of each vector's strongest terms are tried, one attempt after the other.
+DEPTHS = (8, 24)
 
 
-def roughly_nearest_within(vectors: DataFrame, k: int = 3, recall: float = 0.9) -> DataFrame:
-    """Up to `k` neighbours per vector, of which about `recall` are among its true best."""
-    return sparing_copies(in_both_roles(vectors), k, lambda rows: _search(rows, Rule(k), recall))
+def roughly_nearest_within(vectors: DataFrame, k: int, recall: float) -> DataFrame:
+    """Up to `k` neighbours per vector, with at least `recall` of a sample's true best found."""
+    stored = materialize(vectors.select(*short_list.SPARSE_VECTOR), "vectors")
+    return sparing_copies(stored, k, partial(_search, rule=Rule(k), recall=recall))
 
 
 def _search(vectors: DataFrame, rule: Rule, recall: float) -> DataFrame:
-    spark = vectors.sparkSession
-
-    def seed() -> tuple[DataFrame, DataFrame]:
-        statistics, _ = term_join.term_statistics(vectors, rule.k)
-        return statistics, materialize(term_join.with_first_floors(vectors, statistics), "floors")
-
-    (statistics, seeded), sampled = concurrently(spark, seed, lambda: _sampled_pairs(vectors, rule))
-    share = _calibrate(sampled, seeded, recall)
-    log.info("examining pairs in which one term gives %.2f of the floor", share)
-
-    weight = F.col("weight") + SLACK
-    members = lookup(term_join.postings(seeded), statistics, ["term"], frequency="load")
-    members = members.withColumns(
-        {
-            "is_probe": weight * F.col("top") >= share * F.col("floor"),
-            "is_target": weight >= share * F.col("bar"),
-        }
-    ).where("is_probe OR is_target")
-    tiled = split_into_tiles(members, ["term"], F.size("terms"), TILE_ENTRIES.of(spark))
-    return best_overall(term_join.match_groups(tiled, ["term", "part"], rule), rule)
-
-
-def _sampled_pairs(vectors: DataFrame, rule: Rule) -> DataFrame:
-    """(id, strongest): the largest single contribution in each exact pair of sampled probes."""
-    sample = materialize(top_rows(vectors, "id", [F.xxhash64("id")], CALIBRATION_PROBES), "sample")
-    pairs = materialize(nearest(sample, vectors, rule), "sample-neighbours")
-    own = term_join.postings(sample).select("id", "term", F.col("weight").alias("own_weight"))
-    theirs = term_join.postings(vectors.withColumnRenamed("id", "neighbour_id").join(pairs, "neighbour_id"))
-    shared = theirs.select("id", "neighbour_id", "term", "weight").join(own, ["id", "term"])
-    strongest = F.max(F.col("own_weight") * F.col("weight"))
-    return shared.groupBy("id", "neighbour_id").agg(strongest.alias("strongest"))
-
-
-def _calibrate(sampled: DataFrame, seeded: DataFrame, recall: float) -> float:
-    share = F.least(F.lit(1.0), F.try_divide("strongest", "floor"))
-    shares = np.asarray(sampled.join(seeded, "id").select(share).toArrow()[0])
-    return float(np.quantile(shares, 1 - recall, method="lower")) if len(shares) else 0.0
+    targets = Targets(vectors, listed=None)
+
+    def sampled_truth() -> DataFrame:
+        return materialize(targets.nearest_to(sampled_probes(vectors), rule), "sample-neighbours")
+
+    def attempt(depth: int) -> DataFrame:
+        candidates = _match(_strongest_terms(vectors, depth), rule)
+        return materialize(best_overall(candidates, rule), "neighbours")
+
+    truth, found = concurrently(vectors.sparkSession, sampled_truth, partial(attempt, DEPTHS[0]))
+    for deeper in DEPTHS[1:]:
+        if _share_found(found, truth) >= recall:
+            return found
+        found = attempt(deeper)
+    return found if _share_found(found, truth) >= recall else targets.nearest_within(rule)
+
+
+def _strongest_terms(vectors: DataFrame, depth: int) -> DataFrame:
+    """Each whole vector once for every strong `term`, with its strongest `other` term."""
+    strongest = F.slice(F.sort_array(F.arrays_zip("weights", "terms"), asc=False), 1, depth)
+    members = vectors.withColumn("strongest", strongest["terms"])
+    members = members.select("*", F.posexplode("strongest").alias("position", "term"))
+    other = F.get("strongest", (F.col("position") == 0).cast("int"))
+    roles = {"floor": F.lit(0.0), "is_probe": F.lit(True), "is_target": F.lit(True)}
+    return members.withColumns({"other": other, **roles}).drop("strongest")
+
+
+def _match(members: DataFrame, rule: Rule) -> DataFrame:
+    """Match within each term. Where it is too hot for one task, two strong terms must agree."""
+    capacity, size = TILE_ENTRIES.of(members.sparkSession), F.size("terms")
+    loads = members.groupBy("term").agg(F.ceil(F.sum(size) / capacity).alias("n_shards"))
+    hot, measured = materialize_measured(loads.where("n_shards > 1"), "hot-terms", n=F.count("*"))
+    if not measured["n"]:
+        return match_groups(members, ["term"], rule)
+    shard = F.pmod(F.xxhash64("other"), F.coalesce("n_shards", F.lit(1)))
+    sharded = lookup(members, hot, ["term"], "left", "n_shards").withColumn("shard", shard)
+    tiled = split_into_tiles(sharded, ["term", "shard"], size, capacity)
+    return match_groups(tiled, ["term", "shard", "part"], rule)
+
+
+def _share_found(found: DataFrame, truth: DataFrame) -> float:
+    """The recall on the probes of `truth`. A neighbour as good as a true one counts as found."""
+    wanted = truth.groupBy("id").agg(F.min("similarity").alias("least"), F.count("*").alias("n"))
+    hits = found.join(wanted, "id").where("similarity >= least").groupBy("id").count()
+    n_hits, n_true = wanted.join(hits, "id", "left").select(F.sum("count"), F.sum("n")).first()
+    log.info("found %d of the sample's %d true neighbours", n_hits or 0, n_true or 0)
+    return (n_hits or 0) / n_true if n_true else 1.0

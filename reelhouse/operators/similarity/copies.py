@@ -12,6 +12,14 @@ from reelhouse.operators.joins import lookup
 from reelhouse.operators.ranking import top_per_group
 from reelhouse.scratch import materialize, materialize_measured
 
+SIGNATURE = ["signature_a", "signature_b"]
+
+
+def signed(vectors: DataFrame) -> DataFrame:
+    """Add the `SIGNATURE` columns, which rows share if they differ in nothing but their id."""
+    both = fingerprint(*vectors.drop("id").columns)
+    return vectors.withColumns(dict(zip(SIGNATURE, (both["a"], both["b"]))))
+
 
 def sparing_copies(
     vectors: DataFrame, k: int, search: Callable[[DataFrame], DataFrame]
@@ -21,15 +29,14 @@ def sparing_copies(
     Ties go to the lower id, so a copy with k + 1 lower ones is nobody's neighbour, and its own
     neighbours are those of the (k + 1)th.
     """
-    signed = vectors.withColumn("signature", fingerprint(*vectors.drop("id").columns))
-    lowest = top_per_group(signed, ["signature"], ["id"], k + 1)
+    lowest = top_per_group(signed(vectors), SIGNATURE, ["id"], k + 1)
     kept, measured = materialize_measured(lowest, "distinct-vectors", most=F.max("place"))
     found = search(kept.select(vectors.columns))
     if (measured["most"] or 0) <= k:
         return found
 
     found = materialize(found, "neighbours")
-    stand_ins = kept.where(F.col("place") == k + 1).select("id", "signature")
+    stand_ins = kept.where(F.col("place") == k + 1).select("id", *SIGNATURE)
     answers = materialize(found.join(stand_ins, "id").withColumnRenamed("id", "stand_in"), "copied")
-    inherited = lookup(signed.select("id", "signature"), answers, ["signature"])
+    inherited = lookup(signed(vectors).select("id", *SIGNATURE), answers, SIGNATURE)
     return found.unionByName(inherited.where("id > stand_in").select(found.columns))

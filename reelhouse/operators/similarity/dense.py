@@ -1,8 +1,9 @@
 """Top-k search among dense unit vectors, partitioned into cells around k-means centres.
 
 Each vector is a target in the cell of its nearest centre. The exact search visits a probe's own
-cell first and then every cell whose border is near enough to matter. The approximate search
-visits only the few nearest cells, as many as a sample shows to be needed for the wanted recall.
+cell first and then every cell whose border is near enough to matter; a short list of vectors is
+simply broadcast instead. The approximate search visits only the few nearest cells, as many as a
+sample shows to be needed for the wanted recall.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.values import unit_length
 from reelhouse.operators.batches import (
+    WORKING_SET,
     affordable_slices,
     changes,
+    gathered,
     ship_with_tasks,
     to_lists,
     to_matrix,
     whole_groups,
 )
 from reelhouse.operators.joins import by_work, explode_roles, split_into_tiles
-from reelhouse.operators.ranking import top_rows
 from reelhouse.operators.similarity.copies import sparing_copies
 from reelhouse.operators.similarity.kernels import best_of_matrix
 from reelhouse.operators.similarity.rule import (
@@ -38,7 +40,9 @@ from reelhouse.operators.similarity.rule import (
     best_overall,
     floors_reached,
     raise_floors,
+    sampled_probes,
 )
+from reelhouse.operators.similarity.short_list import collect_if_short
 from reelhouse.scratch import materialize
 from reelhouse.session import concurrently
 from reelhouse.settings import TILE_ENTRIES
@@ -46,10 +50,11 @@ from reelhouse.settings import TILE_ENTRIES
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-CALIBRATION_PROBES = 400
 _VECTORS_PER_CELL = 2048
 _TRAINING_VECTORS_PER_CELL = 128
 _MIN_CELLS, _MAX_CELLS = 16, 16_384
+# A matrix product with fewer rows than this waits for memory rather than for arithmetic.
+_MIN_ROWS_PER_PRODUCT = 32
 
 
 def usable_unit_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -60,9 +65,11 @@ def usable_unit_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     return rows.where(usable).select("id", unit_length(vector).alias("vector"))
 
 
-def nearest_dense(vectors: DataFrame, rule: Rule = Rule()) -> DataFrame:
+def nearest_dense(vectors: DataFrame, rule: Rule) -> DataFrame:
     """Every vector's exact neighbours among all the others."""
     stored = materialize(vectors, "vectors")
+    if (listed := collect_if_short(stored, "vector")) is not None:
+        return _among_listed(stored, listed, rule)
     if rule.keep_ties or rule.higher_ids_only:
         return _exact(stored, rule)
     return sparing_copies(stored, rule.k, lambda distinct: _exact(distinct, rule))
@@ -74,6 +81,20 @@ def roughly_nearest_dense(vectors: DataFrame, k: int = 3, recall: float = 0.9) -
     return sparing_copies(stored, k, lambda distinct: _approximate(distinct, Rule(k), recall))
 
 
+def _among_listed(probes: DataFrame, targets: pa.Table, rule: Rule) -> DataFrame:
+    context = probes.sparkSession.sparkContext
+    listed = context.broadcast((np.asarray(targets["id"]), to_matrix(targets["vector"])))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target_ids, matrix = listed.value
+        for batch in batches:
+            for rows, cosines in _products(to_matrix(batch["vector"]), matrix):
+                yield best_of_matrix(np.asarray(batch["id"])[rows], target_ids, cosines, rule)
+
+    spread = probes.repartition(context.defaultParallelism, "id")
+    return spread.mapInArrow(gathered(score), NEIGHBOURS)
+
+
 def _exact(vectors: DataFrame, rule: Rule) -> DataFrame:
     centres, placed = _place_in_cells(vectors)
     home = materialize(best_overall(_match_cells(placed, F.array("home"), rule), rule), "home")
@@ -84,7 +105,9 @@ def _exact(vectors: DataFrame, rule: Rule) -> DataFrame:
 
 def _approximate(vectors: DataFrame, rule: Rule, recall: float) -> DataFrame:
     (centres, placed), truth = concurrently(
-        vectors.sparkSession, lambda: _place_in_cells(vectors), lambda: _sampled_pairs(vectors, rule)
+        vectors.sparkSession,
+        lambda: _place_in_cells(vectors),
+        lambda: _sampled_pairs(vectors, rule),
     )
     homes = placed.select(F.col("id").alias("neighbour_id"), "home")
     all_cells = _nearest_cells(centres, len(centres.value))
@@ -166,15 +189,16 @@ def _match_cells(placed: DataFrame, visits: Column, rule: Rule) -> DataFrame:
     tiled = tiled.select(
         F.struct("cell", "part").alias("tile"), "id", "floor", "is_probe", "is_target", "vector"
     )
-    return by_work(tiled, "tile").sortWithinPartitions("tile").mapInArrow(match, NEIGHBOURS)
+    grouped = by_work(tiled, "tile").sortWithinPartitions("tile.cell", "tile.part", "id")
+    return grouped.mapInArrow(gathered(match), NEIGHBOURS)
 
 
 def _sampled_pairs(vectors: DataFrame, rule: Rule) -> DataFrame:
     """The exact neighbours of a fixed number of probes, from one scan of all vectors."""
-    sample = top_rows(vectors, "id", [F.xxhash64("id")], CALIBRATION_PROBES).toArrow()
+    sample = sampled_probes(vectors).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in (batch.sort_by("id") for batch in batches if len(batch)):
             cosines = to_matrix(sample["vector"]) @ to_matrix(batch["vector"]).T
             yield best_of_matrix(np.asarray(sample["id"]), np.asarray(batch["id"]), cosines, rule)
 
@@ -182,7 +206,8 @@ def _sampled_pairs(vectors: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    for rows in affordable_slices(np.full(len(left), len(right))):
+    cost = min(len(right), WORKING_SET // _MIN_ROWS_PER_PRODUCT)
+    for rows in affordable_slices(np.full(len(left), cost)):
         yield rows, left[rows] @ right.T
 
 

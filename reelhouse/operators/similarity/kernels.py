@@ -6,6 +6,7 @@ Spark decides which vectors meet; these functions only multiply them and keep th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,31 @@ _REACH_LEVELS = 1 << 16
 
 
 def best_of_matrix(
-    probe_ids: np.ndarray, target_ids: np.ndarray, cosines: np.ndarray, rule: Rule, floor=0.0
+    probe_ids: np.ndarray,
+    target_ids: np.ndarray,
+    cosines: np.ndarray,
+    rule: Rule,
+    floor: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    """The neighbours in a matrix with one row per probe and one column per target."""
-    cosines = cosines * rule.allows(probe_ids[:, None], target_ids)
-    stripes = np.arange(0, len(target_ids), max(1, len(target_ids) // (16 * rule.k)))
-    if len(stripes) >= rule.k:
-        stripe_best = np.maximum.reduceat(cosines, stripes, axis=1)
-        floor = np.maximum(floor, np.partition(stripe_best, -rule.k, axis=1)[:, -rule.k])
-    row, column = np.nonzero(cosines > np.maximum(floor - SLACK, 0).reshape(-1, 1))
+    """The neighbours in a matrix with a row per probe and a column per target, in order of id.
+
+    The columns are cut into stripes, and the stripes compete by their peaks under the same rule as
+    targets do. Only the winners are searched, however many targets tie. Overwrites `cosines`.
+    """
+    np.putmask(cosines, ~rule.allows(probe_ids[:, None], target_ids), 0)
+    starts = np.arange(0, len(target_ids), isqrt(len(target_ids)) + 1)
+    peaks = rule.settle(np.maximum.reduceat(cosines, starts, axis=1))
+    floor = np.zeros(len(probe_ids)) if floor is None else floor - SLACK
+    if len(starts) >= rule.k:
+        floor = np.maximum(floor, np.partition(peaks, -rule.k, axis=1)[:, -rule.k])
+    row, stripe = np.nonzero((peaks >= floor[:, None]) & (peaks > 0))
+    winners, _ = rule.best(row, stripe, peaks[row, stripe])
+
+    widths = np.diff(starts, append=len(target_ids))[stripe[winners]]
+    row, column = np.repeat(row[winners], widths), ranges(starts[stripe[winners]], widths)
     score = rule.settle(cosines[row, column])
-    ids, neighbours, score = (a[score > 0] for a in (probe_ids[row], target_ids[column], score))
+    good = (score >= floor[row]) & (score > 0)
+    ids, neighbours, score = probe_ids[row[good]], target_ids[column[good]], score[good]
     kept, place = rule.best(ids, neighbours, score)
     return pa.record_batch(
         [ids[kept], neighbours[kept], place, score[kept]],
@@ -50,7 +65,8 @@ def match_tiles(tiles: pa.Table, rule: Rule) -> Iterator[pa.RecordBatch]:
     """Each probe's best targets within its tile, as far as they attain the probe's `floor`.
 
     Every probe entry walks down its term's targets in order of falling reach, in growing steps,
-    and stops where the product of the two reaches is below the floor. Floors rise on the way.
+    and stops where the product of the two reaches is below the floor. Floors rise on the way,
+    and the pivot has a head start so that they rise early.
     """
     ids, floor = np.asarray(tiles["id"]), np.asarray(tiles["floor"]).copy()
     index = _TileIndex(tiles)
@@ -84,7 +100,9 @@ def match_tiles(tiles: pa.Table, rule: Rule) -> Iterator[pa.RecordBatch]:
     yield _candidates(ids, *best)
 
 
-def _candidates(ids, probe, target, score, n_shared) -> pa.RecordBatch:
+def _candidates(
+    ids: np.ndarray, probe: np.ndarray, target: np.ndarray, score: np.ndarray, n_shared: np.ndarray
+) -> pa.RecordBatch:
     return pa.record_batch(
         [ids[probe], ids[target], score, n_shared],
         names=["id", "neighbour_id", "similarity", "n_shared"],
@@ -92,11 +110,12 @@ def _candidates(ids, probe, target, score, n_shared) -> pa.RecordBatch:
 
 
 class _TileIndex:
-    """Posting lists over the entries that a probe and another target of one tile share.
+    """Posting lists over the entries that occur more than once in their tile.
 
-    A *key* is a term within a tile. An entry's *reach* is the length of its vector from that
-    entry on, with the tile's own term, the pivot, counted last because all rows have it. Two
-    vectors whose first common entry has reaches a and b have a cosine of at most a * b.
+    A *key* is a term within a tile; the keys of one tile are numbered consecutively. An entry's
+    *reach* is the length of its vector from that entry on, with the tile's own term, the pivot,
+    counted last because all rows have it. Two vectors whose first common entry has the reaches a
+    and b have a cosine of at most a * b.
     """
 
     def __init__(self, tiles: pa.Table):
@@ -104,37 +123,26 @@ class _TileIndex:
         tile = np.cumsum(np.any([changes(field) for field in (pivot, *others)], axis=0))
         row, term, weight = sparse_entries(tiles)
         code, n_terms = dense_codes(term)
-        key, self.n_keys = dense_codes(tile[row] * n_terms + code)
-
-        probing, offered = (np.asarray(tiles[flag])[row] for flag in ("is_probe", "is_target"))
-        meets_target = np.bincount(key[offered], minlength=self.n_keys)[key] > offered
-        meets_probe = np.bincount(key[probing], minlength=self.n_keys)[key] > probing
-        probing, offered = probing & meets_target, offered & meets_probe
-        shared = np.flatnonzero(probing | offered)
-        row, term, weight, key, probing, offered = (
-            a[shared] for a in (row, term, weight, key, probing, offered)
-        )
-        self.row, self.key, self.weight, self.at_pivot = row, key, weight, term == pivot[row]
-        self.length = np.bincount(row, minlength=len(tiles))
+        key, _ = dense_codes(tile[row] * n_terms + code)
+
+        repeated = np.bincount(key) > 1
+        shared = np.flatnonzero(repeated[key])
+        self.row, self.weight = row[shared], weight[shared]
+        self.key = (np.cumsum(repeated) - 1)[key[shared]]
+        self.length = np.bincount(self.row, minlength=len(tiles))
         self.start = np.cumsum(self.length) - self.length
 
-        before = np.concatenate(([0], np.cumsum(weight**2 * ~self.at_pivot)))
-        onwards = (before[(self.start + self.length)[row]] - before[:-1]) * ~self.at_pivot
-        self.reach = np.sqrt(onwards + np.bincount(row, weight**2 * self.at_pivot)[row] + 1e-9)
+        tile_of_key = np.empty(repeated.sum(), np.int64)
+        tile_of_key[self.key] = tile[self.row]
+        n_keys = np.bincount(tile_of_key, minlength=tile[-1] + 1)
+        self.n_keys, self.end_of_keys = n_keys[tile], np.cumsum(n_keys)[tile]
 
-        postings = (self._rank(key, self.reach) * len(tiles) + row)[offered]
-        self.postings, self.posting_row = np.divmod(np.sort(postings), len(tiles))
-        n_postings = np.bincount(key[offered], minlength=self.n_keys)
-        self.first_posting = np.cumsum(n_postings) - n_postings
-        entries = np.flatnonzero(probing)
-        self.probe_entries = np.sort(key[entries] * len(key) + entries) % max(len(key), 1)
-        self.by_address = np.argsort(row * self.n_keys + key, kind="stable")
-        self.addresses = (row * self.n_keys + key)[self.by_address]
-
-    @staticmethod
-    def _rank(key: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        level = ((1 - np.clip(reach, 0, 1)) * (_REACH_LEVELS - 1)).astype(np.int64)
-        return key * _REACH_LEVELS + level
+        self.at_pivot = term[shared] == pivot[self.row]
+        self.reach = self._reaches()
+        self._list_targets(np.flatnonzero(np.asarray(tiles["is_target"])[self.row]))
+        hopeful = self.reach >= np.asarray(tiles["floor"])[self.row] - SLACK
+        entries = np.flatnonzero(np.asarray(tiles["is_probe"])[self.row] & hopeful)
+        self.probe_entries = np.sort(self.key[entries] * len(key) + entries) % len(key)
 
     def end_of_reach(self, entry: np.ndarray, floor: np.ndarray) -> np.ndarray:
         """Where each entry's posting list stops holding targets that could attain `floor`."""
@@ -142,17 +150,43 @@ class _TileIndex:
         end = np.searchsorted(self.postings, self._rank(self.key[entry], needed), "right")
         return end * (needed <= 1)
 
-    def products(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Dot products of pairs of rows, and the number of terms that each pair shares."""
-        shorter = np.where(self.length[left] <= self.length[right], left, right)
-        longer, lengths = left + right - shorter, self.length[shorter]
-        dots, n_shared = np.empty(len(left)), np.empty(len(left), np.int32)
-        for part in affordable_slices(lengths):
-            pair = np.repeat(np.arange(part.stop - part.start), lengths[part])
-            entry = ranges(self.start[shorter[part]], lengths[part])
-            wanted = longer[part][pair] * self.n_keys + self.key[entry]
-            at = np.minimum(np.searchsorted(self.addresses, wanted), len(self.addresses) - 1)
-            hit = np.flatnonzero(self.addresses[at] == wanted)
-            product = self.weight[entry[hit]] * self.weight[self.by_address[at[hit]]]
-            dots[part], n_shared[part] = np.bincount(pair[hit], product), np.bincount(pair[hit])
+    def products(self, probes: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Dot products of pairs of rows, sorted by probe, and how many terms each pair shares.
+
+        Each probe is spread out over its tile's keys, where its targets look their entries up.
+        """
+        dots, n_shared = np.empty(len(probes)), np.empty(len(probes), np.int32)
+        for part in affordable_slices(self.length[targets] + changes(probes) * self.n_keys[probes]):
+            probe, target, first = probes[part], targets[part], changes(probes[part])
+            ends = np.cumsum(first * self.n_keys[probe])
+            origin, spread = ends - self.end_of_keys[probe], np.zeros(ends[-1])
+            cell, weight = self._cells(probe[first], origin[first])
+            # The smallest possible number marks a term of weight 0 as present.
+            spread[cell] = np.maximum(weight, np.finfo(float).tiny)
+            cell, weight = self._cells(target, origin)
+            met, starts = spread[cell], np.cumsum(self.length[target]) - self.length[target]
+            dots[part] = np.add.reduceat(met * weight, starts)
+            n_shared[part] = np.add.reduceat(met > 0, starts, dtype=np.int32)
         return dots, n_shared
+
+    def _cells(self, rows: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entry = ranges(self.start[rows], self.length[rows])
+        return np.repeat(origin, self.length[rows]) + self.key[entry], self.weight[entry]
+
+    def _reaches(self) -> np.ndarray:
+        squares, at_pivot = self.weight**2, self.at_pivot
+        before = np.concatenate(([0], np.cumsum(squares * ~at_pivot)))
+        onwards = (before[(self.start + self.length)[self.row]] - before[:-1]) * ~at_pivot
+        return np.sqrt(onwards + np.bincount(self.row, squares * at_pivot)[self.row] + 1e-9)
+
+    def _list_targets(self, entries: np.ndarray) -> None:
+        key, n_rows = self.key[entries], len(self.length)
+        ranked = np.sort(self._rank(key, self.reach[entries]) * n_rows + self.row[entries])
+        self.postings, self.posting_row = np.divmod(ranked, n_rows)
+        n_postings = np.bincount(key, minlength=self.end_of_keys[-1])
+        self.first_posting = np.cumsum(n_postings) - n_postings
+
+    @staticmethod
+    def _rank(key: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        level = ((1 - np.clip(reach, 0, 1)) * (_REACH_LEVELS - 1)).astype(np.int64)
+        return key * _REACH_LEVELS + level

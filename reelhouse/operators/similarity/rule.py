@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.batches import changes, run_starts, ship_with_tasks
-from reelhouse.operators.ranking import top_per_group
+from reelhouse.operators.ranking import top_per_group, top_rows
 
 ship_with_tasks(__name__)
 
 NEIGHBOURS = "id long, neighbour_id long, place int, similarity double"
 # Bounds are loosened by more than rounding can move a score, so that they never lose a tie.
 SLACK = 2e-6
+# Enough probes to measure a recall with a standard error of about 0.01.
+SAMPLED_PROBES = 500
 
 
 @dataclass(frozen=True)
@@ -71,3 +73,8 @@ def raise_floors(vectors: DataFrame, reached: DataFrame) -> DataFrame:
     """Lift the probes' `floor` to `reached`. A null floor, which marks a mere target, stays."""
     floor = F.when(F.isnotnull("floor"), F.greatest("floor", "reached"))
     return vectors.join(reached, "id", "left").withColumn("floor", floor).drop("reached")
+
+
+def sampled_probes(vectors: DataFrame) -> DataFrame:
+    """A fixed pseudo-random choice of vectors on which an approximate search is measured."""
+    return top_rows(vectors, "id", [F.xxhash64("id")], SAMPLED_PROBES)

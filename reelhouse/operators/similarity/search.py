@@ -2,52 +2,69 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.similarity import short_list
 from reelhouse.operators.similarity.copies import sparing_copies
 from reelhouse.operators.similarity.rule import Rule
+from reelhouse.operators.similarity.short_list import SPARSE_VECTOR
 from reelhouse.operators.similarity.term_join import nearest_by_term
 from reelhouse.scratch import materialize
 
 
-def nearest_within(vectors: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """Every vector's neighbours among all the others."""
-    return _by_term(in_both_roles(vectors), rule)
+@dataclass(frozen=True)
+class Targets:
+    """Stored vectors that can be searched again and again. Few enough of them are also `listed`."""
+
+    stored: DataFrame
+    listed: Broadcast | None
+
+    @classmethod
+    def store(cls, vectors: DataFrame) -> Targets:
+        return cls.of_stored(materialize(vectors.select(*SPARSE_VECTOR), "vectors"))
+
+    @classmethod
+    def of_stored(cls, stored: DataFrame) -> Targets:
+        return cls(stored.select(*SPARSE_VECTOR), short_list.broadcast_if_short(stored))
 
+    def nearest_within(self, rule: Rule) -> DataFrame:
+        """Every target's neighbours among all the others."""
+        if self.listed:
+            return short_list.nearest_listed(self.stored, self.listed, rule)
+        both_roles = {"floor": F.lit(0.0), "is_target": F.lit(True)}
+        return _by_term(self.stored.withColumns(both_roles), rule)
 
-def nearest(probes: DataFrame, targets: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """The probes' neighbours among the stored targets. An id on both sides is one vector.
+    def nearest_to(self, probes: DataFrame, rule: Rule) -> DataFrame:
+        """The probes' neighbours. An id on both sides is one vector.
 
-    If the probes have a column `floor`, neighbours below it may be left out.
-    """
-    if (listed := short_list.collect_if_short(targets)) is not None:
-        return short_list.nearest_listed(probes, listed, rule)
-    probes = materialize(probes, "probes")
-    if (listed := short_list.collect_if_short(probes)) is not None:
-        return short_list.nearest_for_listed(listed, targets, rule)
+        If the probes have a column `floor`, neighbours below it may be left out.
+        """
+        if self.listed:
+            return short_list.nearest_listed(probes, self.listed, rule)
+        probes = materialize(probes, "probes")
+        if listed_probes := short_list.broadcast_if_short(probes):
+            return short_list.nearest_for_listed(listed_probes, self.stored, rule)
+        return _by_term(materialize(_with_roles(probes, self.stored), "vectors"), rule)
 
+
+def _with_roles(probes: DataFrame, targets: DataFrame) -> DataFrame:
     floor = F.col("floor") if "floor" in probes.columns else F.lit(0.0)
     vector = F.struct("terms", "weights")
     both = probes.select("id", vector.alias("probe"), floor.alias("floor")).join(
         targets.select("id", vector.alias("target")), "id", "full"
     )
     either = F.coalesce("probe", "target")
-    vectors = both.select(
+    return both.select(
         "id",
         either["terms"].alias("terms"),
         either["weights"].alias("weights"),
         "floor",
         F.isnotnull("target").alias("is_target"),
     )
-    return _by_term(materialize(vectors, "vectors"), rule)
-
-
-def in_both_roles(vectors: DataFrame) -> DataFrame:
-    """The vectors as a stored table in which each is both a probe and a target."""
-    roles = {"floor": F.lit(0.0), "is_target": F.lit(True)}
-    return materialize(vectors.select("id", "terms", "weights").withColumns(roles), "vectors")
 
 
 def _by_term(vectors: DataFrame, rule: Rule) -> DataFrame:

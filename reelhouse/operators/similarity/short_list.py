@@ -3,75 +3,116 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.batches import affordable_slices, ranges, ship_with_tasks, sparse_entries
+from reelhouse.operators.batches import (
+    affordable_slices,
+    changes,
+    gathered,
+    ranges,
+    ship_with_tasks,
+    sparse_entries,
+)
 from reelhouse.operators.similarity.kernels import best_of_matrix
-from reelhouse.operators.similarity.rule import NEIGHBOURS, Rule, best_overall
+from reelhouse.operators.similarity.rule import NEIGHBOURS, SLACK, Rule, best_overall
 from reelhouse.settings import SHORT_LIST_ENTRIES, SHORT_LIST_VECTORS
 
 ship_with_tasks(__name__)
 
+SPARSE_VECTOR = ["id", "terms", "weights"]
 
-def collect_if_short(stored: DataFrame) -> pa.Table | None:
-    """The vectors as a local table, or None if they exceed the session's limits."""
+
+def collect_if_short(stored: DataFrame, entries: str) -> pa.Table | None:
+    """The rows in order of id, or None if they or their `entries` exceed the session's limits."""
     max_vectors = SHORT_LIST_VECTORS.of(stored.sparkSession)
-    sizes = np.asarray(stored.select(F.size("terms")).limit(max_vectors + 1).toArrow()[0])
-    if len(sizes) > max_vectors or sizes.sum() > SHORT_LIST_ENTRIES.of(stored.sparkSession):
+    max_entries = SHORT_LIST_ENTRIES.of(stored.sparkSession)
+    if stored.count() > max_vectors:
+        return None
+    if (stored.select(F.sum(F.size(entries))).first()[0] or 0) > max_entries:
+        return None
+    return stored.toArrow().sort_by("id")
+
+
+def broadcast_if_short(stored: DataFrame) -> Broadcast | None:
+    """The posting lists of sparse vectors, if they are few enough to be sent to every task."""
+    if (vectors := collect_if_short(stored.select(*SPARSE_VECTOR), "terms")) is None:
         return None
-    return stored.select("id", "terms", "weights").toArrow()
+    return stored.sparkSession.sparkContext.broadcast(_PostingLists.of(vectors))
 
 
-def nearest_listed(probes: DataFrame, targets: pa.Table, rule: Rule) -> DataFrame:
+def nearest_listed(probes: DataFrame, targets: Broadcast, rule: Rule) -> DataFrame:
     """Neighbours of any number of probes among a short list. Nothing is shuffled."""
-    listed = probes.sparkSession.sparkContext.broadcast(targets)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target_ids = np.asarray(listed.value["id"])
-        for ids, cosines in _cosines(batches, listed.value):
-            yield best_of_matrix(ids, target_ids, cosines, rule)
+        listed = _PostingLists(**targets.value)
+        for ids, cosines in listed.cosines(batches):
+            yield best_of_matrix(ids, listed.ids, cosines, rule)
 
-    return probes.select("id", "terms", "weights").mapInArrow(score, NEIGHBOURS)
+    return probes.select(*SPARSE_VECTOR).mapInArrow(gathered(score), NEIGHBOURS)
 
 
-def nearest_for_listed(probes: pa.Table, targets: DataFrame, rule: Rule) -> DataFrame:
+def nearest_for_listed(probes: Broadcast, targets: DataFrame, rule: Rule) -> DataFrame:
     """Neighbours of a short list among any number of targets. Only improvements are shuffled."""
-    listed = targets.sparkSession.sparkContext.broadcast(probes.sort_by("id"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probe_ids = np.asarray(listed.value["id"])
-        floor = np.zeros(len(probe_ids))
-        for ids, cosines in _cosines(batches, listed.value):
-            found = best_of_matrix(probe_ids, ids, cosines.T, rule, floor)
+        listed = _PostingLists(**probes.value)
+        floor = np.zeros(len(listed.ids))
+        for ids, cosines in listed.cosines(batch.sort_by("id") for batch in batches):
+            gaining = np.flatnonzero(cosines.max(axis=0) > np.maximum(floor - SLACK, 0))
+            found = best_of_matrix(
+                listed.ids[gaining], ids, cosines.T[gaining], rule, floor[gaining]
+            )
             last = found.filter(np.asarray(found["place"]) == rule.k)
-            floor[np.searchsorted(probe_ids, last["id"])] = last["similarity"]
+            floor[np.searchsorted(listed.ids, last["id"])] = last["similarity"]
             yield found
 
-    found = targets.select("id", "terms", "weights").mapInArrow(score, NEIGHBOURS)
+    found = targets.select(*SPARSE_VECTOR).mapInArrow(gathered(score), NEIGHBOURS)
     return best_overall(found, rule)
 
 
-def _cosines(
-    batches: Iterator[pa.RecordBatch], listed: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids of a few scanned vectors at a time, with their cosines to all listed ones."""
-    entries = sparse_entries(listed)
-    by_term = np.argsort(entries[1], kind="stable")
-    listed_row, listed_term, listed_weight = (column[by_term] for column in entries)
-    width = len(listed)
-
-    for batch in batches:
-        ids, (row, term, weight) = np.asarray(batch["id"]), sparse_entries(batch)
-        first = np.searchsorted(listed_term, term)
-        n_matches = np.searchsorted(listed_term, term, "right") - first
-        for rows in affordable_slices(np.bincount(row, n_matches, len(ids)) + width):
-            part = slice(*np.searchsorted(row, [rows.start, rows.stop]))
-            match = ranges(first[part], n_matches[part])
-            cell = np.repeat((row[part] - rows.start) * width, n_matches[part]) + listed_row[match]
-            product = np.repeat(weight[part], n_matches[part]) * listed_weight[match]
-            height = rows.stop - rows.start
-            yield ids[rows], np.bincount(cell, product, height * width).reshape(height, width)
+@dataclass(frozen=True)
+class _PostingLists:
+    """For each of the sorted `terms`, the `rows` that have it and their `weights`."""
+
+    ids: np.ndarray
+    terms: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @staticmethod
+    def of(vectors: pa.Table) -> dict[str, np.ndarray]:
+        """The fields as plain arrays, which a task can unpickle without this package."""
+        row, term, weight = sparse_entries(vectors)
+        by_term = np.argsort(term, kind="stable")
+        starts = np.flatnonzero(changes(term[by_term]))
+        return {
+            "ids": np.asarray(vectors["id"]),
+            "terms": term[by_term[starts]],
+            "starts": np.append(starts, len(term)),
+            "rows": row[by_term].astype(np.int32),
+            "weights": weight[by_term],
+        }
+
+    def cosines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of a few scanned vectors at a time, with their cosines to all listed ones."""
+        width = len(self.ids)
+        for batch in batches:
+            ids, (row, term, weight) = np.asarray(batch["id"]), sparse_entries(batch)
+            first = self.starts[np.searchsorted(self.terms, term)]
+            n_matches = self.starts[np.searchsorted(self.terms, term, "right")] - first
+            for rows in affordable_slices(np.bincount(row, n_matches, len(ids)) + width):
+                part = slice(*np.searchsorted(row, [rows.start, rows.stop]))
+                match = ranges(first[part], n_matches[part])
+                cell = np.repeat((row[part] - rows.start) * width, n_matches[part])
+                cell += self.rows[match]
+                product = np.repeat(weight[part], n_matches[part])
+                product *= self.weights[match]
+                height = rows.stop - rows.start
+                yield ids[rows], np.bincount(cell, product, height * width).reshape(height, width)

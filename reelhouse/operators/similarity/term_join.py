@@ -104,7 +104,8 @@ def term_statistics(vectors: DataFrame, k: int) -> tuple[DataFrame, int]:
     entries of the term's tails.
     """
     n_classes = 4 * (k + 1)
-    classed = vectors.withColumn("class", F.when(F.col("is_target"), F.pmod(F.hash("id"), n_classes)))
+    own_class = F.when(F.col("is_target"), F.pmod(F.xxhash64("id"), n_classes))
+    classed = vectors.withColumn("class", own_class)
     maxima = [F.max(F.when(F.col("class") == n, F.col("weight"))) for n in range(n_classes)]
     falling = F.sort_array(F.array(*maxima), asc=False)
     statistics = tails(classed).groupBy("term")
@@ -155,7 +156,8 @@ def _match_shards(vectors: DataFrame, bands: DataFrame, shards: range, rule: Rul
     members = members.withColumn("reach", F.when(F.isnotnull("ends"), reach()))
 
     ends, own_band = F.col("ends"), _band(F.col("reach"))
-    position = ends[own_band] + F.pmod(F.xxhash64("id", "term"), ends[own_band + 1] - ends[own_band])
+    band_size = ends[own_band + 1] - ends[own_band]
+    position = ends[own_band] + F.pmod(F.xxhash64("id", "term"), F.nullif(band_size, F.lit(0)))
     own_shard = F.coalesce(F.floor(position / capacity), F.lit(0))
     needed = (F.col("floor") - SLACK) / F.col("reach")
     n_needed = F.when(needed > 1, 0).otherwise(F.ceil(ends[_band(needed) + 1] / capacity))

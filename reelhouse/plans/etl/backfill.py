@@ -19,9 +19,7 @@ from reelhouse.sources.snapshots import read_snapshots
 DATES_PER_PASS = 16
 
 
-def backfill(
-    spark: SparkSession, *, root: str, redo: Collection[dt.date] = ()
-) -> list[dt.date]:
+def backfill(spark: SparkSession, *, root: str, redo: Collection[dt.date] = ()) -> list[dt.date]:
     """Write the transformed folders of all snapshot dates, and return the dates it wrote.
 
     A date whose movie folder is complete is skipped unless it is in `redo`, so a stopped backfill
@@ -47,7 +45,7 @@ def backfill(
 
 
 def _write_states(lake: Lake, movies: DataFrame, genres: DataFrame, run_dates: Calendar) -> None:
-    editions = valid_on(genres, run_dates, "run_date").select("id", "name", "extract_date", "run_date")
+    editions = valid_on(genres.select("id", "name", "extract_date"), run_dates, "run_date")
     states = valid_on(movies.where(F.isnotnull("id")), run_dates, "run_date")
     for feed, rows in ((GENRES, editions), (MOVIES, clean_movies(states, editions, "run_date"))):
         folder = transformed_folder(feed, F.col("run_date"))

@@ -6,7 +6,7 @@ latest AS (
     WHERE id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY run_date, id
-        ORDER BY extract_date DESC, nullif(popularity, 'NaN') DESC NULLS LAST,
+        ORDER BY extract_date DESC, ${known_popularity} DESC NULLS LAST,
                  source_file, entry_no) = 1
 ), elements AS (
     SELECT run_date, id, unnest(genre_ids) AS genre_id, generate_subscripts(genre_ids, 1) AS place

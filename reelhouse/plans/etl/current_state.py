@@ -67,7 +67,8 @@ def unresolved_genres(latest_records: DataFrame, genres: DataFrame) -> DataFrame
         .when(F.isnull("named"), "unknown")
         .when(~F.col("named"), "null_name")
     )
-    checked = lookup(elements, materialize(entries, "genres"), ["genre_id"], "left").select(
-        "id", (F.col("index") + 1).alias("place"), "genre_id", reason.alias("reason"), "extract_date"
+    checked = lookup(elements, materialize(entries, "genres"), ["genre_id"], "left")
+    checked = checked.withColumns({"place": F.col("index") + 1, "reason": reason})
+    return checked.select("id", "place", "genre_id", "reason", "extract_date").where(
+        F.isnotnull("reason")
     )
-    return checked.where(F.isnotnull("reason"))

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from reelhouse.functions.dates import age_order, required_date
+from reelhouse.functions.dates import required_date
 from reelhouse.functions.json_values import typed
 from reelhouse.operators.ranking import first_per_key
-from reelhouse.plans.etl.current_state import RECORD_KEY, latest_movie_records
+from reelhouse.plans.etl.current_state import RECORD_KEY, best_movie_record_first
 from reelhouse.schemas import MOVIES, UNPUBLISHED_MEMBERS
 from reelhouse.sources.lake import Lake
 from reelhouse.sources.snapshots import BOOKKEEPING_MEMBERS, read_members
@@ -43,12 +43,14 @@ def merge_snapshot(
     for member, observed in _undeclared_members(records):
         kinds[member] = _settled_type(known.get(column_name(member)), observed)
 
-    values = [typed(records.members[name], kind).alias(column_name(name)) for name, kind in kinds.items()]
-    dated = records.select(*RECORD_KEY, F.lit(run_date).alias("extract_date"), *values)
-    merged = latest_movie_records(dated).drop(*RECORD_KEY)
+    values = [typed(records.members[m], kind).alias(column_name(m)) for m, kind in kinds.items()]
+    rows = records.select(*RECORD_KEY, F.lit(run_date).alias("extract_date"), *values)
     if stored:
-        both = stored.withColumn("_stored", F.lit(True)).unionByName(merged, allowMissingColumns=True)
-        merged = first_per_key(both, ["id"], [age_order("extract_date"), "_stored"]).drop("_stored")
+        rows = stored.unionByName(rows, allowMissingColumns=True)
+    age, *within_date = best_movie_record_first()
+    incoming_first = F.isnull("source_file")
+    merged = first_per_key(rows.dropna(subset="id"), ["id"], [age, incoming_first, *within_date])
+    merged = merged.drop(*RECORD_KEY)
     warehouse.replace(EVOLVING_TABLE, merged)
     return [name for name in merged.columns if name not in known]
 
@@ -79,9 +81,8 @@ def _undeclared_members(records: DataFrame) -> list[tuple[str, str]]:
     shapes = values.groupBy("member", shape.alias("shape")).count().where("shape != 'void'")
 
     family = F.replace("shape", F.lit("bigint"), F.lit("double")).alias("family")
-    families = shapes.groupBy("member", family).agg(
-        F.sum("count").alias("count"), F.max("shape").alias("widest")
-    )
+    families = shapes.repartition("member").groupBy("member", family)
+    families = families.agg(F.sum("count").alias("count"), F.max("shape").alias("widest"))
     order = [F.col("family") == "array<void>", F.desc("count"), "family"]
     found = first_per_key(families, ["member"], order).take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:

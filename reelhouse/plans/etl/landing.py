@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, spread
 from reelhouse.operators.ranking import first_per_key, running_before
 from reelhouse.schemas import MOVIE_RESPONSES, Feed, schema
 from reelhouse.scratch import materialize, temporary_tables
@@ -63,7 +63,7 @@ def quarantined(lake: Lake, feed: Feed) -> DataFrame:
 def sift(responses: DataFrame, feed: Feed, keep_records: bool = True) -> DataFrame:
     """Each page's winning response and each distinct unusable one, from a single parse."""
     unusable = F.isnotnull("reason")
-    opened = open_responses(responses, feed).withColumns(
+    opened = open_responses(spread(responses, "response_id"), feed).withColumns(
         {
             "body": F.when(unusable, F.col("body")),
             "reject_id": F.when(unusable, F.col("response_id")),

@@ -29,17 +29,6 @@ from reelhouse.sources.warehouse import Warehouse
 RUN_INTERVAL = dt.timedelta(weeks=1)
 
 
-def lake_with_archive(tables: Tables) -> Lake:
-    """A temporary lake whose raw zone holds the archived snapshots of both feeds."""
-    lake = Lake.temporary(tables.spark)
-    concurrently(
-        tables.spark,
-        lambda: restore_snapshots(lake, MOVIES, tables.movie_records),
-        lambda: restore_snapshots(lake, GENRES, tables.genre_records),
-    )
-    return lake
-
-
 def land_movie_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten each run's pages into one raw snapshot and read the records back."""
     return _landed(Tables(spark, sf_dir).movie_responses, MOVIES)
@@ -53,7 +42,11 @@ def land_genre_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 def transform_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current state of the raw archive: one cleaned row per movie, with genre names."""
     tables = Tables(spark, sf_dir)
-    lake, run_date = lake_with_archive(tables), latest_date(tables.movie_records, "extract_date")
+    lake, run_date = concurrently(
+        spark,
+        lambda: tables.restore_archive(Lake.temporary(spark)),
+        lambda: latest_date(tables.movie_records, "extract_date"),
+    )
     transform(spark, root=lake.root, run_date=run_date)
     return lake.read(transformed_folder(MOVIES, run_date), MOVIE_CATALOG)
 
@@ -72,9 +65,10 @@ def load_warehouse_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, lake = Tables(spark, sf_dir), Lake.temporary(spark)
     later = latest_date(tables.movie_records, "extract_date")
     earlier = later - RUN_INTERVAL
+    current = current_movies(tables.movie_records, tables.genre_records)
     outputs = {
         transformed_folder(MOVIES, earlier): tables.catalog,
-        transformed_folder(MOVIES, later): current_movies(tables.movie_records, tables.genre_records),
+        transformed_folder(MOVIES, later): current,
         transformed_folder(GENRES, later): genre_dictionary(tables.genre_records),
     }
     concurrently(spark, *[partial(lake.write, *output) for output in outputs.items()])
@@ -97,7 +91,7 @@ def weekly_etl_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_weekly(
         tables.movie_responses,
         tables.genre_responses,
-        root=lake_with_archive(tables).root,
+        root=tables.restore_archive(Lake.temporary(spark)).root,
         namespace=warehouse.namespace,
         run_date=latest_date(tables.movie_responses, "run_date"),
     )
@@ -137,7 +131,7 @@ def evolve_movie_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def backfill_dated_states(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalog as of every snapshot date, read from the backfilled folders."""
-    lake = lake_with_archive(Tables(spark, sf_dir))
+    lake = Tables(spark, sf_dir).restore_archive(Lake.temporary(spark))
     folders = [transformed_folder(MOVIES, date) for date in backfill(spark, root=lake.root)]
     states = spark.read.schema(MOVIE_CATALOG).parquet(*map(lake.path, folders))
     stamp = F.regexp_extract("_metadata.file_path", r"_(\d{8})\.parquet/[^/]*$", 1)

@@ -19,11 +19,11 @@ from reelhouse.plans.etl.current_state import (
     genre_dictionary,
     unresolved_genres,
 )
-from reelhouse.schemas import GENRES, MOVIES, UNPUBLISHED_MEMBERS
+from reelhouse.schemas import GENRES, MOVIES, UNPUBLISHED_MEMBERS, schema
 from reelhouse.scratch import materialize, temporary_tables
 from reelhouse.session import concurrently
 from reelhouse.sources.lake import Lake, quarantine_folder, transformed_folder
-from reelhouse.sources.snapshots import read_snapshots
+from reelhouse.sources.snapshots import read_snapshots, scan_snapshots, with_types
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def transform(
     with temporary_tables(spark):
         survivors, genres = concurrently(
             spark,
-            lambda: _survivors(read_snapshots(lake, MOVIES, extra)),
+            lambda: _survivors(lake, extra or StructType()),
             lambda: materialize(genre_dictionary(read_snapshots(lake, GENRES)), "genres"),
         )
         latest, nameless = survivors.where(F.isnotnull("id")), survivors.where(F.isnull("id"))
@@ -86,9 +86,12 @@ def transform_genres_only(spark: SparkSession, *, root: str, run_date: dt.date |
     return lake.write(folder, genre_dictionary(read_snapshots(lake, GENRES)))
 
 
-def _survivors(records: DataFrame) -> DataFrame:
+def _survivors(lake: Lake, extra: StructType) -> DataFrame:
     """Each movie's best record and each distinct record without id, from one pass over the JSON."""
-    stand_in_for_id = F.when(F.isnull("id"), F.struct(*RECORD_KEY))
-    keyed = records.drop(*UNPUBLISHED_MEMBERS).withColumn("_record", stand_in_for_id)
+    declared = schema(MOVIES.record, extra)
+    published = [name for name in declared.names if name not in UNPUBLISHED_MEMBERS]
+    records = scan_snapshots(lake, MOVIES, published)
+    records = with_types(records, [declared["id"], declared["popularity"]])
+    keyed = records.withColumn("_record", F.when(F.isnull("id"), F.struct(*RECORD_KEY)))
     best = first_per_key(keyed, ["id", "_record"], best_movie_record_first())
-    return materialize(best.drop("_record"), "latest-records")
+    return materialize(with_types(best.drop("_record"), declared), "latest-records")

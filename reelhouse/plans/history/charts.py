@@ -22,7 +22,8 @@ def weekly_chart(listed: DataFrame, calendar: Calendar, length: int = 100) -> Da
     standing = F.struct(*most_popular_first(), "id").alias("standing")
     listed = materialize(listed.select(*LISTING_KEY, "title", "popularity", standing), "listings")
     chart = top_per_group(listed, ["extract_date"], ["standing"], length)
-    chart = materialize(chart.withColumn("date_before", calendar.date(calendar.number() - 1)), "chart")
+    date_before = calendar.date(calendar.number() - 1)
+    chart = materialize(chart.withColumn("date_before", date_before), "chart")
 
     before = listed.select(F.col("extract_date").alias("date_before"), "id", "standing")
     sought = before.join(broadcast_if_small(chart), ["date_before", "id"], "left_semi")

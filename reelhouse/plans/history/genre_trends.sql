@@ -3,8 +3,8 @@ WITH listings AS (
     SELECT *, count(*) OVER (PARTITION BY number) AS n_listed FROM (${numbered_listings})
 ), counted AS (
     SELECT number, extract_date, genre_id, count(*) AS n_movies, count(*) / n_listed AS share,
-           avg(nullif(popularity, 'NaN')) AS mean_popularity,
-           median(nullif(popularity, 'NaN')) AS median_popularity
+           avg(${known_popularity}) AS mean_popularity,
+           median(${known_popularity}) AS median_popularity
     FROM (SELECT *, unnest(list_distinct(genre_ids)) AS genre_id FROM listings)
     GROUP BY number, extract_date, genre_id, n_listed
 )

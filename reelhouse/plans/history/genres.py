@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import genre_set
-from reelhouse.functions.values import known
+from reelhouse.functions.values import distinct_values, known
 from reelhouse.operators.dictionary import resolve_ids
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.ranking import exact_median
@@ -15,7 +15,9 @@ from reelhouse.plans.history.listings import LISTING_KEY, Calendar, genre_listin
 from reelhouse.scratch import materialize
 
 
-def names_then_and_now(listed: DataFrame, calendar: Calendar, genre_records: DataFrame) -> DataFrame:
+def names_then_and_now(
+    listed: DataFrame, calendar: Calendar, genre_records: DataFrame
+) -> DataFrame:
     """Each listing's genre names by the dictionary of its own date and by the latest one."""
     editions = valid_on(genre_listings(genre_records), calendar, "on")
     editions = editions.select("id", "name", F.col("on").alias("extract_date"))
@@ -29,7 +31,7 @@ def trends(listed: DataFrame, calendar: Calendar, genres: DataFrame) -> DataFram
     """Each genre's presence and popularity per snapshot, and its change since the one before."""
     keys, popularity = ["extract_date", "genre_id"], known("popularity").alias("popularity")
     listed = materialize(listed.select("extract_date", "genre_ids", popularity), "listings")
-    tagged = listed.withColumn("genre_id", F.explode(F.array_distinct(F.array_compact("genre_ids"))))
+    tagged = listed.withColumn("genre_id", F.explode(distinct_values("genre_ids")))
     counted = tagged.groupBy(*keys).agg(
         F.count("*").alias("n_movies"), F.avg("popularity").alias("mean_popularity")
     )
@@ -67,4 +69,5 @@ def co_occurrence(catalog: DataFrame) -> DataFrame:
     pairs = lookup(pairs.agg(F.sum("count").alias("n_both")), totals, ["genre_a"], frequency="n_a")
     pairs = lookup(pairs, totals.toDF("genre_b", "n_b"), ["genre_b"], frequency="n_b")
     similarity = F.col("n_both") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))
-    return pairs.select("genre_a", "genre_b", "n_both", "n_a", "n_b", similarity.alias("similarity"))
+    counted = pairs.select("genre_a", "genre_b", "n_both", "n_a", "n_b")
+    return counted.withColumn("similarity", similarity)

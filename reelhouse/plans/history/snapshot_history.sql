@@ -5,4 +5,4 @@ FROM (${movie_records})
 WHERE extract_date IS NOT NULL AND id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY extract_date, id
-    ORDER BY nullif(popularity, 'NaN') DESC NULLS LAST, source_file, entry_no) = 1
+    ORDER BY ${known_popularity} DESC NULLS LAST, source_file, entry_no) = 1

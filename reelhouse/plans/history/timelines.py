@@ -71,7 +71,8 @@ def streaks(listed: DataFrame, calendar: Calendar) -> DataFrame:
         F.max("extract_date").alias("last_date"),
         F.count("*").cast("int").alias("n_snapshots"),
         *peak(),
-    ).select("*", (calendar.number("last_date") == len(calendar.dates)).alias("ongoing")).drop("spell")
+        (F.max(calendar.number()) == len(calendar.dates)).alias("ongoing"),
+    ).drop("spell")
 
 
 def spell(calendar: Calendar) -> Column:

@@ -1,7 +1,7 @@
 -- The top 100 of each snapshot, from ranking all of its listings.
 WITH placed AS (
     SELECT *, row_number() OVER (
-        PARTITION BY extract_date ORDER BY nullif(popularity, 'NaN') DESC NULLS LAST, id) AS place
+        PARTITION BY extract_date ORDER BY ${known_popularity} DESC NULLS LAST, id) AS place
     FROM (${numbered_listings})
 )
 SELECT now.extract_date, now.id, now.place, now.title, now.popularity, old.place AS previous_place

@@ -1,6 +1,6 @@
 -- The runs of consecutive snapshots that list a movie.
 WITH spells AS (
-    SELECT *, nullif(popularity, 'NaN') AS rated,
+    SELECT *, ${known_popularity} AS rated,
            number - row_number() OVER (PARTITION BY id ORDER BY number) AS spell,
            number = max(number) OVER () AS is_latest
     FROM (${numbered_listings})

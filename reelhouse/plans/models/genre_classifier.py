@@ -39,7 +39,9 @@ def train(labelled: DataFrame, lake: Lake) -> None:
         F.log1p(F.col("count") / (_SMOOTHING * F.col("prior")))
     )
     evidence = F.struct("genre", F.round(log_ratio * _UNITS).cast("long").alias("units"))
-    model = counts.groupBy("term").agg(F.sum("count").alias("df"), F.collect_list(evidence).alias("evidence"))
+    model = counts.groupBy("term").agg(
+        F.sum("count").alias("df"), F.collect_list(evidence).alias("evidence")
+    )
     lake.write(MODEL, model)
 
 
@@ -48,12 +50,13 @@ def predict(documents: DataFrame, lake: Lake) -> DataFrame:
     matched = lookup(documents.select("id", _term()), lake.read(MODEL), ["term"], frequency="df")
     scores = matched.select("id", F.inline("evidence")).groupBy("id", "genre")
     scores = scores.agg((-F.sum("units")).alias("cost"))
-    ranked = scores.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("cost", "genre"))).alias("genres"))
+    cheapest_first = F.sort_array(F.collect_list(F.struct("cost", "genre")))
+    ranked = scores.groupBy("id").agg(cheapest_first.alias("genres"))
     best = F.col("genres")[0]
     odds = F.aggregate(
-        "genres", F.lit(0.0), lambda total, one: total + F.exp((best["cost"] - one["cost"]) / _UNITS)
+        "genres.cost", F.lit(0.0), lambda total, cost: total + F.exp((best["cost"] - cost) / _UNITS)
     )
-    return ranked.select("id", best["genre"].alias("predicted_genre"), (1 / odds).alias("confidence"))
+    return ranked.select("id", best["genre"], 1 / odds).toDF("id", "predicted_genre", "confidence")
 
 
 def propose_genres(documents: DataFrame, lake: Lake) -> tuple[DataFrame, dict]:

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.values import squared_length
-from reelhouse.operators.batches import affordable_slices, ranges, sparse_entries, to_lists, to_matrix
+from reelhouse.operators.batches import (
+    affordable_slices,
+    ranges,
+    sparse_entries,
+    to_lists,
+    to_matrix,
+)
 from reelhouse.operators.hashing import DEFAULT_WIDTH, as_arrays
 from reelhouse.sources.lake import Lake
 
@@ -43,7 +49,7 @@ def project(units: DataFrame, lake: Lake) -> DataFrame:
         for batch in batches:
             row, bucket, weight = sparse_entries(batch)
             columns = [np.bincount(row, weight * one[bucket], len(batch)) for one in directions]
-            yield pa.record_batch([batch["id"], to_lists(np.column_stack(columns))], ["id", "vector"])
+            yield pa.record_batch({"id": batch["id"], "vector": to_lists(np.column_stack(columns))})
 
     sparse = units.select("id", *as_arrays("unit"))
     projected = sparse.mapInArrow(multiply, "id long, vector array<double>")

@@ -23,8 +23,8 @@ def predict_missing_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predict_still_trending(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For the latest five snapshots, each movie's chance of being in the next one."""
-    records = Tables(spark, sf_dir).movie_records
-    return still_trending.forecast(listings(records), Calendar.of(records), Lake.temporary(spark))[0]
+    records, lake = Tables(spark, sf_dir).movie_records, Lake.temporary(spark)
+    return still_trending.forecast(listings(records), Calendar.of(records), lake)[0]
 
 
 def movie_theme_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def movie_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recommend_by_word_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three movies that are close in meaning to each movie, even without shared words."""
     documents = catalog_terms(Tables(spark, sf_dir))
-    vectors = word_vectors.embed_movies(documents, Lake.temporary(spark))
+    vectors = word_vectors.learn_word_vectors(documents, Lake.temporary(spark))
     return as_recommendations(roughly_nearest_dense(vectors))
 
 

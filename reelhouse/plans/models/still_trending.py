@@ -28,21 +28,24 @@ def forecast(listed: DataFrame, calendar: Calendar, lake: Lake) -> tuple[DataFra
     held_out = calendar.number() > len(calendar.dates) - HELD_OUT_SNAPSHOTS
     label = F.col("stayed").cast("double")
     signals = _signals()
+    described = _with_history(listed, calendar).withColumn("signals", F.array(*signals))
     examples, training = materialize_measured(
-        _with_history(listed, calendar).select(*LISTING_KEY, "stayed", F.array(*signals).alias("signals")),
+        described.select(*LISTING_KEY, "stayed", "signals"),
         "examples",
         share=F.avg(F.when(~held_out, label)),
     )
     # One blank example of each class keeps the fit defined for a short or one-sided history.
-    blanks = lake.spark.range(0, 2, 1, 1).select(F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(signals)))
+    classes = lake.spark.range(0, 2, 1, 1)
+    blanks = classes.select(F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(signals)))
     learned_from = examples.where(~held_out).select(label.alias("label"), "signals").union(blanks)
     regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
     regression.fit(_vectorized(learned_from)).write().overwrite().save(lake.path(MODEL))
 
     model = LogisticRegressionModel.load(lake.path(MODEL))
+    scored = model.transform(_vectorized(examples.where(held_out)))
     probability = vector_to_array("probability")[1].alias("probability")
     predictions, errors = materialize_measured(
-        model.transform(_vectorized(examples.where(held_out))).select(*LISTING_KEY, "stayed", probability),
+        scored.select(*LISTING_KEY, "stayed", probability),
         "forecast",
         error=F.avg((F.col("probability") - label) ** 2),
         baseline_error=F.avg((F.lit(training["share"]) - label) ** 2),

@@ -47,9 +47,10 @@ def assign_themes(units: DataFrame, lake: Lake) -> DataFrame:
 
 def _cluster_means(assigned: DataFrame, n_themes: int) -> np.ndarray:
     """One row per theme and one column per bucket, whatever the size of the catalog."""
-    entries = assigned.select("cluster", F.size("terms").alias("n"), F.inline(F.arrays_zip("terms", "weights")))
-    sums = entries.groupBy("cluster", "terms").agg(F.sum("weights"), F.sum(1 / F.col("n")))
-    cluster, bucket, total, membership = map(np.asarray, sums.toArrow().columns)
+    entries = assigned.select("cluster", F.posexplode(F.arrays_zip("terms", "weights")))
+    sums = entries.groupBy("cluster", "col.terms")
+    sums = sums.agg(F.sum("col.weights"), F.count_if(F.col("pos") == 0))
+    cluster, bucket, total, n_first_entries = map(np.asarray, sums.toArrow().columns)
     means = np.zeros((n_themes, bucket.max() + 1))
-    means[cluster, bucket] = total / np.rint(np.bincount(cluster, membership))[cluster]
+    means[cluster, bucket] = total / np.bincount(cluster, n_first_entries)[cluster]
     return means

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize_measured
 from reelhouse.sources.lake import Lake
 
 MODEL = "models/topics"
@@ -21,8 +21,12 @@ _TERMS_PER_LABEL = 5
 
 def learn_topics(documents: DataFrame, lake: Lake, n_topics: int = N_TOPICS) -> DataFrame:
     """Fit and save the model, and describe the same documents with it."""
-    documents = materialize(documents.select("id", "terms"), "documents")
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, binary=True)
+    documents, measured = materialize_measured(
+        documents.select("id", "terms"), "documents", n_uses=F.sum(F.size("terms"))
+    )
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, binary=True
+    )
     lda = LDA(
         k=n_topics,
         featuresCol="counts",
@@ -32,7 +36,9 @@ def learn_topics(documents: DataFrame, lake: Lake, n_topics: int = N_TOPICS) ->
         learningOffset=1.0,
         seed=1,
     )
-    model = Pipeline(stages=[counter, lda]).fit(documents)
+    # One blank term keeps the fit defined for a catalog without any text.
+    blank = lake.spark.sql("SELECT array('') AS terms")
+    model = Pipeline(stages=[counter, lda]).fit(documents if measured["n_uses"] else blank)
     model.write().overwrite().save(lake.path(MODEL))
     return describe(documents, model)
 

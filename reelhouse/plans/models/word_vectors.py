@@ -2,23 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler, Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.similarity.dense import usable_unit_vectors
-from reelhouse.operators.tfidf import TermModel
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize_measured
 from reelhouse.sources.lake import Lake
 
 MODEL = "models/word_vectors"
 DIMENSIONS = 32
-MAX_VOCABULARY = 200_000
+# Every task holds the model, so a word needs at least one in this many uses to get a vector. That
+# bounds the vocabulary whatever the size of the catalog.
+MAX_VOCABULARY = 250_000
+
+
+def learn_word_vectors(documents: DataFrame, lake: Lake, epochs: int = 2) -> DataFrame:
+    """Fit and save skip-gram vectors on all documents, and return their (id, vector) rows."""
+    documents, measured = materialize_measured(
+        documents.select("id", "terms"), "documents", n_uses=F.sum(F.size("terms"))
+    )
+    if not measured["n_uses"]:
+        return documents.select("id", F.array().cast("array<double>").alias("vector")).limit(0)
+    words = Word2Vec(
+        inputCol="terms",
+        outputCol="mean",
+        vectorSize=DIMENSIONS,
+        minCount=math.ceil(measured["n_uses"] / MAX_VOCABULARY),
+        numPartitions=lake.spark.sparkContext.defaultParallelism,
+        maxIter=epochs,
+        stepSize=0.1,
+        seed=1,
+    )
+    # All means lean in one common direction, which would make any two movies look alike.
+    centring = StandardScaler(inputCol="mean", outputCol="meaning", withMean=True, withStd=True)
+    model = Pipeline(stages=[words, centring]).fit(documents)
+    model.write().overwrite().save(lake.path(MODEL))
+    return embed(documents, model)
 
 
-def embed_movies(documents: DataFrame, lake: Lake) -> DataFrame:
-    documents = materialize(documents.select("id", "terms"), "documents")
-    model = Word2Vec(vectorSize=DIMENSIONS, minCount=3, numPartitions=8, maxIter=3, seed=1, inputCol="terms", outputCol="meaning").fit(documents)
-    return usable_unit_vectors(model.transform(documents).select("id", vector_to_array("meaning").alias("vector")), DIMENSIONS)
+def embed(documents: DataFrame, model: PipelineModel) -> DataFrame:
+    """Unit vectors (id, vector) for the documents that have a word which the model knows."""
+    known = model.transform(documents).where(F.exists(vector_to_array("mean"), lambda x: x != 0))
+    meanings = known.select("id", vector_to_array("meaning").alias("vector"))
+    return usable_unit_vectors(meanings, DIMENSIONS)

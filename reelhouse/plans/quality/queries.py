@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans.etl import current_state, landing
 from reelhouse.plans.quality.reconciliation import reconcile
-from reelhouse.plans.quality.responses import member_types, missing_pages
+from reelhouse.plans.quality.responses import lost_movies, member_types, missing_pages
 from reelhouse.plans.quality.snapshots import file_inventory, quality_profile, repeated_movies
 from reelhouse.schemas import GENRES, MOVIES
 from reelhouse.session import concurrently
@@ -34,6 +34,11 @@ def missing_page_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return missing_pages(Tables(spark, sf_dir).movie_responses)
 
 
+def movies_lost_to_refetch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Movies that a run fetched but that are missing from its snapshot."""
+    return lost_movies(Tables(spark, sf_dir).movie_responses)
+
+
 def response_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members and JSON types that movie records really have in each run."""
     return member_types(Tables(spark, sf_dir).movie_responses)

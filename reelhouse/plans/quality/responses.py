@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from reelhouse.functions.json_values import json_type, members
-from reelhouse.operators.joins import lookup
-from reelhouse.operators.ranking import running_before
+from reelhouse.functions.json_values import json_type, members, typed
+from reelhouse.functions.values import distinct_values
+from reelhouse.operators.joins import lookup, spread
+from reelhouse.operators.ranking import first_per_key, running_before
 from reelhouse.schemas import MOVIES
 from reelhouse.scratch import materialize, materialize_measured
-from reelhouse.sources.responses import open_responses
+from reelhouse.sources.responses import latest_fetch_first, open_responses
 
 
 def missing_pages(responses: DataFrame) -> DataFrame:
@@ -41,6 +43,33 @@ def missing_pages(responses: DataFrame) -> DataFrame:
     )
 
 
+def lost_movies(responses: DataFrame) -> DataFrame:
+    """Movies that a run fetched but didn't land, because a later fetch of the page lacks them.
+
+    The list moves while it is being fetched, so such a movie is missing from the snapshot although
+    it was trending.
+    """
+
+    def movie_id(record: Column) -> Column:
+        return typed(F.try_variant_get(record, "$.id", "variant"), LongType())
+
+    opened = open_responses(spread(responses, "response_id"), MOVIES)
+    ids = F.transform("records", movie_id).alias("ids")
+    fetches = opened.select("run_date", "page", "response_id", "fetched_at", ids)
+    usable = materialize(fetches.dropDuplicates(["response_id"]), "fetches").dropna(subset="ids")
+    winners = first_per_key(usable, ["run_date", "page"], latest_fetch_first())
+    winners = winners.select("response_id", F.lit(True).alias("won"))
+    marked = usable.join(winners, "response_id", "left")
+
+    listed = marked.withColumn("id", F.explode(distinct_values("ids")))
+    movies = listed.groupBy("run_date", "id").agg(
+        F.min("page").alias("first_page"),
+        F.count("*").alias("n_responses"),
+        F.count("won").alias("n_landed"),
+    )
+    return movies.where("n_landed = 0").drop("n_landed")
+
+
 def member_types(responses: DataFrame) -> DataFrame:
     """Per run and member, how many records have each JSON type or lack the member."""
     opened = open_responses(responses.dropDuplicates(["response_id"]), MOVIES)

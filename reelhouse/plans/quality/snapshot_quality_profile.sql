@@ -4,7 +4,7 @@ WITH faults AS (
            id IS NULL AS no_id,
            regexp_full_match(coalesce(title, ''), '[\t-\r ]*') AS no_title,
            regexp_full_match(coalesce(overview, ''), '[\t-\r ]*') AS no_overview,
-           nullif(popularity, 'NaN') IS NULL AS no_popularity,
+           ${known_popularity} IS NULL AS no_popularity,
            coalesce(list_count(genre_ids), 0) = 0 AS no_genres,
            coalesce(release_date, '') = '' AS no_date,
            ${parsed_release_date} IS NULL AS unreadable_date

@@ -27,8 +27,9 @@ def file_inventory(archive: DataFrame) -> DataFrame:
     files = materialize(dated(files), "files")
 
     days = files.groupBy("extract_date").agg(F.min("landed_at").alias("first_landing"))
-    later_days = Window.partitionBy(F.isnull("extract_date")).orderBy(F.desc("extract_date"))
-    overtaken_at = F.min("first_landing").over(later_days.rowsBetween(Window.unboundedPreceding, -1))
+    newest_first = Window.partitionBy(F.isnull("extract_date")).orderBy(F.desc("extract_date"))
+    later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    overtaken_at = F.min("first_landing").over(later_days)
     # One row per day, so the calendar bounds the broadcast.
     days = F.broadcast(days.select("extract_date", overtaken_at.alias("overtaken_at")))
     return files.join(days, "extract_date", "left").select(

@@ -1,2 +1,2 @@
 -- The ids of the 2500 most popular `movies`.
-SELECT id FROM movies ORDER BY nullif(popularity, 'NaN') DESC NULLS LAST, id LIMIT 2500
+SELECT id FROM movies ORDER BY ${known_popularity} DESC NULLS LAST, id LIMIT 2500

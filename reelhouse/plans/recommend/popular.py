@@ -13,7 +13,7 @@ from reelhouse.functions.values import most_popular_first
 from reelhouse.operators.hashing import DEFAULT_WIDTH, fit_hashed, hashed_vectors
 from reelhouse.operators.ranking import top_rows
 from reelhouse.operators.similarity.rule import Rule
-from reelhouse.operators.similarity.search import nearest
+from reelhouse.operators.similarity.search import Targets
 from reelhouse.operators.tfidf import TermModel
 from reelhouse.plans.features.documents import spaced_terms
 from reelhouse.scratch import materialize
@@ -34,7 +34,9 @@ class Pool:
     documents: DataFrame
 
     @classmethod
-    def choose(cls, movies: DataFrame, stop_words: StopWords, size: int = DEFAULT_POOL_SIZE) -> Pool:
+    def choose(
+        cls, movies: DataFrame, stop_words: StopWords, size: int = DEFAULT_POOL_SIZE
+    ) -> Pool:
         documents = spaced_terms(most_popular(movies, size), stop_words)
         return cls(materialize(documents.select("id", "terms"), "pool"))
 
@@ -56,10 +58,13 @@ class Pool:
             vectorize = partial(hashed_vectors, fit_hashed(self.documents, width))
         else:
             vectorize = TermModel.fit(self.documents).vectors
-        targets = materialize(vectorize(self.documents), "pool-vectors")
-        probes = targets if watched is None else vectorize(watched)
+        targets = Targets.store(vectorize(self.documents))
         rule = Rule(k, keep_ties=True, single_precision=True, higher_ids_only=higher_ids_only)
-        return nearest(probes, targets, rule).select(
+        if watched is None:
+            found = targets.nearest_within(rule)
+        else:
+            found = targets.nearest_to(vectorize(watched), rule)
+        return found.select(
             "id",
             F.col("neighbour_id").alias("recommended_movie_id"),
             "place",

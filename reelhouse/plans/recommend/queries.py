@@ -9,10 +9,15 @@ from reelhouse.operators.similarity import dense
 from reelhouse.operators.similarity.rule import Rule
 from reelhouse.operators.tfidf import TermModel
 from reelhouse.plans.etl.current_state import current_movies, genre_dictionary
-from reelhouse.plans.etl.queries import lake_with_archive
 from reelhouse.plans.etl.upsert import catalog_after
 from reelhouse.plans.etl.weekly import run_weekly
-from reelhouse.plans.features.documents import PLOT, ascii_terms, spaced_terms, unicode_terms
+from reelhouse.plans.features.documents import (
+    PLOT,
+    PLOT_AND_GENRES,
+    ascii_terms,
+    spaced_terms,
+    unicode_terms,
+)
 from reelhouse.plans.features.queries import catalog_terms
 from reelhouse.plans.recommend import evaluation, franchises, job, network
 from reelhouse.plans.recommend.catalog import CatalogIndex, recommend_all, recommend_roughly
@@ -28,6 +33,7 @@ from reelhouse.sources.warehouse import Warehouse
 
 EMBEDDING_DIMENSIONS = 64
 SWEPT_WIDTHS = (512, 2048, 8192)
+SWEPT_POOL_SIZES = (625, 2500, 10_000)
 
 
 def recommend_top3(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,17 +57,15 @@ def recommend_build_if_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     stop_words, run_date = tables.stop_words, latest_date(tables.movie_responses, "run_date")
 
     def run(scenario: str, warehouse: Warehouse) -> DataFrame:
-        place = {"root": lake_with_archive(tables).root, "namespace": warehouse.namespace}
-        job.ensure_movie_table(
-            spark,
-            namespace=warehouse.namespace,
-            build=lambda: run_weekly(
-                tables.movie_responses, tables.genre_responses, run_date=run_date, **place
-            ),
-        )
-        job.run_recommendations(
-            spark, table=MOVIES.table, run_date=run_date, stop_words=stop_words, **place
-        )
+        lake = Lake.temporary(spark)
+        this_run = {"root": lake.root, "namespace": warehouse.namespace, "run_date": run_date}
+
+        def build() -> None:
+            tables.restore_archive(lake)
+            run_weekly(tables.movie_responses, tables.genre_responses, **this_run)
+
+        job.ensure_movie_table(spark, namespace=warehouse.namespace, build=build)
+        job.run_recommendations(spark, table=MOVIES.table, stop_words=stop_words, **this_run)
         return warehouse.read(RECOMMENDATIONS_TABLE).select(F.lit(scenario).alias("scenario"), "*")
 
     missing, present = concurrently(
@@ -87,7 +91,7 @@ def recommend_within_language(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recommend_approximate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three similar movies each, found at a calibrated recall instead of exactly."""
+    """Three similar movies each, found at a measured recall instead of exactly."""
     return recommend_roughly(catalog_terms(Tables(spark, sf_dir)))
 
 
@@ -106,10 +110,10 @@ def recommend_new_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recommend_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored recommendations after the snapshots were merged into the catalog."""
     tables, standing = Tables(spark, sf_dir), StandingRecommendations(Lake.temporary(spark))
-    standing.build(catalog_terms(tables))
+    _, merged = concurrently(
+        spark, lambda: standing.build(catalog_terms(tables)), lambda: _merged_catalog(tables)
+    )
     before = standing.read().select(*evaluation.PAIR, F.lit(False).alias("is_new"))
-    genres = genre_dictionary(tables.genre_records)
-    merged = catalog_after(tables.catalog, tables.movie_records, genres)
     standing.refresh(ascii_terms(merged, tables.stop_words))
     return standing.read().join(before, evaluation.PAIR, "left").fillna(True, "is_new")
 
@@ -131,6 +135,12 @@ def similar_movie_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return franchises.franchises(tables.catalog, franchises.related_pairs(catalog_terms(tables)))
 
 
+def recommend_across_franchises(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three picks per movie from three different franchises, none of them its own."""
+    tables = Tables(spark, sf_dir)
+    return franchises.recommend_other_franchises(tables.catalog, catalog_terms(tables))
+
+
 def embedding_top3(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three nearest neighbours of each dense vector, ties kept."""
     found = dense.nearest_dense(_embeddings(Tables(spark, sf_dir)), Rule(keep_ties=True))
@@ -179,13 +189,12 @@ def recommendation_genre_agreement(spark: SparkSession, sf_dir: str) -> DataFram
 def recommendation_churn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recommendations that merging the snapshots into the catalog adds, keeps and drops."""
     tables = Tables(spark, sf_dir)
-
-    def new_pool() -> Pool:
-        genres = genre_dictionary(tables.genre_records)
-        merged = catalog_after(tables.catalog, tables.movie_records, genres)
-        return Pool.choose(materialize(merged, "merged-catalog"), tables.stop_words)
-
-    return evaluation.churn(*concurrently(spark, lambda: _pool(tables), new_pool))
+    old, new = concurrently(
+        spark,
+        lambda: _pool(tables),
+        lambda: Pool.choose(_merged_catalog(tables), tables.stop_words),
+    )
+    return evaluation.churn(old, new)
 
 
 def feature_width_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -195,6 +204,12 @@ def feature_width_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.width_sweep(_pool(tables), watched, SWEPT_WIDTHS)
 
 
+def pool_size_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a quarter of the usual 2500 popular movies, and four times as many, would offer."""
+    tables = Tables(spark, sf_dir)
+    return evaluation.pool_sweep(tables.spread_catalog, tables.stop_words, SWEPT_POOL_SIZES)
+
+
 def _published(tables: Tables, recommender: job.Recommender) -> DataFrame:
     warehouse, stop_words, run_date = concurrently(
         tables.spark,
@@ -218,5 +233,11 @@ def _pool(tables: Tables) -> Pool:
     return Pool.choose(tables.catalog, tables.stop_words)
 
 
+def _merged_catalog(tables: Tables) -> DataFrame:
+    genres = genre_dictionary(tables.genre_records)
+    merged = catalog_after(tables.catalog, tables.movie_records, genres)
+    return materialize(merged.select("id", "popularity", *PLOT_AND_GENRES), "merged-catalog")
+
+
 def _embeddings(tables: Tables) -> DataFrame:
     return dense.usable_unit_vectors(tables.embeddings.toDF("id", "vector"), EMBEDDING_DIMENSIONS)

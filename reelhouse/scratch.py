@@ -13,6 +13,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -55,6 +56,16 @@ def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tupl
     return materialize(rows.observe(observation, *named), label), observation.get
 
 
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the folders that a frame reads."""
+    return sum(FileSystem(stored.sparkSession, one).size(one) for one in _folders(stored))
+
+
+def reopened(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """A whole stored table, or a union of such tables, as a scan in another session."""
+    return spark.read.schema(stored.schema).parquet(*_folders(stored))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block as soon as it ends."""
@@ -67,6 +78,10 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         FileSystem(spark, folder).discard(folder)
 
 
+def _folders(stored: DataFrame) -> set[str]:
+    return {unquote(url).rpartition("/")[0] for url in stored.inputFiles()}
+
+
 def _own_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _own_folders:

@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Text and JSON cost far more to process than to read, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A job has more distinct stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -30,6 +34,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster whose `settings` don't affect the caller's."""
+    private = spark.newSession()
+    present = private.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if present.get(key) != value:
+            private.conf.set(key, value)
+    return private
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

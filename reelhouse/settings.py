@@ -22,12 +22,14 @@ class Limit:
 
 # Stored size up to which a table is broadcast instead of shuffled.
 BROADCAST_BYTES = Limit("spark.reelhouse.broadcastBytes", 16 << 20)
-# Keys that are still joined by broadcast when the whole lookup table is too large for it.
+# A key that holds more than one in this many rows is still joined by broadcast when its table is
+# too large for that. There can't be more of them than this.
 HOT_KEYS = Limit("spark.reelhouse.hotKeys", 20_000)
 # Dictionary entries up to which names are resolved in place instead of by a join.
 INLINE_ENTRIES = Limit("spark.reelhouse.inlineEntries", 20_000)
 # Vectors, and their non-zero entries, up to which one side of a similarity search is broadcast.
-SHORT_LIST_VECTORS = Limit("spark.reelhouse.shortListVectors", 4096)
+# At this many vectors, scoring a probe against the list costs as much as joining it by term.
+SHORT_LIST_VECTORS = Limit("spark.reelhouse.shortListVectors", 50_000)
 SHORT_LIST_ENTRIES = Limit("spark.reelhouse.shortListEntries", 6 << 20)
 # Vector entries per side that one similarity task holds; larger groups are split into tiles.
 TILE_ENTRIES = Limit("spark.reelhouse.tileEntries", 1 << 19)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from reelhouse.schemas import Feed
 from reelhouse.scratch import scratch_path
+from reelhouse.session import concurrently
 from reelhouse.sources.files import FileSystem, replacing
 
 RAW_ZONE = "raw"
@@ -113,15 +115,15 @@ class Lake:
         counted = rows.observe(written, F.count("*").alias("n"))
         try:
             counted.write.partitionBy("folder").save(staging, file_format)
-            for name in self.files.names_in(staging):
-                if name.startswith("folder="):
-                    target = self.path(unquote(name.removeprefix("folder=")))
-                    self._publish(f"{staging}/{name}", target, file_format)
+            names = [name for name in self.files.names_in(staging) if name.startswith("folder=")]
+            moves = [partial(self._publish, staging, name, file_format) for name in names]
+            concurrently(self.spark, *moves)
         finally:
             self.files.discard(staging)
         return written.get["n"]
 
-    def _publish(self, staged: str, target: str, file_format: str) -> None:
+    def _publish(self, staging: str, name: str, file_format: str) -> None:
+        staged, target = f"{staging}/{name}", self.path(unquote(name.removeprefix("folder=")))
         if self.files.exists(target):
             replacing(self.spark.read.load(staged, file_format)).save(target, file_format)
         else:

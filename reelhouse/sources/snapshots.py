@@ -8,16 +8,18 @@ them; their records carry their own position as `_entry_no`.
 from __future__ import annotations
 
 import datetime as dt
+import fnmatch
 import re
+from collections.abc import Collection, Iterable, Sequence
 from contextlib import suppress
-from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType, VariantType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
 
 from reelhouse.functions.dates import snapshot_date
 from reelhouse.functions.json_values import WRAPPED_VALUE, members, typed, with_number
+from reelhouse.operators.joins import spread
 from reelhouse.schemas import Feed, schema
 from reelhouse.sources.lake import RAW_ZONE, Lake, no_rows, raw_folder
 
@@ -32,36 +34,62 @@ def dated(records: DataFrame) -> DataFrame:
     return records.withColumn("extract_date", snapshot_date("source_file"))
 
 
-def read_snapshots(lake: Lake, feed: Feed, extra: StructType | None = None) -> DataFrame:
-    """All records of a feed, with `source_file`, `entry_no` and `extract_date`.
+def read_snapshots(
+    lake: Lake,
+    feed: Feed,
+    extra: StructType | None = None,
+    dates: Collection[dt.date] | None = None,
+) -> DataFrame:
+    """The records of a feed, with `source_file`, `entry_no` and `extract_date`.
 
-    `extra` declares further members to keep. A member that is absent or of the wrong JSON type
-    is null, and an unreadable line is a record without any member.
+    `extra` declares further members to keep, and `dates` limits which snapshots are opened. A
+    member that is absent or of the wrong JSON type is null, and an unreadable line is a record
+    without any member.
     """
     declared = schema(feed.record, extra or StructType())
-    pattern, raw_zone = f"{feed.file_stem}_*.json", lake.path(RAW_ZONE)
-    if not any(fnmatchcase(name, pattern) for name in lake.files.names_in(raw_zone)):
+    return with_types(scan_snapshots(lake, feed, declared.names, dates), declared)
+
+
+def scan_snapshots(
+    lake: Lake, feed: Feed, names: Sequence[str], dates: Collection[dt.date] | None = None
+) -> DataFrame:
+    """Like `read_snapshots`, but the named members are still variants.
+
+    Checking types costs more than parsing, so a job that discards most records does it last.
+    """
+    loose = schema(**dict.fromkeys(names, VariantType()))
+    raw_zone = lake.path(RAW_ZONE)
+    stamps = ["*"] if dates is None else [f"{date:%Y%m%d}" for date in set(dates)]
+    patterns = [f"{feed.file_stem}_{stamp}.json" for stamp in stamps]
+    present = lake.files.names_in(raw_zone)
+    paths = [f"{raw_zone}/{pattern}" for pattern in patterns if fnmatch.filter(present, pattern)]
+    if not paths:
         origin = schema(source_file=StringType(), entry_no=LongType())
-        return dated(no_rows(lake.spark, schema(origin, declared)))
+        return dated(no_rows(lake.spark, schema(origin, loose)))
 
-    stored = schema(
-        **{SOURCE_FILE: StringType(), ENTRY_NO: LongType()},
-        **{name: VariantType() for name in declared.names},
-    )
-    raw = lake.spark.read.json(f"{raw_zone}/{pattern}", stored, recursiveFileLookup=True)
+    stored = schema(loose, **{SOURCE_FILE: StringType(), ENTRY_NO: LongType()})
     path = _path_in_zone(lake.files.url_path(raw_zone))
-    return raw.select(
+    return lake.spark.read.json(paths, stored, recursiveFileLookup=True).select(
         F.coalesce(SOURCE_FILE, _logical_file(path)).alias("source_file"),
         F.coalesce(ENTRY_NO, position_in_file()).alias("entry_no"),
-        *[typed(F.col(field.name), field.dataType).alias(field.name) for field in declared],
+        *names,
         snapshot_date(path).alias("extract_date"),
     )
 
 
+def with_types(records: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    """Convert those of the `fields` that are present and still variants."""
+    loose = {field.name for field in records.schema if field.dataType == VariantType()}
+    pending = [field for field in fields if field.name in loose]
+    return records.withColumns({f.name: typed(F.col(f.name), f.dataType) for f in pending})
+
+
 def read_members(lake: Lake, feed: Feed, date: dt.date) -> DataFrame:
     """One snapshot without a schema: (source_file, entry_no, members as map<string, variant>)."""
-    reader = lake.spark.read.option("singleVariantColumn", "record")
-    raw = reader.json(lake.path(raw_folder(feed, date)), recursiveFileLookup=True)
+    reader = lake.spark.read.option("singleVariantColumn", "line")
+    lines = reader.json(lake.path(raw_folder(feed, date)), recursiveFileLookup=True)
+    in_line = F.coalesce(lines.line.try_cast("array<variant>"), F.array("line"))
+    raw = lines.withColumn("record", F.explode(in_line))
     source_file = F.try_variant_get("record", f"$.{SOURCE_FILE}", "string")
     logical_file = _logical_file(_path_in_zone(lake.files.url_path(lake.path(RAW_ZONE))))
     return raw.withColumn(ENTRY_NO, F.try_variant_get("record", f"$.{ENTRY_NO}", "long")).select(
@@ -98,11 +126,13 @@ def restore_snapshots(lake: Lake, feed: Feed, archive: DataFrame) -> int:
         F.col("entry_no").alias(ENTRY_NO),
     )
     line = F.to_json(record)
-    doubles = "|".join(field.name for field in feed.record if field.dataType == DoubleType())
-    if doubles:
+    if doubles := [field.name for field in feed.record if field.dataType == DoubleType()]:
         # Spark quotes NaN and infinities, which would make them text when read back.
-        line = F.regexp_replace(line, f',"({doubles})":"(NaN|-?Infinity)"', ',"$1":$2')
-    lines = archive.select(_restored_folder(feed).alias("folder"), line.alias("value"))
+        quoted = f',"({"|".join(doubles)})":"(NaN|-?Infinity)"'
+        has_any = F.array_max(F.array(*map(F.abs, doubles))) >= float("inf")
+        line = F.when(has_any, F.regexp_replace(line, quoted, ',"$1":$2')).otherwise(line)
+    folder = _restored_folder(feed).alias("folder")
+    lines = spread(archive, "source_file").select(folder, line.alias("value"))
     return lake.write_folders(lines, "text")
 
 

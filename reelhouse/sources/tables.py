@@ -10,13 +10,12 @@ from pyspark.sql.types import StructType
 
 from reelhouse import schemas
 from reelhouse.functions.stop_words import StopWords
-from reelhouse.sources.files import FileSystem
-from reelhouse.sources.snapshots import dated
+from reelhouse.operators.joins import spread
+from reelhouse.session import concurrently
+from reelhouse.sources.lake import Lake
+from reelhouse.sources.snapshots import dated, restore_snapshots
 from reelhouse.sources.warehouse import Warehouse
 
-# Below this many bytes per core, a scan has too few splits to keep the cluster busy.
-_BYTES_PER_BUSY_CORE = 4 << 20
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -51,9 +50,7 @@ class Tables:
     @cached_property
     def spread_catalog(self) -> DataFrame:
         """The catalog for text work: a small one is dealt out to all cores first."""
-        path, cores = self._path("movie_catalog"), self.spark.sparkContext.defaultParallelism
-        small = FileSystem(self.spark, path).size(path) < cores * _BYTES_PER_BUSY_CORE
-        return self.catalog.repartition(cores, "id") if small else self.catalog
+        return spread(self.catalog, "id")
 
     @cached_property
     def stop_words(self) -> StopWords:
@@ -64,6 +61,15 @@ class Tables:
         """Dense vectors made elsewhere, in whichever precision they were stored."""
         return self.spark.read.parquet(self._path("embeddings")).select("vec_id", "embedding")
 
+    def restore_archive(self, lake: Lake) -> Lake:
+        """Lay the archived snapshots of both feeds out in the lake's raw zone."""
+        concurrently(
+            self.spark,
+            lambda: restore_snapshots(lake, schemas.MOVIES, self.movie_records),
+            lambda: restore_snapshots(lake, schemas.GENRES, self.genre_records),
+        )
+        return lake
+
     def warehouse_with_catalog(self) -> Warehouse:
         """A temporary warehouse whose movie table holds the catalog."""
         warehouse = Warehouse.temporary(self.spark)

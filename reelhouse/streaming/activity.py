@@ -76,7 +76,8 @@ class GenreCounts(StreamJob):
         mentions = stream.select(*LISTING_KEY, F.explode("genre_ids").alias("genre_id")).dropna()
         next_monday = F.next_day("extract_date", "Mon")
         starts = F.array(*[F.date_sub(next_monday, days) for days in range(7, WINDOW_DAYS + 1, 7)])
-        windowed = first_sightings(mentions, mentions.columns).withColumn("window_start", F.explode(starts))
+        distinct = first_sightings(mentions, mentions.columns)
+        windowed = distinct.withColumn("window_start", F.explode(starts))
         counted = windowed.groupBy("window_start", "genre_id").agg(F.count("*").alias("n_mentions"))
         return counted.withColumn("window_end", F.date_add("window_start", WINDOW_DAYS))
 

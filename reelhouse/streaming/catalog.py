@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.stop_words import StopWords
+from reelhouse.operators.joins import join_batch
 from reelhouse.plans.etl.current_state import (
     RECORD_KEY,
     best_movie_record_first,
@@ -68,7 +69,7 @@ class RecommendArrivals(StreamJob):
         self.table = KeyedTable(lake, f"streamed/{self.name}", stored, ["id"])
 
     def apply(self, batch: DataFrame) -> None:
-        newcomers = self._ranked(batch).join(self.known_ids, "id", "left_anti")
+        newcomers = join_batch(self._ranked(batch), self.known_ids, ["id"], "left_anti")
         movies = clean_movies(self.table.improvements(newcomers), self.genres)
         documents = ascii_terms(movies, self.stop_words).select("id", "precedence", "terms")
         documents = materialize(documents, "arrivals")

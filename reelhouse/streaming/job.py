@@ -69,7 +69,7 @@ def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            equal_rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from equal_rows.aggregate([]).to_batches()
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)

@@ -72,7 +72,8 @@ class FetchHealth(StreamJob):
         responses = open_responses(stream, MOVIES).select(
             "response_id", "fetched_at", "http_status", F.array_size("records").alias("length")
         )
-        windows = first_sightings(responses, ["response_id"]).groupBy(F.window("fetched_at", "10 minutes"))
+        distinct = first_sightings(responses, ["response_id"])
+        windows = distinct.groupBy(F.window("fetched_at", "10 minutes"))
         counted = windows.agg(*[count.alias(name) for name, count in self._counts().items()])
         return counted.withColumn("window_start", F.col("window.start"))
 

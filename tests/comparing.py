@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from reelhouse.plans.specifications import specification
 
@@ -29,6 +30,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small frame as sorted tuples, nulls first."""
+    rows = map(tuple, frame.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(of: pa.DataType) -> str:
         if pa.types.is_list(of):
