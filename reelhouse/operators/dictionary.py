@@ -51,9 +51,10 @@ def _as_maps(entries: DataFrame) -> dict[str, dict[int, str]] | None:
 
 def _resolve_by_join(rows: DataFrame, ids: str, entries: DataFrame, output: str) -> DataFrame:
     """Resolve each distinct list once and join the answers back."""
-    lists = rows.select("_edition", ids).distinct()
+    rows = materialize(rows, "unresolved")
+    lists = materialize(rows.select("_edition", ids).distinct(), "id-lists")
     elements = lists.select("*", F.posexplode(ids).alias("place", "id"))
     named = lookup(elements, materialize(entries, "dictionary"), ["_edition", "id"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "name")))["name"]
-    answers = named.groupBy("_edition", ids).agg(in_order.alias(output))
-    return lookup(rows, materialize(answers, "resolved-lists"), ["_edition", ids], "left")
+    answers = materialize(named.groupBy(lists.columns).agg(in_order.alias(output)), "name-lists")
+    return lookup(rows, answers, ["_edition", ids], "left")

@@ -153,6 +153,7 @@ def _for_looping(links: DataFrame) -> DataFrame:
     settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
         "spark.sql.shuffle.partitions": str(max(n_tasks, spark.sparkContext.defaultParallelism)),
     }
     return reopened(stored, private_session(spark, settings))

@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.unions import stacked
 from reelhouse.scratch import materialize, stored_bytes
 from reelhouse.settings import BROADCAST_BYTES, HOT_KEYS
 from reelhouse.sources.files import FileSystem
@@ -46,7 +47,7 @@ def lookup(
     is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     hot = broadcast_if_small(materialize(stored.join(hot_keys, is_hot, "left_semi"), "hot-rows"))
     served = rows.join(hot_keys, is_hot, "left_semi").join(hot, keys, how)
-    return served.unionByName(rows.join(hot_keys, is_hot, "left_anti").join(stored, keys, how))
+    return stacked(served, rows.join(hot_keys, is_hot, "left_anti").join(stored, keys, how))
 
 
 def _hot_keys(usage: DataFrame, keys: list[str], uses: str) -> DataFrame:

@@ -13,7 +13,8 @@ from reelhouse.scratch import materialize
 Columns = Sequence[Column | str]
 
 _BLOCK_BITS = 14
-_MEDIAN_ACCURACY = 10_000
+# Bins for every factor of e between two values.
+_BINS_PER_FOLD = 1024
 # For each kind of running value: its aggregate, and how two partial results combine.
 _RUNNING = {"sum": (F.sum, lambda a, b: a + b), "max": (F.max, F.greatest)}
 
@@ -83,23 +84,22 @@ def running_before(
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The `median` of each group's non-null values.
+    """The `median` of each group's non-null values, without sorting any group as a whole.
 
-    A sketch first brackets the middle. Clamping all values to that bracket leaves the median as
-    it is and only about a thousandth of the distinct values to be sorted.
+    A histogram of narrow bins locates the middle, and only the distinct values there are sorted.
     """
-    rows = rows.select(*keys, value).where(F.isnotnull(value))
-    margin = 4 / _MEDIAN_ACCURACY
-    brackets = rows.groupBy(*keys).agg(
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _MEDIAN_ACCURACY).alias("bracket")
-    )
-    clamped = F.greatest(F.col("bracket")[0], F.least(F.col("bracket")[1], F.col(value)))
-    bracketed = lookup(rows, materialize(brackets, "brackets"), keys)
-    counts = bracketed.groupBy(*keys, clamped.alias("value")).count()
+    magnitude = F.signum(value) * F.log1p(F.abs(value))
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    counts = counts.withColumn("_bin", F.rint(magnitude * _BINS_PER_FOLD))
+    bins = counts.groupBy(*keys, "_bin").agg(F.sum("count").alias("_size"))
 
+    # A surplus is the number of values up to some point less the number of values beyond it.
     group = Window.partitionBy(*keys)
-    surplus = 2 * F.sum("count").over(group.orderBy("value")) - F.sum("count").over(group)
-    lower = F.min(F.when(F.col("surplus") >= 0, F.col("value")))
-    upper = F.min(F.when(F.col("surplus") > 0, F.col("value")))
-    median = lower / 2 + upper / 2
-    return counts.withColumn("surplus", surplus).groupBy(*keys).agg(median.alias("median"))
+    after_bin = 2 * F.sum("_size").over(group.orderBy("_bin")) - F.sum("_size").over(group)
+    bins = bins.withColumns({"_after": after_bin, "_before": after_bin - 2 * F.col("_size")})
+    middle = counts.join(bins.where("_before <= 0 AND _after >= 0"), [*keys, "_bin"])
+    in_bin = F.sum("count").over(Window.partitionBy(*keys, "_bin").orderBy(value))
+    middle = middle.withColumn("_surplus", F.col("_before") + 2 * in_bin)
+    lower = F.min(F.when(F.col("_surplus") >= 0, F.col(value)))
+    upper = F.min(F.when(F.col("_surplus") > 0, F.col(value)))
+    return middle.groupBy(*keys).agg((lower / 2 + upper / 2).alias("median"))

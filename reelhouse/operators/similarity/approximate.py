@@ -1,8 +1,8 @@
 """Approximate top-k search among sparse vectors, with a measured recall.
 
-Two vectors are compared only if some term is among the few strongest of both, which frequent terms
-seldom are. Compared pairs get their true cosine. The result is then checked against the exact
-neighbours of a sample of probes. If it falls short, the search goes deeper, and in the end exact.
+Two vectors are compared only if some term is among the strongest few of both, which frequent terms
+seldom are. Compared pairs get their true cosine. How many terms that takes is measured on the exact
+neighbours of a sample of probes.
 """
 
 from __future__ import annotations
@@ -10,70 +10,77 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup, split_into_tiles
-from reelhouse.operators.similarity import short_list
+from reelhouse.operators.joins import broadcast_if_small, lookup, split_into_tiles
 from reelhouse.operators.similarity.copies import sparing_copies
 from reelhouse.operators.similarity.rule import Rule, best_overall, sampled_probes
 from reelhouse.operators.similarity.search import Targets
 from reelhouse.operators.similarity.term_join import match_groups
 from reelhouse.scratch import materialize, materialize_measured
-from reelhouse.session import concurrently
 from reelhouse.settings import TILE_ENTRIES
 
 log = logging.getLogger(__name__)
 
-# How many of each vector's strongest terms are tried, one attempt after the other.
-DEPTHS = (8, 24)
+# Recall that is aimed for on top of the wanted one, to leave room for sharding hot terms.
+_MARGIN = 0.02
 
 
 def roughly_nearest_within(vectors: DataFrame, k: int, recall: float) -> DataFrame:
     """Up to `k` neighbours per vector, with at least `recall` of a sample's true best found."""
-    stored = materialize(vectors.select(*short_list.SPARSE_VECTOR), "vectors")
-    return sparing_copies(stored, k, partial(_search, rule=Rule(k), recall=recall))
+    strongest_first = F.sort_array(F.arrays_zip("weights", "terms"), asc=False)["terms"]
+    ranked = vectors.select("id", "terms", "weights", strongest_first.alias("ranking"))
+    search = partial(_search, rule=Rule(k), recall=recall)
+    return sparing_copies(materialize(ranked, "vectors"), k, search)
 
 
 def _search(vectors: DataFrame, rule: Rule, recall: float) -> DataFrame:
-    targets = Targets(vectors, listed=None)
+    exact = Targets(vectors.drop("ranking"), listed=None)
+    truth = materialize(exact.nearest_to(sampled_probes(exact.stored), rule), "sample-neighbours")
+    depth = _needed_depth(vectors, truth, recall)
+    log.info("comparing vectors that share one of their %d strongest terms", depth)
+    members = _members(vectors, depth)
 
-    def sampled_truth() -> DataFrame:
-        return materialize(targets.nearest_to(sampled_probes(vectors), rule), "sample-neighbours")
-
-    def attempt(depth: int) -> DataFrame:
-        candidates = _match(_strongest_terms(vectors, depth), rule)
-        return materialize(best_overall(candidates, rule), "neighbours")
-
-    truth, found = concurrently(vectors.sparkSession, sampled_truth, partial(attempt, DEPTHS[0]))
-    for deeper in DEPTHS[1:]:
-        if _share_found(found, truth) >= recall:
-            return found
-        found = attempt(deeper)
-    return found if _share_found(found, truth) >= recall else targets.nearest_within(rule)
-
-
-def _strongest_terms(vectors: DataFrame, depth: int) -> DataFrame:
-    """Each whole vector once for every strong `term`, with its strongest `other` term."""
-    strongest = F.slice(F.sort_array(F.arrays_zip("weights", "terms"), asc=False), 1, depth)
-    members = vectors.withColumn("strongest", strongest["terms"])
-    members = members.select("*", F.posexplode("strongest").alias("position", "term"))
-    other = F.get("strongest", (F.col("position") == 0).cast("int"))
-    roles = {"floor": F.lit(0.0), "is_probe": F.lit(True), "is_target": F.lit(True)}
-    return members.withColumns({"other": other, **roles}).drop("strongest")
-
-
-def _match(members: DataFrame, rule: Rule) -> DataFrame:
-    """Match within each term. Where it is too hot for one task, two strong terms must agree."""
-    capacity, size = TILE_ENTRIES.of(members.sparkSession), F.size("terms")
+    capacity, size = TILE_ENTRIES.of(vectors.sparkSession), F.size("terms")
     loads = members.groupBy("term").agg(F.ceil(F.sum(size) / capacity).alias("n_shards"))
     hot, measured = materialize_measured(loads.where("n_shards > 1"), "hot-terms", n=F.count("*"))
     if not measured["n"]:
-        return match_groups(members, ["term"], rule)
+        return best_overall(match_groups(members, ["term"], rule), rule)
+
+    # Where a term is too hot for one task, a second one must agree. That can cost recall, so the
+    # outcome is checked, and the exact search takes over if it falls short.
     shard = F.pmod(F.xxhash64("other"), F.coalesce("n_shards", F.lit(1)))
     sharded = lookup(members, hot, ["term"], "left", "n_shards").withColumn("shard", shard)
     tiled = split_into_tiles(sharded, ["term", "shard"], size, capacity)
-    return match_groups(tiled, ["term", "shard", "part"], rule)
+    candidates = match_groups(tiled, ["term", "shard", "part"], rule)
+    found = materialize(best_overall(candidates, rule), "neighbours")
+    return found if _share_found(found, truth) >= recall else exact.nearest_within(rule)
+
+
+def _needed_depth(vectors: DataFrame, truth: DataFrame, recall: float) -> int:
+    """How many of each vector's strongest terms it takes for enough true pairs to meet."""
+    pairs = truth
+    for end in ("id", "neighbour_id"):
+        rankings = vectors.select("id", "ranking").toDF(end, f"{end}_ranking")
+        pairs = pairs.join(rankings.join(broadcast_if_small(truth), end, "left_semi"), end)
+
+    def depth_of(term: Column) -> Column:
+        return F.greatest(*[F.array_position(ranking, term) for ranking in both])
+
+    both = ["id_ranking", "neighbour_id_ranking"]
+    depths = pairs.select(F.array_min(F.transform(F.array_intersect(*both), depth_of))).toArrow()[0]
+    wanted = min(recall + _MARGIN, 1)
+    return int(np.quantile(depths, wanted, method="higher")) if len(depths) else 1
+
+
+def _members(vectors: DataFrame, depth: int) -> DataFrame:
+    """Each whole vector once for every strong `term`, with its strongest `other` term."""
+    strong = F.posexplode(F.slice("ranking", 1, depth)).alias("position", "term")
+    other = F.get("ranking", (F.col("position") == 0).cast("int"))
+    roles = {"floor": F.lit(0.0), "is_probe": F.lit(True), "is_target": F.lit(True)}
+    return vectors.select("*", strong).withColumns({"other": other, **roles}).drop("ranking")
 
 
 def _share_found(found: DataFrame, truth: DataFrame) -> float:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,20 +66,24 @@ def usable_unit_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     return rows.where(usable).select("id", unit_length(vector).alias("vector"))
 
 
-def nearest_dense(vectors: DataFrame, rule: Rule) -> DataFrame:
-    """Every vector's exact neighbours among all the others."""
+def nearest_dense(vectors: DataFrame, rule: Rule, recall: float = 1.0) -> DataFrame:
+    """Every vector's neighbours among all the others.
+
+    The search is exact, unless the list is too long to broadcast and a lower `recall` will do.
+    """
     stored = materialize(vectors, "vectors")
     if (listed := collect_if_short(stored, "vector")) is not None:
         return _among_listed(stored, listed, rule)
+    search = partial(_exact if recall >= 1 else partial(_approximate, recall=recall), rule=rule)
     if rule.keep_ties or rule.higher_ids_only:
-        return _exact(stored, rule)
-    return sparing_copies(stored, rule.k, lambda distinct: _exact(distinct, rule))
+        return search(stored)
+    return sparing_copies(stored, rule.k, search)
 
 
 def roughly_nearest_dense(vectors: DataFrame, k: int = 3, recall: float = 0.9) -> DataFrame:
     """Up to `k` neighbours per vector, of which about `recall` are among its true best."""
     stored = materialize(vectors, "vectors")
-    return sparing_copies(stored, k, lambda distinct: _approximate(distinct, Rule(k), recall))
+    return sparing_copies(stored, k, partial(_approximate, rule=Rule(k), recall=recall))
 
 
 def _among_listed(probes: DataFrame, targets: pa.Table, rule: Rule) -> DataFrame:

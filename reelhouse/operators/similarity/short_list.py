@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.batches import (
     affordable_slices,
-    changes,
     gathered,
     ranges,
     ship_with_tasks,
@@ -21,20 +21,26 @@ from reelhouse.operators.batches import (
 )
 from reelhouse.operators.similarity.kernels import best_of_matrix
 from reelhouse.operators.similarity.rule import NEIGHBOURS, SLACK, Rule, best_overall
+from reelhouse.scratch import stored_bytes
 from reelhouse.settings import SHORT_LIST_ENTRIES, SHORT_LIST_VECTORS
 
 ship_with_tasks(__name__)
 
 SPARSE_VECTOR = ["id", "terms", "weights"]
+_BYTES_PER_ENTRY = 16
+# A term that more than this share of the list has is cheaper to multiply than to look up.
+_COMMON_SHARE = 1 / 16
+_MAX_COMMON_TERMS = 128
 
 
 def collect_if_short(stored: DataFrame, entries: str) -> pa.Table | None:
     """The rows in order of id, or None if they or their `entries` exceed the session's limits."""
     max_vectors = SHORT_LIST_VECTORS.of(stored.sparkSession)
     max_entries = SHORT_LIST_ENTRIES.of(stored.sparkSession)
-    if stored.count() > max_vectors:
+    if stored_bytes(stored) > max_entries * _BYTES_PER_ENTRY:
         return None
-    if (stored.select(F.sum(F.size(entries))).first()[0] or 0) > max_entries:
+    n_vectors, n_entries = stored.select(F.count("*"), F.sum(F.size(entries))).first()
+    if n_vectors > max_vectors or (n_entries or 0) > max_entries:
         return None
     return stored.toArrow().sort_by("id")
 
@@ -78,41 +84,68 @@ def nearest_for_listed(probes: Broadcast, targets: DataFrame, rule: Rule) -> Dat
 
 @dataclass(frozen=True)
 class _PostingLists:
-    """For each of the sorted `terms`, the `rows` that have it and their `weights`."""
+    """The entries (`terms`, `rows`, `weights`) of a short list, sorted by term.
+
+    The `common_terms` are held as a `dense` matrix instead. Of identical vectors only the first
+    has entries; `originals` names it for each row.
+    """
 
     ids: np.ndarray
+    originals: np.ndarray
     terms: np.ndarray
-    starts: np.ndarray
     rows: np.ndarray
     weights: np.ndarray
+    common_terms: np.ndarray
+    dense: np.ndarray
 
     @staticmethod
     def of(vectors: pa.Table) -> dict[str, np.ndarray]:
         """The fields as plain arrays, which a task can unpickle without this package."""
         row, term, weight = sparse_entries(vectors)
-        by_term = np.argsort(term, kind="stable")
-        starts = np.flatnonzero(changes(term[by_term]))
+        bounds, firsts = pairwise(np.searchsorted(row, range(len(vectors) + 1))), {}
+        contents = (term[a:b].tobytes() + weight[a:b].tobytes() for a, b in bounds)
+        originals = np.fromiter(map(firsts.setdefault, contents, range(len(vectors))), int)
+
+        kept = np.flatnonzero(originals[row] == row)
+        distinct, counts = np.unique(term[kept], return_counts=True)
+        leading = np.argsort(-counts)[:_MAX_COMMON_TERMS]
+        common_terms = np.sort(distinct[leading[counts[leading] > _COMMON_SHARE * len(vectors)]])
+        rare = kept[~np.isin(term[kept], common_terms)]
+        rare = rare[np.argsort(term[rare], kind="stable")]
         return {
             "ids": np.asarray(vectors["id"]),
-            "terms": term[by_term[starts]],
-            "starts": np.append(starts, len(term)),
-            "rows": row[by_term].astype(np.int32),
-            "weights": weight[by_term],
+            "originals": originals,
+            "terms": term[rare],
+            "rows": row[rare].astype(np.int32),
+            "weights": weight[rare],
+            "common_terms": common_terms,
+            "dense": _columns_of(vectors, common_terms).T.copy(),
         }
 
     def cosines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of a few scanned vectors at a time, with their cosines to all listed ones."""
         width = len(self.ids)
+        copies = np.flatnonzero(self.originals != np.arange(width))
         for batch in batches:
             ids, (row, term, weight) = np.asarray(batch["id"]), sparse_entries(batch)
-            first = self.starts[np.searchsorted(self.terms, term)]
-            n_matches = self.starts[np.searchsorted(self.terms, term, "right")] - first
-            for rows in affordable_slices(np.bincount(row, n_matches, len(ids)) + width):
+            common = _columns_of(batch, self.common_terms)
+            distinct, number = np.unique(term, return_inverse=True)
+            first = np.searchsorted(self.terms, distinct)[number]
+            n_matches = np.searchsorted(self.terms, distinct, "right")[number] - first
+            for rows in affordable_slices(np.bincount(row, n_matches, len(ids)) + width / 2):
                 part = slice(*np.searchsorted(row, [rows.start, rows.stop]))
                 match = ranges(first[part], n_matches[part])
-                cell = np.repeat((row[part] - rows.start) * width, n_matches[part])
-                cell += self.rows[match]
-                product = np.repeat(weight[part], n_matches[part])
-                product *= self.weights[match]
-                height = rows.stop - rows.start
-                yield ids[rows], np.bincount(cell, product, height * width).reshape(height, width)
+                line = np.repeat((row[part] - rows.start) * width, n_matches[part])
+                products = np.repeat(weight[part], n_matches[part]) * self.weights[match]
+                cosines = common[rows] @ self.dense
+                np.add.at(cosines.ravel(), line + self.rows[match], products)
+                cosines[:, copies] = cosines[:, self.originals[copies]]
+                yield ids[rows], cosines
+
+
+def _columns_of(vectors: pa.RecordBatch | pa.Table, sorted_terms: np.ndarray) -> np.ndarray:
+    """Each vector's weights for some terms, as a matrix."""
+    row, term, weight = sparse_entries(vectors)
+    wanted, matrix = np.isin(term, sorted_terms), np.zeros((len(vectors), len(sorted_terms)))
+    matrix[row[wanted], np.searchsorted(sorted_terms, term[wanted])] = weight[wanted]
+    return matrix

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.plans.etl.current_state import genre_dictionary
 from reelhouse.plans.history import charts, genres, sketches, timelines
@@ -32,7 +33,10 @@ def movie_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The change feed between consecutive snapshots."""
-    return timelines.changes(*_history(Tables(spark, sf_dir)))
+    records = Tables(spark, sf_dir).movie_records
+    # Overviews are only compared, so a digest can stand in for them in the shuffles.
+    digested = records.withColumn("overview", F.unhex(F.sha1("overview")))
+    return timelines.changes(typed_listings(digested), Calendar.of(records))
 
 
 def trending_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:

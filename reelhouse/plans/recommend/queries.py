@@ -79,7 +79,7 @@ def recommend_build_if_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recommend_popular_for_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every movie, the three most similar of the 2500 most popular."""
     tables = Tables(spark, sf_dir)
-    return job.popular_for_all(tables.spread_catalog, tables.stop_words)
+    return job.popular_for_all(tables.catalog, tables.stop_words)
 
 
 def recommend_within_language(spark: SparkSession, sf_dir: str) -> DataFrame:

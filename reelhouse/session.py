@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The library makes these two in any session that it is given.
+REQUIRED_SETTINGS = {
+    # JSON permits a repeated member, which Spark's variant parser would reject.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Spark 4.1 would plan no shuffle after a union of equally partitioned inputs, and a join on it
+    # fails if their partitionings no longer agree when it runs.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -23,6 +34,8 @@ RECOMMENDED_SETTINGS = {
 }
 MAX_CONCURRENT_STEPS = 8
 
+_overriding = Lock()
+
 
 def build_session(
     name: str = "reelhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +47,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def apply_required_settings(spark: SparkSession) -> None:
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster whose `settings` don't affect the caller's."""
     private = spark.newSession()
@@ -44,6 +62,23 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return private
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment, for example to start a stream, which copies them."""
+    with _overriding:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

@@ -39,6 +39,9 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def absolute(self, path: str) -> str:
+        return self._files.makeQualified(self._path(path)).toString()
+
     def url_path(self, path: str) -> str:
         """The absolute path as it appears inside Spark's file URLs."""
         return self._files.makeQualified(self._path(path)).toUri().getRawPath()

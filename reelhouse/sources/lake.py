@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelhouse.operators.unions import no_rows
 from reelhouse.schemas import Feed
 from reelhouse.scratch import scratch_path
 from reelhouse.session import concurrently
@@ -48,10 +49,6 @@ def _stamped(stem: str, date: dt.date | Column, extension: str) -> str | Column:
     return f"{stem}_{date.year:04}{date:%m%d}.{extension}"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-
-
 class Lake:
     """Reads and writes folders that are named relative to the storage root."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.json_values import parse_whole
 from reelhouse.functions.text import is_blank
 from reelhouse.schemas import Feed
+from reelhouse.session import apply_required_settings
 
 _JSON_WHITE_SPACE = " \t\r\n"
 
@@ -18,8 +19,7 @@ def open_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     A response is usable if its body is a JSON object with the feed's array in it. The HTTP
     status proves nothing either way. A feed without pages counts as page 1. Works on streams.
     """
-    # JSON permits a repeated member, but Spark's variant parser rejects it unless told otherwise.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    apply_required_settings(responses.sparkSession)
     reason = (
         F.when(is_blank("body", _JSON_WHITE_SPACE), "empty")
         .when(F.isnull("document"), "malformed")

@@ -20,8 +20,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from reelhouse.functions.dates import snapshot_date
 from reelhouse.functions.json_values import WRAPPED_VALUE, members, typed, with_number
 from reelhouse.operators.joins import spread
+from reelhouse.operators.unions import no_rows
 from reelhouse.schemas import Feed, schema
-from reelhouse.sources.lake import RAW_ZONE, Lake, no_rows, raw_folder
+from reelhouse.sources.lake import RAW_ZONE, Lake, raw_folder
 
 ENTRY_NO = "_entry_no"
 SOURCE_FILE = "_source_file"

@@ -71,9 +71,9 @@ class Tables:
         return lake
 
     def warehouse_with_catalog(self) -> Warehouse:
-        """A temporary warehouse whose movie table holds the catalog."""
+        """A temporary warehouse whose movie table is the catalog, read where it lies."""
         warehouse = Warehouse.temporary(self.spark)
-        warehouse.replace(schemas.MOVIES.table, self.spread_catalog)
+        warehouse.attach(schemas.MOVIES.table, self._path("movie_catalog"), schemas.MOVIE_CATALOG)
         return warehouse
 
     def _path(self, name: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelhouse.scratch import scratch_path
+from reelhouse.sources.files import FileSystem
 
 _TABLE_COMMENT = "Published by reelhouse"
 
@@ -54,6 +55,7 @@ class Warehouse:
     def attach(self, table: str, folder: str, schema: StructType) -> None:
         """Point the table at a finished Parquet folder that will not change any more."""
         name, wanted = self._qualified(table), _column_definitions(schema)
+        folder = FileSystem(self.spark, folder).absolute(folder)
         present = _column_definitions(self.read(table).schema) if self._is_ours(table) else None
         if present and present == wanted[: len(present)]:
             if added := wanted[len(present) :]:

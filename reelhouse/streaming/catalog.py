@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.stop_words import StopWords
 from reelhouse.operators.joins import join_batch
+from reelhouse.operators.unions import no_rows
 from reelhouse.plans.etl.current_state import (
     RECORD_KEY,
     best_movie_record_first,
@@ -21,7 +22,7 @@ from reelhouse.schemas import MOVIE_ARCHIVE, schema
 from reelhouse.scratch import materialize
 from reelhouse.session import concurrently
 from reelhouse.sources.keyed_table import KeyedTable, set_aside
-from reelhouse.sources.lake import Lake, no_rows
+from reelhouse.sources.lake import Lake
 from reelhouse.sources.snapshots import dated
 from reelhouse.streaming.job import StreamJob
 

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.scratch import temporary_tables
+from reelhouse.session import apply_required_settings, overridden
 from reelhouse.sources.lake import Lake
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -23,8 +25,7 @@ class StreamJob(ABC):
     """A stream whose batches are merged into the lake.
 
     After a stop Spark delivers the unfinished batch again, so `apply` must be idempotent. No job
-    sets a watermark, because no record is ever too late; state therefore lives on disk unless the
-    session names another store.
+    sets a watermark, because no record is ever too late; state therefore lives on disk.
     """
 
     name: str
@@ -44,16 +45,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored table as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Without an interval, stop when all input is processed."""
-        settings = stream.sparkSession.conf
-        if settings.get(_STATE_STORE, None) is None:
-            for key, value in _ON_DISK_STATE.items():
-                settings.set(key, value)
+    def start(
+        self, stream: DataFrame, every: str | None = None, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Resume from the checkpoint. Without an interval, stop when all input is processed.
+
+        The Spark `settings` apply to this stream alone.
+        """
+        apply_required_settings(stream.sparkSession)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", self.lake.path(f"checkpoints/{self.name}"))
-        return writer.foreachBatch(self._on_batch).start()
+        with overridden(stream.sparkSession, {**ON_DISK_STATE, **(settings or {})}):
+            return writer.foreachBatch(self._on_batch).start()
 
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
         with temporary_tables(self.lake.spark):

@@ -8,11 +8,17 @@ from reelhouse.scratch import scratch_path
 from reelhouse.sources.arrivals import arrival_batches
 from reelhouse.streaming.job import StreamJob
 
+ROWS_PER_PARTITION = 1_000_000
+
 
 def replay(job: StreamJob, rows: DataFrame, arrival_time: str) -> None:
     """Deliver the rows in several batches. The job stops after each and resumes for the next."""
     spark = rows.sparkSession
     inbox = scratch_path(spark, "inbox")
+    # A stream keeps the partitions that it starts with, so they are sized for all rows.
+    partitions = max(rows.count() // ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
     for delivery in arrival_batches(rows, arrival_time):
         delivery.write.mode("append").parquet(inbox)
-        job.start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+        job.start(stream, settings=settings).awaitTermination()

@@ -15,11 +15,15 @@ from reelhouse.plans.specifications import specification
 
 def specified(name: str, folder: str) -> pa.Table:
     """The result of a SQL specification over a folder of input tables."""
+    return evaluated(specification(name), folder)
+
+
+def evaluated(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-        return connection.sql(specification(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

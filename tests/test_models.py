@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from reelhouse.plans.models.genre_classifier import propose_genres
 from reelhouse.plans.models.word_vectors import learn_word_vectors

@@ -15,6 +15,7 @@ from reelhouse.operators import graph, joins, ranking
 from reelhouse.operators.dictionary import resolve_ids
 from reelhouse.operators.frequent import frequent_terms
 from reelhouse.operators.tfidf import TermModel
+from reelhouse.operators.unions import stacked
 from reelhouse.scratch import materialize
 from reelhouse.settings import BROADCAST_BYTES, HOT_KEYS, INLINE_ENTRIES
 from tests import brute_force
@@ -52,6 +53,13 @@ def test_joining_a_batch_to_a_large_table(spark, set_limits, how):
     assert rows_of(joins.join_batch(batch, table, ["id"], how)) == expected
 
 
+def test_a_union_claims_no_partitioning(spark):
+    spark.conf.unset("spark.sql.unionOutputPartitioning")
+    halves = [spark.range(start, start + 50).repartition(3, "id") for start in (0, 50)]
+    both = stacked(*halves)
+    assert both.rdd.getNumPartitions() == 6 and both.count() == 100
+
+
 def test_each_probe_meets_each_target_in_exactly_one_small_tile(skewed):
     roles = {"is_probe": F.expr("id % 4 > 0"), "is_target": F.expr("id % 5 > 0")}
     members = skewed.dropna(subset="key").withColumns(roles)
@@ -90,7 +98,7 @@ def test_running_values_carry_across_blocks(skewed, how):
     assert rows_of(running, "position", "before") == expected
 
 
-def test_the_median_is_exact_for_groups_larger_than_the_sketch(spark):
+def test_the_median_is_exact_for_small_and_large_groups(spark):
     rows = spark.range(60_007).selectExpr("least(id DIV 3, 2) AS key", "double(hash(id)) AS value")
     rows = rows.where("id > 0")
     known = rows.collect()

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reelhouse.operators.similarity import approximate, dense
+from reelhouse.operators.similarity import dense
+from reelhouse.operators.similarity.approximate import roughly_nearest_within
 from reelhouse.operators.similarity.pairs import SimilarPairs
 from reelhouse.operators.similarity.rule import Rule
 from reelhouse.operators.similarity.search import Targets
@@ -131,17 +132,12 @@ def test_all_pairs_above_a_threshold(spark, set_limits, sparse_matrix, limits):
     assert pairs.spanning_links().count() < len(expected) - 1000
 
 
+@pytest.mark.parametrize("recall", [0.6, 1.0])
 @pytest.mark.parametrize("route", ["joined", "tiled"])
-def test_approximate_neighbours_attain_their_recall(spark, set_limits, sparse_matrix, route):
+def test_approximate_search_attains_its_recall(spark, set_limits, sparse_matrix, route, recall):
     set_limits(ROUTES[route])
-    found = approximate.roughly_nearest_within(sparse_vectors(spark, sparse_matrix), 3, 0.5)
-    assert recall_of(rows_of(found), sparse_matrix) >= 0.5
-
-
-def test_approximate_search_ends_exact_if_it_falls_short(spark, monkeypatch, sparse_matrix):
-    monkeypatch.setattr(approximate, "DEPTHS", (1, 2))
-    found = approximate.roughly_nearest_within(sparse_vectors(spark, sparse_matrix), 3, 1.0)
-    assert rows_of(found) == brute_force(sparse_matrix, Rule())
+    found = roughly_nearest_within(sparse_vectors(spark, sparse_matrix), 3, recall)
+    assert recall_of(rows_of(found), sparse_matrix) >= recall
 
 
 @pytest.mark.parametrize("rule", ["ties broken", "ties kept"])
