@@ -43,6 +43,7 @@ _OPTIONS = {
     "--redo": {"nargs": "+", "default": (), "help": "finished dates to write again", **_DATE},
     "--dates": {"nargs": "+", "help": "snapshot dates to read; all by default", **_DATE},
     "--table": {"default": schemas.MOVIES.table, "help": "the table that holds the movies"},
+    "--connector": {"nargs": "+", "default": (), "help": "KEY=VALUE reader options for the table"},
     "--method": {"choices": job.RECOMMENDERS, "default": job.each_pair_once.__name__},
     "--picks": {"type": int, "default": DEFAULT_K, "help": "recommendations per movie"},
     "--stop-words": {"help": "Parquet path of (lang, word) rows; Spark's English list by default"},
@@ -89,9 +90,13 @@ def _recommend(spark: SparkSession, given: Namespace) -> None:
         build = partial(_weekly, spark, given)
         job.ensure_movie_table(spark, namespace=given.namespace, build=build)
     stop_words = given.stop_words and StopWords.from_table(spark.read.parquet(given.stop_words))
-    recommender = partial(job.RECOMMENDERS[given.method], k=given.picks)
     job.run_recommendations(
-        spark, table=given.table, recommender=recommender, stop_words=stop_words, **_run(given)
+        spark,
+        table=given.table,
+        recommender=partial(job.RECOMMENDERS[given.method], k=given.picks),
+        stop_words=stop_words,
+        connector=dict(option.split("=", 1) for option in given.connector),
+        **_run(given),
     )
 
 
@@ -127,12 +132,13 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 _RUN = ["--root", "--namespace", "--run-date"]
 _FETCHED = ["--movie-responses", "--genre-responses", "--strict"]
+_RECOMMENDER = ["--table", "--connector", "--method", "--picks", "--stop-words"]
 _COMMANDS = {
     "land": (_land, ["--root", "--feed", "--responses"]),
     "transform": (_transform, ["--root", "--run-date", "--strict"]),
     "load": (_load, _RUN),
     "weekly": (_weekly, [*_RUN, *_FETCHED]),
-    "recommend": (_recommend, [*_RUN, "--table", "--method", "--picks", "--stop-words", *_FETCHED]),
+    "recommend": (_recommend, [*_RUN, *_RECOMMENDER, *_FETCHED]),
     "upsert": (_upsert, ["--root", "--namespace", "--dates"]),
     "evolve": (_evolve, _RUN),
     "backfill": (_backfill, ["--root", "--redo"]),

@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.batches import ship_with_tasks
@@ -122,16 +122,15 @@ def pagerank(
     links = _for_looping(links.select(F.col("src").alias("id"), "dst", chance.alias("chance")))
     settled = tolerance * (1 - damping) / _WALK_LENGTH_BOUND
 
-    def received(flows: DataFrame, **amounts: Column) -> DataFrame:
-        sums = [F.sum(F.col("chance") * amount).alias(name) for name, amount in amounts.items()]
-        return flows.groupBy(F.col("dst").alias("id")).agg(*sums)
-
-    state = received(links, inflow=F.lit(1), gain=F.lit(1))
-    visits = 1 + F.coalesce("inflow", F.lit(0.0))
+    # `gain` is what the latest step added to `inflow`.
+    visits, receiver = 1 + F.coalesce("inflow", F.lit(0.0)), F.col("dst").alias("id")
+    inflow = F.sum(F.col("chance") * visits).alias("inflow")
+    gain = F.sum(F.col("chance") * F.col("gain")).alias("gain")
+    state = links.groupBy(receiver).agg(*[F.sum("chance").alias(n) for n in ("inflow", "gain")])
     while True:
         for _ in range(_STEPS_PER_PASS):
             flows = links.join(state.hint("shuffle_hash"), "id", "left")
-            state = received(flows, inflow=visits, gain=F.col("gain"))
+            state = flows.groupBy(receiver).agg(inflow, gain)
         state, measured = materialize_measured(state, "inflow", most=F.max(F.col("gain") / visits))
         if (measured["most"] or 0) <= settled:
             break

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from reelhouse.operators.unions import stacked
 from reelhouse.scratch import materialize, stored_bytes
 from reelhouse.settings import BROADCAST_BYTES, HOT_KEYS
-from reelhouse.sources.files import FileSystem
 
 # Below this many bytes per core, a scan has too few splits to keep the cluster busy.
 _BYTES_PER_BUSY_CORE = 4 << 20
@@ -122,12 +120,9 @@ def explode_roles(rows: DataFrame, name: str, as_probe: Column, as_target: Colum
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small input out to all cores before costly work. A large one is left as it is."""
-    spark, files = scan.sparkSession, [unquote(url) for url in scan.inputFiles()]
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
-        return scan
-    size = sum(FileSystem(spark, file).size(file) for file in files)
-    return scan.repartition(cores, key) if size < cores * _BYTES_PER_BUSY_CORE else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    small = 0 < len(scan.inputFiles()) < cores and stored_bytes(scan) < cores * _BYTES_PER_BUSY_CORE
+    return scan.repartition(cores, key) if small else scan
 
 
 def by_work(rows: DataFrame, *keys: Column | str) -> DataFrame:

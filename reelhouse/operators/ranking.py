@@ -14,7 +14,7 @@ Columns = Sequence[Column | str]
 
 _BLOCK_BITS = 14
 # Bins for every factor of e between two values.
-_BINS_PER_FOLD = 1024
+_BINS_PER_FOLD = 256
 # For each kind of running value: its aggregate, and how two partial results combine.
 _RUNNING = {"sum": (F.sum, lambda a, b: a + b), "max": (F.max, F.greatest)}
 
@@ -90,13 +90,13 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     magnitude = F.signum(value) * F.log1p(F.abs(value))
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    counts = counts.withColumn("_bin", F.rint(magnitude * _BINS_PER_FOLD))
+    counts = materialize(counts.withColumn("_bin", F.rint(magnitude * _BINS_PER_FOLD)), "values")
     bins = counts.groupBy(*keys, "_bin").agg(F.sum("count").alias("_size"))
 
     # A surplus is the number of values up to some point less the number of values beyond it.
     group = Window.partitionBy(*keys)
     after_bin = 2 * F.sum("_size").over(group.orderBy("_bin")) - F.sum("_size").over(group)
-    bins = bins.withColumns({"_after": after_bin, "_before": after_bin - 2 * F.col("_size")})
+    bins = bins.withColumn("_after", after_bin).withColumn("_before", F.expr("_after - 2 * _size"))
     middle = counts.join(bins.where("_before <= 0 AND _after >= 0"), [*keys, "_bin"])
     in_bin = F.sum("count").over(Window.partitionBy(*keys, "_bin").orderBy(value))
     middle = middle.withColumn("_surplus", F.col("_before") + 2 * in_bin)

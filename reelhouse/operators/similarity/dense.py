@@ -9,7 +9,7 @@ sample shows to be needed for the wanted recall.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -33,7 +33,7 @@ from reelhouse.operators.batches import (
 )
 from reelhouse.operators.joins import by_work, explode_roles, split_into_tiles
 from reelhouse.operators.similarity.copies import sparing_copies
-from reelhouse.operators.similarity.kernels import best_of_matrix
+from reelhouse.operators.similarity.kernels import best_of_blocks, best_of_matrix
 from reelhouse.operators.similarity.rule import (
     NEIGHBOURS,
     SLACK,
@@ -56,6 +56,9 @@ _TRAINING_VECTORS_PER_CELL = 128
 _MIN_CELLS, _MAX_CELLS = 16, 16_384
 # A matrix product with fewer rows than this waits for memory rather than for arithmetic.
 _MIN_ROWS_PER_PRODUCT = 32
+_PROBES_PER_SCAN = 1024
+
+Rows = pa.RecordBatch | pa.Table
 
 
 def usable_unit_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -88,13 +91,13 @@ def roughly_nearest_dense(vectors: DataFrame, k: int = 3, recall: float = 0.9) -
 
 def _among_listed(probes: DataFrame, targets: pa.Table, rule: Rule) -> DataFrame:
     context = probes.sparkSession.sparkContext
-    listed = context.broadcast((np.asarray(targets["id"]), to_matrix(targets["vector"])))
+    listed = context.broadcast(targets.combine_chunks())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target_ids, matrix = listed.value
         for batch in batches:
-            for rows, cosines in _products(to_matrix(batch["vector"]), matrix):
-                yield best_of_matrix(np.asarray(batch["id"])[rows], target_ids, cosines, rule)
+            for start in range(0, len(batch), _PROBES_PER_SCAN):
+                some = batch.slice(start, _PROBES_PER_SCAN).sort_by("id")
+                yield from _best_among(some, [listed.value], rule)
 
     spread = probes.repartition(context.defaultParallelism, "id")
     return spread.mapInArrow(gathered(score), NEIGHBOURS)
@@ -200,16 +203,25 @@ def _match_cells(placed: DataFrame, visits: Column, rule: Rule) -> DataFrame:
 
 def _sampled_pairs(vectors: DataFrame, rule: Rule) -> DataFrame:
     """The exact neighbours of a fixed number of probes, from one scan of all vectors."""
-    sample = sampled_probes(vectors).toArrow()
+    sample = sampled_probes(vectors).toArrow().sort_by("id")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch.sort_by("id") for batch in batches if len(batch)):
-            cosines = to_matrix(sample["vector"]) @ to_matrix(batch["vector"]).T
-            yield best_of_matrix(np.asarray(sample["id"]), np.asarray(batch["id"]), cosines, rule)
+        return _best_among(sample, (batch.sort_by("id") for batch in batches), rule)
 
     return materialize(best_overall(vectors.mapInArrow(scan, NEIGHBOURS), rule), "sample")
 
 
+def _best_among(probes: Rows, targets: Iterable[Rows], rule: Rule) -> Iterator[pa.RecordBatch]:
+    """The probes' neighbours in all the lists of targets. Every list is in order of id."""
+    matrix = to_matrix(probes["vector"])
+    blocks = (
+        (np.asarray(listed["id"])[rows], cosines.T)
+        for listed in targets
+        for rows, cosines in _products(to_matrix(listed["vector"]), matrix)
+    )
+    return best_of_blocks(np.asarray(probes["id"]), blocks, rule)
+
+
 def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     cost = min(len(right), WORKING_SET // _MIN_ROWS_PER_PRODUCT)
     for rows in affordable_slices(np.full(len(left), cost)):

@@ -5,7 +5,7 @@ Spark decides which vectors meet; these functions only multiply them and keep th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import isqrt
 
 import numpy as np
@@ -53,7 +53,41 @@ def best_of_matrix(
     row, column = np.repeat(row[winners], widths), ranges(starts[stripe[winners]], widths)
     score = rule.settle(cosines[row, column])
     good = (score >= floor[row]) & (score > 0)
-    ids, neighbours, score = probe_ids[row[good]], target_ids[column[good]], score[good]
+    return _ranked(probe_ids[row[good]], target_ids[column[good]], score[good], rule)
+
+
+def best_of_blocks(
+    probe_ids: np.ndarray, blocks: Iterable[tuple[np.ndarray, np.ndarray]], rule: Rule
+) -> Iterator[pa.RecordBatch]:
+    """The neighbours of the sorted probes in a series of (target ids, cosines).
+
+    What was found so far sets each probe's floor, so most later blocks hold nothing for it.
+    """
+    floor, found, n_fresh = np.zeros(len(probe_ids)), [], 0
+    for target_ids, cosines in blocks:
+        rows = np.flatnonzero(cosines.max(axis=1) > np.maximum(floor - SLACK, 0))
+        found.append(best_of_matrix(probe_ids[rows], target_ids, cosines[rows], rule, floor[rows]))
+        n_fresh += len(found[-1])
+        if n_fresh > len(probe_ids):
+            best, n_fresh = _merged(found, rule), 0
+            last = best.filter(np.asarray(best["place"]) == rule.k)
+            floor[np.searchsorted(probe_ids, last["id"])] = last["similarity"]
+            # Only kept ties can make the best outgrow the task; they are handed on early.
+            found = [best] if len(best) <= rule.k * len(probe_ids) + WORKING_SET else []
+            if not found:
+                yield best
+    if found:
+        yield _merged(found, rule)
+
+
+def _merged(found: list[pa.RecordBatch], rule: Rule) -> pa.RecordBatch:
+    ids, neighbours, _, score = map(np.asarray, pa.concat_batches(found).columns)
+    return _ranked(ids, neighbours, score, rule)
+
+
+def _ranked(
+    ids: np.ndarray, neighbours: np.ndarray, score: np.ndarray, rule: Rule
+) -> pa.RecordBatch:
     kept, place = rule.best(ids, neighbours, score)
     return pa.record_batch(
         [ids[kept], neighbours[kept], place, score[kept]],

@@ -19,8 +19,8 @@ from reelhouse.operators.batches import (
     ship_with_tasks,
     sparse_entries,
 )
-from reelhouse.operators.similarity.kernels import best_of_matrix
-from reelhouse.operators.similarity.rule import NEIGHBOURS, SLACK, Rule, best_overall
+from reelhouse.operators.similarity.kernels import best_of_blocks, best_of_matrix
+from reelhouse.operators.similarity.rule import NEIGHBOURS, Rule, best_overall
 from reelhouse.scratch import stored_bytes
 from reelhouse.settings import SHORT_LIST_ENTRIES, SHORT_LIST_VECTORS
 
@@ -64,22 +64,14 @@ def nearest_listed(probes: DataFrame, targets: Broadcast, rule: Rule) -> DataFra
 
 
 def nearest_for_listed(probes: Broadcast, targets: DataFrame, rule: Rule) -> DataFrame:
-    """Neighbours of a short list among any number of targets. Only improvements are shuffled."""
+    """Neighbours of a short list among any number of targets. Each task shuffles only its best."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = _PostingLists(**probes.value)
-        floor = np.zeros(len(listed.ids))
-        for ids, cosines in listed.cosines(batch.sort_by("id") for batch in batches):
-            gaining = np.flatnonzero(cosines.max(axis=0) > np.maximum(floor - SLACK, 0))
-            found = best_of_matrix(
-                listed.ids[gaining], ids, cosines.T[gaining], rule, floor[gaining]
-            )
-            last = found.filter(np.asarray(found["place"]) == rule.k)
-            floor[np.searchsorted(listed.ids, last["id"])] = last["similarity"]
-            yield found
-
-    found = targets.select(*SPARSE_VECTOR).mapInArrow(gathered(score), NEIGHBOURS)
-    return best_overall(found, rule)
+        blocks = listed.cosines(batch.sort_by("id") for batch in batches)
+        return best_of_blocks(listed.ids, ((ids, cosines.T) for ids, cosines in blocks), rule)
+
+    return best_overall(targets.select(*SPARSE_VECTOR).mapInArrow(score, NEIGHBOURS), rule)
 
 
 @dataclass(frozen=True)

@@ -42,8 +42,8 @@ _SHARD_GROWTH = 16
 def nearest_by_term(vectors: DataFrame, rule: Rule) -> DataFrame:
     """The exact neighbours of all probes among the stored `vectors`."""
     capacity = TILE_ENTRIES.of(vectors.sparkSession)
-    statistics, heaviest = term_statistics(vectors, rule.k)
-    seeded = vectors if rule.higher_ids_only else with_first_floors(vectors, statistics)
+    statistics, heaviest = _term_statistics(vectors, rule.k)
+    seeded = vectors if rule.higher_ids_only else _with_first_floors(vectors, statistics)
     if heaviest <= capacity:
         return best_overall(match_groups(tails(seeded), ["term"], rule), rule)
 
@@ -64,7 +64,7 @@ def nearest_by_term(vectors: DataFrame, rule: Rule) -> DataFrame:
     return found
 
 
-def postings(vectors: DataFrame) -> DataFrame:
+def _postings(vectors: DataFrame) -> DataFrame:
     """One row per entry, with `position`, `term` and `weight` beside the whole vector."""
     exploded = vectors.select("*", F.posexplode("terms").alias("position", "term"))
     return exploded.withColumns(
@@ -73,13 +73,13 @@ def postings(vectors: DataFrame) -> DataFrame:
 
 
 def tails(vectors: DataFrame) -> DataFrame:
-    """Like `postings`, with each vector cut down to the `size` entries from its `term` on."""
+    """One row per entry, with the vector cut down to the `size` entries from that `term` on."""
     size = F.size("terms") - F.col("position")
     cut = {name: F.slice(name, F.col("position") + 1, size) for name in ("terms", "weights")}
-    return postings(vectors).withColumns({"size": size, **cut})
+    return _postings(vectors).withColumns({"size": size, **cut})
 
 
-def reach() -> Column:
+def _reach() -> Column:
     """The length of a tail, which no cosine with it can exceed."""
     return F.sqrt(squared_length("weights")) + SLACK
 
@@ -96,32 +96,25 @@ def match_groups(members: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
     return grouped.select(F.struct(*keys).alias("tile"), *payload).mapInArrow(match, CANDIDATES)
 
 
-def term_statistics(vectors: DataFrame, k: int) -> tuple[DataFrame, int]:
-    """A stored table (term, top, bar, load), and the highest load.
+def _term_statistics(vectors: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """A stored table (term, bar, load), and the highest load.
 
-    `top` is the term's highest weight in a target and `bar` a weight that k + 1 targets attain.
-    Taking it from the maxima of a few hash classes makes it a plain aggregate. `load` counts the
-    entries of the term's tails.
+    `bar` is a weight of the term that k + 1 targets attain. Taking it from the maxima of a few
+    hash classes makes it a plain aggregate. `load` counts the entries of the term's tails.
     """
     n_classes = 4 * (k + 1)
     own_class = F.when(F.col("is_target"), F.pmod(F.xxhash64("id"), n_classes))
     classed = vectors.withColumn("class", own_class)
     maxima = [F.max(F.when(F.col("class") == n, F.col("weight"))) for n in range(n_classes)]
-    falling = F.sort_array(F.array(*maxima), asc=False)
-    statistics = tails(classed).groupBy("term")
-    statistics = statistics.agg(falling.alias("maxima"), F.sum("size").alias("load")).select(
-        "term",
-        F.col("maxima")[0].alias("top"),
-        F.coalesce(F.col("maxima")[k], F.lit(0.0)).alias("bar"),
-        "load",
-    )
+    bar = F.coalesce(F.sort_array(F.array(*maxima), asc=False)[k], F.lit(0.0))
+    statistics = tails(classed).groupBy("term").agg(bar.alias("bar"), F.sum("size").alias("load"))
     stored, measured = materialize_measured(statistics, "term-statistics", heaviest=F.max("load"))
     return stored, measured["heaviest"] or 0
 
 
-def with_first_floors(vectors: DataFrame, statistics: DataFrame) -> DataFrame:
+def _with_first_floors(vectors: DataFrame, statistics: DataFrame) -> DataFrame:
     """Raise floors to what a single term guarantees: k other targets score weight * bar."""
-    entries = postings(vectors).where("is_probe").select("id", "term", "weight")
+    entries = _postings(vectors).where("is_probe").select("id", "term", "weight")
     barred = lookup(entries, statistics.where("bar > 0"), ["term"], frequency="load")
     guaranteed = F.max(F.col("weight") * F.col("bar")) - SLACK
     return raise_floors(vectors, barred.groupBy("id").agg(guaranteed.alias("reached")))
@@ -135,7 +128,7 @@ def _band(length: Column) -> Column:
 def _band_ends(vectors: DataFrame, hot_terms: DataFrame) -> DataFrame:
     """(term, load, ends): ends[b] counts the entries of a hot term's targets before band b."""
     targets = lookup(tails(vectors.where("is_target")), hot_terms, ["term"], frequency="load")
-    per_band = targets.groupBy("term", "load", _band(reach()).alias("band"))
+    per_band = targets.groupBy("term", "load", _band(_reach()).alias("band"))
     per_band = per_band.agg(F.sum("size").alias("size"))
     histogram = per_band.groupBy("term", "load")
     histogram = histogram.agg(F.collect_list(F.struct("band", "size")).alias("bands"))
@@ -153,7 +146,7 @@ def _match_shards(vectors: DataFrame, bands: DataFrame, shards: range, rule: Rul
     capacity = TILE_ENTRIES.of(vectors.sparkSession)
     how = "left" if 0 in shards else "inner"
     members = lookup(tails(vectors), bands, ["term"], how, frequency="load")
-    members = members.withColumn("reach", F.when(F.isnotnull("ends"), reach()))
+    members = members.withColumn("reach", F.when(F.isnotnull("ends"), _reach()))
 
     ends, own_band = F.col("ends"), _band(F.col("reach"))
     band_size = ends[own_band + 1] - ends[own_band]

@@ -6,28 +6,20 @@ leading eigenvectors are the directions that keep the most of the vectors' squar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.values import squared_length
-from reelhouse.operators.batches import (
-    affordable_slices,
-    ranges,
-    sparse_entries,
-    to_lists,
-    to_matrix,
-)
+from reelhouse.operators.batches import to_lists, to_matrix
 from reelhouse.operators.hashing import DEFAULT_WIDTH, as_arrays
+from reelhouse.operators.matrices import gram_matrix, projected
 from reelhouse.sources.lake import Lake
 
 DIRECTIONS = "models/latent_directions"
 LATENT_VECTORS = "features/latent_vectors"
 N_DIRECTIONS = 32
-_GRAM_ROWS_PER_BLOCK = 32
 _POWER_ITERATIONS = 12
 
 
@@ -35,7 +27,8 @@ def compress(
     units: DataFrame, lake: Lake, n_directions: int = N_DIRECTIONS, width: int = DEFAULT_WIDTH
 ) -> DataFrame:
     """Learn and save directions for (id, unit) vectors, and store (id, vector, kept)."""
-    directions = _leading_eigenvectors(_gram_matrix(units, width), n_directions)
+    gram = gram_matrix(units.select(*as_arrays("unit")), width)
+    directions = _leading_eigenvectors(gram, n_directions)
     saved = pa.table({"number": np.arange(n_directions), "direction": to_lists(directions)})
     lake.write(DIRECTIONS, lake.spark.createDataFrame(saved).coalesce(1))
     return lake.store(LATENT_VECTORS, project(units, lake))
@@ -44,43 +37,8 @@ def compress(
 def project(units: DataFrame, lake: Lake) -> DataFrame:
     """The coordinates along the saved directions, and the share of squared length they keep."""
     directions = to_matrix(lake.read(DIRECTIONS).toArrow().sort_by("number")["direction"])
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, bucket, weight = sparse_entries(batch)
-            columns = [np.bincount(row, weight * one[bucket], len(batch)) for one in directions]
-            yield pa.record_batch({"id": batch["id"], "vector": to_lists(np.column_stack(columns))})
-
-    sparse = units.select("id", *as_arrays("unit"))
-    projected = sparse.mapInArrow(multiply, "id long, vector array<double>")
-    return projected.withColumn("kept", F.least(squared_length("vector"), F.lit(1.0)))
-
-
-def _gram_matrix(units: DataFrame, width: int) -> np.ndarray:
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper = np.zeros(width * width)
-        for batch in batches:
-            row, bucket, weight = sparse_entries(batch)
-            entry = np.arange(len(row))
-            n_onwards = np.searchsorted(row, row, "right") - entry
-            for part in affordable_slices(n_onwards):
-                a, b = np.repeat(entry[part], n_onwards[part]), ranges(entry[part], n_onwards[part])
-                np.add.at(upper, bucket[a] * width + bucket[b], weight[a] * weight[b])
-        blocks = np.split(upper, range(0, len(upper), _GRAM_ROWS_PER_BLOCK * width)[1:])
-        packed = [block.tobytes() for block in blocks]
-        yield pa.record_batch([np.arange(len(blocks)), pa.array(packed)], ["block", "values"])
-
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(one.as_py()) for batch in batches for one in batch["values"])
-        yield pa.record_batch([[key[0].as_py()], [total.tobytes()]], ["block", "values"])
-
-    layout = "block long, values binary"
-    cores = units.sparkSession.sparkContext.defaultParallelism
-    partial = units.select(*as_arrays("unit")).coalesce(cores).mapInArrow(accumulate, layout)
-    blocks = partial.groupBy("block").applyInArrow(add_up, layout).toArrow().sort_by("block")
-    values = np.frombuffer(b"".join(blocks["values"].to_pylist()))
-    upper = values.reshape(width, width) if len(values) else np.zeros((width, width))
-    return upper + np.triu(upper, 1).T
+    vectors = projected(units.select("id", *as_arrays("unit")), directions)
+    return vectors.withColumn("kept", F.least(squared_length("vector"), F.lit(1.0)))
 
 
 def _leading_eigenvectors(gram: np.ndarray, n: int) -> np.ndarray:

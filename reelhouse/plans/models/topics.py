@@ -1,66 +1,97 @@
-"""Describing each movie as a mix of topics, learned with online latent Dirichlet allocation."""
+"""Describing each movie as a mix of topics.
+
+An overview is too short to reveal its topics by itself, so they are learned from how often terms
+occur together across the whole catalog (after Yan, Guo, Liu, Cheng and Wang, 2013). One pass counts
+that for a fixed number of terms. The excess over chance is then factorised into non-negative parts.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.scratch import materialize_measured
+from reelhouse.operators.batches import to_lists, to_matrix
+from reelhouse.operators.hashing import as_arrays
+from reelhouse.operators.matrices import gram_matrix, projected
+from reelhouse.scratch import materialize
 from reelhouse.sources.lake import Lake
 
 MODEL = "models/topics"
 N_TOPICS = 20
-# The model is a topics-by-terms matrix that every task holds, so it knows the most used terms only.
-VOCABULARY_SIZE = 8192
+# Every task holds a terms-by-terms matrix, so the model knows the most used terms only.
+VOCABULARY_SIZE = 2048
 _TERMS_PER_LABEL = 5
+_ITERATIONS = 60
+_NEGLIGIBLE = 1e-9
 
 
 def learn_topics(documents: DataFrame, lake: Lake, n_topics: int = N_TOPICS) -> DataFrame:
-    """Fit and save the model, and describe the same documents with it."""
-    documents, measured = materialize_measured(
-        documents.select("id", "terms"), "documents", n_uses=F.sum(F.size("terms"))
-    )
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, binary=True
-    )
-    lda = LDA(
-        k=n_topics,
-        featuresCol="counts",
-        topicDistributionCol="mix",
-        maxIter=15,
-        subsamplingRate=0.2,
-        learningOffset=1.0,
-        seed=1,
-    )
-    # One blank term keeps the fit defined for a catalog without any text.
-    blank = lake.spark.sql("SELECT array('') AS terms")
-    model = Pipeline(stages=[counter, lda]).fit(documents if measured["n_uses"] else blank)
-    model.write().overwrite().save(lake.path(MODEL))
-    return describe(documents, model)
+    """Save the model (term, strengths), and describe the same documents with it."""
+    documents = materialize(documents.select("id", "terms"), "documents")
+    uses = documents.select(F.explode(F.array_distinct("terms")).alias("term"))
+    most_used = uses.groupBy("term").count().orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)
+    # One blank term keeps the model defined for a catalog without any text.
+    vocabulary = [row.term for row in most_used] or [""]
 
+    together = gram_matrix(_indicators(documents, vocabulary), len(vocabulary))
+    strengths = _non_negative_parts(_beyond_chance(together), n_topics)
+    model = pa.table({"term": vocabulary, "strengths": to_lists(strengths)})
+    lake.write(MODEL, lake.spark.createDataFrame(model).coalesce(1))
+    return describe(documents, lake)
 
-def describe(documents: DataFrame, model: PipelineModel) -> DataFrame:
+
+def describe(documents: DataFrame, lake: Lake) -> DataFrame:
     """(id, topic, share, top_terms, mix): the leading topic, and the weights of all topics.
 
-    A movie without any known term has an even mix and no leading topic.
+    Each of a movie's terms has one vote, which it splits among the topics by their strengths. A
+    movie without any known term has an even mix and no leading topic.
     """
-    counter, lda = model.stages
-    vocabulary, n_topics = counter.vocabulary, lda.getK()
-    topics = sorted(lda.describeTopics(_TERMS_PER_LABEL).take(n_topics))
-    labels = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in topics])
-
-    mixed = model.transform(documents).select("id", vector_to_array("mix").alias("mix"))
-    share = F.nullif(F.array_max("mix"), F.lit(0.0))
-    topic = F.when(share > 0, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    return mixed.select(
+    model = lake.read(MODEL).toArrow()
+    vocabulary, strengths = model["term"].to_pylist(), to_matrix(model["strengths"])
+    n_topics, strongest = strengths.shape[1], np.argsort(-strengths.T)[:, :_TERMS_PER_LABEL]
+    labels = F.lit([[vocabulary[index] for index in topic] for topic in strongest])
+    ballots = strengths / np.maximum(strengths.sum(axis=1, keepdims=True), _NEGLIGIBLE)
+
+    votes = projected(_indicators(documents, vocabulary), ballots.T)
+    votes = votes.withColumn("total", F.aggregate("vector", F.lit(0.0), lambda a, b: a + b))
+    known, most = F.col("total") > 0, F.array_max("vector")
+    topic = F.when(known, F.array_position("vector", most) - 1).cast("int")
+    mix = F.transform("vector", lambda x: F.when(known, x / votes.total).otherwise(1 / n_topics))
+    return votes.select(
         "id",
         topic.alias("topic"),
-        share.alias("share"),
+        F.when(known, most / F.col("total")).alias("share"),
         F.coalesce(F.get(labels, topic), F.array()).alias("top_terms"),
-        F.when(share.isNull(), even_mix).otherwise(F.col("mix")).alias("mix"),
+        mix.alias("mix"),
     )
+
+
+def _indicators(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Which terms each document has, at unit length so that long ones don't dominate."""
+    marker = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "marks", binary=True)
+    scaled = Normalizer(inputCol="marks", outputCol="unit").transform(marker.transform(documents))
+    return scaled.select("id", *as_arrays("unit"))
+
+
+def _beyond_chance(together: np.ndarray) -> np.ndarray:
+    """The Pearson residuals of the counts for pairs of different terms."""
+    observed = together - np.diag(np.diag(together))
+    totals = observed.sum(axis=1) + _NEGLIGIBLE
+    expected = np.outer(totals, totals) / totals.sum()
+    return (observed - expected) / np.sqrt(expected)
+
+
+def _non_negative_parts(symmetric: np.ndarray, n_parts: int) -> np.ndarray:
+    """One column per part, by damped alternating least squares."""
+
+    def unit_columns(matrix: np.ndarray) -> np.ndarray:
+        return matrix / np.maximum(np.linalg.norm(matrix, axis=0), _NEGLIGIBLE)
+
+    parts = np.random.default_rng(0).random((len(symmetric), n_parts))
+    for _ in range(_ITERATIONS):
+        fitted = np.maximum(symmetric @ parts @ np.linalg.pinv(parts.T @ parts), 0)
+        parts = unit_columns(parts) + unit_columns(fitted)
+    return np.where(parts > _NEGLIGIBLE, parts, 0)

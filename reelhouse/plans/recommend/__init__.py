@@ -1 +1 @@
-"""Content-based recommenders, the job that publishes them, and ways to judge them."""
+"""Content-based recommenders, the job that publishes them, and ways to evaluate them."""

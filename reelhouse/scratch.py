@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelhouse.sources.files import FileSystem
 
+_FILES_SIZED_SINGLY = 4
+
 _own_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,8 +59,10 @@ def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tupl
 
 
 def stored_bytes(stored: DataFrame) -> int:
-    """The size of the folders that a frame reads."""
-    return sum(FileSystem(stored.sparkSession, one).size(one) for one in _folders(stored))
+    """The size of the files that a frame reads or, if they are many, of their folders."""
+    files = [unquote(url) for url in stored.inputFiles()]
+    paths = files if len(files) <= _FILES_SIZED_SINGLY else _folders(stored)
+    return sum(FileSystem(stored.sparkSession, path).size(path) for path in paths)
 
 
 def reopened(stored: DataFrame, spark: SparkSession) -> DataFrame:

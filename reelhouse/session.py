@@ -25,8 +25,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Text and JSON cost far more to process than to read, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
     # A job has more distinct stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -49,6 +50,10 @@ def _stamped(stem: str, date: dt.date | Column, extension: str) -> str | Column:
     return f"{stem}_{date.year:04}{date:%m%d}.{extension}"
 
 
+def _depth(escaped_folder: str) -> int:
+    return unquote(escaped_folder).count("/")
+
+
 class Lake:
     """Reads and writes folders that are named relative to the storage root."""
 
@@ -113,8 +118,10 @@ class Lake:
         try:
             counted.write.partitionBy("folder").save(staging, file_format)
             names = [name for name in self.files.names_in(staging) if name.startswith("folder=")]
-            moves = [partial(self._publish, staging, name, file_format) for name in names]
-            concurrently(self.spark, *moves)
+            # A folder has to be in place before any folder inside it.
+            for _, level in groupby(sorted(names, key=_depth), _depth):
+                moves = [partial(self._publish, staging, name, file_format) for name in level]
+                concurrently(self.spark, *moves)
         finally:
             self.files.discard(staging)
         return written.get["n"]

@@ -151,7 +151,7 @@ def _odd_catalog(dice: random.Random) -> list[dict]:
 
 def _odd_archive(dice: random.Random, feed: schemas.Feed, n_rows: int) -> list[dict]:
     names = ["20240101.json", "20240108.json", "20240111.json", "20240230.json", "latest.json"]
-    names += ["20240115.json/chunk-00000.json", "20240115.json/chunk-00001.json"]
+    names += ["20240115.json", "20240115.json/chunk-00000.json", "20240115.json/chunk-00001.json"]
     rows = [
         {
             **(_odd_movie if feed.paged else _odd_genre)(dice),

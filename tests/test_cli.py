@@ -24,6 +24,15 @@ def test_recommend_builds_a_missing_movie_table_first(spark, lake, warehouse, tm
     assert rows_of(published, "id", "recommended_movie_id") == [(1, 2), (2, 1)]
 
 
+def test_recommend_reads_movies_through_a_connector(spark, lake, warehouse, tmp_path):
+    titles = ["storm", "storm", "desert"]
+    movies = catalog(spark, *[{"id": n, "title": title} for n, title in enumerate(titles)])
+    movies.write.orc(str(tmp_path / "movies"))
+    run = ["--root", lake.root, "--namespace", warehouse.namespace, "--run-date", "2024-01-01"]
+    main(["recommend", *run, "--connector", "format=orc", f"path={tmp_path}/movies"])
+    assert rows_of(warehouse.read(RECOMMENDATIONS_TABLE)) == [(0, 1, 1.0)]
+
+
 def test_upsert_and_history_read_only_the_given_dates(spark, lake, warehouse):
     put_raw_file(lake, "trending_movies_20240101.json", [{"id": 1}])
     put_raw_file(lake, "trending_movies_20240108.json", [{"id": 2}])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import LongType
 
@@ -97,6 +98,12 @@ def test_transform_reads_array_files_and_keeps_one_whole_record_per_movie(spark,
     assert not {"adult", "poster_path", "genre_ids"} & set(movies.columns)
 
 
+def test_transform_can_put_the_newest_snapshot_first(spark, archive):
+    assert transform(spark, root=archive.root, run_date=WEEK_3, newest_first=True).n_movies == 3
+    files = sorted(files_in(archive, transformed_folder(MOVIES, WEEK_3)))
+    assert pq.read_table(files)["extract_date"].to_pylist() == [WEEK_2, WEEK_2, WEEK_1]
+
+
 def test_a_strict_transform_fails_before_it_writes(spark, archive):
     with pytest.raises(UnresolvedGenresError):
         transform(spark, root=archive.root, run_date=WEEK_3, strict=True)

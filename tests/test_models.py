@@ -5,19 +5,34 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from reelhouse.plans.models.genre_classifier import propose_genres
+from reelhouse.plans.models.topics import learn_topics
 from reelhouse.plans.models.word_vectors import learn_word_vectors
 from tests.comparing import rows_of
 from tests.made_up import documents, frame
 
 
-def test_word_vectors_relate_movies_that_share_no_word(spark, lake):
+@pytest.fixture
+def texts() -> dict[int, str]:
+    """Three themes with eight words each; a text's theme is its number modulo three."""
     dice, themes = random.Random(6), ["sea", "sky", "war"]
-    texts = {
+    return {
         number: " ".join(f"{themes[number % 3]}{dice.randrange(8)}" for _ in range(10))
         for number in range(600)
     }
+
+
+def test_topics_recover_planted_themes(spark, lake, texts):
+    described = learn_topics(documents(spark, texts | {-1: ""}), lake, n_topics=3)
+    blank, *movies = rows_of(described, "id", "topic", "top_terms", "mix")
+    assert blank == (-1, None, [], [1 / 3] * 3)
+    for number, topic, top_terms, mix in movies:
+        assert {term[:3] for term in top_terms} == {texts[number][:3]} and mix[topic] > 0.9
+
+
+def test_word_vectors_relate_movies_that_share_no_word(spark, lake, texts):
     asked = {1001: "sea1 sea2", 1002: "sea3 sea4", 1003: "sky3 sky4", 1004: ""}
     vectors = dict(learn_word_vectors(documents(spark, texts | asked), lake).collect())
     assert np.dot(vectors[1001], vectors[1002]) > 0.7 > 0.2 > np.dot(vectors[1001], vectors[1003])
