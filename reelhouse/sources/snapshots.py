@@ -28,6 +28,7 @@ ENTRY_NO = "_entry_no"
 SOURCE_FILE = "_source_file"
 BOOKKEEPING_MEMBERS = (ENTRY_NO, SOURCE_FILE, WRAPPED_VALUE)
 _ROWS_PER_TASK = 1 << 33
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}]")
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def scan_snapshots(
     stamps = ["*"] if dates is None else [f"{date:%Y%m%d}" for date in set(dates)]
     patterns = [f"{feed.file_stem}_{stamp}.json" for stamp in stamps]
     present = lake.files.names_in(raw_zone)
-    paths = [f"{raw_zone}/{pattern}" for pattern in patterns if fnmatch.filter(present, pattern)]
+    found = [name for pattern in patterns for name in fnmatch.filter(present, pattern)]
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{raw_zone}/{name}") for name in found]
     if not paths:
         origin = schema(source_file=StringType(), entry_no=LongType())
         return dated(no_rows(lake.spark, schema(origin, loose)))

@@ -98,6 +98,13 @@ def test_transform_reads_array_files_and_keeps_one_whole_record_per_movie(spark,
     assert not {"adult", "poster_path", "genre_ids"} & set(movies.columns)
 
 
+def test_snapshot_names_are_not_taken_for_patterns(lake):
+    for number, name in enumerate(["*", "[copy]", "20240101"]):
+        put_raw_file(lake, f"trending_movies_{name}.json", [{"id": number}])
+    found = rows_of(read_snapshots(lake, MOVIES), "id", "extract_date")
+    assert found == [(0, None), (1, None), (2, WEEK_1)]
+
+
 def test_transform_can_put_the_newest_snapshot_first(spark, archive):
     assert transform(spark, root=archive.root, run_date=WEEK_3, newest_first=True).n_movies == 3
     files = sorted(files_in(archive, transformed_folder(MOVIES, WEEK_3)))
