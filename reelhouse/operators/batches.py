@@ -42,9 +42,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def affordable_slices(costs: np.ndarray) -> Iterator[slice]:
-    """Consecutive slices that each cost about one working set."""
-    starts = np.flatnonzero(changes(np.cumsum(costs) // WORKING_SET))
+def affordable_slices(costs: np.ndarray, budget: int = WORKING_SET) -> Iterator[slice]:
+    """Consecutive slices that each cost about one `budget`."""
+    starts = np.flatnonzero(changes(np.cumsum(costs) // budget))
     return map(slice, starts, [*starts[1:], len(costs)])
 
 

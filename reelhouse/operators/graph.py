@@ -60,13 +60,14 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pending.append(np.stack([np.asarray(batch["a"]), np.asarray(batch["b"])]))
         if sum(ends.shape[1] for ends in pending) >= _EDGES_PER_FOREST:
-            yield _forest(np.hstack(pending))
+            yield spanning_stars(np.hstack(pending))
             pending = []
     if pending:
-        yield _forest(np.hstack(pending))
+        yield spanning_stars(np.hstack(pending))
 
 
-def _forest(ends: np.ndarray) -> pa.RecordBatch:
+def spanning_stars(ends: np.ndarray) -> pa.RecordBatch:
+    """(id, root): one link per node that connects as much as the two rows of edge ends do."""
     nodes, numbered = np.unique(ends, return_inverse=True)
     root, ends = np.arange(len(nodes)), numbered.reshape(2, -1)
     while (ends := ends[:, ends[0] != ends[1]]).size:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.unions import stacked
 from reelhouse.scratch import materialize, stored_bytes
 from reelhouse.settings import BROADCAST_BYTES, HOT_KEYS
 
 # Below this many bytes per core, a scan has too few splits to keep the cluster busy.
 _BYTES_PER_BUSY_CORE = 4 << 20
+# A key is salted once it holds more than one of this many shares of a task's rows.
+_SHARES_PER_TASK = 4
 
 
 def is_small(stored: DataFrame) -> bool:
@@ -33,27 +34,35 @@ def lookup(
 ) -> DataFrame:
     """Inner or left join to a stored table that has one row, or very few, per key.
 
-    A small table is broadcast. Of a large one only the hot keys are, so their rows never meet in
-    a shuffle. `frequency` names a column of `stored` that tells how much a key is used; without
-    it the keys of `rows` are counted.
+    A small table is broadcast. With a large one, the rows of a hot key are salted by the task that
+    they come from, so they never meet in one task. `frequency` names a column of `stored` that
+    tells how much a key is used. With it, `rows` are computed once; without it, their keys are
+    counted first.
     """
     keys = list(keys)
     if is_small(stored):
         return rows.join(F.broadcast(stored), keys, how)
     usage = stored if frequency else rows.groupBy(*keys).count()
     hot_keys = _hot_keys(usage, keys, frequency or "count")
-    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    hot = broadcast_if_small(materialize(stored.join(hot_keys, is_hot, "left_semi"), "hot-rows"))
-    served = rows.join(hot_keys, is_hot, "left_semi").join(hot, keys, how)
-    return stacked(served, rows.join(hot_keys, is_hot, "left_anti").join(stored, keys, how))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+        return side.join(hot_keys, is_hot, "left").withColumn("_salt", salt).drop(*hot_keys.columns)
+
+    probes = salted(rows, F.spark_partition_id() % n_salts)
+    copies = salted(stored, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return probes.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(usage: DataFrame, keys: list[str], uses: str) -> DataFrame:
     """The keys, null among them, with more than a fixed share of all uses; that bounds them."""
-    least = usage.select(F.sum(uses) / HOT_KEYS.of(usage.sparkSession)).scalar()
-    hot = usage.where(F.col(uses) > least)
-    renamed = hot.select(*[F.col(key).alias(f"_hot_{key}") for key in keys])
-    return F.broadcast(materialize(renamed, "hot-keys"))
+    spark = usage.sparkSession
+    n_shares = min(HOT_KEYS.of(spark), _SHARES_PER_TASK * n_tasks(spark))
+    share = usage.select(F.greatest(F.sum(uses) / n_shares, F.lit(1))).scalar()
+    renamed = [F.col(key).alias(f"_hot_{key}") for key in keys]
+    counted = usage.select(*renamed, F.ceil(F.col(uses) / share).cast("int").alias("_n_salts"))
+    return F.broadcast(materialize(counted.where("_n_salts > 1"), "hot-keys"))
 
 
 def join_batch(batch: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -127,6 +136,10 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 def by_work(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition for a step whose cost far exceeds its input, which Spark would merge by size."""
-    spark = rows.sparkSession
+    return rows.repartition(n_tasks(rows.sparkSession), *keys)
+
+
+def n_tasks(spark: SparkSession) -> int:
+    """The width of a shuffle in this session, and at least one task for each core."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    return max(partitions, spark.sparkContext.defaultParallelism)

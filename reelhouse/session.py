@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from threading import Lock
 from typing import Any
@@ -77,6 +77,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.set(key, value)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark free each action's shuffle files as it ends. For actions that write tables."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

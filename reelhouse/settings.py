@@ -22,8 +22,7 @@ class Limit:
 
 # Stored size up to which a table is broadcast instead of shuffled.
 BROADCAST_BYTES = Limit("spark.reelhouse.broadcastBytes", 16 << 20)
-# A key that holds more than one in this many rows is still joined by broadcast when its table is
-# too large for that. There can't be more of them than this.
+# The most keys that are salted in a join to a table that is too large to broadcast.
 HOT_KEYS = Limit("spark.reelhouse.hotKeys", 20_000)
 # Dictionary entries up to which names are resolved in place instead of by a join.
 INLINE_ENTRIES = Limit("spark.reelhouse.inlineEntries", 20_000)
