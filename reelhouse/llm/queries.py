@@ -115,14 +115,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document earlier ones have, where that is, and a digest of the rest."""
+    """How much of each document earlier ones have already, and a digest of the rest."""
     return remove_repeats(documents(spark, sf_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "spans"
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), _n_spans()
     )
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document belong to benchmark items, to which, and where they are."""
+    """How many words of each document belong to benchmark items, and to which."""
     return find_leaks(documents(spark, sf_dir), table(spark, sf_dir, "benchmark")).select(
         "document.doc_id",
         "n_words",
@@ -130,10 +130,14 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "spans",
+        _n_spans(),
     )
 
 
+def _n_spans() -> Column:
+    return F.size("spans").cast("long").alias("n_spans")
+
+
 def _is_held_out(fold: tuple[int, int]) -> Column:
     n_folds, number = fold
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(number)

@@ -122,16 +122,16 @@ def duplicate_spans(
     while start + window_words <= n_words:
         following = max(end, start + 1)
         following_end = reference.match_end(words, following, n_words)
-        if end - start > 1:
-            if is_long := end - start >= window_words:
-                yield start, end
-            # A window that starts inside this factor can't reach beyond the next one.
-            if not (is_long and following_end - following >= window_words):
-                earliest = max(start, end - window_words) + 1
-                for first in range(earliest, min(end, following_end - window_words + 1)):
-                    last = first + window_words
-                    if reference.match_end(words, first, last) == last:
-                        yield first, last
+        if is_long := end - start >= window_words:
+            yield start, end
+        # A window that starts inside this factor can't reach beyond the next one.
+        straddled = following_end - start > window_words
+        if straddled and not (is_long and following_end - following >= window_words):
+            earliest = max(start, end - window_words) + 1
+            for first in range(earliest, min(end, following_end - window_words + 1)):
+                last = first + window_words
+                if reference.match_end(words, first, last) == last:
+                    yield first, last
         start, end = following, following_end
 
 

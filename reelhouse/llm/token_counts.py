@@ -41,9 +41,16 @@ _SUMS = pa.list_(pa.int32())
 class TokenCounter(dict):
     """Counts tokens by the ranks in a `.tiktoken` file, remembering the counts of pre-tokens."""
 
-    def __init__(self, path: str):
-        self._ranks = Path(path).read_bytes()
-        self._encoding = None
+    def __init__(self, ranks: bytes):
+        self._ranks, self._encoding = ranks, None
+
+    @classmethod
+    def load(cls, path: str) -> TokenCounter:
+        return cls(Path(path).read_bytes())
+
+    def __reduce__(self) -> tuple:
+        """Tasks get the ranks alone."""
+        return type(self), (self._ranks,)
 
     def count(self, text: str) -> int:
         return sum(map(self.__getitem__, _PRE_TOKENS.findall(text)))

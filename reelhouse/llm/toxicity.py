@@ -1,7 +1,7 @@
 """A convolutional toxicity classifier over hashed words, with a threshold for each language.
 
-A word's embedding is the sum of three rows of one table: two hashes of the word, so that a single
-collision can't pass for it, and one of its stem, which its inflections share. Filters of several
+A word's embedding is the sum of four rows of one table: two for the word and two for its stem,
+which its inflections share, so that no single hash collision can pass for either. Filters of several
 widths slide over the words, and each keeps its strongest response in the whole document, so a short
 insult isn't diluted by a long text.
 
@@ -44,7 +44,9 @@ _STRIDE = 64
 _STEM_BYTES = 5
 _SCORE_BINS = 1000
 # The log-odds, before seeing any text, that a row of the table has nothing to do with toxicity.
-_SCEPTICISM = 9
+_SCEPTICISM = 8
+# The summed evidence at which a word starts out as toxic; more than one row can have.
+_DECISIVE_EVIDENCE = 1.2
 _IN_WORD = np.array([byte > 0x7F or bytes([byte]).isalnum() for byte in range(256)])
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -67,12 +69,14 @@ def train_toxicity(
 def fit_toxicity(
     texts: pa.Array, labels: np.ndarray, n_steps: int = N_STEPS, seed: int = 0
 ) -> ConvNet:
+    distinct = _without_copies(texts, labels)
+    texts, labels = texts.take(distinct), labels[distinct]
     embedding = np.zeros((_N_ROWS, _DIMENSION), np.float32)
     embedding[:, 0] = _evidence(texts, labels)
     model = ConvNet(word_chunks, embedding, _WIDTHS, "max", 0.01, np.random.default_rng(seed))
     if len(np.unique(labels)) == 2:
         model.filters[:, ::_DIMENSION] = np.eye(1, max(_WIDTHS))
-        model.readout[:] = -2 * model.offset / len(_WIDTHS)
+        model.readout[:] = -model.offset / (_DECISIVE_EVIDENCE * len(_WIDTHS))
     model.fit(texts, labels, n_steps, embedding_rate=0.002)
     return model
 
@@ -132,16 +136,19 @@ def flag_toxic(docs: DataFrame, model: ConvNet, labels: DataFrame) -> DataFrame:
 
 def word_chunks(texts: pa.Array) -> Chunks:
     """Chunks of hashed words that overlap by the widest filter less one. Row 0 is padding."""
+    rows, firsts = _words(texts)
+    counts, shares, starts = chunk_layout(np.diff(firsts), _STRIDE)
+    starts += np.repeat(firsts[:-1], counts)
+    words = starts[:, None] + np.arange(_STRIDE + max(_WIDTHS) - 1)
+    words[words >= np.repeat(firsts[1:], counts)[:, None]] = len(rows)
+    return Chunks(np.pad(rows, [(0, 1), (0, 0)]).take(words, axis=0), counts, shares)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the table for all words, and the offsets of the texts among them."""
     data, offsets = flat_bytes(pc.utf8_lower(texts), b" " * 8)
     starts, ends = true_runs(_in_word(data))
-    firsts = starts.searchsorted(offsets)
-    counts, shares, places = chunk_layout(np.diff(firsts), _STRIDE)
-    words = (np.repeat(firsts[:-1], counts) + places)[:, None] + np.arange(
-        _STRIDE + max(_WIDTHS) - 1
-    )
-    rows = np.vstack([_table_rows(data, starts, ends), np.zeros(3, np.int32)])
-    beyond = words >= np.repeat(firsts[1:], counts)[:, None]
-    return Chunks(rows.take(np.where(beyond, -1, words), axis=0), counts, shares)
+    return _table_rows(data, starts, ends), starts.searchsorted(offsets)
 
 
 def _valid(text: Column | str) -> Column:
@@ -163,10 +170,29 @@ def _table_rows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     own = _FIRST_BYTES[np.minimum(lengths, 8)]
     head, tail = eights[starts] & own, eights[np.maximum(ends - 8, starts)] & own
     word = scrambled(scrambled(head) + tail + lengths.view(np.uint64))
-    hashes = [word >> 32, word, scrambled(head & _FIRST_BYTES[_STEM_BYTES])]
+    stem = scrambled(head & _FIRST_BYTES[_STEM_BYTES])
+    hashes = [word >> 32, word, stem >> 32, stem]
     return np.stack([(each & _N_ROWS - 1).astype(np.int32) for each in hashes], axis=1).clip(1)
 
 
+def _without_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """The examples that share neither extreme hash of their word triples with an earlier one.
+
+    Copies of one toxic text would make all its rare words look toxic.
+    """
+    seen, kept = set(), []
+    for part in affordable_slices(lengths_of(texts), SLICE_BYTES):
+        rows, firsts = _words(texts[part])
+        for number, words in enumerate(np.split(rows[:, 0], firsts[1:-1]), part.start):
+            words = np.pad(words.astype(np.uint64), (0, 3))
+            triples = scrambled(words[:-2] << 40 | words[1:-1] << 20 | words[2:] | 1 << 63)
+            extremes = {(labels[number], triples.min()), (labels[number], triples.max())}
+            if seen.isdisjoint(extremes):
+                kept.append(number)
+            seen |= extremes
+    return np.array(kept, np.int64)
+
+
 def _evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """For each row of the table, from 0 to 1, how surely and how much it points to toxicity."""
     n_texts = np.zeros((2, _N_ROWS))
