@@ -56,8 +56,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def flat_bytes(texts: pa.Array, after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each followed by `after`, and their offsets."""
-    joined = b"".join(text + after for text in texts.cast(pa.binary()).fill_null(b"").to_pylist())
-    return np.frombuffer(joined, np.uint8), offsets_of(lengths_of(texts) + len(after))
+    joined = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), after, b"")
+    offsets = offsets_of(lengths_of(joined))
+    return np.frombuffer(joined.buffers()[2] or b"", np.uint8, offsets[-1]), offsets
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

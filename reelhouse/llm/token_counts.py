@@ -33,41 +33,39 @@ EDITS = "array<struct<start: long, n_deleted: long, inserted: string>>"
 
 _PRE_TOKENS = regex.compile(PRE_TOKEN)
 _FORCED_BOUNDARY = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})")
-_REMEMBERED_PRE_TOKENS = 1 << 18
-_REMEMBERED_CHARS = 32
+# The tokenizer's own pattern matcher overflows on a run of white space far longer than this.
+_LONGEST_MATCHED = 1 << 14
 _SUMS = pa.list_(pa.int32())
 
 
-class TokenCounter(dict):
-    """Counts tokens by the ranks in a `.tiktoken` file, remembering the counts of pre-tokens."""
+class TokenCounter:
+    """Counts tokens by the ranks in a `.tiktoken` file."""
 
     def __init__(self, ranks: bytes):
-        self._ranks, self._encoding = ranks, None
+        self._ranks, self._encodings = ranks, {}
 
     @classmethod
     def load(cls, path: str) -> TokenCounter:
         return cls(Path(path).read_bytes())
 
+    def count(self, text: str) -> int:
+        if len(text) <= _LONGEST_MATCHED:
+            return len(self._encoding(PRE_TOKEN).encode_ordinary(text))
+        encode_whole = self._encoding(r"(?s).+").encode_ordinary
+        return sum(len(encode_whole(pre_token)) for pre_token in _PRE_TOKENS.findall(text))
+
     def __reduce__(self) -> tuple:
         """Tasks get the ranks alone."""
         return type(self), (self._ranks,)
 
-    def count(self, text: str) -> int:
-        return sum(map(self.__getitem__, _PRE_TOKENS.findall(text)))
-
-    def __missing__(self, pre_token: str) -> int:
-        if self._encoding is None:
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        if pattern not in self._encodings:
             lines = map(bytes.split, self._ranks.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            self._encoding = tiktoken.Encoding(
-                "one pre-token", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}
+            self._encodings[pattern] = tiktoken.Encoding(
+                "counted", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
             )
-        if len(self) >= _REMEMBERED_PRE_TOKENS:
-            self.clear()
-        n_tokens = len(self._encoding.encode_ordinary(pre_token))
-        if len(pre_token) <= _REMEMBERED_CHARS:
-            self[pre_token] = n_tokens
-        return n_tokens
+        return self._encodings[pattern]
 
 
 class SegmentTree:
