@@ -9,8 +9,9 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.settings import MAX_STOP_WORDS
+
 ENGLISH = "en"
-MAX_STOP_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -21,9 +22,10 @@ class StopWords:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> StopWords:
-        rows = table.select("lang", "word").take(MAX_STOP_WORDS + 1)
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"a stop-word table may have at most {MAX_STOP_WORDS} rows")
+        most = MAX_STOP_WORDS.of(table.sparkSession)
+        rows = table.select("lang", "word").take(most + 1)
+        if len(rows) > most:
+            raise ValueError(f"there are more than {most} stop words; raise {MAX_STOP_WORDS.key}")
         return cls(frozenset((row.lang, row.word) for row in rows))
 
     @classmethod

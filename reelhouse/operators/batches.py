@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 # Numbers that a task works on at once.
 WORKING_SET = 1 << 18
 _ROWS_PER_BATCH = 8192
+# A matrix product with fewer rows than this waits for memory rather than for arithmetic.
+_MIN_ROWS_PER_PRODUCT = 32
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -48,6 +50,13 @@ def affordable_slices(costs: np.ndarray, budget: int = WORKING_SET) -> Iterator[
     return map(slice, starts, [*starts[1:], len(costs)])
 
 
+def products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The dot products of all rows of two matrices, for a few rows of the left one at a time."""
+    cost = min(len(right), WORKING_SET // _MIN_ROWS_PER_PRODUCT)
+    for rows in affordable_slices(np.full(len(left), cost)):
+        yield rows, left[rows] @ right.T
+
+
 def dense_codes(values: np.ndarray) -> tuple[np.ndarray, int]:
     """The values numbered from 0, and how many different ones there are."""
     encoded = pa.array(values).dictionary_encode()
@@ -94,7 +103,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
     """Recut batches that are sorted by the struct column `key` so that no group is split."""
     pending = []
     for batch in filter(len, batches):
-        new_group = np.any([changes(np.asarray(field)) for field in batch[key].flatten()], axis=0)
+        new_group = key_changes(batch[key])
         new_group[0] = bool(pending) and pending[-1][key][-1] != batch[key][0]
         if new_group.any():
             cut = np.flatnonzero(new_group)[-1]
@@ -103,3 +112,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         pending.append(batch)
     if pending:
         yield pa.Table.from_batches(pending)
+
+
+def single_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Like `whole_groups`, with exactly one group in each table."""
+    for groups in whole_groups(batches, key):
+        starts = np.flatnonzero(key_changes(groups[key]))
+        yield from (groups[start:end] for start, end in zip(starts, [*starts[1:], len(groups)]))
+
+
+def key_changes(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """True where a struct differs from the one before it."""
+    return np.any([changes(np.asarray(field)) for field in keys.flatten()], axis=0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.scratch import materialize, stored_bytes
@@ -12,6 +12,7 @@ from reelhouse.settings import BROADCAST_BYTES, HOT_KEYS
 
 # Below this many bytes per core, a scan has too few splits to keep the cluster busy.
 _BYTES_PER_BUSY_CORE = 4 << 20
+_BYTES_PER_LONG_TASK = 1 << 30
 # A key is salted once it holds more than one of this many shares of a task's rows.
 _SHARES_PER_TASK = 4
 
@@ -134,6 +135,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if small else scan
 
 
+def in_long_tasks(scan: DataFrame) -> DataFrame:
+    """Merge splits for a step that sends on a fixed amount per task, as far as the data allows."""
+    by_size = stored_bytes(scan) // _BYTES_PER_LONG_TASK
+    return scan.coalesce(max(by_size, n_tasks(scan.sparkSession)))
+
+
 def by_work(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition for a step whose cost far exceeds its input, which Spark would merge by size."""
     return rows.repartition(n_tasks(rows.sparkSession), *keys)

@@ -1,19 +1,66 @@
-"""Products with a tall matrix whose rows are sparse vectors (id, terms, weights) of fixed width.
+"""Arithmetic on a tall matrix of fixed width, whose rows are dense or sparse vectors.
 
-The terms are column numbers in rising order. Whatever leaves the tasks is sized by the width alone.
+A sparse row is (id, terms, weights), with column numbers in rising order as its terms. Whatever
+leaves the tasks is sized by the width alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reelhouse.operators.batches import affordable_slices, ranges, sparse_entries, to_lists
+from reelhouse.operators.batches import (
+    affordable_slices,
+    ranges,
+    sparse_entries,
+    to_lists,
+    to_matrix,
+)
+from reelhouse.operators.joins import in_long_tasks
 
 _GRAM_ROWS_PER_BLOCK = 32
+_ELEMENT_TYPES = {"float": np.float32, "bigint": np.int64}
+
+
+def vector_sum(vector: str, width: int, weight: str = "1") -> Column:
+    """An aggregate: the sum of a column of dense vectors, each times the column `weight`."""
+    sums = ", ".join(f"sum({vector}[{axis}] * {weight})" for axis in range(width))
+    return F.expr(f"array({sums})")
+
+
+def row_by_row(function: Callable[[np.ndarray], np.ndarray], vector: str, element: str) -> Column:
+    """An array of floats or bigints per dense vector, computed for a matrix of them at a time."""
+
+    @F.arrow_udf(f"array<{element}>")
+    def apply(vectors: pa.Array) -> pa.Array:
+        return to_lists(function(to_matrix(vectors)).astype(_ELEMENT_TYPES[element]))
+
+    return apply(vector)
+
+
+def mean_and_covariance(
+    rows: DataFrame, vector: str, weight: Column, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted moments of a column of dense vectors; zeros if there are none."""
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width + 1, width + 1))
+        for vectors, weights in (batch.columns for batch in batches):
+            extended = np.column_stack([to_matrix(vectors), np.ones(len(vectors))])
+            total += extended.T * np.asarray(weights) @ extended
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    weighed = rows.select(vector, weight.alias("weight"))
+    partial = weighed.mapInArrow(accumulate, "cell long, value double")
+    cells, values = map(np.asarray, partial.groupBy("cell").sum("value").toArrow().columns)
+    moments = np.bincount(cells, values, (width + 1) ** 2).reshape(width + 1, -1)
+    moments = moments / (moments[-1, -1] or 1)
+    mean = moments[-1, :-1]
+    return mean, moments[:-1, :-1] - np.outer(mean, mean)
 
 
 def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
@@ -37,8 +84,7 @@ def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
         yield pa.record_batch([[key[0].as_py()], [total.tobytes()]], ["block", "values"])
 
     layout = "block long, values binary"
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    partial = vectors.select("terms", "weights").coalesce(cores).mapInArrow(accumulate, layout)
+    partial = in_long_tasks(vectors.select("terms", "weights")).mapInArrow(accumulate, layout)
     blocks = partial.groupBy("block").applyInArrow(add_up, layout).toArrow().sort_by("block")
     values = np.frombuffer(b"".join(blocks["values"].to_pylist()))
     upper = values.reshape(width, width) if len(values) else np.zeros((width, width))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import in_long_tasks, lookup
 from reelhouse.scratch import materialize
 
 Columns = Sequence[Column | str]
@@ -41,10 +41,9 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
 def top_rows(rows: DataFrame, key: str, order: Columns, n: int) -> DataFrame:
     """The first `n` rows overall, ties going to the lower unique `key`.
 
-    Only sort keys compete, in one heap per core, so the final merge doesn't grow with the table.
+    Only sort keys compete, in one heap per long task, so the final merge stays small.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    winners = rows.coalesce(cores).orderBy(*order, key).limit(n).select(key)
+    winners = in_long_tasks(rows).orderBy(*order, key).limit(n).select(key)
     return rows.join(winners, key, "left_semi")
 
 
@@ -83,6 +82,18 @@ def running_before(
     return blocked.join(carried, block).withColumn("before", before).drop("_block", "_carried")
 
 
+def stored_positions(scan: DataFrame, key: str) -> DataFrame:
+    """(key, position): the rows of a Parquet folder numbered from 1, by file name and then row.
+
+    Only the files' row counts are accumulated in one place.
+    """
+    rows = scan.select(key, "_metadata.file_name", "_metadata.row_index")
+    before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    files = materialize(rows.groupBy("file_name").count().withColumn("before", before), "files")
+    placed = lookup(rows, files, ["file_name"], frequency="count")
+    return placed.select(key, F.expr("before + row_index + 1").alias("position"))
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The `median` of each group's non-null values, without sorting any group as a whole.
 

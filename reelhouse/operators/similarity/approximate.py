@@ -2,7 +2,8 @@
 
 Two vectors are compared only if some term is among the strongest few of both, which frequent terms
 seldom are. Compared pairs get their true cosine. How many terms that takes is measured on the exact
-neighbours of a sample of probes.
+neighbours of a sample of probes. Hot terms are split into tiles, which loses no pair, so the same
+pairs are compared at every size.
 """
 
 from __future__ import annotations
@@ -14,17 +15,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import broadcast_if_small, lookup, split_into_tiles
+from reelhouse.operators.joins import broadcast_if_small, split_into_tiles
 from reelhouse.operators.similarity.copies import sparing_copies
 from reelhouse.operators.similarity.rule import Rule, best_overall, sampled_probes
 from reelhouse.operators.similarity.search import Targets
 from reelhouse.operators.similarity.term_join import match_groups
-from reelhouse.scratch import materialize, materialize_measured
+from reelhouse.scratch import materialize
 from reelhouse.settings import TILE_ENTRIES
 
 log = logging.getLogger(__name__)
 
-# Recall that is aimed for on top of the wanted one, to leave room for sharding hot terms.
+# Recall that is aimed for on top of the wanted one, to leave room for the sample's error.
 _MARGIN = 0.02
 
 
@@ -33,7 +34,7 @@ def roughly_nearest_within(vectors: DataFrame, k: int, recall: float) -> DataFra
     strongest_first = F.sort_array(F.arrays_zip("weights", "terms"), asc=False)["terms"]
     ranked = vectors.select("id", "terms", "weights", strongest_first.alias("ranking"))
     search = partial(_search, rule=Rule(k), recall=recall)
-    return sparing_copies(materialize(ranked, "vectors"), k, search)
+    return sparing_copies(materialize(ranked, "vectors"), Rule(k), search)
 
 
 def _search(vectors: DataFrame, rule: Rule, recall: float) -> DataFrame:
@@ -41,22 +42,9 @@ def _search(vectors: DataFrame, rule: Rule, recall: float) -> DataFrame:
     truth = materialize(exact.nearest_to(sampled_probes(exact.stored), rule), "sample-neighbours")
     depth = _needed_depth(vectors, truth, recall)
     log.info("comparing vectors that share one of their %d strongest terms", depth)
-    members = _members(vectors, depth)
-
-    capacity, size = TILE_ENTRIES.of(vectors.sparkSession), F.size("terms")
-    loads = members.groupBy("term").agg(F.ceil(F.sum(size) / capacity).alias("n_shards"))
-    hot, measured = materialize_measured(loads.where("n_shards > 1"), "hot-terms", n=F.count("*"))
-    if not measured["n"]:
-        return best_overall(match_groups(members, ["term"], rule), rule)
-
-    # Where a term is too hot for one task, a second one must agree. That can cost recall, so the
-    # outcome is checked, and the exact search takes over if it falls short.
-    shard = F.pmod(F.xxhash64("other"), F.coalesce("n_shards", F.lit(1)))
-    sharded = lookup(members, hot, ["term"], "left", "n_shards").withColumn("shard", shard)
-    tiled = split_into_tiles(sharded, ["term", "shard"], size, capacity)
-    candidates = match_groups(tiled, ["term", "shard", "part"], rule)
-    found = materialize(best_overall(candidates, rule), "neighbours")
-    return found if _share_found(found, truth) >= recall else exact.nearest_within(rule)
+    capacity = TILE_ENTRIES.of(vectors.sparkSession)
+    tiled = split_into_tiles(_members(vectors, depth), ["term"], F.size("terms"), capacity)
+    return best_overall(match_groups(tiled, ["term", "part"], rule), rule)
 
 
 def _needed_depth(vectors: DataFrame, truth: DataFrame, recall: float) -> int:
@@ -76,17 +64,7 @@ def _needed_depth(vectors: DataFrame, truth: DataFrame, recall: float) -> int:
 
 
 def _members(vectors: DataFrame, depth: int) -> DataFrame:
-    """Each whole vector once for every strong `term`, with its strongest `other` term."""
-    strong = F.posexplode(F.slice("ranking", 1, depth)).alias("position", "term")
-    other = F.get("ranking", (F.col("position") == 0).cast("int"))
+    """Each whole vector once for every strong `term`."""
+    strong = F.explode(F.slice("ranking", 1, depth)).alias("term")
     roles = {"floor": F.lit(0.0), "is_probe": F.lit(True), "is_target": F.lit(True)}
-    return vectors.select("*", strong).withColumns({"other": other, **roles}).drop("ranking")
-
-
-def _share_found(found: DataFrame, truth: DataFrame) -> float:
-    """The recall on the probes of `truth`. A neighbour as good as a true one counts as found."""
-    wanted = truth.groupBy("id").agg(F.min("similarity").alias("least"), F.count("*").alias("n"))
-    hits = found.join(wanted, "id").where("similarity >= least").groupBy("id").count()
-    n_hits, n_true = wanted.join(hits, "id", "left").select(F.sum("count"), F.sum("n")).first()
-    log.info("found %d of the sample's %d true neighbours", n_hits or 0, n_true or 0)
-    return (n_hits or 0) / n_true if n_true else 1.0
+    return vectors.select("id", "terms", "weights", strong).withColumns(roles)

@@ -1,16 +1,19 @@
-"""Keeping a large group of identical vectors out of a top-k search."""
+"""Keeping a large group of identical vectors out of a search."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.values import fingerprint
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import by_work, lookup
 from reelhouse.operators.ranking import top_per_group
+from reelhouse.operators.similarity.rule import Rule
 from reelhouse.scratch import materialize, materialize_measured
+from reelhouse.settings import TILE_ENTRIES
 
 SIGNATURE = ["signature_a", "signature_b"]
 
@@ -21,22 +24,74 @@ def signed(vectors: DataFrame) -> DataFrame:
     return vectors.withColumns(dict(zip(SIGNATURE, (both["a"], both["b"]))))
 
 
+def copies_among(signed_vectors: DataFrame) -> DataFrame:
+    """(id, original, n_copies) for vectors that occur more than once; the lowest id is original."""
+    groups = signed_vectors.groupBy(*SIGNATURE)
+    groups = groups.agg(F.min("id").alias("original"), F.count("*").alias("n_copies"))
+    repeated = materialize(groups.where("n_copies > 1"), "repeated-vectors")
+    members = signed_vectors.select("id", *SIGNATURE)
+    members = lookup(members, repeated, SIGNATURE, frequency="n_copies")
+    return materialize(members.drop(*SIGNATURE), "copies")
+
+
+def with_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each stored pair of originals (id_a, id_b) once for every copy `a` and every copy `b`.
+
+    Copies are packed into short lists, and each combination of two lists is expanded by a task of
+    its own, so a huge group of copies is shared out.
+    """
+    list_size = isqrt(TILE_ENTRIES.of(copies.sparkSession))
+    list_no = F.pmod(F.xxhash64("id"), F.ceil(F.col("n_copies") / list_size))
+    lists = copies.groupBy("original", list_no.alias("list")).agg(F.collect_list("id").alias("ids"))
+    lists = materialize(lists, "lists-of-copies")
+    for side in "ab":
+        names = [f"id_{side}", f"list_{side}", f"ids_{side}"]
+        pairs = lookup(pairs, lists.toDF(*names), names[:1], "left")
+    pairs = by_work(pairs, "id_a", "list_a", "id_b", "list_b")
+    for side in "ab":
+        pairs = pairs.withColumn(side, F.explode(F.coalesce(f"ids_{side}", F.array(f"id_{side}"))))
+    return pairs
+
+
 def sparing_copies(
-    vectors: DataFrame, k: int, search: Callable[[DataFrame], DataFrame]
+    vectors: DataFrame, rule: Rule, search: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """What `search` would return for the stored `vectors`, searching at most k + 1 copies of each.
 
-    Ties go to the lower id, so a copy with k + 1 lower ones is nobody's neighbour, and its own
-    neighbours are those of the (k + 1)th.
+    If ties go to the lower id, a copy with k + 1 lower ones is nobody's neighbour, and its own
+    neighbours are those of the (k + 1)th. If ties are kept, two copies show how all of them fare.
+    Under `higher_ids_only` no two copies have the same candidates, so all are searched.
     """
-    lowest = top_per_group(signed(vectors), SIGNATURE, ["id"], k + 1)
+    if rule.higher_ids_only:
+        return search(vectors)
+    n_needed = 2 if rule.keep_ties else rule.k + 1
+    lowest = top_per_group(signed(vectors), SIGNATURE, ["id"], n_needed)
     kept, measured = materialize_measured(lowest, "distinct-vectors", most=F.max("place"))
     found = search(kept.select(vectors.columns))
-    if (measured["most"] or 0) <= k:
+    if (measured["most"] or 0) < n_needed:
         return found
 
     found = materialize(found, "neighbours")
-    stand_ins = kept.where(F.col("place") == k + 1).select("id", *SIGNATURE)
+    if rule.keep_ties:
+        return _shared_by_copies(found, copies_among(signed(vectors)), rule.k)
+    stand_ins = kept.where(F.col("place") == n_needed).select("id", *SIGNATURE)
     answers = materialize(found.join(stand_ins, "id").withColumnRenamed("id", "stand_in"), "copied")
     inherited = lookup(signed(vectors).select("id", *SIGNATURE), answers, SIGNATURE)
     return found.unionByName(inherited.where("id > stand_in").select(found.columns))
+
+
+def _shared_by_copies(found: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+    """Give each copy its original's neighbours, placed by how many copies are ahead of them."""
+    pairs = found
+    for end, side in (("id", "a"), ("neighbour_id", "b")):
+        pairs = lookup(pairs, copies.toDF(end, f"id_{side}", f"n_{side}"), [end], "left")
+        pairs = pairs.withColumn(f"id_{side}", F.coalesce(f"id_{side}", end))
+    n_others = F.coalesce("n_b", F.lit(1)) - F.expr("int(id_a = id_b)")
+    pairs = pairs.groupBy("id_a", "id_b", n_others.alias("n"))
+    pairs = pairs.agg(F.max("similarity").alias("similarity"))
+
+    falling = Window.partitionBy("id_a").orderBy(F.desc("similarity"))
+    n_ahead = F.sum("n").over(falling) - F.sum("n").over(Window.partitionBy("id_a", "similarity"))
+    placed = pairs.withColumn("place", (n_ahead + 1).cast("int")).where(F.col("place") <= k)
+    spelled = with_all_copies(materialize(placed, "places"), copies).where("a != b")
+    return spelled.select("a", "b", "place", "similarity").toDF(*found.columns)

@@ -1,61 +1,38 @@
-"""Top-k search among dense unit vectors, partitioned into cells around k-means centres.
+"""Exact top-k search among dense unit vectors.
 
-Each vector is a target in the cell of its nearest centre. The exact search visits a probe's own
-cell first and then every cell whose border is near enough to matter; a short list of vectors is
-simply broadcast instead. The approximate search visits only the few nearest cells, as many as a
-sample shows to be needed for the wanted recall.
+In many dimensions no bound rules many pairs out, so the search is quadratic by nature, and its aim
+is to be a plain matrix product. Copies are folded, the distinct vectors are dealt into blocks, and
+each pair of blocks is multiplied once, for both directions. A short list is broadcast instead.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.values import unit_length
 from reelhouse.operators.batches import (
-    WORKING_SET,
-    affordable_slices,
-    changes,
     gathered,
+    products,
     ship_with_tasks,
-    to_lists,
+    single_groups,
     to_matrix,
-    whole_groups,
 )
-from reelhouse.operators.joins import by_work, explode_roles, split_into_tiles
+from reelhouse.operators.joins import by_work
 from reelhouse.operators.similarity.copies import sparing_copies
 from reelhouse.operators.similarity.kernels import best_of_blocks, best_of_matrix
-from reelhouse.operators.similarity.rule import (
-    NEIGHBOURS,
-    SLACK,
-    Rule,
-    best_overall,
-    floors_reached,
-    raise_floors,
-    sampled_probes,
-)
+from reelhouse.operators.similarity.rule import NEIGHBOURS, Rule, best_overall, sampled_probes
 from reelhouse.operators.similarity.short_list import collect_if_short
 from reelhouse.scratch import materialize
-from reelhouse.session import concurrently
 from reelhouse.settings import TILE_ENTRIES
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
-_VECTORS_PER_CELL = 2048
-_TRAINING_VECTORS_PER_CELL = 128
-_MIN_CELLS, _MAX_CELLS = 16, 16_384
-# A matrix product with fewer rows than this waits for memory rather than for arithmetic.
-_MIN_ROWS_PER_PRODUCT = 32
 _PROBES_PER_SCAN = 1024
 
 Rows = pa.RecordBatch | pa.Table
@@ -69,29 +46,26 @@ def usable_unit_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     return rows.where(usable).select("id", unit_length(vector).alias("vector"))
 
 
-def nearest_dense(vectors: DataFrame, rule: Rule, recall: float = 1.0) -> DataFrame:
-    """Every vector's neighbours among all the others.
-
-    The search is exact, unless the list is too long to broadcast and a lower `recall` will do.
-    """
+def nearest_dense(vectors: DataFrame, rule: Rule) -> DataFrame:
+    """Every vector's exact neighbours among all the others."""
     stored = materialize(vectors, "vectors")
     if (listed := collect_if_short(stored, "vector")) is not None:
         return _among_listed(stored, listed, rule)
-    search = partial(_exact if recall >= 1 else partial(_approximate, recall=recall), rule=rule)
-    if rule.keep_ties or rule.higher_ids_only:
-        return search(stored)
-    return sparing_copies(stored, rule.k, search)
+    return sparing_copies(stored, rule, partial(_by_block_pairs, rule=rule))
 
 
-def roughly_nearest_dense(vectors: DataFrame, k: int = 3, recall: float = 0.9) -> DataFrame:
-    """Up to `k` neighbours per vector, of which about `recall` are among its true best."""
-    stored = materialize(vectors, "vectors")
-    return sparing_copies(stored, k, partial(_approximate, rule=Rule(k), recall=recall))
+def sampled_neighbours(stored: DataFrame, rule: Rule) -> DataFrame:
+    """The exact neighbours of a fixed number of probes, from one scan of all vectors."""
+    sample = sampled_probes(stored).toArrow().sort_by("id")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _best_among(sample, (batch.sort_by("id") for batch in batches), rule)
+
+    return materialize(best_overall(stored.mapInArrow(scan, NEIGHBOURS), rule), "sample")
 
 
 def _among_listed(probes: DataFrame, targets: pa.Table, rule: Rule) -> DataFrame:
-    context = probes.sparkSession.sparkContext
-    listed = context.broadcast(targets.combine_chunks())
+    listed = probes.sparkSession.sparkContext.broadcast(targets.combine_chunks())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,116 +73,41 @@ def _among_listed(probes: DataFrame, targets: pa.Table, rule: Rule) -> DataFrame
                 some = batch.slice(start, _PROBES_PER_SCAN).sort_by("id")
                 yield from _best_among(some, [listed.value], rule)
 
-    spread = probes.repartition(context.defaultParallelism, "id")
+    spread = probes.repartition(len(targets) // _PROBES_PER_SCAN + 1, "id")
     return spread.mapInArrow(gathered(score), NEIGHBOURS)
 
 
-def _exact(vectors: DataFrame, rule: Rule) -> DataFrame:
-    centres, placed = _place_in_cells(vectors)
-    home = materialize(best_overall(_match_cells(placed, F.array("home"), rule), rule), "home")
-    routed = raise_floors(placed, floors_reached(home, rule))
-    routed = materialize(routed.withColumn("visits", _cells_in_range(centres)), "routes")
-    return best_overall(home.union(_match_cells(routed, F.col("visits"), rule)), rule)
-
-
-def _approximate(vectors: DataFrame, rule: Rule, recall: float) -> DataFrame:
-    (centres, placed), truth = concurrently(
-        vectors.sparkSession,
-        lambda: _place_in_cells(vectors),
-        lambda: _sampled_pairs(vectors, rule),
-    )
-    homes = placed.select(F.col("id").alias("neighbour_id"), "home")
-    all_cells = _nearest_cells(centres, len(centres.value))
-    depths = truth.join(homes, "neighbour_id").join(vectors, "id")
-    depths = np.asarray(depths.select(F.array_position(all_cells, F.col("home"))).toArrow()[0])
-    n_visits = int(np.quantile(depths, recall, method="higher")) if len(depths) else 1
-    log.info("visiting %d of %d cells per vector", n_visits, len(centres.value))
-    routed = materialize(placed.withColumn("visits", _nearest_cells(centres, n_visits)), "routes")
-    return best_overall(_match_cells(routed, F.col("visits"), rule), rule)
-
-
-def _place_in_cells(vectors: DataFrame) -> tuple[Broadcast, DataFrame]:
-    """At most `_MAX_CELLS` unit centres, and the stored vectors with their `home` cell."""
-    n_vectors = vectors.count()
-    n_cells = min(max(n_vectors // _VECTORS_PER_CELL, _MIN_CELLS), _MAX_CELLS)
-    centres = np.zeros((1, 1))
-    if n_vectors:
-        every = max(1, n_vectors // (n_cells * _TRAINING_VECTORS_PER_CELL))
-        training = vectors.where(F.pmod(F.hash("id"), every) == 0)
-        kmeans = KMeans(k=n_cells, initMode="random", maxIter=4, seed=1)
-        fitted = kmeans.fit(training.select(array_to_vector("vector").alias("features")))
-        centres = np.array(fitted.clusterCenters())
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    placed = vectors.withColumns({"home": _nearest_cells(shared, 1)[0], "floor": F.lit(0.0)})
-    return shared, materialize(placed, "cells")
-
-
-def _nearest_cells(centres: Broadcast, n: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        blocks = _products(to_matrix(vectors), centres.value)
-        return to_lists(np.vstack([_highest(cosines, n) for _, cosines in blocks]))
-
-    return nearest_cells("vector")
-
-
-def _cells_in_range(centres: Broadcast) -> Column:
-    """The other cells that may hold a target at or above the probe's floor.
-
-    Such a target lies beyond the plane midway between the two centres. If the probe is at
-    distance d from that plane, their cosine is at most sqrt(1 - d * d).
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def cells_in_range(vectors: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
-        squares, found = np.sum(centres.value**2, axis=1), []
-        for rows, cosines in _products(to_matrix(vectors), centres.value):
-            home, floor = np.asarray(homes)[rows, None], np.asarray(floors)[rows, None]
-            lead = np.take_along_axis(cosines, home, axis=1) - cosines
-            apart = squares[home] + squares - 2 * centres.value[home[:, 0]] @ centres.value.T
-            in_range = lead**2 <= (1 - np.maximum(floor - SLACK, 0) ** 2) * apart + 1e-12
-            np.put_along_axis(in_range, home, False, axis=1)
-            found.append(to_lists(np.nonzero(in_range)[1], in_range.sum(axis=1)))
-        return pa.concat_arrays(found)
-
-    return cells_in_range("vector", "home", "floor")
-
-
-def _match_cells(placed: DataFrame, visits: Column, rule: Rule) -> DataFrame:
-    """The best targets of each probe in each of the cells that it `visits`."""
-
+def _by_block_pairs(vectors: DataFrame, rule: Rule) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, "tile"):
-            ids, floor = np.asarray(tiles["id"]), np.asarray(tiles["floor"])
-            matrix = to_matrix(tiles["vector"])
-            is_probe, is_target = np.asarray(tiles["is_probe"]), np.asarray(tiles["is_target"])
-            cell, part = (changes(np.asarray(field)) for field in tiles["tile"].flatten())
-            for tile in np.split(np.arange(len(ids)), np.flatnonzero(cell | part)[1:]):
-                probes, targets = tile[is_probe[tile]], tile[is_target[tile]]
-                for rows, cosines in _products(matrix[probes], matrix[targets]):
-                    own = probes[rows]
-                    yield best_of_matrix(ids[own], ids[targets], cosines, rule, floor[own])
-
-    both = placed.withColumns({"is_probe": F.lit(True), "is_target": F.lit(True)})
-    members = explode_roles(both, "cell", as_probe=visits, as_target=F.array("home"))
-    capacity = TILE_ENTRIES.of(placed.sparkSession)
-    tiled = split_into_tiles(members, ["cell"], F.size("vector"), capacity, drop_idle_groups=True)
-    tiled = tiled.select(
-        F.struct("cell", "part").alias("tile"), "id", "floor", "is_probe", "is_target", "vector"
-    )
-    grouped = by_work(tiled, "tile").sortWithinPartitions("tile.cell", "tile.part", "id")
-    return grouped.mapInArrow(gathered(match), NEIGHBOURS)
+        for tile in single_groups(batches, "tile"):
+            blocks = set(tile["tile"][0].as_py().values())
+            sides = [tile.filter(np.asarray(tile["block"]) == block) for block in blocks]
+            if all(map(len, sides)):
+                yield from _best_across(sides, rule)
 
+    n_entries = vectors.agg(F.sum(F.size("vector"))).first()[0] or 0
+    n_blocks = n_entries // TILE_ENTRIES.of(vectors.sparkSession) + 1
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    tile = F.struct(F.least("block", "other"), F.greatest("block", "other"))
+    grouped = by_work(paired.select(tile.alias("tile"), "block", "id", "vector"), "tile")
+    found = grouped.sortWithinPartitions("tile", "id").mapInArrow(gathered(match), NEIGHBOURS)
+    return best_overall(found, rule)
 
-def _sampled_pairs(vectors: DataFrame, rule: Rule) -> DataFrame:
-    """The exact neighbours of a fixed number of probes, from one scan of all vectors."""
-    sample = sampled_probes(vectors).toArrow().sort_by("id")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _best_among(sample, (batch.sort_by("id") for batch in batches), rule)
+def _best_across(sides: list[pa.Table], rule: Rule) -> Iterator[pa.RecordBatch]:
+    """The neighbours within one block, or of each of two blocks in the other."""
+    left, right = sides[0], sides[-1]
+    left_ids, right_ids, for_left = np.asarray(left["id"]), np.asarray(right["id"]), []
 
-    return materialize(best_overall(vectors.mapInArrow(scan, NEIGHBOURS), rule), "sample")
+    def transposed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, cosines in products(to_matrix(left["vector"]), to_matrix(right["vector"])):
+            if left is not right:
+                yield left_ids[rows], cosines.T
+            for_left.append(best_of_matrix(left_ids[rows], right_ids, cosines, rule))
+
+    yield from best_of_blocks(right_ids, transposed(), rule)
+    yield from for_left
 
 
 def _best_among(probes: Rows, targets: Iterable[Rows], rule: Rule) -> Iterator[pa.RecordBatch]:
@@ -217,19 +116,6 @@ def _best_among(probes: Rows, targets: Iterable[Rows], rule: Rule) -> Iterator[p
     blocks = (
         (np.asarray(listed["id"])[rows], cosines.T)
         for listed in targets
-        for rows, cosines in _products(to_matrix(listed["vector"]), matrix)
+        for rows, cosines in products(to_matrix(listed["vector"]), matrix)
     )
     return best_of_blocks(np.asarray(probes["id"]), blocks, rule)
-
-
-def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    cost = min(len(right), WORKING_SET // _MIN_ROWS_PER_PRODUCT)
-    for rows in affordable_slices(np.full(len(left), cost)):
-        yield rows, left[rows] @ right.T
-
-
-def _highest(scores: np.ndarray, n: int) -> np.ndarray:
-    """The columns of each row's `n` highest scores, highest first."""
-    columns = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-    order = np.argsort(-np.take_along_axis(scores, columns, axis=1), axis=1)
-    return np.take_along_axis(columns, order, axis=1)

@@ -123,7 +123,7 @@ def match_tiles(tiles: pa.Table, rule: Rule) -> Iterator[pa.RecordBatch]:
         good = (score > 0) & (score >= floor[probe])
         found = [a[good] for a in (probe, target, score, n_shared)]
         if rule.k is None:
-            yield _candidates(ids, *found)
+            yield candidates(ids, *found)
         elif good.any():
             best = [np.concatenate(both) for both in zip(best, found)]
             kept, place = rule.best(best[0], ids[best[1]], best[2])
@@ -131,10 +131,10 @@ def match_tiles(tiles: pa.Table, rule: Rule) -> Iterator[pa.RecordBatch]:
             floor[best[0][place == rule.k]] = best[2][place == rule.k]
         entry, cursor = entry[left > take], (cursor + take)[left > take]
         step = min(max(4, 4 * step), WORKING_SET)
-    yield _candidates(ids, *best)
+    yield candidates(ids, *best)
 
 
-def _candidates(
+def candidates(
     ids: np.ndarray, probe: np.ndarray, target: np.ndarray, score: np.ndarray, n_shared: np.ndarray
 ) -> pa.RecordBatch:
     return pa.record_batch(

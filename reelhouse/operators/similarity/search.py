@@ -68,6 +68,4 @@ def _with_roles(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _by_term(vectors: DataFrame, rule: Rule) -> DataFrame:
-    if rule.keep_ties or rule.higher_ids_only:
-        return nearest_by_term(vectors, rule)
-    return sparing_copies(vectors, rule.k, lambda distinct: nearest_by_term(distinct, rule))
+    return sparing_copies(vectors, rule, lambda distinct: nearest_by_term(distinct, rule))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -32,6 +32,8 @@ _BYTES_PER_ENTRY = 16
 _COMMON_SHARE = 1 / 16
 _MAX_COMMON_TERMS = 128
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def collect_if_short(stored: DataFrame, entries: str) -> pa.Table | None:
     """The rows in order of id, or None if they or their `entries` exceed the session's limits."""
@@ -49,16 +51,14 @@ def broadcast_if_short(stored: DataFrame) -> Broadcast | None:
     """The posting lists of sparse vectors, if they are few enough to be sent to every task."""
     if (vectors := collect_if_short(stored.select(*SPARSE_VECTOR), "terms")) is None:
         return None
-    return stored.sparkSession.sparkContext.broadcast(_PostingLists.of(vectors))
+    return stored.sparkSession.sparkContext.broadcast(PostingLists.of(vectors))
 
 
 def nearest_listed(probes: DataFrame, targets: Broadcast, rule: Rule) -> DataFrame:
     """Neighbours of any number of probes among a short list. Nothing is shuffled."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = _PostingLists(**targets.value)
-        for ids, cosines in listed.cosines(batches):
-            yield best_of_matrix(ids, listed.ids, cosines, rule)
+        return PostingLists(**targets.value).best_as_targets(batches, rule)
 
     return probes.select(*SPARSE_VECTOR).mapInArrow(gathered(score), NEIGHBOURS)
 
@@ -67,15 +67,13 @@ def nearest_for_listed(probes: Broadcast, targets: DataFrame, rule: Rule) -> Dat
     """Neighbours of a short list among any number of targets. Each task shuffles only its best."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = _PostingLists(**probes.value)
-        blocks = listed.cosines(batch.sort_by("id") for batch in batches)
-        return best_of_blocks(listed.ids, ((ids, cosines.T) for ids, cosines in blocks), rule)
+        return PostingLists(**probes.value).best_as_probes(batches, rule)
 
     return best_overall(targets.select(*SPARSE_VECTOR).mapInArrow(score, NEIGHBOURS), rule)
 
 
 @dataclass(frozen=True)
-class _PostingLists:
+class PostingLists:
     """The entries (`terms`, `rows`, `weights`) of a short list, sorted by term.
 
     The `common_terms` are held as a `dense` matrix instead. Of identical vectors only the first
@@ -114,7 +112,15 @@ class _PostingLists:
             "dense": _columns_of(vectors, common_terms).T.copy(),
         }
 
-    def cosines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def best_as_targets(self, probes: Batches, rule: Rule) -> Iterator[pa.RecordBatch]:
+        for ids, cosines in self.cosines(probes):
+            yield best_of_matrix(ids, self.ids, cosines, rule)
+
+    def best_as_probes(self, targets: Batches, rule: Rule) -> Iterator[pa.RecordBatch]:
+        blocks = self.cosines(batch.sort_by("id") for batch in targets)
+        return best_of_blocks(self.ids, ((ids, cosines.T) for ids, cosines in blocks), rule)
+
+    def cosines(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of a few scanned vectors at a time, with their cosines to all listed ones."""
         width = len(self.ids)
         copies = np.flatnonzero(self.originals != np.arange(width))

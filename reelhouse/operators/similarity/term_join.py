@@ -10,6 +10,9 @@ attain, so most targets fail a length bound unseen. The targets of a hot term ar
 length of their tails, and a probe visits later shards only if they can beat what it has found by
 then. And the probes of a shard are split into tiles of bounded size.
 
+Only vectors of a bounded length have tails, so the shuffle is linear in the length of the texts.
+Pairs with a longer vector are left to `long_vectors`.
+
 Input rows are (id, terms, weights, floor, is_target); `floor` is null for mere targets.
 """
 
@@ -25,6 +28,7 @@ from reelhouse.functions.values import squared_length
 from reelhouse.operators.batches import whole_groups
 from reelhouse.operators.joins import explode_roles, lookup, split_into_tiles
 from reelhouse.operators.similarity.kernels import CANDIDATES, match_tiles
+from reelhouse.operators.similarity.long_vectors import is_long, match_long_vectors
 from reelhouse.operators.similarity.rule import (
     SLACK,
     Rule,
@@ -32,6 +36,7 @@ from reelhouse.operators.similarity.rule import (
     floors_reached,
     raise_floors,
 )
+from reelhouse.operators.unions import stacked
 from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.settings import TILE_ENTRIES
 
@@ -42,18 +47,20 @@ _SHARD_GROWTH = 16
 def nearest_by_term(vectors: DataFrame, rule: Rule) -> DataFrame:
     """The exact neighbours of all probes among the stored `vectors`."""
     capacity = TILE_ENTRIES.of(vectors.sparkSession)
-    statistics, heaviest = _term_statistics(vectors, rule.k)
+    statistics, measured = _term_statistics(vectors, rule.k)
     seeded = vectors if rule.higher_ids_only else _with_first_floors(vectors, statistics)
-    if heaviest <= capacity:
-        return best_overall(match_groups(tails(seeded), ["term"], rule), rule)
+    seeded = materialize(seeded, "floors")
+    with_long = [match_long_vectors(seeded, rule)] if measured["has_long"] else []
+    seeded = seeded.where(~is_long(seeded))
+    if (measured["heaviest"] or 0) <= capacity:
+        return best_overall(stacked(match_groups(tails(seeded), ["term"], rule), *with_long), rule)
 
     hot_terms = statistics.where(F.col("load") > capacity).select("term", "load")
     bands, measured = materialize_measured(
-        _band_ends(vectors, hot_terms), "bands", longest=F.max(F.element_at("ends", -1))
+        _band_ends(seeded, hot_terms), "bands", longest=F.max(F.element_at("ends", -1))
     )
     n_shards = -(-(measured["longest"] or 1) // capacity)
-    seeded = materialize(seeded, "floors")
-    found = best_overall(_match_shards(seeded, bands, range(1), rule), rule)
+    found = best_overall(stacked(_match_shards(seeded, bands, range(1), rule), *with_long), rule)
     shards = range(1, _SHARD_GROWTH)
     while shards.start < n_shards:
         found = materialize(found, "neighbours")
@@ -96,20 +103,25 @@ def match_groups(members: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
     return grouped.select(F.struct(*keys).alias("tile"), *payload).mapInArrow(match, CANDIDATES)
 
 
-def _term_statistics(vectors: DataFrame, k: int) -> tuple[DataFrame, int]:
-    """A stored table (term, bar, load), and the highest load.
+def _term_statistics(vectors: DataFrame, k: int) -> tuple[DataFrame, dict]:
+    """A stored table (term, bar, load), the `heaviest` load, and whether it `has_long` vectors.
 
     `bar` is a weight of the term that k + 1 targets attain. Taking it from the maxima of a few
     hash classes makes it a plain aggregate. `load` counts the entries of the term's tails.
     """
     n_classes = 4 * (k + 1)
     own_class = F.when(F.col("is_target"), F.pmod(F.xxhash64("id"), n_classes))
-    classed = vectors.withColumn("class", own_class)
+    classed = vectors.withColumns({"class": own_class, "is_long": is_long(vectors)})
     maxima = [F.max(F.when(F.col("class") == n, F.col("weight"))) for n in range(n_classes)]
     bar = F.coalesce(F.sort_array(F.array(*maxima), asc=False)[k], F.lit(0.0))
-    statistics = tails(classed).groupBy("term").agg(bar.alias("bar"), F.sum("size").alias("load"))
-    stored, measured = materialize_measured(statistics, "term-statistics", heaviest=F.max("load"))
-    return stored, measured["heaviest"] or 0
+    load = F.sum(F.when(F.col("is_long"), 1).otherwise(F.col("size")))
+    per_term = [bar.alias("bar"), load.alias("load"), F.max("is_long").alias("has_long")]
+    return materialize_measured(
+        tails(classed).groupBy("term").agg(*per_term),
+        "term-statistics",
+        heaviest=F.max("load"),
+        has_long=F.max("has_long"),
+    )
 
 
 def _with_first_floors(vectors: DataFrame, statistics: DataFrame) -> DataFrame:

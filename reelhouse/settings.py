@@ -1,7 +1,7 @@
 """Size limits that keep every broadcast and every task bounded.
 
 Each limit is a Spark setting. None of them changes a result: beyond a limit, the work takes
-another route.
+another route or, for the last two, stops with an error.
 """
 
 from __future__ import annotations
@@ -32,3 +32,9 @@ SHORT_LIST_VECTORS = Limit("spark.reelhouse.shortListVectors", 50_000)
 SHORT_LIST_ENTRIES = Limit("spark.reelhouse.shortListEntries", 6 << 20)
 # Vector entries per side that one similarity task holds; larger groups are split into tiles.
 TILE_ENTRIES = Limit("spark.reelhouse.tileEntries", 1 << 19)
+# Entries from which a sparse vector is matched by tile, because its tails would be too many.
+LONG_VECTOR_ENTRIES = Limit("spark.reelhouse.longVectorEntries", 128)
+# Undeclared members that movie records may have; each of them becomes a column.
+MAX_MEMBERS = Limit("spark.reelhouse.maxMembers", 1000)
+# Stop words, which are compiled into the plan.
+MAX_STOP_WORDS = Limit("spark.reelhouse.maxStopWords", 100_000)

@@ -5,12 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reelhouse.operators.similarity import dense
+from reelhouse.operators.similarity import cells, dense
 from reelhouse.operators.similarity.approximate import roughly_nearest_within
 from reelhouse.operators.similarity.pairs import SimilarPairs
 from reelhouse.operators.similarity.rule import Rule
 from reelhouse.operators.similarity.search import Targets
-from reelhouse.settings import BROADCAST_BYTES, HOT_KEYS, SHORT_LIST_VECTORS, TILE_ENTRIES
+from reelhouse.settings import (
+    BROADCAST_BYTES,
+    HOT_KEYS,
+    LONG_VECTOR_ENTRIES,
+    SHORT_LIST_VECTORS,
+    TILE_ENTRIES,
+)
 from tests.comparing import rows_of
 from tests.made_up import NAN, frame
 
@@ -20,6 +26,7 @@ ROUTES = {
     "broadcast": {},
     "joined": {SHORT_LIST_VECTORS: 0},
     "tiled": {SHORT_LIST_VECTORS: 0, TILE_ENTRIES: 16},
+    "some long": {SHORT_LIST_VECTORS: 0, TILE_ENTRIES: 200, LONG_VECTOR_ENTRIES: 9},
 }
 RULES = {
     "ties broken": Rule(),
@@ -118,7 +125,9 @@ def test_no_targets_give_no_neighbours(spark, sparse_matrix):
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {TILE_ENTRIES: 30, BROADCAST_BYTES: 0, HOT_KEYS: 8}], ids=["small", "large"]
+    "limits",
+    [{}, {TILE_ENTRIES: 30, BROADCAST_BYTES: 0, HOT_KEYS: 8}, ROUTES["some long"]],
+    ids=["small", "large", "some long"],
 )
 def test_all_pairs_above_a_threshold(spark, set_limits, sparse_matrix, limits):
     set_limits(limits)
@@ -133,11 +142,15 @@ def test_all_pairs_above_a_threshold(spark, set_limits, sparse_matrix, limits):
 
 
 @pytest.mark.parametrize("recall", [0.6, 1.0])
-@pytest.mark.parametrize("route", ["joined", "tiled"])
-def test_approximate_search_attains_its_recall(spark, set_limits, sparse_matrix, route, recall):
-    set_limits(ROUTES[route])
-    found = roughly_nearest_within(sparse_vectors(spark, sparse_matrix), 3, recall)
-    assert recall_of(rows_of(found), sparse_matrix) >= recall
+def test_approximate_search_attains_its_recall(spark, set_limits, sparse_matrix, recall):
+    def search() -> list[tuple]:
+        return rows_of(roughly_nearest_within(sparse_vectors(spark, sparse_matrix), 3, recall))
+
+    found = search()
+    assert recall_of(found, sparse_matrix) >= recall
+    for route in ("joined", "tiled"):
+        set_limits(ROUTES[route])
+        assert search() == found
 
 
 @pytest.mark.parametrize("rule", ["ties broken", "ties kept"])
@@ -148,9 +161,14 @@ def test_dense_neighbours(spark, set_limits, dense_matrix, route, rule):
     assert rows_of(found) == brute_force(dense_matrix, RULES[rule])
 
 
-def test_approximate_dense_neighbours_attain_their_recall(spark, dense_matrix):
-    found = dense.roughly_nearest_dense(dense_vectors(spark, dense_matrix), recall=0.9)
-    assert recall_of(rows_of(found), dense_matrix) >= 0.9
+def test_approximate_dense_neighbours_attain_their_recall(spark, set_limits, dense_matrix):
+    def search() -> list[tuple]:
+        return rows_of(cells.roughly_nearest_dense(dense_vectors(spark, dense_matrix), recall=0.9))
+
+    found = search()
+    assert recall_of(found, dense_matrix) >= 0.9
+    set_limits(ROUTES["tiled"])
+    assert search() == found
 
 
 def test_only_complete_finite_non_zero_vectors_are_usable(spark):
