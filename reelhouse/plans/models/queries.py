@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.hashing import stored_unit_vectors
-from reelhouse.operators.similarity.dense import nearest_dense
-from reelhouse.operators.similarity.rule import Rule
+from reelhouse.operators.similarity.cells import roughly_nearest_dense
 from reelhouse.plans.features.documents import PLOT, spaced_terms
 from reelhouse.plans.features.queries import catalog_terms
 from reelhouse.plans.history.listings import Calendar, listings
@@ -48,7 +47,7 @@ def recommend_by_word_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three movies that are close in meaning to each movie, even without shared words."""
     documents = catalog_terms(Tables(spark, sf_dir))
     vectors = word_vectors.learn_word_vectors(documents, Lake.temporary(spark))
-    return as_recommendations(nearest_dense(vectors, Rule(), recall=0.9))
+    return as_recommendations(roughly_nearest_dense(vectors))
 
 
 def _unit_vectors(tables: Tables) -> DataFrame:

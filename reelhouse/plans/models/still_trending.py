@@ -23,29 +23,31 @@ HELD_OUT_SNAPSHOTS = 5
 def forecast(listed: DataFrame, calendar: Calendar, lake: Lake) -> tuple[DataFrame, dict]:
     """Train on all but the latest snapshots, save the model, and predict those from its copy.
 
-    Also returns their mean squared `error` and the `baseline_error` of the training share.
+    Also returns their mean squared `error` and the `baseline_error` of the training share. If the
+    history lacks a class, no model is saved, and every movie gets that share by the rule of
+    succession, which is 0.5 for no history at all.
     """
     held_out = calendar.number() > len(calendar.dates) - HELD_OUT_SNAPSHOTS
     label = F.col("stayed").cast("double")
-    signals = _signals()
-    described = _with_history(listed, calendar).withColumn("signals", F.array(*signals))
+    described = _with_history(listed, calendar).withColumn("signals", F.array(*_signals()))
     examples, training = materialize_measured(
         described.select(*LISTING_KEY, "stayed", "signals"),
         "examples",
         share=F.avg(F.when(~held_out, label)),
+        n=F.count(F.when(~held_out, label)),
     )
-    # One blank example of each class keeps the fit defined for a short or one-sided history.
-    classes = lake.spark.range(0, 2, 1, 1)
-    blanks = classes.select(F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(signals)))
-    learned_from = examples.where(~held_out).select(label.alias("label"), "signals").union(blanks)
-    regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-    regression.fit(_vectorized(learned_from)).write().overwrite().save(lake.path(MODEL))
-
-    model = LogisticRegressionModel.load(lake.path(MODEL))
-    scored = model.transform(_vectorized(examples.where(held_out)))
-    probability = vector_to_array("probability")[1].alias("probability")
+    asked = examples.where(held_out)
+    if training["share"] in (None, 0, 1):
+        guess = ((training["share"] or 0) * training["n"] + 1) / (training["n"] + 2)
+        scored = asked.withColumn("probability", F.lit(guess))
+    else:
+        learned_from = examples.where(~held_out).select(label.alias("label"), "signals")
+        regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
+        regression.fit(_vectorized(learned_from)).write().overwrite().save(lake.path(MODEL))
+        scored = LogisticRegressionModel.load(lake.path(MODEL)).transform(_vectorized(asked))
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
     predictions, errors = materialize_measured(
-        scored.select(*LISTING_KEY, "stayed", probability),
+        scored.select(*LISTING_KEY, "stayed", "probability"),
         "forecast",
         error=F.avg((F.col("probability") - label) ** 2),
         baseline_error=F.avg((F.lit(training["share"]) - label) ** 2),

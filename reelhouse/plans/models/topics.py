@@ -1,97 +1,85 @@
 """Describing each movie as a mix of topics.
 
-An overview is too short to reveal its topics by itself, so they are learned from how often terms
-occur together across the whole catalog (after Yan, Guo, Liu, Cheng and Wang, 2013). One pass counts
-that for a fixed number of terms. The excess over chance is then factorised into non-negative parts.
+An overview is too short to reveal its topics by itself, so they are learned from how terms occur
+together across the whole catalog. Word vectors capture that, and a topic is a direction in which
+the vectors of many movies point. Each term then has a strength in each topic. The strengths are a
+table, so the model knows every term of every overview.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.batches import to_lists, to_matrix
-from reelhouse.operators.hashing import as_arrays
-from reelhouse.operators.matrices import gram_matrix, projected
+from reelhouse.operators.centres import most_typical, refined_centres, sampled_matrix
+from reelhouse.operators.matrices import row_by_row
+from reelhouse.operators.ranking import top_per_group
+from reelhouse.plans.models import word_vectors
 from reelhouse.scratch import materialize
 from reelhouse.sources.lake import Lake
 
 MODEL = "models/topics"
 N_TOPICS = 20
-# Every task holds a terms-by-terms matrix, so the model knows the most used terms only.
-VOCABULARY_SIZE = 2048
 _TERMS_PER_LABEL = 5
-_ITERATIONS = 60
-_NEGLIGIBLE = 1e-9
+# The topics start at typical ones of this many movies, and are then fitted to all movies.
+_STARTING_MOVIES = 2000
+_REFINEMENTS = 3
+# How sharply a term favours the topics that are nearest to it.
+_CONCENTRATION = 8
 
 
 def learn_topics(documents: DataFrame, lake: Lake, n_topics: int = N_TOPICS) -> DataFrame:
-    """Save the model (term, strengths), and describe the same documents with it."""
+    """Save the model (term, df, strengths), and describe the same documents with it."""
     documents = materialize(documents.select("id", "terms"), "documents")
-    uses = documents.select(F.explode(F.array_distinct("terms")).alias("term"))
-    most_used = uses.groupBy("term").count().orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)
-    # One blank term keeps the model defined for a catalog without any text.
-    vocabulary = [row.term for row in most_used] or [""]
+    workshop = Lake.temporary(lake.spark)
+    meanings = word_vectors.learn_word_vectors(documents, workshop)
+    centres = np.zeros((n_topics, word_vectors.DIMENSIONS))
+    if len(sample := sampled_matrix(meanings, _STARTING_MOVIES)):
+        centres = refined_centres(meanings, most_typical(sample, n_topics), _REFINEMENTS)
 
-    together = gram_matrix(_indicators(documents, vocabulary), len(vocabulary))
-    strengths = _non_negative_parts(_beyond_chance(together), n_topics)
-    model = pa.table({"term": vocabulary, "strengths": to_lists(strengths)})
-    lake.write(MODEL, lake.spark.createDataFrame(model).coalesce(1))
-    return describe(documents, lake)
+    def strengths(vectors: np.ndarray) -> np.ndarray:
+        cosines = vectors @ centres.T / np.linalg.norm(vectors, axis=1, keepdims=True)
+        weights = np.exp(_CONCENTRATION * cosines)
+        return weights / weights.sum(axis=1, keepdims=True)
 
+    weighed = row_by_row(strengths, "vector", "float").alias("strengths")
+    lake.write(MODEL, workshop.read(word_vectors.MODEL).select("term", "df", weighed))
+    return describe(documents, lake, n_topics)
 
-def describe(documents: DataFrame, lake: Lake) -> DataFrame:
+
+def describe(documents: DataFrame, lake: Lake, n_topics: int = N_TOPICS) -> DataFrame:
     """(id, topic, share, top_terms, mix): the leading topic, and the weights of all topics.
 
-    Each of a movie's terms has one vote, which it splits among the topics by their strengths. A
-    movie without any known term has an even mix and no leading topic.
+    Each of a movie's terms splits its vote among the topics by their strengths, and a rare term has
+    a small vote. A movie without any known term has an even mix and no leading topic.
     """
-    model = lake.read(MODEL).toArrow()
-    vocabulary, strengths = model["term"].to_pylist(), to_matrix(model["strengths"])
-    n_topics, strongest = strengths.shape[1], np.argsort(-strengths.T)[:, :_TERMS_PER_LABEL]
-    labels = F.lit([[vocabulary[index] for index in topic] for topic in strongest])
-    ballots = strengths / np.maximum(strengths.sum(axis=1, keepdims=True), _NEGLIGIBLE)
-
-    votes = projected(_indicators(documents, vocabulary), ballots.T)
+    model = lake.read(MODEL)
+    say = F.col("df") / (F.col("df") + word_vectors.PRIOR_TEXTS)
+    ballots = model.withColumn("vector", F.transform("strengths", lambda strength: say * strength))
+    votes = word_vectors.summed_by_document(word_vectors.term_uses(documents), ballots, n_topics)
     votes = votes.withColumn("total", F.aggregate("vector", F.lit(0.0), lambda a, b: a + b))
-    known, most = F.col("total") > 0, F.array_max("vector")
-    topic = F.when(known, F.array_position("vector", most) - 1).cast("int")
-    mix = F.transform("vector", lambda x: F.when(known, x / votes.total).otherwise(1 / n_topics))
-    return votes.select(
+
+    topic = _leading("vector")
+    mix = F.transform("vector", lambda x: x / F.col("total"))
+    return documents.join(votes, "id", "left").select(
         "id",
         topic.alias("topic"),
-        F.when(known, most / F.col("total")).alias("share"),
-        F.coalesce(F.get(labels, topic), F.array()).alias("top_terms"),
-        mix.alias("mix"),
+        (F.array_max("vector") / F.col("total")).alias("share"),
+        F.coalesce(F.get(_labels(model, n_topics), topic), F.array()).alias("top_terms"),
+        F.coalesce(mix, F.array_repeat(F.lit(1 / n_topics), n_topics)).alias("mix"),
     )
 
 
-def _indicators(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Which terms each document has, at unit length so that long ones don't dominate."""
-    marker = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "marks", binary=True)
-    scaled = Normalizer(inputCol="marks", outputCol="unit").transform(marker.transform(documents))
-    return scaled.select("id", *as_arrays("unit"))
-
-
-def _beyond_chance(together: np.ndarray) -> np.ndarray:
-    """The Pearson residuals of the counts for pairs of different terms."""
-    observed = together - np.diag(np.diag(together))
-    totals = observed.sum(axis=1) + _NEGLIGIBLE
-    expected = np.outer(totals, totals) / totals.sum()
-    return (observed - expected) / np.sqrt(expected)
-
-
-def _non_negative_parts(symmetric: np.ndarray, n_parts: int) -> np.ndarray:
-    """One column per part, by damped alternating least squares."""
+def _leading(weights: str) -> Column:
+    return (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
 
-    def unit_columns(matrix: np.ndarray) -> np.ndarray:
-        return matrix / np.maximum(np.linalg.norm(matrix, axis=0), _NEGLIGIBLE)
 
-    parts = np.random.default_rng(0).random((len(symmetric), n_parts))
-    for _ in range(_ITERATIONS):
-        fitted = np.maximum(symmetric @ parts @ np.linalg.pinv(parts.T @ parts), 0)
-        parts = unit_columns(parts) + unit_columns(fitted)
-    return np.where(parts > _NEGLIGIBLE, parts, 0)
+def _labels(model: DataFrame, n_topics: int) -> Column:
+    """For each topic, a few terms that are both frequent and its own."""
+    telling = F.pow(F.array_max("strengths"), 2) * F.col("df")
+    terms = model.select("term", _leading("strengths").alias("topic"), telling.alias("telling"))
+    best = top_per_group(terms, ["topic"], [F.desc("telling"), "term"], _TERMS_PER_LABEL)
+    rows = best.toArrow().sort_by("place").to_pylist()
+    labels = [[row["term"] for row in rows if row["topic"] == topic] for topic in range(n_topics)]
+    return F.lit(labels).cast("array<array<string>>")

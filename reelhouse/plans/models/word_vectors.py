@@ -1,52 +1,82 @@
-"""Movie vectors made of learned word vectors, which relate movies that share no word."""
+"""Movie vectors made of learned word vectors, which relate movies that share no word.
 
-from __future__ import annotations
+Every word starts at a random vector and is then replaced, a few times over, by the mean of the
+words that it shares texts with. Whitening between the passes keeps the coordinates apart, so they
+approach the leading eigenvectors of the words' co-occurrence. The vectors are a table and a pass is
+two joins and two sums, so every word takes part, however many there are.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.joins import lookup
+from reelhouse.operators.matrices import mean_and_covariance, row_by_row, vector_sum
 from reelhouse.operators.similarity.dense import usable_unit_vectors
-from reelhouse.scratch import materialize_measured
+from reelhouse.scratch import materialize
 from reelhouse.sources.lake import Lake
 
 MODEL = "models/word_vectors"
 DIMENSIONS = 32
-# Every task holds the model, so a word needs at least one in this many uses to get a vector. That
-# bounds the vocabulary whatever the size of the catalog.
-MAX_VOCABULARY = 250_000
-
-
-def learn_word_vectors(documents: DataFrame, lake: Lake, epochs: int = 2) -> DataFrame:
-    """Fit and save skip-gram vectors on all documents, and return their (id, vector) rows."""
-    documents, measured = materialize_measured(
-        documents.select("id", "terms"), "documents", n_uses=F.sum(F.size("terms"))
-    )
-    if not measured["n_uses"]:
-        return documents.select("id", F.array().cast("array<double>").alias("vector")).limit(0)
-    words = Word2Vec(
-        inputCol="terms",
-        outputCol="mean",
-        vectorSize=DIMENSIONS,
-        minCount=math.ceil(measured["n_uses"] / MAX_VOCABULARY),
-        numPartitions=lake.spark.sparkContext.defaultParallelism,
-        maxIter=epochs,
-        stepSize=0.1,
-        seed=1,
-    )
-    # All means lean in one common direction, which would make any two movies look alike.
-    centring = StandardScaler(inputCol="mean", outputCol="meaning", withMean=True, withStd=True)
-    model = Pipeline(stages=[words, centring]).fit(documents)
-    model.write().overwrite().save(lake.path(MODEL))
-    return embed(documents, model)
-
-
-def embed(documents: DataFrame, model: PipelineModel) -> DataFrame:
-    """Unit vectors (id, vector) for the documents that have a word which the model knows."""
-    known = model.transform(documents).where(F.exists(vector_to_array("mean"), lambda x: x != 0))
-    meanings = known.select("id", vector_to_array("meaning").alias("vector"))
-    return usable_unit_vectors(meanings, DIMENSIONS)
+N_PASSES = 4
+# Each mean also counts this many empty texts, so a rare word's chance company weighs little.
+PRIOR_TEXTS = 25
+# A trace of its random start gives a direction even to a word that always stands alone.
+_TRACE = 1e-3
+
+
+def learn_word_vectors(documents: DataFrame, lake: Lake, n_passes: int = N_PASSES) -> DataFrame:
+    """Save (term, df, vector) for all terms, and return (id, vector) for the documents with any."""
+    uses = materialize(term_uses(documents), "term-uses")
+    terms = uses.groupBy("term").agg(F.count("*").alias("df"), F.sum("share").alias("own_share"))
+    words = materialize(terms.withColumn("vector", _random_start()), "word-vectors")
+    for _ in range(n_passes - 1):
+        words = materialize(_moved_to_company(words, uses), "word-vectors")
+    model = lake.store(MODEL, _moved_to_company(words, uses).drop("own_share"))
+    return _directions(uses, model)
+
+
+def embed(documents: DataFrame, lake: Lake) -> DataFrame:
+    """Unit vectors (id, vector) for the documents that have a word which the saved model knows."""
+    return _directions(term_uses(documents), lake.read(MODEL))
+
+
+def term_uses(documents: DataFrame) -> DataFrame:
+    """(id, term, share) for each distinct term of a document; a document's shares add up to 1."""
+    distinct = documents.select("id", F.array_distinct("terms").alias("terms"))
+    sized = distinct.withColumn("share", F.try_divide(F.lit(1), F.size("terms")))
+    return sized.select("id", F.explode("terms").alias("term"), "share")
+
+
+def summed_by_document(uses: DataFrame, model: DataFrame, width: int) -> DataFrame:
+    """(id, vector): the sum of a document's rows in a stored table (term, df, vector)."""
+    known = lookup(uses, model.select("term", "df", "vector"), ["term"], frequency="df")
+    return known.groupBy("id").agg(vector_sum("vector", width).alias("vector"))
+
+
+def _directions(uses: DataFrame, model: DataFrame) -> DataFrame:
+    sums = materialize(summed_by_document(uses, model, DIMENSIONS), "meanings")
+    return usable_unit_vectors(sums, DIMENSIONS)
+
+
+def _random_start() -> Column:
+    axes = F.sequence(F.lit(1), F.lit(DIMENSIONS))
+    return F.transform(axes, lambda axis: (F.xxhash64("term", axis) / 2.0**63).cast("float"))
+
+
+def _moved_to_company(words: DataFrame, uses: DataFrame) -> DataFrame:
+    company = F.col("df") - F.col("own_share")
+    mean, covariance = mean_and_covariance(words, "vector", company + _TRACE, DIMENSIONS)
+    variances, axes = np.linalg.eigh(covariance)
+    whitening = axes / np.sqrt(variances.clip(1e-6 * variances.max() + 1e-12)) @ axes.T
+    whitened = row_by_row(lambda matrix: (matrix - mean) @ whitening, "vector", "float")
+    words = words.withColumn("vector", whitened)
+
+    contexts = uses.join(summed_by_document(uses, words, DIMENSIONS), "id").groupBy("term")
+    contexts = contexts.agg(vector_sum("vector", DIMENSIONS, weight="share").alias("context"))
+    others = F.zip_with("context", "vector", lambda every, own: every - F.col("own_share") * own)
+    moved = F.zip_with(others, _random_start(), lambda x, start: x + _TRACE * start)
+    shrunk = F.transform(moved, lambda x: (x / (company + PRIOR_TEXTS)).cast("float"))
+    return words.join(contexts, "term").select("term", "df", "own_share", shrunk.alias("vector"))

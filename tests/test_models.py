@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from reelhouse.plans.models import topics
 from reelhouse.plans.models.genre_classifier import propose_genres
 from reelhouse.plans.models.topics import learn_topics
 from reelhouse.plans.models.word_vectors import learn_word_vectors
@@ -33,10 +34,26 @@ def test_topics_recover_planted_themes(spark, lake, texts):
 
 
 def test_word_vectors_relate_movies_that_share_no_word(spark, lake, texts):
-    asked = {1001: "sea1 sea2", 1002: "sea3 sea4", 1003: "sky3 sky4", 1004: ""}
+    asked = {1001: "sea1 sea2", 1002: "sea3 sea4", 1003: "sky3 sky4", 1004: "", 1005: "lonely"}
     vectors = dict(learn_word_vectors(documents(spark, texts | asked), lake).collect())
     assert np.dot(vectors[1001], vectors[1002]) > 0.7 > 0.2 > np.dot(vectors[1001], vectors[1003])
-    assert 1004 not in vectors
+    assert set(texts | asked) - set(vectors) == {1004}
+
+
+def test_every_term_counts_and_rare_words_can_make_a_theme(spark, lake):
+    dice, themes = random.Random(7), ["sea", "sky", "war"]
+    common = {
+        number: " ".join(f"{themes[number % 3]}{dice.randrange(800)}" for _ in range(42))
+        for number in range(6000)
+    }
+    rare = {-n: " ".join(f"odd{dice.randrange(300)}" for _ in range(12)) for n in range(1, 301)}
+    texts = common | rare | {9000: "lonely"}
+    described = learn_topics(documents(spark, texts), lake, n_topics=4)
+    topic_of = dict(rows_of(described, "id", "topic"))
+    assert lake.read(topics.MODEL).count() == len(set(" ".join(texts.values()).split())) > 2048
+    assert None not in topic_of.values()
+    assert len({topic_of[number] for number in rare}) == 1
+    assert topic_of[-1] not in {topic_of[number] for number in common}
 
 
 def test_held_out_genres_do_not_reach_the_classifier(spark, lake):
