@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelhouse import schemas
 from reelhouse.functions.stop_words import StopWords
@@ -16,6 +17,7 @@ from reelhouse.plans.etl.backfill import backfill
 from reelhouse.plans.etl.evolve import merge_snapshot
 from reelhouse.plans.etl.landing import land
 from reelhouse.plans.etl.load import load
+from reelhouse.plans.etl.retention import KEEP_DAYS, prune_archive
 from reelhouse.plans.etl.transform import transform
 from reelhouse.plans.etl.upsert import run_upsert
 from reelhouse.plans.etl.weekly import run_weekly
@@ -40,6 +42,15 @@ _OPTIONS = {
     "--movie-responses": {"help": "Parquet path of the responses with movies"},
     "--genre-responses": {"help": "Parquet path of the responses with genres"},
     "--strict": {"action": "store_true", "help": "fail on genre ids that have no name"},
+    "--extra": {"metavar": "DDL", "help": "further members to keep, such as 'runtime bigint'"},
+    "--all-members": {"action": "store_true", "help": "keep every member that the records have"},
+    "--newest-first": {"action": "store_true", "help": "store the latest snapshot's rows first"},
+    "--outside": {
+        "nargs": "+",
+        "default": (),
+        "help": "KEY=VALUE options of an outside warehouse, as in format=orc path=/store/{table}",
+    },
+    "--keep-days": {"type": int, "default": KEEP_DAYS, "help": "age up to which all records stay"},
     "--redo": {"nargs": "+", "default": (), "help": "finished dates to write again", **_DATE},
     "--dates": {"nargs": "+", "help": "snapshot dates to read; all by default", **_DATE},
     "--table": {"default": schemas.MOVIES.table, "help": "the table that holds the movies"},
@@ -69,24 +80,26 @@ def _land(spark: SparkSession, given: Namespace) -> None:
 
 def _transform(spark: SparkSession, given: Namespace) -> None:
     """Write the current state of movies and genres from all raw snapshots."""
-    transform(spark, root=given.root, run_date=given.run_date, strict=given.strict)
+    transform(spark, root=given.root, run_date=given.run_date, **_shape(given))
 
 
 def _load(spark: SparkSession, given: Namespace) -> None:
     """Replace both warehouse tables with one run's transformed folders."""
-    load(spark, **_run(given))
+    load(spark, outside=_pairs(given.outside), **_run(given))
 
 
 def _weekly(spark: SparkSession, given: Namespace) -> None:
     """Land, transform and load under one run date."""
     movies = _responses(spark, given.movie_responses, schemas.MOVIES)
     genres = _responses(spark, given.genre_responses, schemas.GENRES)
-    run_weekly(movies, genres, strict=given.strict, **_run(given))
+    run_weekly(movies, genres, outside=_pairs(given.outside), **_shape(given), **_run(given))
 
 
 def _recommend(spark: SparkSession, given: Namespace) -> None:
     """Publish recommendations. Given responses, first build the movie table if it is missing."""
     if given.movie_responses:
+        if given.outside:
+            raise ValueError("an outside warehouse can't be asked for missing tables; run weekly")
         build = partial(_weekly, spark, given)
         job.ensure_movie_table(spark, namespace=given.namespace, build=build)
     stop_words = given.stop_words and StopWords.from_table(spark.read.parquet(given.stop_words))
@@ -95,7 +108,8 @@ def _recommend(spark: SparkSession, given: Namespace) -> None:
         table=given.table,
         recommender=partial(job.RECOMMENDERS[given.method], k=given.picks),
         stop_words=stop_words,
-        connector=dict(option.split("=", 1) for option in given.connector),
+        connector=_pairs(given.connector),
+        outside=_pairs(given.outside),
         **_run(given),
     )
 
@@ -115,6 +129,11 @@ def _backfill(spark: SparkSession, given: Namespace) -> None:
     log.info("wrote %d dates", len(backfill(spark, root=given.root, redo=given.redo)))
 
 
+def _prune(spark: SparkSession, given: Namespace) -> None:
+    """Take superseded records out of old raw snapshots."""
+    prune_archive(spark, root=given.root, keep_days=given.keep_days).show(truncate=False)
+
+
 def _history(spark: SparkSession, given: Namespace) -> None:
     """Merge raw snapshots into the history table."""
     records = read_snapshots(Lake(spark, given.root), schemas.MOVIES, dates=given.dates)
@@ -131,17 +150,19 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 
 _RUN = ["--root", "--namespace", "--run-date"]
-_FETCHED = ["--movie-responses", "--genre-responses", "--strict"]
+_SHAPE = ["--strict", "--extra", "--all-members", "--newest-first"]
+_FETCHED = ["--movie-responses", "--genre-responses", *_SHAPE, "--outside"]
 _RECOMMENDER = ["--table", "--connector", "--method", "--picks", "--stop-words"]
 _COMMANDS = {
     "land": (_land, ["--root", "--feed", "--responses"]),
-    "transform": (_transform, ["--root", "--run-date", "--strict"]),
-    "load": (_load, _RUN),
+    "transform": (_transform, ["--root", "--run-date", *_SHAPE]),
+    "load": (_load, [*_RUN, "--outside"]),
     "weekly": (_weekly, [*_RUN, *_FETCHED]),
     "recommend": (_recommend, [*_RUN, *_RECOMMENDER, *_FETCHED]),
     "upsert": (_upsert, ["--root", "--namespace", "--dates"]),
     "evolve": (_evolve, _RUN),
     "backfill": (_backfill, ["--root", "--redo"]),
+    "prune": (_prune, ["--root", "--keep-days"]),
     "history": (_history, ["--root", "--dates"]),
     "query": (_query, ["name", "--tables", "--output"]),
 }
@@ -162,6 +183,15 @@ def _run(given: Namespace) -> dict:
     return {"root": given.root, "namespace": given.namespace, "run_date": given.run_date}
 
 
+def _shape(given: Namespace) -> dict:
+    flags = {name: getattr(given, name) for name in ("strict", "all_members", "newest_first")}
+    return {**flags, "extra": given.extra and StructType.fromDDL(given.extra)}
+
+
+def _pairs(options: Sequence[str]) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in options)
+
+
 def _responses(spark: SparkSession, path: str | None, feed: schemas.Feed) -> DataFrame:
     if not path:
         raise ValueError(f"the responses with {feed.name} are required")

@@ -1,7 +1,7 @@
 """TF-IDF over exact terms. The vocabulary is a table, so it may be of any size.
 
-A *document* is a row with a unique `id` and an array `terms`. A term weighs its count times
-ln((m + 1) / (df + 1)), where m counts the fitted documents and df those that use the term.
+A *document* is a row with a unique `id` and an array `terms`, or a row of `counted`. A term weighs
+its count times ln((m + 1) / (df + 1)), where m counts the fitted documents and df those with it.
 """
 
 from __future__ import annotations
@@ -22,6 +22,12 @@ def idf(n_documents: Column, df: Column) -> Column:
     return F.log((n_documents + 1) / (df + 1))
 
 
+def counted(documents: DataFrame, *kept: str) -> DataFrame:
+    """The documents' term counts as a table, so that fitting and weighing tokenize only once."""
+    counts = term_counts("terms").alias("term_counts")
+    return materialize(documents.select("id", *kept, counts), "term-counts")
+
+
 @dataclass(frozen=True)
 class TermModel:
     """A stored vocabulary: (term, term_id, n_occurrences, df, idf).
@@ -67,11 +73,14 @@ class TermModel:
         return cls(spark.read.parquet(f"{path}/vocabulary"), facts.n_documents, facts.corpus)
 
     def extended_to(self, documents: DataFrame) -> TermModel:
-        """The same weights, with ids for unseen terms so that documents can match on them."""
+        """The same weights, with ids for unseen terms so that documents can match on them.
+
+        These ids are negative hashes, so vectors from different extensions can be compared.
+        """
         terms = _postings(documents, None).select("term").distinct()
         unseen = terms.join(self.vocabulary, "term", "left_anti").withColumns(
             {
-                "term_id": F.bitwise_not(F.monotonically_increasing_id()),
+                "term_id": F.xxhash64("term").bitwiseOR(-(2**63)),
                 "n_occurrences": F.lit(0),
                 "df": F.lit(0),
                 "idf": self._unseen_idf(),
@@ -123,5 +132,5 @@ def _keys(corpus: str | None) -> list[str]:
 
 
 def _postings(documents: DataFrame, corpus: str | None) -> DataFrame:
-    counted = documents.select("*", F.inline(term_counts("terms")))
-    return counted.select("id", *_keys(corpus), "tf")
+    counts = "term_counts" if "term_counts" in documents.columns else term_counts("terms")
+    return documents.select("*", F.inline(counts)).select("id", *_keys(corpus), "tf")

@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
-import zlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from reelhouse.functions.dates import required_date
 from reelhouse.functions.json_values import typed
 from reelhouse.operators.ranking import first_per_key
 from reelhouse.plans.etl.current_state import RECORD_KEY, best_movie_record_first
-from reelhouse.schemas import MOVIES, UNPUBLISHED_MEMBERS
+from reelhouse.schemas import MOVIES
 from reelhouse.sources.lake import Lake
-from reelhouse.sources.snapshots import BOOKKEEPING_MEMBERS, read_members
+from reelhouse.sources.members import column_name, common_type, movie_members
+from reelhouse.sources.snapshots import read_members
 from reelhouse.sources.warehouse import Warehouse
 
 EVOLVING_TABLE = "fct_movie_records"
-MAX_COLUMNS = 1000
-_RESERVED_COLUMNS = {"extract_date", *RECORD_KEY}
 
 
 def merge_snapshot(
@@ -29,68 +25,27 @@ def merge_snapshot(
 ) -> list[str]:
     """Merge one landed snapshot into the table and return the columns that it added.
 
-    A new member gets the type that most of its values have, as soon as it has any. Columns are
-    never dropped, and their types only ever widen from whole to fractional numbers.
+    A new member gets a column as soon as it has any value. Columns are never dropped, and their
+    types only ever widen: from whole to fractional numbers, or to variant if values disagree.
     """
     lake, warehouse = Lake(spark, root), Warehouse(spark, namespace)
     run_date = required_date(run_date)
-    records = read_members(lake, MOVIES, run_date)
+    records = read_members(lake, MOVIES, [run_date])
     stored = warehouse.read(EVOLVING_TABLE) if warehouse.has(EVOLVING_TABLE) else None
-
-    declared = {f.name: f.dataType for f in MOVIES.record if f.name not in UNPUBLISHED_MEMBERS}
-    known = {field.name: field.dataType for field in stored.schema} if stored else {}
-    kinds = dict(declared)
-    for member, observed in _undeclared_members(records):
-        kinds[member] = _settled_type(known.get(column_name(member)), observed)
-
-    values = [typed(records.members[m], kind).alias(column_name(m)) for m, kind in kinds.items()]
+    known = dict(stored.dtypes) if stored else {}
+
+    values, widened = [], {}
+    for member, kind in movie_members(records).items():
+        if (name := column_name(member)) in known:
+            kind = common_type(known[name], kind.simpleString())
+            widened[name] = F.col(name).cast(kind)
+        values.append(typed(records.members[member], kind).alias(name))
     rows = records.select(*RECORD_KEY, F.lit(run_date).alias("extract_date"), *values)
     if stored:
-        rows = stored.unionByName(rows, allowMissingColumns=True)
+        rows = stored.withColumns(widened).unionByName(rows, allowMissingColumns=True)
     age, *within_date = best_movie_record_first()
     incoming_first = F.isnull("source_file")
     merged = first_per_key(rows.dropna(subset="id"), ["id"], [age, incoming_first, *within_date])
     merged = merged.drop(*RECORD_KEY)
     warehouse.replace(EVOLVING_TABLE, merged)
     return [name for name in merged.columns if name not in known]
-
-
-def column_name(member: str) -> str:
-    """The member's own name, unless that could clash with another column or isn't plain."""
-    if re.fullmatch("[a-z][a-z0-9_]*", member) and member not in _RESERVED_COLUMNS:
-        return member
-    return f"{re.sub('[^a-z0-9]', '_', member.lower())}_{zlib.crc32(member.encode()):08x}"
-
-
-def column_as(table: DataFrame, name: str, kind: DataType) -> Column:
-    """A column as a reader expects it: null where it doesn't exist yet or doesn't suit `kind`."""
-    if name not in table.columns:
-        return F.lit(None).cast(kind).alias(name)
-    if table.schema[name].dataType == kind:
-        return F.col(name)
-    return typed(F.col(name).cast("variant"), kind).alias(name)
-
-
-def _undeclared_members(records: DataFrame) -> list[tuple[str, str]]:
-    """Each undeclared member with the SQL type that fits most of its values."""
-    values = records.select(F.explode("members").alias("member", "value"))
-    values = values.where(~F.col("member").isin(*MOVIES.record.names, *BOOKKEEPING_MEMBERS))
-    shape = F.regexp_replace(F.lower(F.schema_of_variant("value")), r"decimal\(\d+,0\)", "bigint")
-    shape = F.regexp_replace(shape, r"decimal\(\d+,\d+\)", "double")
-    shape = F.regexp_replace(shape, r"(?s)\A(object|array<object|array<array).*", "variant")
-    shapes = values.groupBy("member", shape.alias("shape")).count().where("shape != 'void'")
-
-    family = F.replace("shape", F.lit("bigint"), F.lit("double")).alias("family")
-    families = shapes.repartition("member").groupBy("member", family)
-    families = families.agg(F.sum("count").alias("count"), F.max("shape").alias("widest"))
-    order = [F.col("family") == "array<void>", F.desc("count"), "family"]
-    found = first_per_key(families, ["member"], order).take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different members")
-    return sorted((row.member, row.widest.replace("void", "string")) for row in found)
-
-
-def _settled_type(known: DataType | None, observed: str) -> DataType:
-    if known is None or known.simpleString().replace("bigint", "double") == observed:
-        return DataType.fromDDL(observed)
-    return known

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from reelhouse.scratch import materialize, temporary_tables
 from reelhouse.session import concurrently
 from reelhouse.sources.lake import Lake, quarantine_folder
 from reelhouse.sources.responses import latest_fetch_first, open_responses
-from reelhouse.sources.snapshots import write_snapshots
+from reelhouse.sources.snapshots import withdraw_landed, write_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +35,17 @@ def land(responses: DataFrame, root: str, feed: Feed) -> LandingReport:
     """Land the latest usable response of every page and quarantine all unusable ones.
 
     Records keep all their members. Each run that has records replaces the snapshot of its date
-    and no other, so `responses` must hold all responses of the runs that it touches.
+    and no other, so `responses` must hold all responses of the runs that it touches. A run whose
+    usable pages are all empty leaves no landed snapshot, and an archived one as it is.
     """
     lake = Lake(responses.sparkSession, root)
     with temporary_tables(lake.spark):
         sifted = sift(responses, feed)
-        n_records, n_unusable = concurrently(
+        n_records, n_unusable, _ = concurrently(
             lake.spark,
             lambda: write_snapshots(lake, feed, _numbered_records(sifted)),
             lambda: _write_rejects(lake, feed, sifted),
+            lambda: withdraw_landed(lake, feed, _empty_runs(sifted)),
         )
     log.info("%s: landed %d records, set %d responses aside", feed.name, n_records, n_unusable)
     return LandingReport(n_records, n_unusable)
@@ -75,6 +78,11 @@ def sift(responses: DataFrame, feed: Feed, keep_records: bool = True) -> DataFra
     return materialize(sifted if keep_records else sifted.drop("records"), "responses")
 
 
+def _empty_runs(sifted: DataFrame) -> list[dt.date]:
+    runs = sifted.where(F.isnull("reason")).groupBy("run_date").agg(F.max("n_records").alias("n"))
+    return runs.where("n = 0").toArrow()["run_date"].to_pylist()
+
+
 def _numbered_records(sifted: DataFrame) -> DataFrame:
     pages = sifted.where(F.isnull("reason")).select(*PAGE, "n_records", "records")
     placed = running_before(pages, ["run_date"], "page", "n_records", "sum")

@@ -12,7 +12,7 @@ from reelhouse.functions.dates import required_date
 from reelhouse.schemas import GENRES, MOVIES, Feed
 from reelhouse.session import concurrently
 from reelhouse.sources.lake import Lake, transformed_folder
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.sources.warehouse import Connector, open_warehouse
 
 
 def load(
@@ -22,10 +22,13 @@ def load(
     namespace: str,
     run_date: dt.date | str,
     feeds: Sequence[Feed] = (MOVIES, GENRES),
+    outside: Connector | None = None,
 ) -> None:
-    """Create or replace each feed's table. If any folder is incomplete, no table is touched."""
-    lake, warehouse = Lake(spark, root), Warehouse(spark, namespace)
+    """Create or replace each feed's table. If any folder is incomplete, no table is touched.
+
+    The tables are in the session's catalog, or in the warehouse that `outside` describes.
+    """
+    lake, warehouse = Lake(spark, root), open_warehouse(spark, namespace, outside)
     run_date = required_date(run_date)
     contents = {feed.table: lake.read(transformed_folder(feed, run_date)) for feed in feeds}
-    warehouse.create_namespace()
     concurrently(spark, *[partial(warehouse.replace, *content) for content in contents.items()])

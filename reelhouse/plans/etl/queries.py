@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelhouse.operators.ranking import stored_positions
 from reelhouse.plans.etl import evolve
 from reelhouse.plans.etl.backfill import backfill
 from reelhouse.plans.etl.current_state import current_movies, genre_dictionary
 from reelhouse.plans.etl.landing import land
 from reelhouse.plans.etl.load import load
+from reelhouse.plans.etl.retention import first_kept_date, prune_archive
 from reelhouse.plans.etl.transform import transform, transform_genres_only
 from reelhouse.plans.etl.upsert import MergedCatalog
 from reelhouse.plans.etl.weekly import run_weekly
@@ -22,9 +24,10 @@ from reelhouse.scratch import materialize
 from reelhouse.session import concurrently
 from reelhouse.sources.arrivals import arrival_batches, latest_date
 from reelhouse.sources.lake import Lake, transformed_folder
+from reelhouse.sources.members import column_as
 from reelhouse.sources.snapshots import read_snapshots, restore_snapshots, snapshot_dates
 from reelhouse.sources.tables import Tables
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.sources.warehouse import Connector, Warehouse
 
 RUN_INTERVAL = dt.timedelta(weeks=1)
 
@@ -62,20 +65,8 @@ def transform_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_warehouse_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What both tables hold after loading the old catalog and then the archive's current state."""
-    tables, lake = Tables(spark, sf_dir), Lake.temporary(spark)
-    later = latest_date(tables.movie_records, "extract_date")
-    earlier = later - RUN_INTERVAL
-    current = current_movies(tables.movie_records, tables.genre_records)
-    outputs = {
-        transformed_folder(MOVIES, earlier): tables.catalog,
-        transformed_folder(MOVIES, later): current,
-        transformed_folder(GENRES, later): genre_dictionary(tables.genre_records),
-    }
-    concurrently(spark, *[partial(lake.write, *output) for output in outputs.items()])
-
     warehouse = Warehouse.temporary(spark)
-    load(spark, root=lake.root, namespace=warehouse.namespace, run_date=earlier, feeds=[MOVIES])
-    load(spark, root=lake.root, namespace=warehouse.namespace, run_date=later)
+    refresh_twice(Tables(spark, sf_dir), Lake.temporary(spark), warehouse.namespace)
 
     def content(feed: Feed, label: str) -> DataFrame:
         return warehouse.read(feed.table).select(
@@ -98,6 +89,36 @@ def weekly_etl_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(MOVIES.table)
 
 
+def weekly_etl_all_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The movie table of a weekly run that keeps all members, with each row's stored position."""
+    tables, warehouse = Tables(spark, sf_dir), Warehouse.temporary(spark)
+    lake = tables.restore_archive(Lake.temporary(spark))
+    run_date = latest_date(tables.movie_responses, "run_date")
+    run_weekly(
+        tables.movie_responses,
+        tables.genre_responses,
+        root=lake.root,
+        namespace=warehouse.namespace,
+        run_date=run_date,
+        all_members=True,
+        newest_first=True,
+    )
+    table = warehouse.read(MOVIES.table)
+    added = StructType.fromDDL("runtime bigint, origin_country array<string>")
+    shown = table.select(*[column_as(table, f.name, f.dataType) for f in [*MOVIE_CATALOG, *added]])
+    return shown.join(stored_positions(lake.read(transformed_folder(MOVIES, run_date)), "id"), "id")
+
+
+def prune_raw_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records that the raw archive still holds after its old snapshots were pruned."""
+    lake = Lake.temporary(spark)
+    restore_snapshots(lake, MOVIES, Tables(spark, sf_dir).movie_records)
+    prune_archive(spark, root=lake.root)
+    expired = (F.col("extract_date") < F.lit(first_kept_date(lake))).eqNullSafe(True)
+    shown = ["source_file", "entry_no", "extract_date", "id", "title", "popularity"]
+    return read_snapshots(lake, MOVIES).select(*shown, expired.alias("expired")).distinct()
+
+
 def upsert_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalog after merging the archive into it batch by batch, in order of arrival."""
     tables, merged = Tables(spark, sf_dir), MergedCatalog(Lake.temporary(spark))
@@ -126,7 +147,7 @@ def evolve_movie_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
         "id bigint, title string, popularity double, video boolean, runtime bigint, "
         "origin_country array<string>, extract_date date"
     )
-    return table.select(*[evolve.column_as(table, field.name, field.dataType) for field in shown])
+    return table.select(*[column_as(table, field.name, field.dataType) for field in shown])
 
 
 def backfill_dated_states(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,6 +161,25 @@ def backfill_dated_states(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def refresh_twice(
+    tables: Tables, lake: Lake, namespace: str, outside: Connector | None = None
+) -> dt.date:
+    """Load the old catalog and then the archive's current state; return the later run date."""
+    later = latest_date(tables.movie_records, "extract_date")
+    earlier = later - RUN_INTERVAL
+    current = current_movies(tables.movie_records, tables.genre_records)
+    outputs = {
+        transformed_folder(MOVIES, earlier): tables.catalog,
+        transformed_folder(MOVIES, later): current,
+        transformed_folder(GENRES, later): genre_dictionary(tables.genre_records),
+    }
+    concurrently(lake.spark, *[partial(lake.write, *output) for output in outputs.items()])
+    refresh = partial(load, lake.spark, root=lake.root, namespace=namespace, outside=outside)
+    refresh(run_date=earlier, feeds=[MOVIES])
+    refresh(run_date=later)
+    return later
+
+
 def _landed(responses: DataFrame, feed: Feed) -> DataFrame:
     lake = Lake.temporary(responses.sparkSession)
     land(responses, lake.root, feed)

@@ -23,11 +23,14 @@ from reelhouse.schemas import GENRES, MOVIES, UNPUBLISHED_MEMBERS, schema
 from reelhouse.scratch import materialize, temporary_tables
 from reelhouse.session import concurrently
 from reelhouse.sources.lake import Lake, quarantine_folder, transformed_folder
-from reelhouse.sources.snapshots import read_snapshots, scan_snapshots, with_types
+from reelhouse.sources.members import column_name, movie_members
+from reelhouse.sources.raw_files import UNREADABLE
+from reelhouse.sources.snapshots import read_members, read_snapshots, scan_snapshots, with_types
 
 log = logging.getLogger(__name__)
 
 RECORDS_WITHOUT_ID = "movies_without_id"
+UNREADABLE_TEXT = "unreadable_movie_text"
 
 
 class UnresolvedGenresError(ValueError):
@@ -39,6 +42,7 @@ class TransformReport:
     n_movies: int
     n_genres: int
     n_records_without_id: int
+    n_unreadable_texts: int = 0
 
 
 def transform(
@@ -48,13 +52,16 @@ def transform(
     run_date: dt.date | str,
     strict: bool = False,
     extra: StructType | None = None,
+    all_members: bool = False,
     newest_first: bool = False,
 ) -> TransformReport:
-    """Replace the run date's movie and genre folders, and quarantine records without id.
+    """Replace the run date's movie and genre folders.
 
-    `strict` fails, before anything is written, on genre ids that would otherwise be skipped.
-    `extra` declares further members of the records to pass through. `newest_first` sorts the
-    output by snapshot date, at the cost of one more shuffle.
+    Records without id are quarantined, and apart from them any text that isn't JSON. `strict`
+    fails, before anything is written, on genre ids that would otherwise be skipped. `extra`
+    declares further members of the records to pass through, and `all_members` keeps whichever
+    there are, at the cost of one more pass. `newest_first` sorts the output by snapshot date, at
+    the cost of one more shuffle.
     """
     lake, run_date = Lake(spark, root), required_date(run_date)
 
@@ -64,10 +71,13 @@ def transform(
     with temporary_tables(spark):
         survivors, genres = concurrently(
             spark,
-            lambda: _survivors(lake, extra or StructType()),
+            lambda: _survivors(lake, extra or StructType(), all_members),
             lambda: materialize(genre_dictionary(read_snapshots(lake, GENRES)), "genres"),
         )
-        latest, nameless = survivors.where(F.isnotnull("id")), survivors.where(F.isnull("id"))
+        latest = survivors.where(F.isnotnull("id")).drop(UNREADABLE)
+        nameless = survivors.where(F.isnull("id") & F.isnull(UNREADABLE)).drop(UNREADABLE)
+        unreadable = survivors.where(F.isnull("id") & F.isnotnull(UNREADABLE))
+        unreadable = unreadable.select(*RECORD_KEY, F.col(UNREADABLE).alias("text"))
         if strict and (examples := unresolved_genres(latest, genres).take(3)):
             raise UnresolvedGenresError(f"genre ids without a name, such as {examples}")
         counts = concurrently(
@@ -75,8 +85,9 @@ def transform(
             lambda: write(transformed_folder(MOVIES, run_date), clean_movies(latest, genres)),
             lambda: write(transformed_folder(GENRES, run_date), genres),
             lambda: lake.write(quarantine_folder(RECORDS_WITHOUT_ID, run_date), nameless),
+            lambda: lake.write(quarantine_folder(UNREADABLE_TEXT, run_date), unreadable),
         )
-    log.info("wrote %d movies and %d genres, set %d records without id aside", *counts)
+    log.info("wrote %d movies and %d genres; %d records lack an id, %d are unreadable", *counts)
     return TransformReport(*counts)
 
 
@@ -86,11 +97,18 @@ def transform_genres_only(spark: SparkSession, *, root: str, run_date: dt.date |
     return lake.write(folder, genre_dictionary(read_snapshots(lake, GENRES)))
 
 
-def _survivors(lake: Lake, extra: StructType) -> DataFrame:
-    """Each movie's best record and each distinct record without id, from one pass over the JSON."""
-    declared = schema(MOVIES.record, extra)
-    published = [name for name in declared.names if name not in UNPUBLISHED_MEMBERS]
-    records = scan_snapshots(lake, MOVIES, published)
+def _survivors(lake: Lake, extra: StructType, all_members: bool) -> DataFrame:
+    """Each movie's best record and each distinct record without id."""
+    if all_members:
+        records = read_members(lake, MOVIES)
+        kinds = movie_members(records) | {field.name: field.dataType for field in extra}
+        declared = schema(**{column_name(member): kind for member, kind in kinds.items()})
+        values = [records.members[member].alias(column_name(member)) for member in kinds]
+        records = records.select(*records.drop("members").columns, *values)
+    else:
+        declared = schema(MOVIES.record, extra)
+        published = [name for name in declared.names if name not in UNPUBLISHED_MEMBERS]
+        records = scan_snapshots(lake, MOVIES, published)
     records = with_types(records, [declared["id"], declared["popularity"]])
     keyed = records.withColumn("_record", F.when(F.isnull("id"), F.struct(*RECORD_KEY)))
     best = first_per_key(keyed, ["id", "_record"], best_movie_record_first())

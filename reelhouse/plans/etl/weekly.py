@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from reelhouse.functions.dates import required_date
 from reelhouse.plans.etl.landing import LandingReport, land
@@ -13,7 +14,7 @@ from reelhouse.plans.etl.load import load
 from reelhouse.plans.etl.transform import TransformReport, transform
 from reelhouse.schemas import GENRES, MOVIES
 from reelhouse.session import concurrently
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.sources.warehouse import Connector, open_warehouse
 
 
 @dataclass(frozen=True)
@@ -31,17 +32,23 @@ def run_weekly(
     namespace: str,
     run_date: dt.date | str,
     strict: bool = False,
+    extra: StructType | None = None,
+    all_members: bool = False,
+    newest_first: bool = False,
+    outside: Connector | None = None,
 ) -> WeeklyReport:
     """Bring both warehouse tables up to date with the responses and the whole raw archive.
 
     Every step replaces its output and the tables change last. So after a stop, readers still see
     the old tables, and running again with the same arguments ends as an unbroken run would.
+    The options are those of `transform` and `load`.
     """
     spark, run_date = movie_responses.sparkSession, required_date(run_date)
-    Warehouse(spark, namespace).create_namespace()
+    namespace = open_warehouse(spark, namespace, outside).namespace
     movies, genres = land_both(movie_responses, genre_responses, root)
-    transformed = transform(spark, root=root, run_date=run_date, strict=strict)
-    load(spark, root=root, namespace=namespace, run_date=run_date)
+    shape = {"extra": extra, "all_members": all_members, "newest_first": newest_first}
+    transformed = transform(spark, root=root, run_date=run_date, strict=strict, **shape)
+    load(spark, root=root, namespace=namespace, run_date=run_date, outside=outside)
     return WeeklyReport(movies, genres, transformed)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.values import squared_length
 from reelhouse.operators.hashing import DEFAULT_WIDTH, buckets_of, fit_hashed, values_of
-from reelhouse.operators.tfidf import TermModel
+from reelhouse.operators.tfidf import TermModel, counted
 from reelhouse.sources.lake import Lake
 
 TERM_MODEL = "models/terms"
@@ -27,6 +27,7 @@ def load_term_model(lake: Lake) -> TermModel:
 
 def store_term_weights(documents: DataFrame, lake: Lake) -> DataFrame:
     """The table (id, term, tf, weight, unit_weight)."""
+    documents = counted(documents)
     return lake.store(TERM_WEIGHTS, fit_term_model(documents, lake).weights(documents))
 
 

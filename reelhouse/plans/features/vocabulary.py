@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import genre_set
 from reelhouse.operators.hashing import DEFAULT_WIDTH, bucket_counter, buckets_of
 from reelhouse.operators.ranking import top_per_group
-from reelhouse.operators.tfidf import TermModel
+from reelhouse.operators.tfidf import TermModel, counted
 
 
 def bucket_usage(documents: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -33,6 +33,7 @@ def bucket_usage(documents: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
 
 def keywords(documents: DataFrame, length: int = 10) -> DataFrame:
     """The terms whose unit weights sum highest over each genre's movies."""
+    documents = counted(documents, "genre_names")
     weights = TermModel.fit(documents).weights(documents)
     tagged = weights.join(documents.select("id", F.explode(genre_set()).alias("genre")), "id")
     scores = tagged.groupBy("genre", "term").agg(

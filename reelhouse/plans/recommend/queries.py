@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.similarity import dense
+from reelhouse.operators.similarity import cells, dense
 from reelhouse.operators.similarity.rule import Rule
-from reelhouse.operators.tfidf import TermModel
+from reelhouse.operators.tfidf import TermModel, counted
 from reelhouse.plans.etl.current_state import current_movies, genre_dictionary
+from reelhouse.plans.etl.queries import refresh_twice
 from reelhouse.plans.etl.upsert import catalog_after
 from reelhouse.plans.etl.weekly import run_weekly
 from reelhouse.plans.features.documents import (
@@ -23,13 +26,13 @@ from reelhouse.plans.recommend import evaluation, franchises, job, network
 from reelhouse.plans.recommend.catalog import CatalogIndex, recommend_all, recommend_roughly
 from reelhouse.plans.recommend.popular import Pool
 from reelhouse.plans.recommend.refresh import StandingRecommendations
-from reelhouse.schemas import MOVIES, RECOMMENDATIONS_TABLE
-from reelhouse.scratch import materialize
+from reelhouse.schemas import GENRES, MOVIES, RECOMMENDATIONS_TABLE
+from reelhouse.scratch import materialize, scratch_path
 from reelhouse.session import concurrently
 from reelhouse.sources.arrivals import latest_date
 from reelhouse.sources.lake import Lake
 from reelhouse.sources.tables import Tables
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.sources.warehouse import OutsideWarehouse, Warehouse
 
 EMBEDDING_DIMENSIONS = 64
 SWEPT_WIDTHS = (512, 2048, 8192)
@@ -76,6 +79,31 @@ def recommend_build_if_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return missing.unionByName(present)
 
 
+def publish_outside_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What an outside store of ORC files holds once all three tables were published to it."""
+    tables, lake = Tables(spark, sf_dir), Lake.temporary(spark)
+    outside = {"format": "orc", "path": scratch_path(spark, "store") + "/{namespace}/{table}"}
+    store = OutsideWarehouse(spark, "movies", outside)
+    job.run_recommendations(
+        spark,
+        namespace=store.namespace,
+        table=MOVIES.table,
+        root=lake.root,
+        run_date=refresh_twice(tables, lake, store.namespace, outside),
+        stop_words=tables.stop_words,
+        outside=outside,
+    )
+    details = ["overview", "popularity", "release_date", "extract_date"]
+    picks = F.sort_array(F.collect_list("recommended_movie_id")).alias("recommended_ids")
+    contents = {
+        MOVIES.table: store.read(MOVIES.table).selectExpr("id", "title AS label", *details),
+        GENRES.table: store.read(GENRES.table).withColumnRenamed("name", "label"),
+        RECOMMENDATIONS_TABLE: store.read(RECOMMENDATIONS_TABLE).groupBy("id").agg(picks),
+    }
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in contents.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def recommend_popular_for_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every movie, the three most similar of the 2500 most popular."""
     tables = Tables(spark, sf_dir)
@@ -149,14 +177,14 @@ def embedding_top3(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def embedding_top3_approximate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three near neighbours of each dense vector, from its nearest cells only."""
-    found = dense.roughly_nearest_dense(_embeddings(Tables(spark, sf_dir)))
+    found = cells.roughly_nearest_dense(_embeddings(Tables(spark, sf_dir)))
     return found.withColumnRenamed("id", "vec_id")
 
 
 def explain_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words behind each hashed recommendation, to expose those that rest on collisions."""
     tables = Tables(spark, sf_dir)
-    documents = catalog_terms(tables)
+    documents = counted(catalog_terms(tables))
     pool, model = concurrently(spark, lambda: _pool(tables), lambda: TermModel.fit(documents))
     recommendations = pool.recommend(spaced_terms(tables.spread_catalog, tables.stop_words))
     return evaluation.explain(recommendations, pool, model.weights(documents))

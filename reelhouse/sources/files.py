@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -13,6 +15,11 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option(mark, "true")
 
 
+def literally(path: str) -> str:
+    """A path for Spark's readers in which no character is a wildcard."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 
@@ -27,8 +34,11 @@ class FileSystem:
         """Whether the job that wrote the folder ran to its end."""
         return self.exists(f"{folder}/{COMPLETE_MARKER}")
 
+    def mark(self, folder: str, marker: str) -> None:
+        self._files.create(self._path(f"{folder}/{marker}")).close()
+
     def mark_complete(self, folder: str) -> None:
-        self._files.create(self._path(f"{folder}/{COMPLETE_MARKER}")).close()
+        self.mark(folder, COMPLETE_MARKER)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
@@ -42,6 +52,10 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
 
+    def parquet_relation(self, folder: str) -> str:
+        """A Parquet folder as SQL names it."""
+        return f"parquet.`{literally(self.absolute(folder)).replace('`', '``')}`"
+
     def url_path(self, path: str) -> str:
         """The absolute path as it appears inside Spark's file URLs."""
         return self._files.makeQualified(self._path(path)).toUri().getRawPath()

@@ -4,6 +4,7 @@
     transformed/<feed>_yyyyMMdd.parquet                  the current state as of a run
     analysis/movie_recommendations_top3_yyyyMMdd.parquet recommendations of a run
     quarantine/<kind>/run_date=yyyy-MM-dd                whatever a run set aside
+    superseded/<folder>-<id>                             replaced folders, kept until they expire
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from reelhouse.session import concurrently
 from reelhouse.sources.files import FileSystem, replacing
 
 RAW_ZONE = "raw"
+# A finished folder has this ending until the one that it replaces is out of its way.
+INCOMING = ".next"
 
 
 def raw_folder(feed: Feed, date: dt.date | Column) -> str | Column:
@@ -107,11 +110,11 @@ class Lake:
         writer.partitionBy(by).parquet(self.path(folder))
         return written.get["n"]
 
-    def write_folders(self, rows: DataFrame, file_format: str) -> int:
+    def write_folders(self, rows: DataFrame, file_format: str, marker: str | None = None) -> int:
         """Replace every folder that the column `folder` names, and return the number of rows.
 
         One job writes all of them to a staging area, from where they move into place. A large
-        folder is written by as many tasks as hold its rows.
+        folder is written by as many tasks as hold its rows. Each also gets the file `marker`.
         """
         staging, written = self.path(f"_staging-{uuid4().hex}"), Observation()
         counted = rows.observe(written, F.count("*").alias("n"))
@@ -120,16 +123,40 @@ class Lake:
             names = [name for name in self.files.names_in(staging) if name.startswith("folder=")]
             # A folder has to be in place before any folder inside it.
             for _, level in groupby(sorted(names, key=_depth), _depth):
-                moves = [partial(self._publish, staging, name, file_format) for name in level]
+                moves = [partial(self._publish, staging, name, marker) for name in level]
                 concurrently(self.spark, *moves)
         finally:
             self.files.discard(staging)
         return written.get["n"]
 
-    def _publish(self, staging: str, name: str, file_format: str) -> None:
-        staged, target = f"{staging}/{name}", self.path(unquote(name.removeprefix("folder=")))
-        if self.files.exists(target):
-            replacing(self.spark.read.load(staged, file_format)).save(target, file_format)
+    def retire(self, folder: str) -> None:
+        """Take a folder out of use without destroying it."""
+        self._finish_swap(folder)
+        self._set_aside(folder)
+
+    def _publish(self, staging: str, name: str, marker: str | None) -> None:
+        """A folder is swapped by renaming, so the old or the new one is whole at every moment."""
+        staged, folder = f"{staging}/{name}", unquote(name.removeprefix("folder="))
+        if marker:
+            self.files.mark(staged, marker)
+        self._finish_swap(folder)
+        if self.files.exists(self.path(folder)):
+            self._move_in(staged, folder + INCOMING)
+            self._finish_swap(folder)
         else:
-            self.files.move(staged, target)
-            self.files.mark_complete(target)
+            self._move_in(staged, folder)
+
+    def _move_in(self, staged: str, folder: str) -> None:
+        self.files.move(staged, self.path(folder))
+        self.files.mark_complete(self.path(folder))
+
+    def _finish_swap(self, folder: str) -> None:
+        if self.is_complete(folder + INCOMING):
+            self._set_aside(folder)
+            self.files.move(self.path(folder + INCOMING), self.path(folder))
+        else:
+            self._set_aside(folder + INCOMING)
+
+    def _set_aside(self, folder: str) -> None:
+        if self.files.exists(self.path(folder)):
+            self.files.move(self.path(folder), self.path(f"superseded/{folder}-{uuid4().hex[:12]}"))

@@ -1,14 +1,13 @@
 """Raw JSON snapshots.
 
-A snapshot is a file, or a folder of files, named `<feed>_yyyyMMdd.json`. Each line holds one
-record or one array of records. Snapshots written here are folders, so that many tasks can write
-them; their records carry their own position as `_entry_no`.
+A snapshot is a file, or a folder of files, named `<feed>_yyyyMMdd.json`. A file is one array of
+records, indented or not, or has a record or an array on each line. Snapshots written here are
+folders, so that many tasks can write them; their records carry their own position as `_entry_no`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import fnmatch
 import re
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import suppress
@@ -20,15 +19,17 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from reelhouse.functions.dates import snapshot_date
 from reelhouse.functions.json_values import WRAPPED_VALUE, members, typed, with_number
 from reelhouse.operators.joins import spread
-from reelhouse.operators.unions import no_rows
+from reelhouse.operators.unions import no_rows, stacked
 from reelhouse.schemas import Feed, schema
-from reelhouse.sources.lake import RAW_ZONE, Lake, raw_folder
+from reelhouse.sources.lake import INCOMING, RAW_ZONE, Lake, raw_folder
+from reelhouse.sources.raw_files import UNREADABLE, open_snapshots, position_in_file, snapshot_names
 
 ENTRY_NO = "_entry_no"
 SOURCE_FILE = "_source_file"
 BOOKKEEPING_MEMBERS = (ENTRY_NO, SOURCE_FILE, WRAPPED_VALUE)
-_ROWS_PER_TASK = 1 << 33
-_GLOB_CHARACTER = re.compile(r"[*?\[\]{}]")
+# This file tells a snapshot that was landed from responses from an archived one.
+_LANDED = "_LANDED"
+_ORIGIN = schema(source_file=StringType(), entry_no=LongType(), **{UNREADABLE: StringType()})
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -49,35 +50,20 @@ def read_snapshots(
     without any member.
     """
     declared = schema(feed.record, extra or StructType())
-    return with_types(scan_snapshots(lake, feed, declared.names, dates), declared)
+    return with_types(scan_snapshots(lake, feed, declared.names, dates), declared).drop(UNREADABLE)
 
 
 def scan_snapshots(
     lake: Lake, feed: Feed, names: Sequence[str], dates: Collection[dt.date] | None = None
 ) -> DataFrame:
-    """Like `read_snapshots`, but the named members are still variants.
+    """Like `read_snapshots`, but the named members are still variants, beside `UNREADABLE` text.
 
     Checking types costs more than parsing, so a job that discards most records does it last.
     """
     loose = schema(**dict.fromkeys(names, VariantType()))
-    raw_zone = lake.path(RAW_ZONE)
-    stamps = ["*"] if dates is None else [f"{date:%Y%m%d}" for date in set(dates)]
-    patterns = [f"{feed.file_stem}_{stamp}.json" for stamp in stamps]
-    present = lake.files.names_in(raw_zone)
-    found = [name for pattern in patterns for name in fnmatch.filter(present, pattern)]
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{raw_zone}/{name}") for name in found]
-    if not paths:
-        origin = schema(source_file=StringType(), entry_no=LongType())
-        return dated(no_rows(lake.spark, schema(origin, loose)))
-
     stored = schema(loose, **{SOURCE_FILE: StringType(), ENTRY_NO: LongType()})
-    path = _path_in_zone(lake.files.url_path(raw_zone))
-    return lake.spark.read.json(paths, stored, recursiveFileLookup=True).select(
-        F.coalesce(SOURCE_FILE, _logical_file(path)).alias("source_file"),
-        F.coalesce(ENTRY_NO, position_in_file()).alias("entry_no"),
-        *names,
-        snapshot_date(path).alias("extract_date"),
-    )
+    scans = open_snapshots(lake, snapshot_names(lake, feed, dates), stored)
+    return _with_origin(lake, scans, loose)
 
 
 def with_types(records: DataFrame, fields: Iterable[StructField]) -> DataFrame:
@@ -87,26 +73,33 @@ def with_types(records: DataFrame, fields: Iterable[StructField]) -> DataFrame:
     return records.withColumns({f.name: typed(F.col(f.name), f.dataType) for f in pending})
 
 
-def read_members(lake: Lake, feed: Feed, date: dt.date) -> DataFrame:
-    """One snapshot without a schema: (source_file, entry_no, members as map<string, variant>)."""
-    reader = lake.spark.read.option("singleVariantColumn", "line")
-    lines = reader.json(lake.path(raw_folder(feed, date)), recursiveFileLookup=True)
-    in_line = F.coalesce(lines.line.try_cast("array<variant>"), F.array("line"))
-    raw = lines.withColumn("record", F.explode(in_line))
-    source_file = F.try_variant_get("record", f"$.{SOURCE_FILE}", "string")
-    logical_file = _logical_file(_path_in_zone(lake.files.url_path(lake.path(RAW_ZONE))))
-    return raw.withColumn(ENTRY_NO, F.try_variant_get("record", f"$.{ENTRY_NO}", "long")).select(
-        F.coalesce(source_file, logical_file).alias("source_file"),
-        F.coalesce(ENTRY_NO, position_in_file()).alias("entry_no"),
-        members(F.col("record")).alias("members"),
-    )
+def read_records(lake: Lake, feed: Feed, dates: Collection[dt.date] | None = None) -> DataFrame:
+    """Like `scan_snapshots`, but with each whole `record` as a variant."""
+
+    def split(lines: DataFrame) -> DataFrame:
+        in_line = F.coalesce(lines.line.try_cast("array<variant>"), F.array("line"))
+        own = {
+            SOURCE_FILE: F.try_variant_get("record", f"$.{SOURCE_FILE}", "string"),
+            ENTRY_NO: F.try_variant_get("record", f"$.{ENTRY_NO}", "long"),
+        }
+        return lines.withColumn("record", F.explode(in_line)).withColumns(own)
+
+    names, layout = snapshot_names(lake, feed, dates), schema(line=VariantType())
+    scans = open_snapshots(lake, names, layout, singleVariantColumn="line")
+    return _with_origin(lake, [*map(split, scans)], schema(record=VariantType()))
+
+
+def read_members(lake: Lake, feed: Feed, dates: Collection[dt.date] | None = None) -> DataFrame:
+    """Like `scan_snapshots`, but with all `members` as a map from their names to variants."""
+    records = read_records(lake, feed, dates)
+    return records.withColumn("members", members(F.col("record"))).drop("record")
 
 
 def snapshot_dates(lake: Lake, feed: Feed) -> list[dt.date]:
     """The dates for which the lake has a snapshot, in order."""
     dates = []
-    for name in lake.files.names_in(lake.path(RAW_ZONE)):
-        if stamp := re.fullmatch(rf"{feed.file_stem}_(\d{{8}})\.json", name):
+    for name in snapshot_names(lake, feed):
+        if stamp := re.fullmatch(rf"{feed.file_stem}_(\d{{8}})\.json", name.removesuffix(INCOMING)):
             with suppress(ValueError):
                 dates.append(dt.datetime.strptime(stamp[1], "%Y%m%d").date())
     return dates
@@ -118,7 +111,31 @@ def write_snapshots(lake: Lake, feed: Feed, records: DataFrame) -> int:
         raw_folder(feed, F.col("run_date")).alias("folder"),
         with_number(F.col("json"), ENTRY_NO, F.col("entry_no")).alias("value"),
     )
-    return lake.write_folders(lines, "text")
+    return lake.write_folders(lines, "text", marker=_LANDED)
+
+
+def rewrite_snapshots(lake: Lake, feed: Feed, records: DataFrame) -> int:
+    """Cut snapshots down to some of their rows from `read_records`, which keep their origin."""
+
+    def member(name: Column, value: Column) -> Column:
+        number = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast("double"))
+        text = F.coalesce(number.cast("string"), F.to_json(value))
+        return F.concat(F.to_json(name.cast("variant")), F.lit(":"), text)
+
+    own = F.map_filter(members(F.col("record")), lambda name, _: ~name.isin(SOURCE_FILE, ENTRY_NO))
+    written = F.transform(F.map_entries(own), lambda one: member(one["key"], one["value"]))
+    origin = F.struct(F.col("source_file").alias(SOURCE_FILE), F.col("entry_no").alias(ENTRY_NO))
+    parts = F.array_append(written, F.substr(F.to_json(origin), F.lit(2)))
+    line = F.concat(F.lit("{"), F.array_join(parts, ","))
+    folder = raw_folder(feed, F.col("extract_date")).alias("folder")
+    return lake.write_folders(records.select(folder, line.alias("value")).distinct(), "text")
+
+
+def withdraw_landed(lake: Lake, feed: Feed, dates: Iterable[dt.date]) -> None:
+    """Retire what was landed for these dates. Archived snapshots stay."""
+    for folder in (raw_folder(feed, date) for date in dates):
+        if any(lake.files.exists(lake.path(f"{folder}{end}/{_LANDED}")) for end in ("", INCOMING)):
+            lake.retire(folder)
 
 
 def restore_snapshots(lake: Lake, feed: Feed, archive: DataFrame) -> int:
@@ -139,9 +156,19 @@ def restore_snapshots(lake: Lake, feed: Feed, archive: DataFrame) -> int:
     return lake.write_folders(lines, "text")
 
 
-def position_in_file() -> Column:
-    """A number that rises through a scanned file, also when several tasks read it."""
-    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
+def _with_origin(lake: Lake, scans: list[DataFrame], content: StructType) -> DataFrame:
+    """The `content` columns of all scans, with each record's file, number and date."""
+    if not scans:
+        return dated(no_rows(lake.spark, schema(_ORIGIN, content)))
+    path = _path_in_zone(lake.files.url_path(lake.path(RAW_ZONE)))
+    columns = [
+        F.coalesce(SOURCE_FILE, _logical_file(path)).alias("source_file"),
+        F.coalesce(ENTRY_NO, position_in_file()).alias("entry_no"),
+        UNREADABLE,
+        *content.names,
+        snapshot_date(path).alias("extract_date"),
+    ]
+    return stacked(*[scan.select(*columns) for scan in scans])
 
 
 def _path_in_zone(zone: str) -> Column:
@@ -156,9 +183,14 @@ def _logical_file(path: Column) -> Column:
 
 
 def _restored_folder(feed: Feed) -> Column:
-    """The path from the raw zone on. One that could hide or escape is flattened into a name."""
-    regular = rf"(?:\A|/)({RAW_ZONE}/{feed.file_stem}_[\w.-]*\.json(?:/[^\W_][\w.-]*)*)\z"
-    flattened = F.concat(
-        F.lit(f"{RAW_ZONE}/{feed.file_stem}_from-"), F.url_encode("source_file"), F.lit("-.json")
-    )
-    return F.coalesce(F.nullif(F.regexp_extract("source_file", regular, 1), F.lit("")), flattened)
+    """The path from the raw zone on, if that is plain and has the date of the whole path.
+
+    Any other path is flattened into one name, inside the snapshot of its date if it has one.
+    """
+    pattern = rf"(?:\A|/)({RAW_ZONE}/{feed.file_stem}_[\w.-]*\.json(?:/[^\W_][\w.-]*)*)\z"
+    regular, date = F.regexp_extract("source_file", pattern, 1), snapshot_date("source_file")
+    home = F.concat(raw_folder(feed, date), F.lit("/"))
+    home = F.coalesce(home, F.lit(f"{RAW_ZONE}/{feed.file_stem}_"))
+    flattened = F.concat(home, F.lit("from-"), F.url_encode("source_file"), F.lit("-.json"))
+    is_regular = (regular != "") & snapshot_date(regular).eqNullSafe(date)
+    return F.when(is_regular, regular).otherwise(flattened)

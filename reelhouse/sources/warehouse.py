@@ -1,8 +1,9 @@
-"""Named tables in one namespace of the session's catalog."""
+"""Named tables in one namespace, of the session's catalog or of a store outside it."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,16 @@ from pyspark.sql.types import StructType
 from reelhouse.scratch import scratch_path
 from reelhouse.sources.files import FileSystem
 
-_TABLE_COMMENT = "Published by reelhouse"
+Connector = Mapping[str, str]
 
 
 class Warehouse:
     """Tables whose content is replaced as a whole.
 
-    New content is written to a folder of its own, and only then is the table pointed at it. So
-    readers see the old rows or the new ones, and a load that stops changes nothing. Superseded
-    folders are left to the storage's retention policy.
+    A table's name is a view over folders that never change. New content is written to a folder of
+    its own, and one change of the view then switches rows and columns together. So readers see the
+    old table or the new one, and a load that stops changes nothing. Superseded folders are left to
+    the storage's retention policy.
     """
 
     def __init__(self, spark: SparkSession, namespace: str):
@@ -54,38 +56,70 @@ class Warehouse:
 
     def attach(self, table: str, folder: str, schema: StructType) -> None:
         """Point the table at a finished Parquet folder that will not change any more."""
-        name, wanted = self._qualified(table), _column_definitions(schema)
-        folder = FileSystem(self.spark, folder).absolute(folder)
-        present = _column_definitions(self.read(table).schema) if self._is_ours(table) else None
-        if present and present == wanted[: len(present)]:
-            if added := wanted[len(present) :]:
-                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
-            return
-        self.create_namespace()
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({', '.join(wanted)}) USING parquet "
-            f"LOCATION {_quoted(folder)} COMMENT {_quoted(_TABLE_COMMENT)}"
-        )
+        columns = ", ".join(f"`{name}`" for name in schema.names)
+        relation = FileSystem(self.spark, folder).parquet_relation(folder)
+        self.expose(table, f"SELECT {columns} FROM {relation}")
 
-    def _is_ours(self, table: str) -> bool:
+    def expose(self, table: str, statement: str) -> None:
+        """Let the table be a query's result. One made elsewhere is kept under another name."""
         name = self._qualified(table)
-        return self.has(table) and self.spark.catalog.getTable(name).description == _TABLE_COMMENT
+        if not self.has(table):
+            self.create_namespace()
+            self.spark.sql(f"CREATE VIEW {name} AS {statement}")
+        elif self.spark.catalog.getTable(name).tableType == "VIEW":
+            self.spark.sql(f"ALTER VIEW {name} AS {statement}")
+        else:
+            stem = f"{table}_{uuid4().hex[:8]}"
+            new, old = self._qualified(f"{stem}_next"), self._qualified(f"{stem}_superseded")
+            self.spark.sql(f"CREATE VIEW {new} AS {statement}")
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+            self.spark.sql(f"ALTER VIEW {new} RENAME TO {name}")
 
     def _qualified(self, table: str) -> str:
         return f"`{self.namespace}`.`{_identifier(table, 'table')}`"
 
 
+class OutsideWarehouse:
+    """Tables behind any of Spark's data sources.
+
+    `connector` holds the `format` and the options of its reader and writer. In their values,
+    `{namespace}` and `{table}` stand for those names, as in `path=s3a://store/{namespace}/{table}`
+    or `dbtable={namespace}.{table}`. Whether a replacement is atomic is up to the data source.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, connector: Connector):
+        if "format" not in connector or not any("{table}" in v for v in connector.values()):
+            raise ValueError("a warehouse needs a format, and an option that contains {table}")
+        self.spark = spark
+        self.namespace = _identifier(namespace, "namespace")
+        self.connector = dict(connector)
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.load(**self._options(table))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Create the table, or make `rows` its whole content."""
+        rows.write.save(mode="overwrite", **self._options(table))
+
+    def _options(self, table: str) -> dict[str, str]:
+        table = _identifier(table, "table")
+        return {
+            key: value.replace("{namespace}", self.namespace).replace("{table}", table)
+            for key, value in self.connector.items()
+        }
+
+
+def open_warehouse(
+    spark: SparkSession, namespace: str, outside: Connector | None = None
+) -> Warehouse | OutsideWarehouse:
+    return OutsideWarehouse(spark, namespace, outside) if outside else Warehouse(spark, namespace)
+
+
 def _identifier(name: str | None, what: str) -> str:
     if not name or not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"a {what} name of letters, digits and underscores is required")
     return name
 
 
-def _column_definitions(schema: StructType) -> list[str]:
-    return [f"`{field.name}` {field.dataType.simpleString()}" for field in schema]
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

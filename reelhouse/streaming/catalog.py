@@ -24,18 +24,20 @@ from reelhouse.session import concurrently
 from reelhouse.sources.keyed_table import KeyedTable, set_aside
 from reelhouse.sources.lake import Lake
 from reelhouse.sources.snapshots import dated
+from reelhouse.sources.warehouse import Warehouse
 from reelhouse.streaming.job import StreamJob
 
 STREAMED_WITHOUT_ID = "streamed_movies_without_id"
 
 
 class UpsertCatalog(StreamJob):
-    """Merges each batch of records into the movie table; records without id are set aside."""
+    """Merges each batch into the warehouse's movie table; records without id are set aside."""
 
     name = "merged_catalog"
 
-    def __init__(self, lake: Lake, genres: DataFrame):
+    def __init__(self, lake: Lake, warehouse: Warehouse, genres: DataFrame):
         super().__init__(lake)
+        self.warehouse = warehouse
         self.genres = materialize(genres, "genres")
         self.catalog = MergedCatalog(lake)
 
@@ -46,6 +48,7 @@ class UpsertCatalog(StreamJob):
             lambda: self.catalog.merge(batch, self.genres),
             lambda: set_aside(self.lake, STREAMED_WITHOUT_ID, nameless, RECORD_KEY),
         )
+        self.catalog.publish(self.warehouse)
 
     def read(self) -> DataFrame:
         return self.catalog.read()

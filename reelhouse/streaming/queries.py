@@ -51,10 +51,10 @@ def stream_genre_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_upsert_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's movie table after all snapshot records have streamed into the catalog."""
     tables, warehouse = Tables(spark, sf_dir), Warehouse.temporary(spark)
-    job = UpsertCatalog(Lake.temporary(spark), genre_dictionary(tables.genre_records))
+    job = UpsertCatalog(Lake.temporary(spark), warehouse, genre_dictionary(tables.genre_records))
     job.catalog.start_from(tables.catalog)
-    replay(job, tables.movie_records, "landed_at")
     job.catalog.publish(warehouse)
+    replay(job, tables.movie_records, "landed_at")
     return warehouse.read(MOVIES.table)
 
 

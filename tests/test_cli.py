@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelhouse.cli import main
 from reelhouse.plans.history.history_table import read_history
 from reelhouse.schemas import MOVIES, RECOMMENDATIONS_TABLE
+from reelhouse.sources.lake import transformed_folder
 from tests.comparing import rows_of
-from tests.made_up import WEEK_2, catalog, put_raw_file, response, responses
+from tests.made_up import WEEK_1, WEEK_2, catalog, put_raw_file, response, responses
 
 
 def test_recommend_builds_a_missing_movie_table_first(spark, lake, warehouse, tmp_path):
@@ -33,6 +35,22 @@ def test_recommend_reads_movies_through_a_connector(spark, lake, warehouse, tmp_
     assert rows_of(warehouse.read(RECOMMENDATIONS_TABLE)) == [(0, 1, 1.0)]
 
 
+@pytest.mark.parametrize("members", [["--all-members"], ["--extra", "runtime bigint"]])
+def test_a_weekly_run_passes_new_members_to_an_outside_warehouse(spark, lake, tmp_path, members):
+    put_raw_file(lake, "trending_movies_20240101.json", [{"id": 1}, {"id": 3}])
+    command = ["weekly", "--root", lake.root, "--namespace", "films", "--run-date", "2024-01-08"]
+    command += ["--outside", "format=orc", f"path={tmp_path}/{{namespace}}/{{table}}"]
+    for feed, sent in {"movie": [{"id": 2, "runtime": 90}], "genre": [{"id": 1}]}.items():
+        responses(spark, response(1, sent, WEEK_2)).write.parquet(str(tmp_path / feed))
+        command += [f"--{feed}-responses", str(tmp_path / feed)]
+    main([*command, "--newest-first", *members])
+    published = spark.read.orc(f"{tmp_path}/films/{MOVIES.table}")
+    assert rows_of(published, "id", "runtime") == [(1, None), (2, 90), (3, None)]
+    assert not spark.catalog.databaseExists("films")
+    stored = pq.read_table(lake.path(transformed_folder(MOVIES, WEEK_2)))
+    assert stored["extract_date"].to_pylist() == [WEEK_2, WEEK_1, WEEK_1]
+
+
 def test_upsert_and_history_read_only_the_given_dates(spark, lake, warehouse):
     put_raw_file(lake, "trending_movies_20240101.json", [{"id": 1}])
     put_raw_file(lake, "trending_movies_20240108.json", [{"id": 2}])

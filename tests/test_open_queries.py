@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.comparing import specified
+from tests.comparing import assert_same_table, specified
 
 PAIR = ["id", "recommended_movie_id"]
 
@@ -44,6 +44,13 @@ def recall(found: pd.DataFrame, best: pd.DataFrame, key: str) -> float:
     return (found.similarity >= least).sum() / best.groupby(key).size().clip(upper=3).sum()
 
 
+def test_a_run_with_all_fields_stores_its_movies_newest_first(result, folder):
+    found = result("weekly_etl_all_fields", folder).sort_by("position")
+    assert_same_table(found.drop_columns("position"), specified("movies_with_all_fields", folder))
+    assert found["position"].to_pylist() == list(range(1, len(found) + 1))
+    assert found["extract_date"] == found.sort_by([("extract_date", "descending")])["extract_date"]
+
+
 def test_pagerank(result, folder):
     scores = result("recommendation_pagerank", folder).to_pydict()
     expected = brute_force.pagerank(movies_in(folder).index, links_in(folder))

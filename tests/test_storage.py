@@ -77,6 +77,20 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, warehouse):
     assert rows_of(warehouse.read("things")) == [(2, "new", True)]
 
 
+def test_a_change_of_column_types_is_one_step_too(spark, warehouse, monkeypatch):
+    warehouse.replace("things", labels(spark, (1, "old")))
+    run, present = spark.sql, []
+
+    def watched(statement: str):
+        result = run(statement)
+        present.append(warehouse.has("things"))
+        return result
+
+    monkeypatch.setattr(spark, "sql", watched)
+    warehouse.replace("things", spark.range(1).select(F.lit("one").alias("id")))
+    assert present and all(present) and rows_of(warehouse.read("things")) == [("one",)]
+
+
 def test_a_table_made_elsewhere_can_be_replaced(spark, warehouse):
     warehouse.create_namespace()
     spark.range(3).write.saveAsTable(f"{warehouse.namespace}.things")

@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame
 
 from reelhouse.functions.stop_words import StopWords
 from reelhouse.plans.recommend.catalog import CatalogIndex
+from reelhouse.schemas import MOVIES
 from reelhouse.streaming.activity import GenreCounts, MovieActivity
 from reelhouse.streaming.catalog import RecommendArrivals, UpsertCatalog
 from reelhouse.streaming.job import StreamJob
 from reelhouse.streaming.responses import FetchHealth, LandResponses
 from tests.comparing import rows_of
-from tests.made_up import WEEK_1, WEEK_2, documents, frame, record, records, response, responses
+from tests.made_up import (
+    WEEK_1,
+    WEEK_2,
+    catalog,
+    documents,
+    frame,
+    record,
+    records,
+    response,
+    responses,
+)
 
 
 @pytest.fixture
@@ -74,13 +85,33 @@ def test_each_mention_falls_into_four_windows(spark, lake, genres):
     assert [n for _, n in rows_of(counts, "window_start", "n_mentions")] == [1, 2, 2, 2, 1]
 
 
-def test_a_late_record_overwrites_nothing_in_the_catalog(spark, lake, genres):
+def test_a_late_record_overwrites_nothing_in_the_catalog(spark, lake, warehouse, genres):
     first = records(spark, record(WEEK_2, 1, id=1, genre_ids=[1]), record(WEEK_2, 2))
     second = records(spark, record(WEEK_1, 1, id=1), record(WEEK_1, 2, id=2))
-    movies = run_with_a_stop(UpsertCatalog(lake, genres), first, second)
+    movies = run_with_a_stop(UpsertCatalog(lake, warehouse, genres), first, second)
     assert rows_of(movies, "id", "genre_names") == [(1, "Noir"), (2, "")]
 
 
+def test_a_running_stream_publishes_each_batch_without_rewriting(spark, lake, warehouse, genres):
+    job, inbox = UpsertCatalog(lake, warehouse, genres), lake.path("inbox")
+    job.catalog.start_from(catalog(spark, *[{"id": n, "title": "old"} for n in range(1, 4)]))
+    base_files = set(job.read().inputFiles())
+    records(spark).write.parquet(inbox)
+    stream = spark.readStream.schema(records(spark).schema).parquet(inbox)
+    running, seen = job.start(stream, every="100 milliseconds"), []
+    try:
+        for number in (2, 4):
+            arriving = records(spark, record(WEEK_1, number, id=number, title="new"))
+            arriving.write.mode("append").parquet(inbox)
+            running.processAllAvailable()
+            published = spark.table(f"{warehouse.namespace}.{MOVIES.table}")
+            seen.append([title for _, title in rows_of(published, "id", "title")])
+    finally:
+        running.stop()
+    assert seen == [["old", "new", "old"], ["old", "new", "old", "new"]]
+    assert base_files < set(published.inputFiles())
+
+
 def test_a_better_record_replaces_all_picks_of_a_newcomer(spark, lake, genres):
     known = documents(spark, {1: "storm", 2: "desert"})
     CatalogIndex.build(known, lake)
