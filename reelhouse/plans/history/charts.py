@@ -1,4 +1,4 @@
-"""Rankings by popularity."""
+"""Rankings by popularity and by rating."""
 
 from __future__ import annotations
 
@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import genre_set
 from reelhouse.functions.values import known, most_popular_first
-from reelhouse.operators.joins import broadcast_if_small
-from reelhouse.operators.ranking import highest_with_ties, top_per_group
+from reelhouse.operators.joins import broadcast_if_small, lookup
+from reelhouse.operators.ranking import (
+    exact_median,
+    highest_with_ties,
+    running_before,
+    top_per_group,
+)
 from reelhouse.plans.history.listings import LISTING_KEY, Calendar
 from reelhouse.scratch import materialize
 
+# Ratings are counted down from 10 in millionths, and this level comes after all of them.
+_UNRATED = 10**8
+
 
 def weekly_chart(listed: DataFrame, calendar: Calendar, length: int = 100) -> DataFrame:
     """The most popular movies of each snapshot, with their place in the snapshot before.
@@ -50,3 +58,28 @@ def genre_charts(catalog: DataFrame, length: int = 3) -> DataFrame:
     )
     placed = highest_with_ties(entrants, ["genre", "release_year"], "popularity", length)
     return placed.select("genre", "release_year", "id", "place", "title", "popularity")
+
+
+def rating_chart(movies: DataFrame) -> DataFrame:
+    """All movies with a `weighted_rating` and their `place` by it; both are null without votes.
+
+    Every movie gets as many extra votes at the mean rating as the median movie has votes, so a few
+    enthusiasts don't beat thousands. Places are counted over distinct ratings, without a sort.
+    """
+    is_rated = (F.col("vote_count") > 0) & F.col("vote_average").between(0, 10)
+    votes, whole = F.col("vote_count").cast("double"), F.lit(0).alias("chart")
+    rated = movies.where(is_rated).select(whole, "vote_average", votes.alias("votes"))
+    mean = rated.select(F.avg("vote_average")).scalar()
+    usual = exact_median(rated, ["chart"], "votes").select("median").scalar()
+    rating = F.round((votes * F.col("vote_average") + usual * mean) / (votes + usual), 6)
+    shown = ["id", "title", "vote_average", "vote_count", "weighted_rating"]
+    weighted = movies.withColumn("weighted_rating", F.when(is_rated, rating)).select(shown)
+    weighted = materialize(weighted, "ratings").withColumn(
+        "level", F.round((10 - F.col("weighted_rating")) * 1e6).cast("long")
+    )
+
+    levels = weighted.groupBy(whole, F.coalesce("level", F.lit(_UNRATED)).alias("level")).count()
+    levels = materialize(running_before(levels, ["chart"], "level", "count", "sum"), "levels")
+    placed = lookup(weighted.fillna(_UNRATED, "level"), levels, ["level"], frequency="count")
+    place = F.when(F.isnotnull("weighted_rating"), F.col("before") + 1)
+    return placed.select(*shown, place.alias("place"))

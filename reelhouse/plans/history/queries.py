@@ -54,6 +54,11 @@ def top_movies_per_genre(spark: SparkSession, sf_dir: str) -> DataFrame:
     return charts.genre_charts(Tables(spark, sf_dir).catalog)
 
 
+def weighted_movie_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole catalog ranked by ratings that count for more the more votes they rest on."""
+    return charts.rating_chart(Tables(spark, sf_dir).catalog)
+
+
 def genre_names_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listing's genre names then and now, to see what renames change."""
     tables = Tables(spark, sf_dir)

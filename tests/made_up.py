@@ -83,21 +83,34 @@ def put_raw_file(lake: Lake, name: str, content: list[dict]) -> None:
     file.write_text(json.dumps(content))
 
 
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    layouts = {
+        "movie_catalog": schemas.MOVIE_CATALOG,
+        "movie_snapshots": schemas.MOVIE_ARCHIVE,
+        "genre_snapshots": schemas.GENRE_ARCHIVE,
+        "movie_pages": schemas.MOVIE_RESPONSES,
+        "genre_pages": schemas.GENRE_RESPONSES,
+        "stop_words": schemas.STOP_WORDS,
+    }
+    for name, rows in tables.items():
+        table = pa.Table.from_pylist(rows, to_arrow_schema(layouts[name]))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_odd_tables(folder: Path) -> str:
     """Small input tables full of nulls, ties and repeats, with a third of the movies alike."""
     dice = random.Random(7)
     stop_words = [("en", "the"), ("en", "don't"), ("en", "w3"), ("fr", "été"), ("fr", "w1")]
-    tables = {
-        "movie_catalog": (schemas.MOVIE_CATALOG, _odd_catalog(dice)),
-        "movie_snapshots": (schemas.MOVIE_ARCHIVE, _odd_archive(dice, schemas.MOVIES, 400)),
-        "genre_snapshots": (schemas.GENRE_ARCHIVE, _odd_archive(dice, schemas.GENRES, 25)),
-        "movie_pages": (schemas.MOVIE_RESPONSES, _odd_responses(dice, schemas.MOVIES, 60)),
-        "genre_pages": (schemas.GENRE_RESPONSES, _odd_responses(dice, schemas.GENRES, 6)),
-        "stop_words": (schemas.STOP_WORDS, [{"lang": a, "word": b} for a, b in stop_words]),
-    }
-    for name, (layout, rows) in tables.items():
-        table = pa.Table.from_pylist(rows, to_arrow_schema(layout))
-        pq.write_table(table, folder / f"{name}.parquet")
+    write_tables(
+        folder,
+        movie_catalog=_odd_catalog(dice),
+        movie_snapshots=_odd_archive(dice, schemas.MOVIES, 400),
+        genre_snapshots=_odd_archive(dice, schemas.GENRES, 25),
+        movie_pages=_odd_responses(dice, schemas.MOVIES, 60),
+        genre_pages=_odd_responses(dice, schemas.GENRES, 6),
+        stop_words=[{"lang": lang, "word": word} for lang, word in stop_words],
+    )
     pq.write_table(_odd_embeddings(dice), folder / "embeddings.parquet")
     return str(folder)
 
