@@ -82,7 +82,7 @@ class ConvNet:
         """Minimise the cross-entropy on batches that hold both classes equally.
 
         Embeddings take plain gradient steps, so that rare symbols hardly move. With one class only
-        nothing can be learned, and the network answers with that class; with none it stays as it is.
+        nothing can be learned, and the network answers with that class; with none it is unchanged.
         """
         classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
         if len(classes) == 1:

@@ -25,8 +25,8 @@ from reelhouse.llm.survivors import survivors
 from reelhouse.llm.texts import in_slices, utf8
 from reelhouse.operators.batches import (
     affordable_slices,
-    changes,
     gathered,
+    key_changes,
     ranges,
     run_starts,
     ship_with_tasks,
@@ -178,8 +178,8 @@ def _filed_finer(members: DataFrame, masks: list[int], radius: int) -> DataFrame
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for buckets in whole_groups(batches, "bucket"):
         fingerprints = np.asarray(buckets["fingerprint"])
-        opens = np.any([changes(np.asarray(key)) for key in buckets["bucket"].flatten()], axis=0)
-        for pairs in close_pairs(fingerprints.view(np.uint64), run_starts(opens), radius):
+        bucket_starts = run_starts(key_changes(buckets["bucket"]))
+        for pairs in close_pairs(fingerprints.view(np.uint64), bucket_starts, radius):
             if pairs.size:
                 yield spanning_stars(fingerprints[pairs]).rename_columns(["a", "b"])
 

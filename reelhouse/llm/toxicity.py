@@ -1,7 +1,7 @@
 """A convolutional toxicity classifier over hashed words, with a threshold for each language.
 
 A word's embedding is the sum of four rows of one table: two for the word and two for its stem,
-which its inflections share, so that no single hash collision can pass for either. Filters of several
+which its inflections share, so no single hash collision can pass for either. Filters of several
 widths slide over the words, and each keeps its strongest response in the whole document, so a short
 insult isn't diluted by a long text.
 
@@ -86,11 +86,13 @@ def toxicity_score(text: Column | str, model: ConvNet) -> Column:
     return in_slices(model.probabilities, "double", _valid(text), slice_size=1 << 19)
 
 
-def language_thresholds(scored: DataFrame, labels: DataFrame, least_per_class: int = 5) -> DataFrame:
+def language_thresholds(
+    scored: DataFrame, labels: DataFrame, least_per_class: int = 5
+) -> DataFrame:
     """(lang, threshold, n_labelled) from all rows of (doc_id, lang, score) that have a label.
 
-    A language's threshold, in steps of 0.001, makes the share of toxic texts that it misses plus the
-    share of clean ones that it flags smallest. Of equally good ones, the nearest to the default
+    A language's threshold, in steps of 0.001, minimises the share of toxic texts that it misses
+    plus the share of clean ones that it flags. Of equally good ones, the nearest to the default
     wins. Languages with fewer than `least_per_class` labels of a class are left out, as is null.
     """
     labelled = scored.select("doc_id", "lang", "score").join(agreed_labels(labels), "doc_id")

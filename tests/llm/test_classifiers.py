@@ -95,7 +95,8 @@ def test_quality_weighs_the_end_of_a_text_like_its_start(spark):
     bad = [text.replace(" ", " $$ ") for text in good[:20]]
     model = fit_quality(pa.array(good + bad, pa.binary()), np.repeat([1, 0], [40, 20]), n_steps=120)
     junk, clean = prose(98, 50_000).replace(" ", " $$ "), prose(99, 50_000)
-    docs = frame(spark, [(1, clean[:9000] + junk), (2, junk[:9000] + clean), (3, ""), (None, clean)])
+    mixed = [(1, clean[:9000] + junk), (2, junk[:9000] + clean)]
+    docs = frame(spark, [*mixed, (3, ""), (None, clean)])
     kept = drop_low_quality(docs, model)
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id") == [(None,), (2,)]
 

@@ -26,7 +26,8 @@ def test_the_query_matches_its_sql(spark, any_corpus):
 @given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 4), min_size=1))
 def test_the_index_locates_every_occurrence(text, phrase):
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    by_suffix = sorted(range(len(ended)), key=lambda i: ended[i:])
+    assert suffix_array(np.array(ended)).tolist() == by_suffix
     index, lengths = FmIndex(np.array(text, int), 5), np.arange(1, len(phrase) + 1)
     for length, rows in zip(lengths, index.search(np.array(phrase), lengths, lengths).T):
         expected = [i for i in range(len(text)) if text[i : i + length] == phrase[:length]]

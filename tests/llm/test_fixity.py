@@ -35,8 +35,8 @@ def archive(spark, tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def records(spark, archive) -> dict[str, list[tuple[int, int]]]:
-    places = {}
-    for file, *place in rows_of(scan_records(spark, {"a": str(archive)}), "file", "offset", "length"):
+    places, scanned = {}, scan_records(spark, {"a": str(archive)})
+    for file, *place in rows_of(scanned, "file", "offset", "length"):
         places.setdefault(file, []).append(tuple(place))
     return places
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 from functools import cache
 from pathlib import Path
 
@@ -69,10 +70,12 @@ def test_the_tree_stays_right_through_any_edits(warm_counter, text, edits, leaf_
 def test_stored_trees_follow_a_log_and_encode_little(spark, warm_counter):
     long_text = prose(1, 20_000)
     docs = frame(spark, [(1, long_text), (2, None), (3, "as it was"), (None, "no id")])
-    entries = [(1, 2, 0, 0, "Title\n"), (1, 1, 50_000, 10, "it's"), (2, 1, 99, 5, "new"), (7, 1, 0, 1, "")]
+    entries = [(1, 2, 0, 0, "Title\n"), (1, 1, 50_000, 10, "it's"), (2, 1, 99, 5, "new")]
     schema = "doc_id long, edit_no int, start int, n_deleted int, inserted string"
-    log = spark.createDataFrame([*entries, entries[0], (None, 1, 0, 2, "")], schema)
-    edited = apply_edit_log(materialize(count_tokens(docs, warm_counter), "trees"), log, warm_counter)
+    idle = [entries[0], (7, 1, 0, 1, ""), (None, 1, 0, 2, "")]
+    log = spark.createDataFrame(entries + idle, schema)
+    stored = materialize(count_tokens(docs, warm_counter), "trees")
+    edited = apply_edit_log(stored, log, warm_counter)
     texts = ["no id", f"Title\n{long_text[:50_000]}it's{long_text[50_010:]}", "new", "as it was"]
     rows = rows_of(edited, "doc_id", "text", "n_tokens", "n_chars_encoded")
     assert [row[1:3] for row in rows] == [(text, from_scratch(text)) for text in texts]
@@ -80,7 +83,7 @@ def test_stored_trees_follow_a_log_and_encode_little(spark, warm_counter):
 
 
 def test_odd_edits_are_clipped_or_skipped(spark, warm_counter):
-    edits = '[null, {"inserted": "x"}, {"start": -4, "n_deleted": 2}, {"start": 99, "inserted": "!"}]'
+    edits = [None, {"inserted": "x"}, {"start": -4, "n_deleted": 2}, {"start": 99, "inserted": "!"}]
     counted = count_tokens(frame(spark, [(1, "a word"), (2, " " * 300_000)]), warm_counter)
-    edited = apply_edits(counted, F.from_json(F.lit(edits), EDITS), warm_counter)
+    edited = apply_edits(counted, F.from_json(F.lit(json.dumps(edits)), EDITS), warm_counter)
     assert rows_of(edited, "doc_id", "n_tokens") == [(1, from_scratch("word!")), (2, 299_998)]
