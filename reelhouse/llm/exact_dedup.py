@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.survivors import survivors
 from reelhouse.operators.joins import lookup, n_tasks
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.files import FileSystem
 
 _LAYOUT = "buckets-"
@@ -90,18 +90,28 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter), 256))
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """Admit a delivery and return (doc_id, digest, keep_id, group_size, kept) for each of its rows.
+def deduplicate(docs: DataFrame, index: DigestIndex, delivery: Column | None = None) -> DataFrame:
+    """Admit documents and return (doc_id, digest, keep_id, group_size, kept) for each row.
 
     A text that the index knows stays with the document that brought it. Of a new text, the largest
-    doc_id stays, and a null id only if there is no other. `group_size` counts the delivery's rows,
+    doc_id stays, and a null id only if there is no other. `group_size` counts the rows of `docs`,
     repeated ones too; repeats of the row that stays are all `kept`. Delivering the same documents
     again gives the same result.
+
+    If `docs` holds several deliveries, `delivery` numbers them with a short integer, null being 0.
+    They are admitted one by one in that order.
     """
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    digests = materialize(docs.select(doc_id, text_digest("text").alias("digest")), "digests")
+    delivery = F.lit(0) if delivery is None else F.coalesce(delivery.cast("short"), F.lit(0))
+    digests = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        text_digest("text").alias("digest"),
+        delivery.alias("delivery"),
+    )
+    digests, measured = materialize_measured(digests, "digests", numbers=F.collect_set("delivery"))
+    for number in sorted(measured["numbers"]):
+        delivered = digests.where(F.col("delivery") == number).groupBy("digest")
+        index.admit(delivered.agg(F.max("doc_id").alias("keep_id")))
     groups = digests.groupBy("digest")
-    index.admit(groups.agg(F.max("doc_id").alias("keep_id")))
     keepers = index.merge_join(groups.agg(F.count("*").alias("group_size")), "inner")
     judged = lookup(digests, materialize(keepers, "keepers"), ["digest"], frequency="group_size")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")

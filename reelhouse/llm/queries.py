@@ -82,9 +82,14 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each document, which of its equals stays when the corpus enters a new digest index."""
+    """For each document, which of its equals stays when the corpus enters a new digest index.
+
+    The upper half of the ids is delivered first, so the lower half meets a filled index.
+    """
     index = DigestIndex(spark, scratch_path(spark, "digest-index"))
-    return deduplicate(documents(spark, sf_dir), index).select(
+    middle = table(spark, sf_dir, "documents").agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    delivery = F.when(F.col("doc_id") > F.lit(middle), 1).otherwise(2)
+    return deduplicate(documents(spark, sf_dir), index, delivery).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 
