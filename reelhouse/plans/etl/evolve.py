@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructType
 
 from reelhouse.functions.dates import required_date
 from reelhouse.functions.json_values import typed
-from reelhouse.operators.ranking import first_per_key
-from reelhouse.plans.etl.current_state import RECORD_KEY, best_movie_record_first
-from reelhouse.schemas import MOVIES
+from reelhouse.operators.joins import join_batch
+from reelhouse.operators.unions import stacked
+from reelhouse.plans.etl.current_state import RECORD_KEY, latest_movie_records
+from reelhouse.schemas import MOVIES, schema
+from reelhouse.scratch import materialize, temporary_tables
+from reelhouse.sources.keyed_table import KeyedTable
 from reelhouse.sources.lake import Lake
 from reelhouse.sources.members import column_name, common_type, movie_members
 from reelhouse.sources.snapshots import read_members
 from reelhouse.sources.warehouse import Warehouse
 
 EVOLVING_TABLE = "fct_movie_records"
+_FOLDER = "merged/movie_records"
+_BARE = schema(id=LongType(), extract_date=DateType())
 
 
 def merge_snapshot(
@@ -26,26 +32,35 @@ def merge_snapshot(
     """Merge one landed snapshot into the table and return the columns that it added.
 
     A new member gets a column as soon as it has any value. Columns are never dropped, and their
-    types only ever widen: from whole to fractional numbers, or to variant if values disagree.
+    types only ever widen: from whole to fractional numbers, or to variant if values disagree. Only
+    a run that changes the columns rewrites the table; any other writes just its own movies.
     """
     lake, warehouse = Lake(spark, root), Warehouse(spark, namespace)
-    run_date = required_date(run_date)
-    records = read_members(lake, MOVIES, [run_date])
-    stored = warehouse.read(EVOLVING_TABLE) if warehouse.has(EVOLVING_TABLE) else None
-    known = dict(stored.dtypes) if stored else {}
+    table = KeyedTable(lake, _FOLDER, _BARE, ["id"]).as_stored()
+    stored, known = table.read(), {field.name: field.dataType for field in table.schema}
 
-    values, widened = [], {}
+    records, kinds, values = read_members(lake, MOVIES, [required_date(run_date)]), dict(known), []
     for member, kind in movie_members(records).items():
-        if (name := column_name(member)) in known:
-            kind = common_type(known[name], kind.simpleString())
-            widened[name] = F.col(name).cast(kind)
-        values.append(typed(records.members[member], kind).alias(name))
-    rows = records.select(*RECORD_KEY, F.lit(run_date).alias("extract_date"), *values)
-    if stored:
-        rows = stored.withColumns(widened).unionByName(rows, allowMissingColumns=True)
-    age, *within_date = best_movie_record_first()
-    incoming_first = F.isnull("source_file")
-    merged = first_per_key(rows.dropna(subset="id"), ["id"], [age, incoming_first, *within_date])
-    merged = merged.drop(*RECORD_KEY)
-    warehouse.replace(EVOLVING_TABLE, merged)
-    return [name for name in merged.columns if name not in known]
+        name = column_name(member)
+        kinds[name] = common_type(kind.simpleString(), known.get(name, kind).simpleString())
+        values.append(typed(records.members[member], kinds[name]).alias(name))
+    table = KeyedTable(lake, _FOLDER, schema(**kinds), ["id"])
+
+    with temporary_tables(spark):
+        latest = latest_movie_records(records.select(*RECORD_KEY, "extract_date", *values))
+        dates = stored.select("id", F.col("extract_date").alias("_stored"))
+        rivals = join_batch(_widened(latest, table.schema), dates, ["id"], "left")
+        fresh = rivals.where("_stored IS NULL OR _stored <= extract_date").drop("_stored")
+        if kinds == known or not table.exists():
+            table.upsert(fresh)
+        else:
+            fresh = materialize(fresh, "fresh-movies")
+            others = _widened(stored, table.schema).join(fresh, "id", "left_anti")
+            table.replace(stacked(fresh, others))
+    warehouse.expose(EVOLVING_TABLE, table.statement(list(kinds)))
+    return [name for name in kinds if name not in known]
+
+
+def _widened(rows: DataFrame, layout: StructType) -> DataFrame:
+    values = {f: F.col(f.name) if f.name in rows.columns else F.lit(None) for f in layout}
+    return rows.select(*[value.cast(f.dataType).alias(f.name) for f, value in values.items()])

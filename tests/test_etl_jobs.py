@@ -179,6 +179,15 @@ def test_the_schema_widens_with_members_that_nobody_declared(spark, lake, wareho
     table = rows_of(warehouse.read(evolve.EVOLVING_TABLE), "id", "budget", "tags")
     assert table == [(1, 5.0, None), (2, 0.5, ["a"]), (3, None, [])]
 
+    # Runs that bring no new column rewrite nothing, and an older one overwrites nothing.
+    files = set(warehouse.read(evolve.EVOLVING_TABLE).inputFiles())
+    put_raw_file(lake, "trending_movies_20240115.json", [{"id": 1, "tags": ["b"]}])
+    for date in (WEEK_3, WEEK_1):
+        assert evolve.merge_snapshot(spark, run_date=date, **run) == []
+    merged = warehouse.read(evolve.EVOLVING_TABLE)
+    assert rows_of(merged, "id", "budget", "tags") == [(1, None, ["b"]), *table[1:]]
+    assert files < set(merged.inputFiles())
+
 
 def test_a_late_file_rewrites_only_its_own_date_in_the_history(spark, lake):
     on_time = [record(WEEK_1, 1, id=1), record(WEEK_1, 2, id=2), record(WEEK_2, 1, id=1)]
