@@ -128,7 +128,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document belong to benchmark items, and to which."""
-    return find_leaks(documents(spark, sf_dir), table(spark, sf_dir, "benchmark")).select(
+    texts = documents(spark, sf_dir).select("doc_id", "text")
+    return find_leaks(texts, table(spark, sf_dir, "benchmark")).select(
         "document.doc_id",
         "n_words",
         "n_hit",
