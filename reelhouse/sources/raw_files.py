@@ -40,14 +40,14 @@ def open_snapshots(
     began to write and didn't finish is refused.
     """
     paths = [lake.path(f"{RAW_ZONE}/{name}") for name in names]
-    by_line = [path for path in paths if lake.files.is_complete(path)]
-    others = _files_in(lake.spark, sorted(set(paths) - set(by_line)))
+    finished = [path for path in paths if lake.files.is_complete(path)]
+    others = _files_in(lake.spark, sorted(set(paths) - set(finished)))
     own = set(filter(_OWN_FILE.search, others))
     for folder in {file.rpartition("/")[0] for file in own}:
         if not lake.files.is_complete(folder):
             raise FileNotFoundError(f"{folder} is incomplete; land it again")
     indented = _indented_arrays(lake.spark, sorted(set(others) - own))
-    by_line += sorted(set(others) - set(indented))
+    by_line = finished + sorted(set(others) - set(indented)) if indented else paths
 
     def scan(files: list[str], whole_files: bool) -> DataFrame:
         reader = lake.spark.read.options(recursiveFileLookup=True, **options)

@@ -183,14 +183,15 @@ def _logical_file(path: Column) -> Column:
 
 
 def _restored_folder(feed: Feed) -> Column:
-    """The path from the raw zone on, if that is plain and has the date of the whole path.
+    """The path from the raw zone on, if that is plain and lies where the whole path's date says.
 
     Any other path is flattened into one name, inside the snapshot of its date if it has one.
     """
     pattern = rf"(?:\A|/)({RAW_ZONE}/{feed.file_stem}_[\w.-]*\.json(?:/[^\W_][\w.-]*)*)\z"
     regular, date = F.regexp_extract("source_file", pattern, 1), snapshot_date("source_file")
     home = F.concat(raw_folder(feed, date), F.lit("/"))
-    home = F.coalesce(home, F.lit(f"{RAW_ZONE}/{feed.file_stem}_"))
-    flattened = F.concat(home, F.lit("from-"), F.url_encode("source_file"), F.lit("-.json"))
-    is_regular = (regular != "") & snapshot_date(regular).eqNullSafe(date)
-    return F.when(is_regular, regular).otherwise(flattened)
+    undated = snapshot_date(regular).isNull()
+    at_home = F.coalesce(F.concat(regular, F.lit("/")).startswith(home), undated)
+    stem = F.coalesce(home, F.lit(f"{RAW_ZONE}/{feed.file_stem}_"))
+    flattened = F.concat(stem, F.lit("from-"), F.url_encode("source_file"), F.lit("-.json"))
+    return F.when((regular != "") & at_home, regular).otherwise(flattened)
