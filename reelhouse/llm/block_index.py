@@ -13,7 +13,7 @@ the corpus needs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -132,10 +132,10 @@ def _split(entries: np.ndarray, bucket: int, unit: int, radix: int) -> pa.Record
     order = np.argsort(digits, kind="stable")
     starts = np.flatnonzero(changes(digits[order]))
     buckets = bucket + (digits[order[starts]].astype(np.int64) - bucket // unit % radix) * unit
-    return _packets(buckets, [entries.take(some, axis=1) for some in np.split(order, starts[1:])])
+    return _packets(buckets, np.split(entries.take(order, axis=1), starts[1:], axis=1))
 
 
-def _forwarding(unit: int, radix: int):
+def _forwarding(unit: int, radix: int) -> Callable[[pa.Table], pa.Table]:
     def forward(packets: pa.Table) -> pa.Table:
         links = packets.filter(packets["are_links"])
         entries = _unpacked(packets, are_links=False)
@@ -152,13 +152,15 @@ def _link(packets: pa.Table) -> pa.Table:
     return pa.table(list(np.hstack([_unpacked(packets, are_links=True), found])), names=_LINK)
 
 
-def _packets(buckets, matrices: list[np.ndarray], are_links: bool = False) -> pa.RecordBatch:
+def _packets(
+    buckets: Sequence[int], matrices: list[np.ndarray], are_links: bool = False
+) -> pa.RecordBatch:
     """Neighbours differ little, so their differences compress well once sorted by byte place."""
     compressor = zstandard.ZstdCompressor(level=1)
 
     def packed(matrix: np.ndarray) -> bytes:
         steps = np.ascontiguousarray(np.diff(matrix, prepend=0))
-        return compressor.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+        return compressor.compress(steps.view(np.uint8).reshape(-1, 8).T.ravel())
 
     columns = {
         "bucket": pa.array(buckets, pa.int32()),
