@@ -108,11 +108,15 @@ def deduplicate(docs: DataFrame, index: DigestIndex, delivery: Column | None = N
         delivery.alias("delivery"),
     )
     digests, measured = materialize_measured(digests, "digests", numbers=F.collect_set("delivery"))
+    # The groups are stored, or Spark might join first and send all copies of a text to one task.
+    groups = digests.groupBy("delivery", "digest").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("n_rows")
+    )
+    groups = materialize(groups, "groups")
     for number in sorted(measured["numbers"]):
-        delivered = digests.where(F.col("delivery") == number).groupBy("digest")
-        index.admit(delivered.agg(F.max("doc_id").alias("keep_id")))
-    groups = digests.groupBy("digest")
-    keepers = index.merge_join(groups.agg(F.count("*").alias("group_size")), "inner")
+        index.admit(groups.where(F.col("delivery") == number))
+    sizes = groups.groupBy("digest").agg(F.sum("n_rows").alias("group_size"))
+    keepers = index.merge_join(sizes, "inner")
     judged = lookup(digests, materialize(keepers, "keepers"), ["digest"], frequency="group_size")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return judged.select("doc_id", "digest", "keep_id", "group_size", kept)
