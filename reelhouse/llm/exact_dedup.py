@@ -115,11 +115,21 @@ def deduplicate(docs: DataFrame, index: DigestIndex, delivery: Column | None = N
     groups = materialize(groups, "groups")
     for number in sorted(measured["numbers"]):
         index.admit(groups.where(F.col("delivery") == number))
-    sizes = groups.groupBy("digest").agg(F.sum("n_rows").alias("group_size"))
-    keepers = index.merge_join(sizes, "inner")
-    judged = lookup(digests, materialize(keepers, "keepers"), ["digest"], frequency="group_size")
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return judged.select("doc_id", "digest", "keep_id", "group_size", kept)
+
+    # Most texts are new and occur once, and need no verdict to be joined to them.
+    texts = groups.groupBy("digest").agg(
+        F.sum("n_rows").alias("n_rows"), F.max("keep_id").alias("own_id")
+    )
+    copied = index.merge_join(texts, "inner").where("n_rows > 1 OR NOT keep_id <=> own_id")
+    judged = lookup(digests, materialize(copied, "copied"), ["digest"], "left", frequency="n_rows")
+    keep_id = F.when(F.isnull("n_rows"), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return judged.select(
+        "doc_id",
+        "digest",
+        keep_id.alias("keep_id"),
+        F.coalesce("n_rows", F.lit(1)).alias("group_size"),
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
 
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
