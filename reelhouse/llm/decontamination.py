@@ -72,6 +72,7 @@ def find_leaks(
     Null texts have no words. An item without an id is searched but not listed, a repeated item
     counts once, and an empty benchmark hits nothing. The benchmark goes to the executors in blocks
     of about `block_bytes` of text, with one pass over the documents for each block.
+    Rows with null or repeated ids are each searched, long texts whole, and no rows give no rows.
     """
     rows = docs.select(F.struct("*").alias("document"))
     for number, (item_ids, items) in enumerate(_blocks(benchmark, block_bytes)):

@@ -96,7 +96,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, delivery: Column | None = N
     A text that the index knows stays with the document that brought it. Of a new text, the largest
     doc_id stays, and a null id only if there is no other. `group_size` counts the rows of `docs`,
     repeated ones too; repeats of the row that stays are all `kept`. Delivering the same documents
-    again gives the same result.
+    again gives the same result. Null and empty texts are equal.
+    Other columns are ignored, long texts are read whole, and no rows give no rows.
 
     If `docs` holds several deliveries, `delivery` numbers them with a short integer, null being 0.
     They are admitted one by one in that order.

@@ -62,7 +62,10 @@ def fit_quality(
 
 
 def quality_score(text: Column | str, model: ConvNet) -> Column:
-    """The probability that a text is good, from nothing but its bytes; 0 if it is empty or null."""
+    """The probability that a text is good, from nothing but its bytes; 0 if it is empty or null.
+
+    Equal texts get equal scores, whatever their ids and other columns. Long ones are read whole.
+    """
     return in_slices(model.probabilities, "double", utf8(text), slice_size=1 << 18)
 
 

@@ -56,6 +56,7 @@ def remove_repeats(
 
     Rows with the same id don't affect each other. A row without an id is neither earlier nor later
     than any other, so it stays whole. The last two arguments size the index and change no result.
+    Other columns are ignored, long texts are read whole, and no rows give no rows.
     """
     # The variant spreads an id that many different texts share.
     texts = docs.select(

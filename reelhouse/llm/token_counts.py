@@ -102,7 +102,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, leaf_chars: int = LEAF_
     """(doc_id, text, tree, n_tokens) for each row; store it to apply edits later.
 
     A null text becomes an empty one with 0 tokens, and bytes that aren't UTF-8 become U+FFFD.
-    The names of special tokens are ordinary text.
+    The names of special tokens are ordinary text. Rows with null or repeated ids are each counted.
+    Other columns are ignored, long texts are read whole, and no rows give no rows.
     """
 
     def build(texts: pa.Array) -> pa.Array:
