@@ -92,14 +92,15 @@ def near_duplicates(
     components = members.join(distinct, "fingerprint").groupBy("component")
     leaders = components.agg(F.min("first").alias("leader"), F.count("*").alias("n_members"))
     led = lookup(members, materialize(leaders, "leaders"), ["component"], frequency="n_members")
-    classes = distinct.join(led, "fingerprint", "left").select(
-        "fingerprint", "n_rows", F.coalesce("leader", "first").alias("leader")
-    )
-    judged = lookup(prints, materialize(classes, "classes"), ["fingerprint"], frequency="n_rows")
+
+    # A document that is alone leads itself, and needs nothing to be joined to it.
+    classes = distinct.join(led, "fingerprint", "left").where("n_rows > 1 OR leader IS NOT NULL")
+    classes = classes.select("fingerprint", "n_rows", F.coalesce("leader", "first").alias("leader"))
+    classes = materialize(classes, "classes")
+    judged = lookup(prints, classes, ["fingerprint"], "left", frequency="n_rows")
+    leader = F.coalesce("leader", seniority)
     return judged.select(
-        *prints.columns,
-        F.col("leader.doc_id").alias("component_id"),
-        (seniority == F.col("leader")).alias("kept"),
+        *prints.columns, leader["doc_id"].alias("component_id"), (seniority == leader).alias("kept")
     )
 
 
