@@ -6,12 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ranking import first_per_key
 from reelhouse.operators.unions import stacked
-from reelhouse.scratch import materialize_measured
+from reelhouse.scratch import materialize, materialize_measured
 
 _DRAWS = 1 << 52
 # No text of a sample takes more than one part in this many of its bytes.
@@ -54,7 +54,15 @@ def labelled_sample(
     chosen = docs.select("doc_id", "text").join(F.broadcast(stacked(drawn(0), drawn(1))), "doc_id")
     chosen = chosen.where(n_bytes.between(1, size.max_bytes // _FEWEST_TEXTS))
     chosen = first_per_key(chosen, ["doc_id"], [F.xxhash64("text")])
-    so_far = F.sum(n_bytes).over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    fitting = chosen.withColumn("so_far", so_far).where(F.col("so_far") <= size.max_bytes // 2)
+    chosen = materialize(chosen.withColumn("n_bytes", n_bytes), "examples")
+    fitting = chosen.where(F.col("draw") <= _last_draws(chosen, size.max_bytes // 2)[chosen.label])
     sample = fitting.select("doc_id", "label", text.alias("text")).toArrow().sort_by("doc_id")
     return sample["text"].combine_chunks(), np.asarray(sample["label"])
+
+
+def _last_draws(chosen: DataFrame, budget: int) -> Column:
+    """For each label, the draw up to which its texts fit into `budget` bytes."""
+    sizes = chosen.select("label", "draw", "n_bytes").toArrow().sort_by("draw")
+    labels, draws, n_bytes = map(np.asarray, sizes.columns)
+    fitting = [draws[own][np.cumsum(n_bytes[own]) <= budget] for own in (labels == 0, labels == 1)]
+    return F.lit([float(some.max(initial=-1)) for some in fitting])
