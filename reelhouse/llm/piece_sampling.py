@@ -11,6 +11,7 @@ forward pass runs once for each distinct stretch between such places.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -199,8 +200,20 @@ def sample_pieces(
     def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         return model.sample(texts, np.asarray(seeds), smoothing)
 
-    seeds = F.xxhash64(key, F.lit(seed).cast("long"))
-    return in_slices(sample, "array<int>", text.cast("binary"), seeds, slice_size=_LATTICE_BYTES)
+    return _seeded(sample, "array<int>", text, key, seed)
+
+
+def sample_verified(
+    text: Column, key: Column, model: PieceModel, seed: int = 0, smoothing: float = SMOOTHING
+) -> Column:
+    """(piece_ids, lossless): `sample_pieces`, decoded again and compared in the same task."""
+
+    def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        pieces = model.sample(texts, np.asarray(seeds), smoothing)
+        lossless = pc.equal(model.spell(pieces), texts).fill_null(texts.is_null())
+        return pa.StructArray.from_arrays([pieces, lossless], ["piece_ids", "lossless"])
+
+    return _seeded(sample, "struct<piece_ids: array<int>, lossless: boolean>", text, key, seed)
 
 
 def decode_pieces(pieces: Column, model: PieceModel) -> Column:
@@ -208,6 +221,11 @@ def decode_pieces(pieces: Column, model: PieceModel) -> Column:
     return in_slices(model.spell, "binary", pieces).cast("string")
 
 
+def _seeded(sample: Callable, returns: str, text: Column, key: Column, seed: int) -> Column:
+    seeds = F.xxhash64(key, F.lit(seed).cast("long"))
+    return in_slices(sample, returns, text.cast("binary"), seeds, slice_size=_LATTICE_BYTES)
+
+
 def _sample_backward(
     lattice: _Lattice, nodes: np.ndarray, at: np.ndarray, origins: np.ndarray, chosen: np.ndarray
 ) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.convnet import ConvNet
 from reelhouse.llm.decontamination import find_leaks
 from reelhouse.llm.exact_dedup import DigestIndex, deduplicate
-from reelhouse.llm.piece_sampling import PieceModel, decode_pieces, sample_pieces
+from reelhouse.llm.piece_sampling import PieceModel, sample_verified
 from reelhouse.llm.quality import quality_score, train_quality
 from reelhouse.llm.secret_scan import BASE_RULES, scan_secrets
 from reelhouse.llm.simhash import near_duplicates
@@ -48,12 +48,10 @@ def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def segmented(docs: DataFrame, model: PieceModel) -> DataFrame:
     """(doc_id, piece_ids, n_pieces, lossless), with the draws seeded by doc_id."""
-    pieces = sample_pieces(F.col("text"), F.col("doc_id"), model).alias("piece_ids")
-    return docs.select("doc_id", "text", pieces).select(
-        "doc_id",
-        "piece_ids",
-        F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        decode_pieces(F.col("piece_ids"), model).eqNullSafe(F.col("text")).alias("lossless"),
+    sample = sample_verified(F.col("text"), F.col("doc_id"), model).alias("sample")
+    n_pieces = F.coalesce(F.array_size("sample.piece_ids"), F.lit(0)).cast("long")
+    return docs.select("doc_id", sample).select(
+        "doc_id", "sample.piece_ids", n_pieces.alias("n_pieces"), "sample.lossless"
     )
 
 

@@ -12,10 +12,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reelhouse.llm.piece_sampling import PieceModel, sample_pieces
+from reelhouse.llm.piece_sampling import PieceModel, decode_pieces, sample_pieces
 from reelhouse.llm.queries import PIECE_MODEL, sampled_segmentations, tokenizer_file
 from tests.comparing import rows_of
-from tests.llm.corpus import frame, in_order, prose, read_rows
+from tests.llm.corpus import frame, in_order, odd_rows, prose, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,12 @@ def test_the_public_library_decodes_every_document(spark, any_corpus, library):
     assert in_order(decoded) == in_order(read_rows(any_corpus))
 
 
+def test_stored_ids_decode_to_their_texts(spark, model):
+    docs = frame(spark, odd_rows())
+    decoded = decode_pieces(sample_pieces(docs.text, docs.doc_id, model), model)
+    assert rows_of(docs.select("doc_id", decoded)) == in_order(odd_rows())
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.binary() | st.text().map(str.encode), min_size=1, max_size=5))
 def test_any_bytes_survive_the_round_trip(model, texts):
