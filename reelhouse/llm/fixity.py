@@ -5,7 +5,8 @@ segments into files, and files, by their names' hashes, into shelves and racks u
 node has many children, however large a file or the archive is. Every level is a stored table.
 
 The audit compares the roots and then, level by level, only the children of nodes that differ. Its
-cost follows the damage, and ends after one comparison if there is none.
+cost follows the damage, and ends after one comparison if there is none. A node also knows whether
+all bytes below it are sound records, which leads to damage that was copied to every replica.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _PATH = ["rack", "shelf", "file", "segment", "range", "offset"]
 
 @dataclass(frozen=True)
 class MerkleTrees:
-    """`levels[d]` has (replica, the node's name, hash, length) for all nodes at depth d."""
+    """`levels[d]` has (replica, the node's name, hash, length, is_sound) for depth d."""
 
     replicas: tuple[str, ...]
     levels: tuple[DataFrame, ...]
@@ -60,18 +61,23 @@ def build_trees(
         children = F.sort_array(F.collect_list(F.struct(_PATH[depth], "hash")))
         digest = F.unhex(F.sha2(F.to_json(children), 256))
         parents = levels[0].groupBy("replica", *_PATH[:depth])
-        parents = parents.agg(digest.alias("hash"), F.sum("length").alias("length"))
+        parents = parents.agg(
+            digest.alias("hash"),
+            F.sum("length").alias("length"),
+            F.bool_and("is_sound").alias("is_sound"),
+        )
         levels.insert(0, materialize(parents, "merkle-level"))
     return MerkleTrees(tuple(replicas), tuple(levels))
 
 
 def descend(trees: MerkleTrees) -> Iterator[DataFrame]:
-    """From the roots down, the nodes that have to be compared: those whose parents differ."""
+    """From the roots down, the nodes to compare: those whose parents differ or aren't sound."""
+    differs = (F.count("*") < len(trees.replicas)) | (F.min("hash") != F.max("hash"))
+    is_suspect = (differs | ~F.bool_and("is_sound")).alias("is_suspect")
     nodes = trees.roots
     for depth, children in enumerate(trees.levels[1:]):
         yield nodes
-        differs = (F.count("*") < len(trees.replicas)) | (F.min("hash") != F.max("hash"))
-        compared = nodes.groupBy(*_PATH[:depth]).agg(differs.alias("differs")).where("differs")
+        compared = nodes.groupBy(*_PATH[:depth]).agg(is_suspect).where("is_suspect")
         suspects, measured = materialize_measured(compared, "suspects", n_nodes=F.count("*"))
         if not measured["n_nodes"]:
             return
@@ -93,8 +99,8 @@ def locate_damage(trees: MerkleTrees) -> DataFrame:
     - `unexpected` where it has a record and most replicas have none,
     - `moved` instead, if it has the right record at another offset of the file.
 
-    `repair_from` names a replica with the right record, if any has one. Replicas that are damaged
-    in exactly the same way agree, and aren't reported; `scan_records` shows such damage.
+    `repair_from` names a replica with the right record. It is null if none has one, as when all
+    replicas, or the only one, are corrupt in the same place.
     """
     visited = list(descend(trees))
     leaves = visited[-1] if len(visited) == len(trees.levels) else trees.levels[-1].limit(0)

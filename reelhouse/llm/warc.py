@@ -1,7 +1,7 @@
-"""Writing web pages as compressed WARC files, and reading such files record by record.
+"""Writing web pages as `.warc.gz` files, and reading those and plain `.warc` record by record.
 
-Every record is a gzip member of its own. Tasks stream whole files through Arrow's file systems, so
-their memory follows neither a file's size nor, when reading, a record's.
+Every compressed record is a gzip member of its own. Tasks stream whole files through Arrow's file
+systems, so their memory follows neither a file's size nor, when reading, a record's.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import hashlib
 import io
 import re
 import zlib
+from base64 import b16encode, b32encode, b64encode
 from collections.abc import Iterator, Mapping
 from itertools import chain, islice
 from urllib.parse import quote
@@ -34,6 +35,12 @@ ship_with_tasks(__name__)
 FILE_BYTES = 1 << 30
 
 _SUFFIX = ".warc.gz"
+_FILE_NAMES = "*.{warc,warc.gz}"
+_RECORD_START = b"WARC/"
+_BLANK_LINE = b"\r\n\r\n"
+# How crawlers compute and spell the digest of a record's block.
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_DIGEST_ENCODINGS = (b16encode, b32encode, b64encode)
 _GZIP_FORMAT = 31
 _GZIP_START = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 13
@@ -89,7 +96,7 @@ def write_warc(
 
 def warc_files(spark: SparkSession, folder: str) -> DataFrame:
     """(file, path): the name below `folder` and the full path of each non-empty WARC file."""
-    options = {"pathGlobFilter": f"*{_SUFFIX}", "recursiveFileLookup": "true"}
+    options = {"pathGlobFilter": _FILE_NAMES, "recursiveFileLookup": "true"}
     listing = spark.read.format("binaryFile").options(**options).load(folder)
     skipped = len(FileSystem(spark, folder).absolute(folder).rstrip("/")) + 1
     return listing.select(F.substr("path", F.lit(skipped + 1)).alias("file"), "path")
@@ -99,8 +106,9 @@ def scan_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
     """(replica, file, offset, length, hash, is_sound, record_id, url) for some named folders.
 
     Every stored byte is in exactly one row, and `hash` is the SHA-256 of a row's stored bytes. A
-    sound row is a record that inflates and matches its checksum. Anything between sound records is
-    one row that isn't sound. A folder that is missing has no rows.
+    sound row is a compressed record that inflates and matches its checksum, or a plain one that has
+    its stated length and, if it states one, its block digest. Anything between sound records is one
+    row that isn't sound. A folder that is missing has no rows.
     """
     listings = [
         warc_files(spark, folder).withColumn("replica", F.lit(replica))
@@ -161,16 +169,20 @@ def _about(n_bytes: int, records: Iterator[bytes]) -> Iterator[bytes]:
 def _scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_file(listed["path"]) as stream:
-            rows = ({**listed, **span} for span in _spans(stream))
+            spans = _spans(stream, is_compressed=listed["file"].endswith(_SUFFIX))
+            rows = ({**listed, **span} for span in spans)
             while some := list(islice(rows, _ROWS_AT_ONCE)):
                 yield pa.RecordBatch.from_pylist(some, _RECORDS)
 
 
-def _spans(stream: io.BufferedReader) -> Iterator[dict]:
+def _spans(stream: io.BufferedReader, is_compressed: bool) -> Iterator[dict]:
+    sound_header = _compressed_header if is_compressed else _plain_header
+    marker = _GZIP_START if is_compressed else _RECORD_START
     size, covered, offset = stream.seek(0, io.SEEK_END), 0, 0
     while offset < size:
-        if (header := _sound_header(stream, offset)) is None:
-            offset = _next_gzip_start(stream, offset + 1, size)
+        stream.seek(offset)
+        if (header := sound_header(stream, size)) is None:
+            offset = _next_start(stream, marker, offset + 1, size)
             continue
         end = stream.tell()
         if covered < offset:
@@ -181,41 +193,68 @@ def _spans(stream: io.BufferedReader) -> Iterator[dict]:
         yield _span(stream, covered, size)
 
 
-def _sound_header(stream: io.BufferedReader, offset: int) -> bytes | None:
-    """The header of the record at `offset` if it is sound, with the stream left at its end."""
-    stream.seek(offset)
+def _compressed_header(stream: io.BufferedReader, size: int) -> bytes | None:
+    """The header of the gzip member that comes next if it is sound, with the stream at its end."""
     inflater, start = zlib.decompressobj(_GZIP_FORMAT), b""
     try:
-        while not inflater.eof and (stored := stream.read(_READ_BYTES)):
-            start += inflater.decompress(stored)[: _HEADER_BYTES - len(start)]
+        for _ in range(stream.tell(), size, _READ_BYTES):
+            start += inflater.decompress(stream.read(_READ_BYTES))[: _HEADER_BYTES - len(start)]
+            if inflater.eof:
+                stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
+                return start.partition(_BLANK_LINE)[0] if start.startswith(_RECORD_START) else None
     except zlib.error:
+        pass
+    return None
+
+
+def _plain_header(stream: io.BufferedReader, size: int) -> bytes | None:
+    """The header of the plain record that comes next if it is sound, with the stream at its end."""
+    if (header := stream.read(len(_RECORD_START))) != _RECORD_START:
         return None
-    stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return start.partition(b"\r\n\r\n")[0] if inflater.eof and start.startswith(b"WARC/") else None
+    while not header.endswith(_BLANK_LINE):
+        if not (line := stream.readline(_HEADER_BYTES - len(header))):
+            return None
+        header += line
+    start, length = stream.tell(), _field(header, b"Content-Length") or ""
+    if not re.fullmatch(r"[0-9]{1,19}", length) or (end := start + int(length)) > size:
+        return None
+    algorithm, _, stated = (_field(header, b"WARC-Block-Digest") or "").lower().partition(":")
+    if (algorithm := algorithm.replace("-", "")) in _DIGEST_ALGORITHMS:
+        digest = _digest(stream, start, end, algorithm)
+        spellings = [encode(digest).decode().lower().rstrip("=") for encode in _DIGEST_ENCODINGS]
+        if stated.rstrip("=") not in spellings:
+            return None
+    stream.seek(end)
+    return header if stream.read(len(_BLANK_LINE)) == _BLANK_LINE else None
 
 
-def _next_gzip_start(stream: io.BufferedReader, offset: int, size: int) -> int:
+def _next_start(stream: io.BufferedReader, marker: bytes, offset: int, size: int) -> int:
     for start in range(offset, size, _READ_BYTES):
         stream.seek(start)
-        if (found := stream.read(_READ_BYTES + len(_GZIP_START) - 1).find(_GZIP_START)) >= 0:
+        if (found := stream.read(_READ_BYTES + len(marker) - 1).find(marker)) >= 0:
             return start + found
     return size
 
 
 def _span(stream: io.BufferedReader, start: int, end: int, header: bytes = b"") -> dict:
-    def field(name: bytes) -> str | None:
-        found = re.search(rb"(?im)^" + name + rb":[ \t]*([^\r\n]*)", header)
-        return found and found[1].decode(errors="replace")
-
-    digest = hashlib.sha256()
-    stream.seek(start)
-    for offset in range(start, end, _BUFFER_BYTES):
-        digest.update(stream.read(min(end - offset, _BUFFER_BYTES)))
     return {
         "offset": start,
         "length": end - start,
-        "hash": digest.digest(),
+        "hash": _digest(stream, start, end, "sha256"),
         "is_sound": bool(header),
-        "record_id": field(b"WARC-Record-ID"),
-        "url": field(b"WARC-Target-URI"),
+        "record_id": _field(header, b"WARC-Record-ID"),
+        "url": _field(header, b"WARC-Target-URI"),
     }
+
+
+def _field(header: bytes, name: bytes) -> str | None:
+    found = re.search(rb"(?im)^" + name + rb":([^\r\n]*)", header)
+    return found and found[1].strip().decode(errors="replace")
+
+
+def _digest(stream: io.BufferedReader, start: int, end: int, algorithm: str) -> bytes:
+    digest = hashlib.new(algorithm)
+    stream.seek(start)
+    for offset in range(start, end, _BUFFER_BYTES):
+        digest.update(stream.read(min(end - offset, _BUFFER_BYTES)))
+    return digest.digest()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import hashlib
 import shutil
+from base64 import b32encode
 from pathlib import Path
 
 import pytest
@@ -102,6 +104,45 @@ def test_each_kind_of_damage_is_named_and_blamed_by_majority(spark, archive, rec
     ]
 
 
+@pytest.mark.parametrize("names", ["a", "ab"])
+def test_damage_in_every_replica_is_found_and_has_no_repair(
+    spark, archive, records, tmp_path, names
+):
+    replicas, file = mirrors(archive, tmp_path, names), min(records)
+    offset, length = records[file][5]
+    for folder in replicas.values():
+        splice(folder, file, offset + 100, offset + 104, b"oops")
+    report = audit(build_trees(spark, replicas))
+    report = report.where((report.file == file) | (report.status != "intact"))
+    assert rows_of(report, "replica", "status", "offset", "length", "repair_from") == [
+        (name, "corrupt", offset, length, None) for name in names
+    ]
+
+
+def test_plain_records_are_judged_by_their_length_and_digest(spark, archive, records, tmp_path):
+    def plain(block: bytes, fields: bytes = b"") -> bytes:
+        header = b"WARC/1.0\r\n%bcontent-length: %d\r\n\r\n" % (fields, len(block))
+        return header + block + b"\r\n\r\n"
+
+    digest = b"WARC-Block-Digest: sha1:%b\r\n" % b32encode(hashlib.sha1(b"page").digest())
+    parts = [
+        (plain(b"page", digest), True),
+        (plain(b"rage", digest), False),
+        (plain(b""), True),
+        (plain(b"page").replace(b": 4", b": 3"), False),
+        (plain(plain(b"nested")), True),
+        (plain(b"page").replace(b": 4", b": " + b"9" * 19), False),
+        (plain(b"page", b"WARC-Block-Digest: unheard-of:1\r\n"), True),
+        (plain(b"page")[:20], False),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(stored for stored, _ in parts))
+    (tmp_path / "b.warc").write_bytes(gzip.decompress((archive / min(records)).read_bytes()))
+    scanned = scan_records(spark, {"a": str(tmp_path)})
+    found = [row[2:] for row in rows_of(scanned, "file", "offset", "length", "is_sound")]
+    assert found[: len(parts)] == [(len(stored), is_sound) for stored, is_sound in parts]
+    assert [is_sound for _, is_sound in found[len(parts) :]] == [True] * len(records[min(records)])
+
+
 def test_absent_replicas_lack_everything(spark, archive, tmp_path):
     empty, absent = str(tmp_path / "empty"), str(tmp_path / "absent")
     write_warc(spark.createDataFrame([], PAGES), empty, FETCHED_AT)
