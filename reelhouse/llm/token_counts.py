@@ -18,15 +18,19 @@ from pathlib import Path
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.texts import in_slices
 from reelhouse.operators.batches import ship_with_tasks
+from reelhouse.operators.joins import broadcast_if_small
+from reelhouse.operators.unions import stacked
+from reelhouse.scratch import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
 LEAF_CHARS = 192
+EDITS_PER_TURN = 1 << 16
 # The pre-tokens of GPT-2 and its relatives.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 EDITS = "array<struct<start: long, n_deleted: long, inserted: string>>"
@@ -123,6 +127,49 @@ def apply_edits(
     text that the one before it left, and is clipped to that text. An edit that is null or has no
     start is skipped; other nulls delete or insert nothing.
     """
+    return _followed(counted.select(*_unedited(), edits.alias("edits")), counter, leaf_chars)
+
+
+def apply_edit_log(
+    counted: DataFrame,
+    log: DataFrame,
+    counter: TokenCounter,
+    leaf_chars: int = LEAF_CHARS,
+    edits_per_turn: int = EDITS_PER_TURN,
+) -> DataFrame:
+    """`apply_edits` with a table of (doc_id, edit_no, start, n_deleted, inserted).
+
+    Edits apply in the order of these columns, and a row that is there twice applies once. They go
+    to every row with their id; edits without an id or a document are ignored. A document with more
+    than `edits_per_turn` edits takes further turns, which bounds a row and changes no result.
+    """
+    order = ["edit_no", "start", "n_deleted", "inserted"]
+    log = log.select("doc_id", *order).where(F.isnotnull("doc_id")).distinct()
+    n_earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)) - 1
+    turns = log.withColumn("turn", F.floor(n_earlier / edits_per_turn)).groupBy("doc_id", "turn")
+    edit = F.struct("edit_no", F.struct(*order[1:]).alias("edit"))
+    turns = turns.agg(F.sort_array(F.collect_list(edit))["edit"].alias("edits"))
+    turns, measured = materialize_measured(turns, "edit-turns", last=F.max("turn"))
+
+    def due(turn: int) -> DataFrame:
+        return broadcast_if_small(turns.where(F.col("turn") == turn))
+
+    finished, pending = [], counted.select(*_unedited()).join(due(0), "doc_id", "left")
+    for turn in range(1, (measured["last"] or 0) + 1):
+        rows = materialize(_followed(pending, counter, leaf_chars), "edited")
+        finished.append(rows.join(due(turn), "doc_id", "left_anti"))
+        pending = rows.join(due(turn), "doc_id")
+    return stacked(*finished, _followed(pending, counter, leaf_chars))
+
+
+def _unedited() -> list[Column | str]:
+    before, n_encoded = F.col("n_tokens"), F.lit(0).cast("long")
+    tallies = [before.alias("n_tokens_before"), n_encoded.alias("n_chars_encoded")]
+    return ["doc_id", "text", "tree", *tallies]
+
+
+def _followed(rows: DataFrame, counter: TokenCounter, leaf_chars: int) -> DataFrame:
+    """Apply the column `edits` to rows that earlier turns may have edited already."""
 
     def follow(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
         texts, encoded = texts.to_pylist(), [0] * len(texts)
@@ -138,33 +185,19 @@ def apply_edits(
         columns = [pa.array(texts, pa.string()), _stored(trees), pa.array(encoded, pa.int64())]
         return pa.StructArray.from_arrays(columns, ["text", "tree", "n_chars_encoded"])
 
-    tree = counted.schema["tree"].dataType.simpleString()
+    tree = rows.schema["tree"].dataType.simpleString()
     returns = f"struct<text: string, tree: {tree}, n_chars_encoded: long>"
-    edited = in_slices(follow, returns, "text", "tree", edits.cast(EDITS))
-    return counted.select("doc_id", "n_tokens", edited.alias("edited")).select(
+    edited = in_slices(follow, returns, "text", "tree", F.col("edits").cast(EDITS))
+    return rows.withColumn("edited", edited).select(
         "doc_id",
         "edited.text",
         "edited.tree",
         _total(F.col("edited.tree")).alias("n_tokens"),
-        F.col("n_tokens").alias("n_tokens_before"),
-        "edited.n_chars_encoded",
+        "n_tokens_before",
+        (F.col("n_chars_encoded") + F.col("edited.n_chars_encoded")).alias("n_chars_encoded"),
     )
 
 
-def apply_edit_log(
-    counted: DataFrame, log: DataFrame, counter: TokenCounter, leaf_chars: int = LEAF_CHARS
-) -> DataFrame:
-    """`apply_edits` with a table of (doc_id, edit_no, start, n_deleted, inserted).
-
-    Edits apply in the order of these columns, and a row that is there twice applies once. They go
-    to every row with their id; edits without an id or a document are ignored.
-    """
-    edit = F.struct("edit_no", F.struct("start", "n_deleted", "inserted").alias("edit"))
-    edits = log.groupBy("doc_id").agg(F.sort_array(F.collect_set(edit))["edit"].alias("edits"))
-    rows = counted.select("doc_id", "text", "tree", "n_tokens").join(edits, "doc_id", "left")
-    return apply_edits(rows, F.col("edits"), counter, leaf_chars)
-
-
 def _total(tree: Column) -> Column:
     return tree["tokens"][1].cast("long")
 

@@ -29,6 +29,7 @@ from tests.llm.corpus import frame, in_order, prose, read_rows
 
 PARTS = ["the", "re", "'", "s", "ll", " ", "  ", "\n", " ", "12", ".", "é", "千", "😀"]
 TEXT = st.lists(st.sampled_from(PARTS), max_size=40).map("".join)
+LOG = "doc_id long, edit_no int, start int, n_deleted int, inserted string"
 
 
 @cache
@@ -71,9 +72,8 @@ def test_stored_trees_follow_a_log_and_encode_little(spark, warm_counter):
     long_text = prose(1, 20_000)
     docs = frame(spark, [(1, long_text), (2, None), (3, "as it was"), (None, "no id")])
     entries = [(1, 2, 0, 0, "Title\n"), (1, 1, 50_000, 10, "it's"), (2, 1, 99, 5, "new")]
-    schema = "doc_id long, edit_no int, start int, n_deleted int, inserted string"
     idle = [entries[0], (7, 1, 0, 1, ""), (None, 1, 0, 2, "")]
-    log = spark.createDataFrame(entries + idle, schema)
+    log = spark.createDataFrame(entries + idle, LOG)
     stored = materialize(count_tokens(docs, warm_counter), "trees")
     edited = apply_edit_log(stored, log, warm_counter)
     texts = ["no id", f"Title\n{long_text[:50_000]}it's{long_text[50_010:]}", "new", "as it was"]
@@ -82,6 +82,17 @@ def test_stored_trees_follow_a_log_and_encode_little(spark, warm_counter):
     assert rows[1][3] < len(long_text) / 100 and rows[3][3] == 0
 
 
+def test_a_much_edited_document_takes_turns_to_the_same_result(spark, warm_counter):
+    docs = frame(spark, [(1, ""), (1, "twin"), (2, "calm"), (3, "idle"), (None, "no id")])
+    entries = [(1, n, 0, 0, f"{n} ") for n in range(9)] + [(2, None, 0, 1, "p")]
+    stored = materialize(count_tokens(docs, warm_counter), "trees")
+    log = spark.createDataFrame(entries * 2, LOG)
+    in_turns = rows_of(apply_edit_log(stored, log, warm_counter, edits_per_turn=4))
+    countdown = "8 7 6 5 4 3 2 1 0 "
+    assert [row[1] for row in in_turns] == ["no id", countdown, f"{countdown}twin", "palm", "idle"]
+    assert in_turns == rows_of(apply_edit_log(stored, log, warm_counter))
+
+
 def test_odd_edits_are_clipped_or_skipped(spark, warm_counter):
     edits = [None, {"inserted": "x"}, {"start": -4, "n_deleted": 2}, {"start": 99, "inserted": "!"}]
     counted = count_tokens(frame(spark, [(1, "a word"), (2, " " * 300_000)]), warm_counter)
