@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.batches import affordable_slices, ship_with_tasks
@@ -15,6 +15,9 @@ from reelhouse.operators.batches import affordable_slices, ship_with_tasks
 ship_with_tasks(__name__)
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str) -> Column:
@@ -32,7 +35,13 @@ def in_slices(
 
     The first column holds texts or lists. Each call gets whole rows with about `slice_size` bytes
     or elements of it, so that memory follows the longest row and not the size of a partition.
+
+    Spark holds several copies of the batch that the slices are cut from, outside its heap. So a
+    session that sets no limit on the bytes of an Arrow batch gets the limit `BATCH_BYTES`.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
