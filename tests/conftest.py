@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("reelhouse tests", "local[4]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("reelhouse tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
