@@ -67,7 +67,10 @@ def block_links(
         return packets.repartitionById(width, "bucket").groupBy("bucket")
 
     settings = {"window_words": window_words, "radix": radix, "n_buckets": radix**n_shuffles}
-    packets = texts.mapInArrow(partial(_send, slice_bytes=bucket_bytes, **settings), _PACKETS)
+    # Which bucket hears of a window depends on the slices. A retried task must cut the same ones,
+    # since some buckets may have read its lost attempt already.
+    ordered = texts.sortWithinPartitions("doc_id", "variant", "text")
+    packets = ordered.mapInArrow(partial(_send, slice_bytes=bucket_bytes, **settings), _PACKETS)
     for digit in range(1, n_shuffles):
         packets = by_bucket(packets).applyInArrow(_forwarding(radix**digit, radix), _PACKETS)
     return by_bucket(packets).applyInArrow(_link, ", ".join(f"{name} long" for name in _LINK))

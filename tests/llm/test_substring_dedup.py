@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelhouse.llm.block_index import block_links
 from reelhouse.llm.queries import repeated_passages
 from reelhouse.llm.substring_dedup import Reference, duplicate_spans, remove_repeats
 from reelhouse.settings import BROADCAST_BYTES
@@ -58,3 +59,14 @@ def test_a_hot_passage_and_many_overlapping_repeats_at_any_index_size(spark, set
         expected.append((doc_id, len(removed), kept))
     docs = frame(spark, enumerate(texts)).repartition(3, "text")
     assert rows_of(remove_repeats(docs, **sizes), "doc_id", "n_removed", "kept_text") == expected
+
+
+def test_a_task_links_alike_in_whatever_order_its_rows_arrive(spark):
+    """After an executor is lost, some buckets hear from a task's old attempt and some the new."""
+    rows = [(n // 2, 0, f"{prose(n, 20)} {prose(99, 30)}".encode()) for n in range(40)]
+
+    def links(arriving: list[tuple]) -> list[tuple]:
+        texts = spark.createDataFrame(arriving, "doc_id long, variant long, text binary")
+        return rows_of(block_links(texts.coalesce(1), window_words=13, bucket_bytes=2000))
+
+    assert links(rows) == links(rows[::-1]) != []
