@@ -28,6 +28,7 @@ from reelhouse.llm.texts import utf8
 from reelhouse.operators.batches import ship_with_tasks
 from reelhouse.operators.joins import by_work
 from reelhouse.operators.unions import no_rows, stacked
+from reelhouse.scratch import materialize
 from reelhouse.sources.files import FileSystem
 
 ship_with_tasks(__name__)
@@ -68,8 +69,9 @@ def write_warc(
     """Write one resource record per row of (page_id, url, html) into a new folder.
 
     A null page is empty and a null url is `about:blank`; repeated rows give repeated records. Each
-    partition writes files of about `file_bytes`. A file gets its name only when it is whole, and a
-    retried task writes the same names again. The folder is marked complete last.
+    partition writes hidden drafts of about `file_bytes`. A retried task may get its rows in another
+    order, so only the drafts of the attempt that succeeded are given names. The folder is marked
+    complete last.
     """
     files = FileSystem(pages.sparkSession, folder)
     if files.names_in(folder):
@@ -86,11 +88,13 @@ def write_warc(
         )
         for number, first in enumerate(records):
             name = f"{TaskContext.get().partitionId():05d}-{number:05d}{_SUFFIX}"
-            write_file(f"{location}/{name}", _about(file_bytes, chain([first], records)))
-        return iter(())
+            draft = _write_draft(location, _about(file_bytes, chain([first], records)))
+            yield pa.record_batch({"draft": [draft], "path": [f"{location}/{name}"]})
 
     columns = [F.col("page_id").cast("string"), *[utf8(c).alias(c) for c in ("url", "html")]]
-    pages.select(*columns).mapInArrow(write, "file string").write.save(format="noop", mode="append")
+    drafts = pages.select(*columns).mapInArrow(write, "draft string, path string")
+    named = materialize(drafts, "warc-drafts").mapInArrow(_name_drafts, "path string")
+    named.write.save(format="noop", mode="append")
     files.mark_complete(folder)
 
 
@@ -130,13 +134,28 @@ def open_file(path: str) -> io.BufferedReader:
 def write_file(path: str, parts: Iterator[bytes]) -> None:
     """Write a file inside a task, under a hidden name until it is whole."""
     files, name = _located(path)
-    folder = name.rpartition("/")[0]
-    unfinished = f"{folder}/.{uuid4().hex}"
-    files.create_dir(folder)
-    with files.open_output_stream(unfinished, None, _BUFFER_BYTES) as stream:
+    draft = _write_draft(path.rpartition("/")[0], parts)
+    files.move(_located(draft)[1], name)
+
+
+def _write_draft(folder: str, parts: Iterator[bytes]) -> str:
+    """Write a hidden file that no other attempt knows of, and return its path."""
+    draft = f"{folder}/.{uuid4().hex}"
+    files, name = _located(draft)
+    files.create_dir(name.rpartition("/")[0])
+    with files.open_output_stream(name, None, _BUFFER_BYTES) as stream:
         for part in parts:
             stream.write(part)
-    files.move(unfinished, name)
+    return draft
+
+
+def _name_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each draft its path, unless an earlier attempt has done so."""
+    for written in chain.from_iterable(batch.to_pylist() for batch in batches):
+        files, name = _located(written["path"])
+        if not files.get_file_info(name).is_file:
+            files.move(_located(written["draft"])[1], name)
+    return iter(())
 
 
 def _located(path: str) -> tuple[fs.FileSystem, str]:

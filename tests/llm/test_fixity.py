@@ -9,8 +9,11 @@ import shutil
 from base64 import b32encode
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
+from reelhouse.llm import warc
 from reelhouse.llm.fixity import audit, build_trees, descend
 from reelhouse.llm.warc import scan_records, write_warc
 from tests.comparing import rows_of
@@ -149,3 +152,27 @@ def test_absent_replicas_lack_everything(spark, archive, tmp_path):
     assert audit(build_trees(spark, {"a": empty, "b": absent})).count() == 0
     flaws = audit(build_trees(spark, {"a": absent, "b": str(archive)})).where("replica = 'a'")
     assert rows_of(flaws, "status", "repair_from") == [("missing", "b")] * len(ALL_PAGES)
+
+
+def test_a_lost_attempt_leaves_no_record_in_the_archive(spark, tmp_path, monkeypatch):
+    pages = [
+        {"page_id": n, "url": f"page-{n:02}", "html": prose(n, 2000 if n % 5 == 4 else 1)}
+        for n in range(25)
+    ]
+    # With the short pages first, the attempt that dies at the last page fills more files.
+    orders, record = [sorted(pages, key=lambda page: page["page_id"] % 5), pages], warc._record
+
+    def arriving(_):
+        yield pa.RecordBatch.from_pylist(orders[TaskContext.get().attemptNumber()])
+
+    def dying(page_id, **page):
+        if page_id == "24" and not TaskContext.get().attemptNumber():
+            raise OSError("the executor is gone")
+        return record(page_id, **page)
+
+    monkeypatch.setattr(warc, "_record", dying)
+    one_task = spark.range(1, numPartitions=1)
+    shuffled = one_task.mapInArrow(arriving, "page_id long, url string, html string")
+    write_warc(shuffled, str(tmp_path), FETCHED_AT, file_bytes=2000)
+    records = scan_records(spark, {"only": str(tmp_path)})
+    assert rows_of(records, "url") == [(page["url"],) for page in pages]
