@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.texts import in_slices
 from reelhouse.operators.batches import ship_with_tasks
-from reelhouse.operators.joins import broadcast_if_small
+from reelhouse.operators.joins import broadcast_if_small, n_tasks
 from reelhouse.operators.unions import stacked
 from reelhouse.scratch import materialize, materialize_measured
 
@@ -145,8 +145,8 @@ def apply_edit_log(
     """
     order = ["edit_no", "start", "n_deleted", "inserted"]
     log = log.select("doc_id", *order).where(F.isnotnull("doc_id")).distinct()
-    n_earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)) - 1
-    turns = log.withColumn("turn", F.floor(n_earlier / edits_per_turn)).groupBy("doc_id", "turn")
+    own_turn = F.floor(F.col("n_earlier") / edits_per_turn).alias("turn")
+    turns = _numbered(log, order).groupBy("doc_id", own_turn)
     edit = F.struct("edit_no", F.struct(*order[1:]).alias("edit"))
     turns = turns.agg(F.sort_array(F.collect_list(edit))["edit"].alias("edits"))
     turns, measured = materialize_measured(turns, "edit-turns", last=F.max("turn"))
@@ -162,6 +162,22 @@ def apply_edit_log(
     return stacked(*finished, _followed(pending, counter, leaf_chars))
 
 
+def _numbered(log: DataFrame, order: list[str]) -> DataFrame:
+    """Add `n_earlier`: how many edits of its document come before each one.
+
+    The log is cut into sorted ranges, so no task gets all edits of a much edited document. A range
+    continues one document at most, which bounds the counts that are carried into the ranges.
+    """
+    ranged = log.repartitionByRange(n_tasks(log.sparkSession), "doc_id", *order)
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()), "edit-ranges")
+    part = ["doc_id", "range"]
+    before = F.sum("count").over(Window.partitionBy("doc_id").orderBy("range")) - F.col("count")
+    carried = ranged.groupBy(*part).count().select(*part, before.alias("n_carried"))
+    placed = ranged.join(F.broadcast(carried.where("n_carried > 0")), part, "left")
+    in_range = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1
+    return placed.withColumn("n_earlier", F.zeroifnull("n_carried") + in_range)
+
+
 def _unedited() -> list[Column | str]:
     before, n_encoded = F.col("n_tokens"), F.lit(0).cast("long")
     tallies = [before.alias("n_tokens_before"), n_encoded.alias("n_chars_encoded")]

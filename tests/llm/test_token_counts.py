@@ -93,6 +93,12 @@ def test_a_much_edited_document_takes_turns_to_the_same_result(spark, warm_count
     assert in_turns == rows_of(apply_edit_log(stored, log, warm_counter))
 
 
+def test_an_empty_log_changes_nothing(spark, warm_counter):
+    counted = count_tokens(frame(spark, [(1, "as it was")]), warm_counter)
+    edited = apply_edit_log(counted, spark.createDataFrame([], LOG), warm_counter)
+    assert rows_of(edited, "text", "n_tokens", "n_chars_encoded") == [("as it was", 3, 0)]
+
+
 def test_odd_edits_are_clipped_or_skipped(spark, warm_counter):
     edits = [None, {"inserted": "x"}, {"start": -4, "n_deleted": 2}, {"start": 99, "inserted": "!"}]
     counted = count_tokens(frame(spark, [(1, "a word"), (2, " " * 300_000)]), warm_counter)
