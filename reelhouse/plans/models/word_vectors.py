@@ -3,7 +3,8 @@
 Every word starts at a random vector and is then replaced, a few times over, by the mean of the
 words that it shares texts with. Whitening between the passes keeps the coordinates apart, so they
 approach the leading eigenvectors of the words' co-occurrence. The vectors are a table and a pass is
-two joins and two sums, so every word takes part, however many there are.
+two joins and two sums, so every word takes part, however many there are. Frequent words are added
+up where their texts lie, and a pass frees its shuffle files before the next begins.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup_in_place
 from reelhouse.operators.matrices import mean_and_covariance, row_by_row, vector_sum
 from reelhouse.operators.similarity.dense import usable_unit_vectors
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, reopened
+from reelhouse.session import RELEASED_SHUFFLES, private_session
 from reelhouse.sources.lake import Lake
 
 MODEL = "models/word_vectors"
@@ -29,13 +31,15 @@ _TRACE = 1e-3
 
 def learn_word_vectors(documents: DataFrame, lake: Lake, n_passes: int = N_PASSES) -> DataFrame:
     """Save (term, df, vector) for all terms, and return (id, vector) for the documents with any."""
-    uses = materialize(term_uses(documents), "term-uses")
-    terms = uses.groupBy("term").agg(F.count("*").alias("df"), F.sum("share").alias("own_share"))
+    stored = materialize(_term_sets(documents), "term-sets")
+    texts = reopened(stored, private_session(documents.sparkSession, RELEASED_SHUFFLES))
+    terms = _each_term(texts).groupBy("term")
+    terms = terms.agg(F.count("*").alias("df"), F.sum("share").alias("own_share"))
     words = materialize(terms.withColumn("vector", _random_start()), "word-vectors")
     for _ in range(n_passes - 1):
-        words = materialize(_moved_to_company(words, uses), "word-vectors")
-    model = lake.store(MODEL, _moved_to_company(words, uses).drop("own_share"))
-    return _directions(uses, model)
+        words = materialize(_moved_to_company(words, texts), "word-vectors")
+    model = lake.store(MODEL, _moved_to_company(words, texts).drop("own_share"))
+    return _directions(_each_term(stored), model)
 
 
 def embed(documents: DataFrame, lake: Lake) -> DataFrame:
@@ -45,17 +49,24 @@ def embed(documents: DataFrame, lake: Lake) -> DataFrame:
 
 def term_uses(documents: DataFrame) -> DataFrame:
     """(id, term, share) for each distinct term of a document; a document's shares add up to 1."""
-    distinct = documents.select("id", F.array_distinct("terms").alias("terms"))
-    sized = distinct.withColumn("share", F.try_divide(F.lit(1), F.size("terms")))
-    return sized.select("id", F.explode("terms").alias("term"), "share")
+    return _each_term(_term_sets(documents)).select("id", "term", "share")
 
 
 def summed_by_document(uses: DataFrame, model: DataFrame, width: int) -> DataFrame:
     """(id, vector): the sum of a document's rows in a stored table (term, df, vector)."""
-    known = lookup(uses, model.select("term", "df", "vector"), ["term"], frequency="df")
+    known = lookup_in_place(uses, model.select("term", "df", "vector"), ["term"], "df")
     return known.groupBy("id").agg(vector_sum("vector", width).alias("vector"))
 
 
+def _term_sets(documents: DataFrame) -> DataFrame:
+    distinct = documents.select("id", F.array_distinct("terms").alias("terms"))
+    return distinct.withColumn("share", F.try_divide(F.lit(1), F.size("terms")))
+
+
+def _each_term(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("term", F.explode("terms")).drop("terms")
+
+
 def _directions(uses: DataFrame, model: DataFrame) -> DataFrame:
     sums = materialize(summed_by_document(uses, model, DIMENSIONS), "meanings")
     return usable_unit_vectors(sums, DIMENSIONS)
@@ -66,7 +77,7 @@ def _random_start() -> Column:
     return F.transform(axes, lambda axis: (F.xxhash64("term", axis) / 2.0**63).cast("float"))
 
 
-def _moved_to_company(words: DataFrame, uses: DataFrame) -> DataFrame:
+def _moved_to_company(words: DataFrame, texts: DataFrame) -> DataFrame:
     company = F.col("df") - F.col("own_share")
     mean, covariance = mean_and_covariance(words, "vector", company + _TRACE, DIMENSIONS)
     variances, axes = np.linalg.eigh(covariance)
@@ -74,7 +85,8 @@ def _moved_to_company(words: DataFrame, uses: DataFrame) -> DataFrame:
     whitened = row_by_row(lambda matrix: (matrix - mean) @ whitening, "vector", "float")
     words = words.withColumn("vector", whitened)
 
-    contexts = uses.join(summed_by_document(uses, words, DIMENSIONS), "id").groupBy("term")
+    sums = summed_by_document(_each_term(texts), words, DIMENSIONS)
+    contexts = _each_term(texts.join(sums, "id")).groupBy("term")
     contexts = contexts.agg(vector_sum("vector", DIMENSIONS, weight="share").alias("context"))
     others = F.zip_with("context", "vector", lambda every, own: every - F.col("own_share") * own)
     moved = F.zip_with(others, _random_start(), lambda x, start: x + _TRACE * start)

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from reelhouse.queries import QUERIES
 from reelhouse.session import build_session
@@ -76,3 +76,27 @@ def set_limits(spark: SparkSession) -> Iterator[Callable[[dict[Limit, int]], Non
     yield change
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def shuffled(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Gathers the bytes of every shuffle behind the tables that a test writes."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def gather(plan) -> None:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            gather(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            gather(plan.plan())
+        elif plan.nodeName() == "Exchange":
+            sizes.append(plan.metrics().apply("dataSize").value())
+        for number in range(plan.children().size()):
+            gather(plan.children().apply(number))
+
+    def measure_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.collect()
+        gather(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return sizes

@@ -10,7 +10,10 @@ import pytest
 from reelhouse.plans.models import topics
 from reelhouse.plans.models.genre_classifier import propose_genres
 from reelhouse.plans.models.topics import learn_topics
-from reelhouse.plans.models.word_vectors import learn_word_vectors
+from reelhouse.plans.models.word_vectors import learn_word_vectors, summed_by_document
+from reelhouse.scratch import materialize
+from reelhouse.session import overridden
+from reelhouse.settings import BROADCAST_BYTES
 from tests.comparing import rows_of
 from tests.made_up import documents, frame
 
@@ -25,6 +28,14 @@ def texts() -> dict[int, str]:
     }
 
 
+@pytest.fixture
+def large_model(spark, set_limits):
+    """Neither the library nor Spark broadcasts a whole model."""
+    set_limits({BROADCAST_BYTES: 0})
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def test_topics_recover_planted_themes(spark, lake, texts):
     described = learn_topics(documents(spark, texts | {-1: ""}), lake, n_topics=3)
     blank, *movies = rows_of(described, "id", "topic", "top_terms", "mix")
@@ -68,3 +79,11 @@ def test_held_out_genres_do_not_reach_the_classifier(spark, lake):
         (7, "unlabelled", "Western"),
     ]
     assert rates == {"hit_rate": 0.0, "baseline_hit_rate": 0.0}
+
+
+def test_frequent_words_are_summed_before_the_shuffle(spark, large_model, shuffled):
+    uses = spark.range(21_000).selectExpr("id DIV 21 AS id", "id % 21 AS term")
+    model = spark.range(22).selectExpr("id AS term", "30 - id AS df", "array_repeat(1F, 32) vector")
+    sums = materialize(summed_by_document(uses, materialize(model, "model"), 32), "sums")
+    assert rows_of(sums) == [(number, [21.0] * 32) for number in range(1000)]
+    assert 0 < sum(shuffled) < 2 * 1000 * 32 * 8

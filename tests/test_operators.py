@@ -17,7 +17,7 @@ from reelhouse.operators.frequent import frequent_terms
 from reelhouse.operators.tfidf import TermModel
 from reelhouse.operators.unions import stacked
 from reelhouse.scratch import materialize
-from reelhouse.settings import BROADCAST_BYTES, HOT_KEYS, INLINE_ENTRIES
+from reelhouse.settings import BROADCAST_BYTES, FREQUENT_KEYS, HOT_KEYS, INLINE_ENTRIES
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.made_up import documents, frame
@@ -44,6 +44,15 @@ def test_lookup_equals_a_plain_join(spark, set_limits, skewed, limits, how):
     assert rows_of(joins.lookup(skewed, table, ["key"], how)) == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_in_place_equals_a_plain_join(spark, set_limits, skewed, how):
+    set_limits({BROADCAST_BYTES: 0, FREQUENT_KEYS: 4})
+    table = spark.range(10).selectExpr("id AS key", "nullif(5 - id DIV 2, 2) AS uses")
+    table = materialize(table, "table")
+    expected = rows_of(skewed.join(table, "key", how))
+    assert rows_of(joins.lookup_in_place(skewed, table, ["key"], "uses", how)) == expected
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_joining_a_batch_to_a_large_table(spark, set_limits, how):
     set_limits(NOTHING_IS_SMALL)
