@@ -4,6 +4,8 @@ Each vector is a target in the cell of its nearest centre and a probe in its few
 many as the exact neighbours of a sample show to be needed. The number of cells, and so the size of
 the broadcast centres, grows with the square root of the number of vectors, and the share of all
 pairs that is compared falls. The method is the same at every size.
+
+Neighbouring cells are bundled, and a probe is shuffled once for each bundle that it visits.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ from reelhouse.operators.batches import (
     to_matrix,
 )
 from reelhouse.operators.centres import nearest_centres, refined_centres, sampled_matrix
-from reelhouse.operators.joins import by_work, explode_roles, n_tasks, split_into_tiles
+from reelhouse.operators.joins import by_work, explode_roles, split_into_tiles
 from reelhouse.operators.similarity.copies import sparing_copies
 from reelhouse.operators.similarity.dense import sampled_neighbours
 from reelhouse.operators.similarity.kernels import best_of_matrix
-from reelhouse.operators.similarity.rule import NEIGHBOURS, Rule, best_overall
+from reelhouse.operators.similarity.rule import NEIGHBOURS, SLACK, Rule, best_overall
 from reelhouse.scratch import materialize
 from reelhouse.session import concurrently
 from reelhouse.settings import TILE_ENTRIES
@@ -41,6 +43,13 @@ log = logging.getLogger(__name__)
 
 _CELLS_PER_ROOT = 2
 _REFINEMENTS = 2
+# A bundle's targets fill this many tiles on average; with twice as many it is split.
+_TILES_PER_BUNDLE = 4
+# A task holds its targets while their visitors pass in this many turns.
+_TURNS = 8
+
+# For each cell, the ids of its targets in rising order and their vectors.
+Cells = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def roughly_nearest_dense(vectors: DataFrame, k: int = 3, recall: float = 0.9) -> DataFrame:
@@ -49,8 +58,10 @@ def roughly_nearest_dense(vectors: DataFrame, k: int = 3, recall: float = 0.9) -
     return sparing_copies(materialize(vectors, "vectors"), Rule(k), search)
 
 
-def routed(stored: DataFrame, n_cells: int, rule: Rule, recall: float) -> DataFrame:
-    """The vectors with the cells that each `visits`, its own first."""
+def routed(
+    stored: DataFrame, n_cells: int, rule: Rule, recall: float
+) -> tuple[DataFrame, np.ndarray]:
+    """The vectors with the cells that each `visits`, its own first, and the cells' centres."""
     centres, truth = concurrently(
         stored.sparkSession,
         lambda: refined_centres(stored, sampled_matrix(stored, n_cells), _REFINEMENTS),
@@ -63,47 +74,83 @@ def routed(stored: DataFrame, n_cells: int, rule: Rule, recall: float) -> DataFr
     depths = np.asarray(stored.join(F.broadcast(homes), "id").select(depth).toArrow()[0])
     n_visits = int(np.quantile(depths, recall, method="higher")) if len(depths) else 1
     log.info("visiting %d of %d cells per vector", n_visits, len(centres))
-    return materialize(stored.withColumn("visits", nearest_centres(centres, n_visits)), "routes")
+    routes = stored.withColumn("visits", nearest_centres(centres, n_visits))
+    return materialize(routes, "routes"), centres
+
+
+def bundled(centres: np.ndarray, n_bundles: int) -> np.ndarray:
+    """Each centre's bundle, from cutting them again and again across their widest direction."""
+    bundle = np.zeros(len(centres), np.int32)
+    if n_bundles > 1 and len(centres) > 1:
+        offsets, n_lower = centres - centres.mean(axis=0), n_bundles // 2
+        order = np.argsort(offsets @ np.linalg.eigh(offsets.T @ offsets)[1][:, -1])
+        lower, upper = np.split(order, [len(order) * n_lower // n_bundles])
+        bundle[lower] = bundled(centres[lower], n_lower)
+        bundle[upper] = bundled(centres[upper], n_bundles - n_lower) + n_lower
+    return bundle
 
 
 def _search(vectors: DataFrame, rule: Rule, recall: float) -> DataFrame:
-    """Cells are bundled to the size of a tile, and a probe is sent once to a bundle."""
     spark = vectors.sparkSession
     n_vectors, n_entries = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
     if not n_vectors:
         return spark.createDataFrame([], NEIGHBOURS)
-    capacity = TILE_ENTRIES.of(spark)
-    n_bundles = max(n_entries // capacity, n_tasks(spark))
+    usual_size = _TILES_PER_BUNDLE * TILE_ENTRIES.of(spark)
+    n_bundles = max(n_entries // usual_size, spark.sparkContext.defaultParallelism)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in single_groups(batches, "tile"):
-            yield from _best_in_cells(tile, rule)
-
-    both = routed(vectors, _CELLS_PER_ROOT * isqrt(n_vectors), rule, recall).withColumns(
+        tile, cells = None, {}
+        for turn in single_groups(batches, "turn"):
+            if turn["is_target"][0].as_py():
+                tile, cells = turn["tile"][0], _by_home(turn)
+            if turn["tile"][0] == tile:
+                yield from _best_in_cells(turn.filter(turn["is_probe"]), cells, rule)
+
+    routes, centres = routed(vectors, _CELLS_PER_ROOT * isqrt(n_vectors), rule, recall)
+    both = routes.withColumns(
         {"home": F.col("visits")[0], "is_probe": F.lit(True), "is_target": F.lit(True)}
     )
-    bundles = F.transform("visits", lambda cell: cell % n_bundles)
-    members = explode_roles(both, "bundle", as_probe=bundles, as_target=F.slice(bundles, 1, 1))
-    tiled = split_into_tiles(members, ["bundle"], F.size("vector"), capacity).select(
-        F.struct("bundle", "part").alias("tile"),
+    bundle_of = F.lit(bundled(centres, n_bundles))
+    both = both.withColumn("bundles", F.transform("visits", lambda cell: bundle_of[cell]))
+    members = explode_roles(both, "bundle", F.array_distinct("bundles"), F.slice("bundles", 1, 1))
+    size = F.size("vector") / F.when(F.col("is_target"), 1).otherwise(_TURNS / 2)
+    tile = F.col("part") * n_bundles + F.col("bundle")
+    turn = F.when(F.col("is_target"), -1).otherwise(F.pmod(F.hash("id"), _TURNS))
+    visits = F.filter("visits", lambda cell: bundle_of[cell] == F.col("bundle"))
+    tiled = split_into_tiles(members, ["bundle"], size, 2 * usual_size).select(
+        tile.alias("tile"),
+        F.struct(tile, turn).alias("turn"),
         *["id", "vector", "home", "is_probe", "is_target"],
-        F.filter("visits", lambda cell: cell % n_bundles == F.col("bundle")).alias("visits"),
+        visits.cast("array<int>").alias("visits"),
     )
-    grouped = by_work(tiled, "tile").sortWithinPartitions("tile", "id")
+    grouped = by_work(tiled, "tile")
+    grouped = grouped.sortWithinPartitions("tile", "turn", "id")
     return best_overall(grouped.mapInArrow(gathered(match), NEIGHBOURS), rule)
 
 
-def _best_in_cells(tile: pa.Table, rule: Rule) -> Iterator[pa.RecordBatch]:
-    """What a probe has found in one cell is its floor in the next."""
-    ids, matrix, floor = np.asarray(tile["id"]), to_matrix(tile["vector"]), np.zeros(len(tile))
-    visits = tile["visits"].combine_chunks()
+def _by_home(targets: pa.Table) -> Cells:
+    ids, homes = np.asarray(targets["id"]), np.asarray(targets["home"])
+    matrix = to_matrix(targets["vector"])
+    return {cell: (ids[homes == cell], matrix[homes == cell]) for cell in np.unique(homes)}
+
+
+def _best_in_cells(probes: pa.Table, cells: Cells, rule: Rule) -> Iterator[pa.RecordBatch]:
+    """The lowest of a probe's `k` best scores so far is its floor in the next cell."""
+    ids, matrix = np.asarray(probes["id"]), to_matrix(probes["vector"])
+    visits = probes["visits"].combine_chunks()
     visitor, visited = np.asarray(pc.list_parent_indices(visits)), np.asarray(visits.flatten())
-    visited = np.where(np.asarray(tile["is_probe"])[visitor], visited, -1)
-    homes = np.where(np.asarray(tile["is_target"]), np.asarray(tile["home"]), -1)
-    for cell in np.unique(homes[homes >= 0]):
-        probes, targets = visitor[visited == cell], np.flatnonzero(homes == cell)
-        for rows, cosines in products(matrix[probes], matrix[targets]):
-            own = probes[rows]
-            yield (best := best_of_matrix(ids[own], ids[targets], cosines, rule, floor[own]))
-            last = best.filter(np.asarray(best["place"]) == rule.k)
-            np.maximum.at(floor, ids.searchsorted(last["id"]), np.asarray(last["similarity"]))
+    leading, found = np.zeros((len(ids), rule.k)), []
+    for cell, (target_ids, targets) in cells.items():
+        visitors = visitor[visited == cell]
+        for rows, cosines in products(matrix[visitors], targets):
+            hopeful = cosines.max(axis=1) > leading[visitors[rows], 0] - SLACK
+            own = visitors[rows][hopeful]
+            best = best_of_matrix(ids[own], target_ids, cosines[hopeful], rule, leading[own, 0])
+            scores = np.zeros((len(own), rule.k))
+            row, place = ids[own].searchsorted(best["id"]), np.asarray(best["place"])
+            scores[row, place - 1] = best["similarity"]
+            leading[own] = np.sort(np.hstack([leading[own], scores]))[:, rule.k :]
+            found.append(best)
+    for best in found:
+        floor = leading[ids.searchsorted(best["id"]), 0]
+        yield best.filter(np.asarray(best["similarity"]) >= floor)

@@ -10,6 +10,7 @@ from reelhouse.operators.similarity.approximate import roughly_nearest_within
 from reelhouse.operators.similarity.pairs import SimilarPairs
 from reelhouse.operators.similarity.rule import Rule
 from reelhouse.operators.similarity.search import Targets
+from reelhouse.scratch import materialize
 from reelhouse.settings import (
     BROADCAST_BYTES,
     HOT_KEYS,
@@ -175,3 +176,16 @@ def test_only_complete_finite_non_zero_vectors_are_usable(spark):
     vectors = [[3.0, 4.0], None, [1.0], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, float("inf")]]
     rows = frame(spark, "id long, vector array<float>", list(enumerate(vectors)))
     assert rows_of(dense.usable_unit_vectors(rows, 2)) == [(0, [0.6, 0.8])]
+
+
+def test_a_probe_is_shuffled_once_for_neighbouring_cells(spark, monkeypatch, shuffled):
+    def circle(n: int) -> np.ndarray:
+        angles = (np.arange(n) + 0.25) * 2 * np.pi / n
+        return np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 62)))
+
+    matrix = circle(N_VECTORS)
+    monkeypatch.setattr(cells, "refined_centres", lambda *_: circle(48))
+    found = cells.roughly_nearest_dense(dense_vectors(spark, matrix), recall=1.0)
+    found = materialize(found, "found")
+    assert rows_of(found) == brute_force(matrix, Rule())
+    assert max(shuffled) < 1.8 * matrix.nbytes
