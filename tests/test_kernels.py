@@ -60,3 +60,29 @@ def test_matching_the_tails_of_every_term_finds_all_neighbours(rule):
         groups = whole_groups(pa.Table.from_pylist(tails).to_batches(20), "tile")
         found = triples(batch for tiles in groups for batch in kernels.match_tiles(tiles, rule))
         assert best_by_sorting(found, rule) == best_by_sorting(cells(matrix @ matrix.T), rule)
+
+
+def test_pairs_that_share_too_little_are_not_multiplied(monkeypatch):
+    dice, multiplied, products = np.random.default_rng(0), [], kernels._TileIndex.products
+
+    def counted(index, probes, targets):
+        multiplied.append(len(probes))
+        return products(index, probes, targets)
+
+    monkeypatch.setattr(kernels._TileIndex, "products", counted)
+    terms = [[0, 1, *np.sort(dice.choice(200, 7, replace=False)) + 2] for _ in range(100)]
+    alike = {"tile": {"term": 0}, "floor": 0.5, "is_probe": True, "is_target": True}
+    rows = [{"id": n, "terms": terms[n // 2], "weights": [1 / 3] * 9, **alike} for n in range(200)]
+    found = triples(kernels.match_tiles(pa.Table.from_pylist(rows), Rule(k=None)))
+    used = np.array([np.isin(np.arange(202), row["terms"]) for row in rows]) / 3
+    assert found == [(a, b, dot) for a, b, dot in cells(used @ used.T) if a != b and dot >= 0.5]
+    assert sum(multiplied) < 2 * len(found)
+
+
+def test_long_vectors_lose_no_neighbour_to_a_crowded_sketch():
+    matrix = np.random.default_rng(0).random((30, 700))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    alike = {"tile": {"term": 0}, "floor": 0.0, "is_probe": True, "is_target": True}
+    rows = [{"id": n, "terms": np.arange(700), "weights": matrix[n], **alike} for n in range(30)]
+    found = triples(kernels.match_tiles(pa.Table.from_pylist(rows), Rule()))
+    assert found == best_by_sorting(cells(matrix @ matrix.T), Rule())
