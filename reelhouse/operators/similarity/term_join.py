@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.values import squared_length
 from reelhouse.operators.batches import whole_groups
-from reelhouse.operators.joins import explode_roles, lookup, split_into_tiles
+from reelhouse.operators.joins import explode_roles, lookup, lookup_in_place, split_into_tiles
 from reelhouse.operators.similarity.kernels import CANDIDATES, match_tiles
 from reelhouse.operators.similarity.long_vectors import is_long, match_long_vectors
 from reelhouse.operators.similarity.rule import (
@@ -48,8 +48,7 @@ def nearest_by_term(vectors: DataFrame, rule: Rule) -> DataFrame:
     """The exact neighbours of all probes among the stored `vectors`."""
     capacity = TILE_ENTRIES.of(vectors.sparkSession)
     statistics, measured = _term_statistics(vectors, rule.k)
-    seeded = vectors if rule.higher_ids_only else _with_first_floors(vectors, statistics)
-    seeded = materialize(seeded, "floors")
+    seeded = materialize(_seeded(vectors, statistics, rule), "floors")
     with_long = [match_long_vectors(seeded, rule)] if measured["has_long"] else []
     seeded = seeded.where(~is_long(seeded))
     if (measured["heaviest"] or 0) <= capacity:
@@ -61,6 +60,7 @@ def nearest_by_term(vectors: DataFrame, rule: Rule) -> DataFrame:
     )
     n_shards = -(-(measured["longest"] or 1) // capacity)
     found = best_overall(stacked(_match_shards(seeded, bands, range(1), rule), *with_long), rule)
+    seeded = _cut_to(seeded.where("n_hot > 0"), "n_hot")
     shards = range(1, _SHARD_GROWTH)
     while shards.start < n_shards:
         found = materialize(found, "neighbours")
@@ -104,10 +104,11 @@ def match_groups(members: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
 
 
 def _term_statistics(vectors: DataFrame, k: int) -> tuple[DataFrame, dict]:
-    """A stored table (term, bar, load), the `heaviest` load, and whether it `has_long` vectors.
+    """A table (term, bar, load, links), the `heaviest` load, and whether it `has_long` vectors.
 
     `bar` is a weight of the term that k + 1 targets attain. Taking it from the maxima of a few
-    hash classes makes it a plain aggregate. `load` counts the entries of the term's tails.
+    hash classes makes it a plain aggregate. `load` counts the entries of the term's tails, and
+    `links` tells whether a probe and another target have the term.
     """
     n_classes = 4 * (k + 1)
     own_class = F.when(F.col("is_target"), F.pmod(F.xxhash64("id"), n_classes))
@@ -115,21 +116,39 @@ def _term_statistics(vectors: DataFrame, k: int) -> tuple[DataFrame, dict]:
     maxima = [F.max(F.when(F.col("class") == n, F.col("weight"))) for n in range(n_classes)]
     bar = F.coalesce(F.sort_array(F.array(*maxima), asc=False)[k], F.lit(0.0))
     load = F.sum(F.when(F.col("is_long"), 1).otherwise(F.col("size")))
-    per_term = [bar.alias("bar"), load.alias("load"), F.max("is_long").alias("has_long")]
+    links = F.max("is_probe") & F.max("is_target") & (F.count("*") > 1)
+    per_term = [bar.alias("bar"), load.alias("load"), links.alias("links")]
     return materialize_measured(
-        tails(classed).groupBy("term").agg(*per_term),
+        tails(classed).groupBy("term").agg(*per_term, F.max("is_long").alias("has_long")),
         "term-statistics",
         heaviest=F.max("load"),
         has_long=F.max("has_long"),
     )
 
 
-def _with_first_floors(vectors: DataFrame, statistics: DataFrame) -> DataFrame:
-    """Raise floors to what a single term guarantees: k other targets score weight * bar."""
-    entries = _postings(vectors).where("is_probe").select("id", "term", "weight")
-    barred = lookup(entries, statistics.where("bar > 0"), ["term"], frequency="load")
-    guaranteed = F.max(F.col("weight") * F.col("bar")) - SLACK
-    return raise_floors(vectors, barred.groupBy("id").agg(guaranteed.alias("reached")))
+def _seeded(vectors: DataFrame, statistics: DataFrame, rule: Rule) -> DataFrame:
+    """The vectors from their first linking term on; the tails before it are long and meet nobody.
+
+    Floors rise to what a single term guarantees: k other targets score weight * bar. `n_hot` counts
+    the entries from the first hot term on.
+    """
+    entries = tails(vectors).select("id", "term", "weight", "size")
+    linking = lookup_in_place(entries, statistics.where("links"), ["term"], "load")
+    is_hot = F.col("load") > TILE_ENTRIES.of(vectors.sparkSession)
+    guaranteed = F.lit(0.0) if rule.higher_ids_only else F.col("weight") * F.col("bar")
+    seeds = linking.groupBy("id").agg(
+        (F.max(guaranteed) - SLACK).alias("reached"),
+        F.max("size").alias("n_linking"),
+        F.max(F.when(is_hot, F.col("size"))).alias("n_hot"),
+    )
+    return _cut_to(raise_floors(vectors, seeds).where("n_linking > 0"), "n_linking")
+
+
+def _cut_to(vectors: DataFrame, size: str) -> DataFrame:
+    """Keep as many of each vector's last entries as the column `size` says."""
+    n_kept = F.least(F.col(size), F.greatest(F.size("terms"), F.lit(1)))
+    cut = {name: F.slice(name, -n_kept, n_kept) for name in ("terms", "weights")}
+    return vectors.withColumns(cut).drop(size)
 
 
 def _band(length: Column) -> Column:

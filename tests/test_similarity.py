@@ -189,3 +189,15 @@ def test_a_probe_is_shuffled_once_for_neighbouring_cells(spark, monkeypatch, shu
     found = materialize(found, "found")
     assert rows_of(found) == brute_force(matrix, Rule())
     assert max(shuffled) < 1.8 * matrix.nbytes
+
+
+def test_terms_that_no_probe_has_send_no_tails(spark, set_limits, shuffled):
+    set_limits(ROUTES["joined"])
+    matrix = np.random.default_rng(3).random((N_VECTORS, 60))
+    probes, targets = slice(0, 10), slice(10, None)
+    matrix[probes, :-3] = 0
+    matrix = unit_rows(matrix)
+    stored = Targets.store(sparse_vectors(spark, matrix, targets))
+    found = materialize(stored.nearest_to(sparse_vectors(spark, matrix, probes), Rule()), "found")
+    assert rows_of(found) == brute_force(matrix, Rule(), probes, targets)
+    assert max(shuffled) < 4 * matrix.nbytes
