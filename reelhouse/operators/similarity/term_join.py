@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.values import squared_length
 from reelhouse.operators.batches import whole_groups
-from reelhouse.operators.joins import explode_roles, lookup, lookup_in_place, split_into_tiles
+from reelhouse.operators.joins import (
+    by_size,
+    explode_roles,
+    lookup,
+    lookup_in_place,
+    split_into_tiles,
+)
 from reelhouse.operators.similarity.kernels import CANDIDATES, match_tiles
 from reelhouse.operators.similarity.long_vectors import is_long, match_long_vectors
 from reelhouse.operators.similarity.rule import (
@@ -42,6 +48,8 @@ from reelhouse.settings import TILE_ENTRIES
 
 _BANDS = 64
 _SHARD_GROWTH = 16
+# How many times larger a vector's tails are in memory than the vector is in a file.
+_TAIL_GROWTH = 32
 
 
 def nearest_by_term(vectors: DataFrame, rule: Rule) -> DataFrame:
@@ -99,7 +107,8 @@ def match_groups(members: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
             yield from match_tiles(tiles, rule)
 
     payload = ["id", "floor", "is_probe", "is_target", "terms", "weights"]
-    grouped = members.select(*keys, *payload).repartition(*keys).sortWithinPartitions(*keys)
+    grouped = by_size(members.select(*keys, *payload), keys, _TAIL_GROWTH)
+    grouped = grouped.sortWithinPartitions(*keys)
     return grouped.select(F.struct(*keys).alias("tile"), *payload).mapInArrow(match, CANDIDATES)
 
 

@@ -16,8 +16,8 @@ from reelhouse.operators.dictionary import resolve_ids
 from reelhouse.operators.frequent import frequent_terms
 from reelhouse.operators.tfidf import TermModel
 from reelhouse.operators.unions import stacked
-from reelhouse.scratch import materialize
-from reelhouse.settings import BROADCAST_BYTES, FREQUENT_KEYS, HOT_KEYS, INLINE_ENTRIES
+from reelhouse.scratch import materialize, stored_bytes
+from reelhouse.settings import BROADCAST_BYTES, FREQUENT_KEYS, HOT_KEYS, INLINE_ENTRIES, TASK_BYTES
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.made_up import documents, frame
@@ -176,3 +176,9 @@ def test_pagerank_is_within_its_tolerance_and_leaves_the_session_alone(spark, li
     found = graph.pagerank(spark.range(90), frame(spark, LINKS, links))
     assert dict(found.collect()) == pytest.approx(brute_force.pagerank(range(90), links), rel=1e-3)
     assert found.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_the_partitions_of_a_growing_shuffle_follow_its_size(spark, set_limits):
+    rows = materialize(spark.range(1000), "rows")
+    set_limits({TASK_BYTES: stored_bytes(rows)})
+    assert [joins.by_size(rows, ["id"], n).rdd.getNumPartitions() for n in (10, 30)] == [10, 30]

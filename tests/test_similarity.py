@@ -7,6 +7,7 @@ import pytest
 
 from reelhouse.operators.similarity import cells, dense
 from reelhouse.operators.similarity.approximate import roughly_nearest_within
+from reelhouse.operators.similarity.copies import sparing_copies
 from reelhouse.operators.similarity.pairs import SimilarPairs
 from reelhouse.operators.similarity.rule import Rule
 from reelhouse.operators.similarity.search import Targets
@@ -201,3 +202,12 @@ def test_terms_that_no_probe_has_send_no_tails(spark, set_limits, shuffled):
     found = materialize(stored.nearest_to(sparse_vectors(spark, matrix, probes), Rule()), "found")
     assert rows_of(found) == brute_force(matrix, Rule(), probes, targets)
     assert max(shuffled) < 4 * matrix.nbytes
+
+
+def test_copies_are_spared_without_shuffling_vectors(spark, dense_matrix, shuffled):
+    matrix = np.pad(dense_matrix, ((0, 0), (0, 120)))
+    stored = materialize(dense_vectors(spark, matrix), "vectors")
+    found = sparing_copies(stored, Rule(), lambda kept: dense.nearest_dense(kept, Rule()))
+    assert rows_of(found) == brute_force(matrix, Rule())
+    # The search itself shuffles the two thirds that are kept.
+    assert sum(shuffled) < matrix.nbytes
