@@ -8,6 +8,7 @@ import pytest
 from reelhouse.operators.similarity import cells, dense
 from reelhouse.operators.similarity.approximate import roughly_nearest_within
 from reelhouse.operators.similarity.copies import sparing_copies
+from reelhouse.operators.similarity.long_vectors import match_long_vectors
 from reelhouse.operators.similarity.pairs import SimilarPairs
 from reelhouse.operators.similarity.rule import Rule
 from reelhouse.operators.similarity.search import Targets
@@ -211,3 +212,17 @@ def test_copies_are_spared_without_shuffling_vectors(spark, dense_matrix, shuffl
     assert rows_of(found) == brute_force(matrix, Rule())
     # The search itself shuffles the two thirds that are kept.
     assert sum(shuffled) < matrix.nbytes
+
+
+@pytest.mark.parametrize("rule", [Rule(), Rule(k=None, higher_ids_only=True)], ids=["top", "pairs"])
+def test_a_few_long_vectors_do_not_shuffle_the_others(spark, set_limits, shuffled, rule):
+    set_limits({LONG_VECTOR_ENTRIES: 50})
+    matrix = np.random.default_rng(5).random((N_VECTORS, 60))
+    matrix[np.arange(N_VECTORS) != 70, 50:] = 0
+    matrix, long = unit_rows(matrix), slice(70, 71)
+    vectors = sparse_vectors(spark, matrix).selectExpr("*", "0.1D AS floor", "true AS is_target")
+    found = materialize(match_long_vectors(vectors, rule), "found")
+    expected = brute_force(matrix, Rule(), targets=long) + brute_force(matrix, Rule(), long)
+    expected = {(*((a, b) if rule.k else sorted((a, b))), score) for a, b, _, score in expected}
+    assert set(rows_of(found, "id", "neighbour_id", "similarity")) == expected
+    assert sum(shuffled) < matrix.nbytes / 10
