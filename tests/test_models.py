@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from reelhouse.operators.tfidf import TermModel
 from reelhouse.plans.models import topics
 from reelhouse.plans.models.genre_classifier import propose_genres
 from reelhouse.plans.models.topics import learn_topics
@@ -87,3 +88,10 @@ def test_frequent_words_are_summed_before_the_shuffle(spark, large_model, shuffl
     sums = materialize(summed_by_document(uses, materialize(model, "model"), 32), "sums")
     assert rows_of(sums) == [(number, [21.0] * 32) for number in range(1000)]
     assert 0 < sum(shuffled) < 2 * 1000 * 32 * 8
+
+
+def test_frequent_terms_are_shuffled_once_to_make_vectors(spark, texts, large_model, shuffled):
+    movies = documents(spark, texts | {-1: "lonely"})
+    vectors = materialize(TermModel.fit(movies).vectors(movies), "vectors")
+    assert vectors.count() == len(texts) + 1
+    assert sum(shuffled) < 1.1 * max(shuffled)
