@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import genre_set
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, lookup_in_place
 from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.lake import Lake
 
@@ -47,7 +47,7 @@ def train(labelled: DataFrame, lake: Lake) -> None:
 
 def predict(documents: DataFrame, lake: Lake) -> DataFrame:
     """(id, predicted_genre, confidence) from the saved model; without terms, by the prior."""
-    matched = lookup(documents.select("id", _term()), lake.read(MODEL), ["term"], frequency="df")
+    matched = lookup_in_place(documents.select("id", _term()), lake.read(MODEL), ["term"], "df")
     scores = matched.select("id", F.inline("evidence")).groupBy("id", "genre")
     scores = scores.agg((-F.sum("units")).alias("cost"))
     cheapest_first = F.sort_array(F.collect_list(F.struct("cost", "genre")))

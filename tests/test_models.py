@@ -9,7 +9,7 @@ import pytest
 
 from reelhouse.operators.tfidf import TermModel
 from reelhouse.plans.models import topics
-from reelhouse.plans.models.genre_classifier import propose_genres
+from reelhouse.plans.models.genre_classifier import predict, propose_genres, train
 from reelhouse.plans.models.topics import learn_topics
 from reelhouse.plans.models.word_vectors import learn_word_vectors, summed_by_document
 from reelhouse.scratch import materialize
@@ -95,3 +95,12 @@ def test_frequent_terms_are_shuffled_once_to_make_vectors(spark, texts, large_mo
     vectors = materialize(TermModel.fit(movies).vectors(movies), "vectors")
     assert vectors.count() == len(texts) + 1
     assert sum(shuffled) < 1.1 * max(shuffled)
+
+
+def test_evidence_is_summed_before_the_shuffle(spark, lake, large_model, shuffled):
+    terms, genres = [f"w{n}" for n in range(20)], [f"g{n}" for n in range(10)]
+    examples = [(terms, genres), (terms, ["g3"]), (["lonely"], ["g3"])]
+    train(frame(spark, "terms array<string>, genres array<string>", examples), lake)
+    asked = documents(spark, dict.fromkeys(range(500), " ".join(terms)))
+    assert materialize(predict(asked, lake), "predicted").count() == 500
+    assert sum(shuffled) < 500 * len(genres) * 130
