@@ -29,7 +29,7 @@ from reelhouse.operators.batches import (
     to_matrix,
 )
 from reelhouse.operators.centres import nearest_centres, refined_centres, sampled_matrix
-from reelhouse.operators.joins import by_work, explode_roles, split_into_tiles
+from reelhouse.operators.joins import explode_roles, n_tasks, split_into_tiles
 from reelhouse.operators.similarity.copies import sparing_copies
 from reelhouse.operators.similarity.dense import sampled_neighbours
 from reelhouse.operators.similarity.kernels import best_of_matrix
@@ -123,7 +123,9 @@ def _search(vectors: DataFrame, rule: Rule, recall: float) -> DataFrame:
         *["id", "vector", "home", "is_probe", "is_target"],
         visits.cast("array<int>").alias("visits"),
     )
-    grouped = by_work(tiled, "tile")
+    # There are this many tiles if every probe visits every bundle, and each may have its own task.
+    n_tiles = n_bundles * (n_entries // (_TURNS * usual_size) + 1)
+    grouped = tiled.repartitionById(max(n_tiles, n_tasks(spark)), F.col("tile").cast("int"))
     grouped = grouped.sortWithinPartitions("tile", "turn", "id")
     return best_overall(grouped.mapInArrow(gathered(match), NEIGHBOURS), rule)
 

@@ -214,6 +214,24 @@ def test_copies_are_spared_without_shuffling_vectors(spark, dense_matrix, shuffl
     assert sum(shuffled) < matrix.nbytes
 
 
+def test_more_tiles_of_cells_make_more_tasks(spark, set_limits, monkeypatch, dense_matrix):
+    set_limits(ROUTES["tiled"])
+    monkeypatch.setattr(cells, "best_overall", lambda candidates, rule: candidates)
+    distinct = dense_vectors(spark, np.unique(dense_matrix, axis=0))
+    busy = cells.roughly_nearest_dense(distinct).selectExpr("spark_partition_id()").distinct()
+    assert busy.count() > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_only_strong_tails_are_shuffled_for_pairs(spark, shuffled):
+    matrix = np.random.default_rng(4).random((N_VECTORS, 100))
+    matrix[:, 0], matrix[1::2] = 5, matrix[::2]
+    matrix[-1, 1] += 0.001
+    matrix = unit_rows(matrix)
+    pairs = SimilarPairs.find(sparse_vectors(spark, matrix), 0.99)
+    assert sum(shuffled) < 1.5 * matrix.nbytes
+    assert rows_of(pairs.spelled_out()) == [(a, b, 1.0, 100) for a, b in IDS.reshape(-1, 2)]
+
+
 @pytest.mark.parametrize("rule", [Rule(), Rule(k=None, higher_ids_only=True)], ids=["top", "pairs"])
 def test_a_few_long_vectors_do_not_shuffle_the_others(spark, set_limits, shuffled, rule):
     set_limits({LONG_VECTOR_ENTRIES: 50})
@@ -226,13 +244,3 @@ def test_a_few_long_vectors_do_not_shuffle_the_others(spark, set_limits, shuffle
     expected = {(*((a, b) if rule.k else sorted((a, b))), score) for a, b, _, score in expected}
     assert set(rows_of(found, "id", "neighbour_id", "similarity")) == expected
     assert sum(shuffled) < matrix.nbytes / 10
-
-
-def test_only_strong_tails_are_shuffled_for_pairs(spark, shuffled):
-    matrix = np.random.default_rng(4).random((N_VECTORS, 100))
-    matrix[:, 0], matrix[1::2] = 5, matrix[::2]
-    matrix[-1, 1] += 0.001
-    matrix = unit_rows(matrix)
-    pairs = SimilarPairs.find(sparse_vectors(spark, matrix), 0.99)
-    assert sum(shuffled) < 1.5 * matrix.nbytes
-    assert rows_of(pairs.spelled_out()) == [(a, b, 1.0, 100) for a, b in IDS.reshape(-1, 2)]
