@@ -7,12 +7,15 @@ vector that wants neighbours and a *target* one that may be a neighbour. Searche
     rule         what counts as a neighbour
     search       picks the route for two sets of sparse vectors
     short_list   one side is small: broadcast it and scan the other
-    term_join    both sides are large: meet per term, pruned by exact bounds
-    long_vectors vectors with too many terms for that meet by tile
+    block_join   both sides are large: meet block by block, pruned by exact bounds
+    blocks       how blocks of vectors are made and brought together
+    long_vectors vectors with too many terms for such bounds are multiplied with all others
+    term_join    vectors meet in the groups of some of their terms
     approximate  the term join over each vector's strongest terms, with a measured recall
     pairs        all pairs above a threshold
     copies       identical vectors are searched only a few times
     dense        dense vectors, exactly, by pairs of blocks
     cells        dense vectors, with a measured recall, by cells
     kernels      the arithmetic inside a task
+    block_kernel the arithmetic inside a task of the block join
 """

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.similarity import short_list
+from reelhouse.operators.similarity.block_join import nearest_by_blocks
 from reelhouse.operators.similarity.copies import sparing_copies
 from reelhouse.operators.similarity.rule import Rule, raise_floors
 from reelhouse.operators.similarity.short_list import SPARSE_VECTOR
-from reelhouse.operators.similarity.term_join import nearest_by_term
+from reelhouse.operators.unions import stacked
 from reelhouse.scratch import materialize
 
 
@@ -41,7 +42,7 @@ class Targets:
         vectors = self.stored.withColumns({"floor": F.lit(0.0), "is_target": F.lit(True)})
         if floors is not None:
             vectors = materialize(raise_floors(vectors, floors), "vectors")
-        return _by_term(vectors, rule)
+        return _with_ties(vectors, rule) if rule.keep_ties else nearest_by_blocks(vectors, rule)
 
     def nearest_to(self, probes: DataFrame, rule: Rule) -> DataFrame:
         """The probes' neighbours. An id on both sides is one vector.
@@ -53,13 +54,23 @@ class Targets:
         probes = materialize(probes, "probes")
         if listed_probes := short_list.broadcast_if_short(probes):
             return short_list.nearest_for_listed(listed_probes, self.stored, rule)
-        return _by_term(materialize(_with_roles(probes, self.stored), "vectors"), rule)
+        if "floor" not in probes.columns:
+            probes = probes.withColumn("floor", F.lit(0.0))
+        if rule.keep_ties:
+            return _with_ties(materialize(_with_roles(probes, self.stored), "vectors"), rule)
+        return nearest_by_blocks(_row_per_role(probes, self.stored), rule)
+
+
+def _row_per_role(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    return stacked(
+        probes.select(*SPARSE_VECTOR, "floor").withColumn("is_target", F.lit(False)),
+        targets.withColumns({"floor": F.lit(None).cast("double"), "is_target": F.lit(True)}),
+    )
 
 
 def _with_roles(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    floor = F.col("floor") if "floor" in probes.columns else F.lit(0.0)
     vector = F.struct("terms", "weights")
-    both = probes.select("id", vector.alias("probe"), floor.alias("floor")).join(
+    both = probes.select("id", vector.alias("probe"), "floor").join(
         targets.select("id", vector.alias("target")), "id", "full"
     )
     either = F.coalesce("probe", "target")
@@ -72,5 +83,6 @@ def _with_roles(probes: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _by_term(vectors: DataFrame, rule: Rule) -> DataFrame:
-    return sparing_copies(vectors, rule, lambda distinct: nearest_by_term(distinct, rule))
+def _with_ties(vectors: DataFrame, rule: Rule) -> DataFrame:
+    """Copies all tie, so their pairs are spelled out by many tasks after the search."""
+    return sparing_copies(vectors, rule, lambda distinct: nearest_by_blocks(distinct, rule))

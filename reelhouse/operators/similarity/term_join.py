@@ -1,19 +1,8 @@
-"""Exact top-k search among sparse vectors, partitioned by term.
+"""Top-k search within groups of sparse vectors that have a term in common.
 
-All vectors list their terms in one order, rarest first. Two of them have their whole cosine in
-the tails that begin at their rarest common term. So each tail is sent to the group of the term
-that it begins with, groups are matched independently, and the best score of a pair is its cosine.
-Pairs are never rows: a group emits only each probe's best.
+Groups are matched independently. Pairs are never rows: a group emits only each probe's best.
 
-Three things keep frequent terms cheap. Each probe starts with a `floor` that it is known to
-attain, so most targets fail a length bound unseen. The targets of a hot term are sharded by the
-length of their tails, and a probe visits later shards only if they can beat what it has found by
-then. And the probes of a shard are split into tiles of bounded size.
-
-Only vectors of a bounded length have tails, so the shuffle is linear in the length of the texts.
-Pairs with a longer vector are left to `long_vectors`.
-
-Input rows are (id, terms, weights, floor, is_target); `floor` is null for mere targets.
+Input rows are (id, terms, weights, floor, is_probe, is_target), beside the keys of their group.
 """
 
 from __future__ import annotations
@@ -21,64 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.values import squared_length
 from reelhouse.operators.batches import whole_groups
-from reelhouse.operators.joins import (
-    by_size,
-    explode_roles,
-    lookup,
-    lookup_in_place,
-    split_into_tiles,
-)
+from reelhouse.operators.joins import by_size
 from reelhouse.operators.similarity.kernels import CANDIDATES, match_tiles
-from reelhouse.operators.similarity.long_vectors import is_long, match_long_vectors
-from reelhouse.operators.similarity.rule import (
-    SLACK,
-    Rule,
-    best_overall,
-    floors_reached,
-    raise_floors,
-)
-from reelhouse.operators.unions import stacked
-from reelhouse.scratch import materialize, materialize_measured
-from reelhouse.settings import TILE_ENTRIES
+from reelhouse.operators.similarity.rule import Rule
 
-_BANDS = 64
-_SHARD_GROWTH = 16
 # How many times larger a vector's tails are in memory than the vector is in a file.
 _TAIL_GROWTH = 32
 
 
-def nearest_by_term(vectors: DataFrame, rule: Rule) -> DataFrame:
-    """The exact neighbours of all probes among the stored `vectors`."""
-    capacity = TILE_ENTRIES.of(vectors.sparkSession)
-    statistics, measured = _term_statistics(vectors, rule.k)
-    seeded = materialize(_seeded(vectors, statistics, rule), "floors")
-    with_long = [match_long_vectors(seeded, rule)] if measured["has_long"] else []
-    seeded = seeded.where(~is_long(seeded))
-    if (measured["heaviest"] or 0) <= capacity:
-        return best_overall(stacked(match_groups(tails(seeded), ["term"], rule), *with_long), rule)
-
-    hot_terms = statistics.where(F.col("load") > capacity).select("term", "load")
-    bands, measured = materialize_measured(
-        _band_ends(seeded, hot_terms), "bands", longest=F.max(F.element_at("ends", -1))
-    )
-    n_shards = -(-(measured["longest"] or 1) // capacity)
-    found = best_overall(stacked(_match_shards(seeded, bands, range(1), rule), *with_long), rule)
-    seeded = _cut_to(seeded.where("n_hot > 0"), "n_hot")
-    shards = range(1, _SHARD_GROWTH)
-    while shards.start < n_shards:
-        found = materialize(found, "neighbours")
-        seeded = materialize(raise_floors(seeded, floors_reached(found, rule)), "floors")
-        more = _match_shards(seeded, bands, shards, rule).drop("n_shared")
-        found = best_overall(found.drop("place").unionByName(more), rule)
-        shards = range(shards.stop, shards.stop * _SHARD_GROWTH)
-    return found
-
-
 def _postings(vectors: DataFrame) -> DataFrame:
     """One row per entry, with `position`, `term` and `weight` beside the whole vector."""
     exploded = vectors.select("*", F.posexplode("terms").alias("position", "term"))
@@ -94,11 +37,6 @@ def tails(vectors: DataFrame) -> DataFrame:
     return _postings(vectors).withColumns({"size": size, **cut})
 
 
-def _reach() -> Column:
-    """The length of a tail, which no cosine with it can exceed."""
-    return F.sqrt(squared_length("weights")) + SLACK
-
-
 def match_groups(members: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
     """Candidates from groups of bounded size. The first key is the term that all members have."""
 
@@ -110,98 +48,3 @@ def match_groups(members: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
     grouped = by_size(members.select(*keys, *payload), keys, _TAIL_GROWTH)
     grouped = grouped.sortWithinPartitions(*keys)
     return grouped.select(F.struct(*keys).alias("tile"), *payload).mapInArrow(match, CANDIDATES)
-
-
-def _term_statistics(vectors: DataFrame, k: int) -> tuple[DataFrame, dict]:
-    """A table (term, bar, load, links), the `heaviest` load, and whether it `has_long` vectors.
-
-    `bar` is a weight of the term that k + 1 targets attain. Taking it from the maxima of a few
-    hash classes makes it a plain aggregate. `load` counts the entries of the term's tails, and
-    `links` tells whether a probe and another target have the term.
-    """
-    n_classes = 4 * (k + 1)
-    own_class = F.when(F.col("is_target"), F.pmod(F.xxhash64("id"), n_classes))
-    classed = vectors.withColumns({"class": own_class, "is_long": is_long(vectors)})
-    maxima = [F.max(F.when(F.col("class") == n, F.col("weight"))) for n in range(n_classes)]
-    bar = F.coalesce(F.sort_array(F.array(*maxima), asc=False)[k], F.lit(0.0))
-    load = F.sum(F.when(F.col("is_long"), 1).otherwise(F.col("size")))
-    links = F.max("is_probe") & F.max("is_target") & (F.count("*") > 1)
-    per_term = [bar.alias("bar"), load.alias("load"), links.alias("links")]
-    return materialize_measured(
-        tails(classed).groupBy("term").agg(*per_term, F.max("is_long").alias("has_long")),
-        "term-statistics",
-        heaviest=F.max("load"),
-        has_long=F.max("has_long"),
-    )
-
-
-def _seeded(vectors: DataFrame, statistics: DataFrame, rule: Rule) -> DataFrame:
-    """The vectors from their first linking term on; the tails before it are long and meet nobody.
-
-    Floors rise to what a single term guarantees: k other targets score weight * bar. `n_hot` counts
-    the entries from the first hot term on.
-    """
-    entries = tails(vectors).select("id", "term", "weight", "size")
-    linking = lookup_in_place(entries, statistics.where("links"), ["term"], "load")
-    is_hot = F.col("load") > TILE_ENTRIES.of(vectors.sparkSession)
-    guaranteed = F.lit(0.0) if rule.higher_ids_only else F.col("weight") * F.col("bar")
-    seeds = linking.groupBy("id").agg(
-        (F.max(guaranteed) - SLACK).alias("reached"),
-        F.max("size").alias("n_linking"),
-        F.max(F.when(is_hot, F.col("size"))).alias("n_hot"),
-    )
-    return _cut_to(raise_floors(vectors, seeds).where("n_linking > 0"), "n_linking")
-
-
-def _cut_to(vectors: DataFrame, size: str) -> DataFrame:
-    """Keep as many of each vector's last entries as the column `size` says."""
-    n_kept = F.least(F.col(size), F.greatest(F.size("terms"), F.lit(1)))
-    cut = {name: F.slice(name, -n_kept, n_kept) for name in ("terms", "weights")}
-    return vectors.withColumns(cut).drop(size)
-
-
-def _band(length: Column) -> Column:
-    """Tail lengths from 1 down to 0 as bands from 0 up."""
-    return F.greatest(F.lit(0), F.least(F.lit(_BANDS - 1), F.floor((1 - length) * _BANDS)))
-
-
-def _band_ends(vectors: DataFrame, hot_terms: DataFrame) -> DataFrame:
-    """(term, load, ends): ends[b] counts the entries of a hot term's targets before band b."""
-    targets = lookup(tails(vectors.where("is_target")), hot_terms, ["term"], frequency="load")
-    per_band = targets.groupBy("term", "load", _band(_reach()).alias("band"))
-    per_band = per_band.agg(F.sum("size").alias("size"))
-    histogram = per_band.groupBy("term", "load")
-    histogram = histogram.agg(F.collect_list(F.struct("band", "size")).alias("bands"))
-
-    def entries_before(band: Column) -> Column:
-        earlier = F.filter("bands", lambda one: one["band"] < band)["size"]
-        return F.aggregate(earlier, F.lit(0).cast("long"), lambda total, size: total + size)
-
-    ends = F.transform(F.sequence(F.lit(0), F.lit(_BANDS)), entries_before)
-    return histogram.select("term", "load", ends.alias("ends"))
-
-
-def _match_shards(vectors: DataFrame, bands: DataFrame, shards: range, rule: Rule) -> DataFrame:
-    """Candidates from some shards of every term. A term that isn't hot has shard 0 only."""
-    capacity = TILE_ENTRIES.of(vectors.sparkSession)
-    how = "left" if 0 in shards else "inner"
-    members = lookup(tails(vectors), bands, ["term"], how, frequency="load")
-    members = members.withColumn("reach", F.when(F.isnotnull("ends"), _reach()))
-
-    ends, own_band = F.col("ends"), _band(F.col("reach"))
-    band_size = ends[own_band + 1] - ends[own_band]
-    position = ends[own_band] + F.pmod(F.xxhash64("id", "term"), F.nullif(band_size, F.lit(0)))
-    own_shard = F.coalesce(F.floor(position / capacity), F.lit(0))
-    needed = (F.col("floor") - SLACK) / F.col("reach")
-    n_needed = F.when(needed > 1, 0).otherwise(F.ceil(ends[_band(needed) + 1] / capacity))
-    last = F.least(F.coalesce(n_needed, F.lit(1)), F.lit(shards.stop)) - 1
-
-    visited = F.when(last >= shards.start, F.sequence(F.lit(shards.start), last))
-    offered = F.when(own_shard.between(shards.start, shards.stop - 1), F.array(own_shard))
-    sharded = explode_roles(
-        members, "shard", visited.otherwise(F.array()), offered.otherwise(F.array())
-    )
-    tiled = split_into_tiles(
-        sharded, ["term", "shard"], F.col("size"), capacity, drop_idle_groups=0 not in shards
-    )
-    return match_groups(tiled, ["term", "shard", "part"], rule)
