@@ -182,3 +182,17 @@ def test_the_partitions_of_a_growing_shuffle_follow_its_size(spark, set_limits):
     rows = materialize(spark.range(1000), "rows")
     set_limits({TASK_BYTES: stored_bytes(rows)})
     assert [joins.by_size(rows, ["id"], n).rdd.getNumPartitions() for n in (10, 30)] == [10, 30]
+
+
+def test_pagerank_steps_shuffle_bare_flows(spark, shuffled):
+    dice, n = random.Random(0), 1500
+    links = [(src, dice.randrange(src // 2), dice.random()) for src in [*range(2, n)] * 3]
+    found = graph.pagerank(spark.range(n), frame(spark, LINKS, links))
+    assert dict(found.collect()) == pytest.approx(brute_force.pagerank(range(n), links), rel=1e-3)
+    # Most shuffles are steps, which send less than one double per link.
+    assert sorted(shuffled)[len(shuffled) // 2] < 8 * len(links)
+
+
+def test_pagerank_without_links_is_even(spark):
+    found = graph.pagerank(spark.range(3), frame(spark, LINKS, [(0, 1, 1.0)]).limit(0))
+    assert rows_of(found) == [(0, 1.0), (1, 1.0), (2, 1.0)]
