@@ -18,23 +18,8 @@ from reelhouse.operators.joins import by_size
 from reelhouse.operators.similarity.kernels import CANDIDATES, match_tiles
 from reelhouse.operators.similarity.rule import Rule
 
-# How many times larger a vector's tails are in memory than the vector is in a file.
-_TAIL_GROWTH = 32
-
-
-def _postings(vectors: DataFrame) -> DataFrame:
-    """One row per entry, with `position`, `term` and `weight` beside the whole vector."""
-    exploded = vectors.select("*", F.posexplode("terms").alias("position", "term"))
-    return exploded.withColumns(
-        {"weight": F.col("weights")[F.col("position")], "is_probe": F.isnotnull("floor")}
-    )
-
-
-def tails(vectors: DataFrame) -> DataFrame:
-    """One row per entry, with the vector cut down to the `size` entries from that `term` on."""
-    size = F.size("terms") - F.col("position")
-    cut = {name: F.slice(name, F.col("position") + 1, size) for name in ("terms", "weights")}
-    return _postings(vectors).withColumns({"size": size, **cut})
+# How many times larger a vector's rows in all its groups are in memory than it is in a file.
+_MEMBER_GROWTH = 32
 
 
 def match_groups(members: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
@@ -45,6 +30,6 @@ def match_groups(members: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
             yield from match_tiles(tiles, rule)
 
     payload = ["id", "floor", "is_probe", "is_target", "terms", "weights"]
-    grouped = by_size(members.select(*keys, *payload), keys, _TAIL_GROWTH)
+    grouped = by_size(members.select(*keys, *payload), keys, _MEMBER_GROWTH)
     grouped = grouped.sortWithinPartitions(*keys)
     return grouped.select(F.struct(*keys).alias("tile"), *payload).mapInArrow(match, CANDIDATES)
