@@ -10,12 +10,21 @@ from reelhouse.operators.similarity import blocks
 from reelhouse.operators.similarity.block_kernel import match_blocks
 from reelhouse.operators.similarity.rule import Rule
 from reelhouse.operators.similarity.search import Targets
-from reelhouse.scratch import materialize
-from reelhouse.settings import LONG_VECTOR_ENTRIES, SHORT_LIST_VECTORS, TILE_ENTRIES
+from reelhouse.operators.tfidf import TermModel, counted
+from reelhouse.scratch import materialize, stored_bytes
+from reelhouse.settings import (
+    BROADCAST_BYTES,
+    FREQUENT_KEYS,
+    LONG_VECTOR_ENTRIES,
+    SHORT_LIST_VECTORS,
+    TILE_ENTRIES,
+)
 from tests.comparing import rows_of
 from tests.test_kernels import RULES, best_by_sorting, cells, triples
 from tests.test_similarity import N_VECTORS, brute_force, sparse_vectors, unit_rows
 
+N_TEXTS, N_WORDS = 1000, 40
+
 
 def block_of(matrix: np.ndarray, chosen: slice = slice(None), floor: float = 0.0) -> pa.RecordBatch:
     rows = [
@@ -60,3 +69,48 @@ def test_a_search_shuffles_each_vector_at_most_once(spark, set_limits, shuffled,
     assert rows_of(found) == brute_force(matrix, Rule(), probes, targets)
     # Terms take as many bytes as weights.
     assert sum(shuffled) < 3 * matrix.nbytes
+
+
+@pytest.fixture(scope="module")
+def fitted(spark):
+    """A model with its documents, made up for the test."""
+    dice = np.random.default_rng(8)
+    texts = [[f"w{word}" for word in dice.choice(400, N_WORDS, False)] for _ in range(N_TEXTS)]
+    documents = counted(spark.createDataFrame(enumerate(texts), "id long, terms array<string>"))
+    return TermModel.fit(documents), documents
+
+
+def test_packing_by_length_restores_every_bit():
+    dice = np.random.default_rng(9)
+    sizes, lengths = dice.integers(0, 60, 2000), dice.lognormal(0, 3, 2000)
+    weights = [dice.lognormal(0, 1, size) / length for size, length in zip(sizes, lengths)]
+    terms = [np.arange(size) for size in sizes]
+    vectors = pa.record_batch({"terms": terms, "weights": weights, "length": lengths})
+    assert blocks.unpacked(blocks.packed(vectors)["block"][0]).to_pylist() == vectors.to_pylist()
+
+
+def test_vectors_are_stored_and_dealt_in_fewer_bytes_than_their_weights(fitted, shuffled):
+    (model, documents), n_entries = fitted, N_TEXTS * N_WORDS
+    vectors = Targets.of_stored(model.stored_vectors(documents)).stored
+    shuffled.clear()
+    materialize(blocks.held_blocks(vectors, n_entries), "held")
+    passing = blocks.passing_blocks(vectors, n_entries)
+    for size in (stored_bytes(vectors), sum(shuffled), stored_bytes(passing)):
+        assert 0 < size < 5 * n_entries
+
+
+def test_frequent_and_rare_terms_weigh_alike(fitted, set_limits):
+    model, documents = fitted
+    expected = model.vectors(documents).toArrow().sort_by("id")
+    set_limits({BROADCAST_BYTES: 0, FREQUENT_KEYS: 100})
+    stored = model.stored_vectors(documents).drop("length").toArrow().sort_by("id")
+    assert stored.to_pylist() == expected.to_pylist()
+
+
+def test_held_probes_get_the_floors_that_they_reached(spark):
+    probes = spark.range(20).selectExpr("id", "array(id) terms", "array(1d) weights", "0.3d floor")
+    reached = spark.range(0, 30, 2).selectExpr("id", "id / 20 AS reached")
+    held = blocks.held_blocks(probes, 20, reached).toArrow()["block"]
+    rows = [row for block in held for row in blocks.unpacked(block).to_pylist()]
+    expected = [(n, 0.3 if n % 2 else max(0.3, n / 20)) for n in range(20)]
+    assert sorted((row["id"], row["floor"]) for row in rows) == expected
