@@ -17,6 +17,7 @@ from reelhouse.operators.frequent import frequent_terms
 from reelhouse.operators.tfidf import TermModel
 from reelhouse.operators.unions import stacked
 from reelhouse.scratch import materialize, stored_bytes
+from reelhouse.session import private_session
 from reelhouse.settings import BROADCAST_BYTES, FREQUENT_KEYS, HOT_KEYS, INLINE_ENTRIES, TASK_BYTES
 from tests import brute_force
 from tests.comparing import rows_of
@@ -172,6 +173,21 @@ def test_shortest_hops_go_to_any_depth(spark, links):
     assert rows_of(found) == brute_force.shortest_hops([0, 41, 45, 99], links)
 
 
+def test_further_hops_shuffle_neither_links_nor_settled_nodes_again(spark, shuffled):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES.key: "20000"}
+    session, n_leaves = private_session(spark, settings), 20_000
+    star = session.range(100, 100 + n_leaves).selectExpr("0L AS src", "id AS dst")
+
+    def bytes_to(depth: int) -> int:
+        shuffled.clear()
+        path = session.range(depth).selectExpr("id AS src", "id + 1 AS dst")
+        found = graph.shortest_hops(session.range(1), star.union(path))
+        assert found.select(F.count("*"), F.max("hops")).first() == (1 + depth + n_leaves, depth)
+        return sum(shuffled)
+
+    assert bytes_to(9) - bytes_to(7) < n_leaves
+
+
 def test_pagerank_is_within_its_tolerance_and_leaves_the_session_alone(spark, links):
     found = graph.pagerank(spark.range(90), frame(spark, LINKS, links))
     assert dict(found.collect()) == pytest.approx(brute_force.pagerank(range(90), links), rel=1e-3)
